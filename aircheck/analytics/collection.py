@@ -1,4 +1,4 @@
-"""How well the collectors are doing. Most reports take the output of ``ingest.responses.summarize``."""
+"""How well the collectors are doing. Most reports take the outcomes or summaries of ``ingest.responses``."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -7,7 +7,7 @@ from aircheck.functions.times import DAY, MINUTE, period_number, utc_date
 from aircheck.ingest.history import BROADCAST_KEY
 from aircheck.ingest.responses import is_answered
 from aircheck.operators.joins import salted_join
-from aircheck.operators.sequences import with_running_sum
+from aircheck.operators.sequences import with_running_sum, with_successor
 from aircheck.sources.workspace import checkpointed
 
 DAILY_QUOTA = 1000
@@ -68,10 +68,10 @@ def step_quality(summaries: DataFrame) -> DataFrame:
     )
 
 
-def poll_health(summaries: DataFrame, stations: DataFrame) -> DataFrame:
+def poll_health(outcomes: DataFrame, stations: DataFrame) -> DataFrame:
     """Per station: how many polls brought steps, and whether the API always refuses its id."""
     productive = F.col("grid_length") > 0
-    counts = summaries.groupBy("station_id").agg(
+    counts = outcomes.groupBy("station_id").agg(
         F.count("*").alias("polls"),
         F.count_if(F.col("http_status") == 400).alias("bad_requests"),
         F.count_if(productive).alias("productive"),
@@ -102,6 +102,54 @@ def quota_usage(responses: DataFrame, quota: int = DAILY_QUOTA, poll_seconds: in
     )
 
 
+def polling_plan(outcomes: DataFrame, stations: DataFrame, quota: int = DAILY_QUOTA) -> DataFrame:
+    """Per network: the monitored stations worth keeping, and the shortest whole-minute interval within the quota.
+
+    A station is dropped if it was polled and never had a step. A network with none left has no interval.
+    """
+    barren = poll_health(outcomes, stations).select("station_id", (F.col("productive") == 0).alias("barren"))
+    kept = F.col("kept_stations")
+    return (
+        stations.where("monitored")
+        .join(barren, "station_id", "left")
+        .groupBy("network_id")
+        .agg(F.count("*").alias("monitored_stations"), (F.count("*") - F.count_if("barren")).alias("kept_stations"))
+        .withColumn("current_requests", F.col("monitored_stations") * (DAY // POLL_SECONDS))
+        .withColumn("interval_s", F.when(kept > 0, MINUTE * F.ceil(kept * (DAY // MINUTE) / quota)))
+        .withColumn("planned_requests", kept * DAY / F.col("interval_s"))
+    )
+
+
+def cache_savings(snapshots: DataFrame, max_age: int = 15 * MINUTE) -> DataFrame:
+    """Per station: the polls that could have been answered from the poll before, as its step was still on air.
+
+    ``stale_polls`` counts those among them that did see a newer step, which a cache would have shown late.
+    """
+    polls = checkpointed(
+        snapshots.groupBy("snapshot_time", "station_id").agg(
+            F.max(F.when(F.col("is_current"), F.col("broadcast_end"))).alias("valid_until"),
+            F.max("broadcast_start").alias("newest_start"),
+        )
+    )
+    following = {"next_time": "snapshot_time", "next_newest_start": "newest_start"}
+    cacheable = (
+        with_successor(polls, "station_id", "snapshot_time", [], following, max_age)
+        .where(F.col("next_time") <= F.col("valid_until"))
+        .groupBy("station_id")
+        .agg(
+            F.count("*").alias("cacheable_polls"),
+            F.count_if(F.col("next_newest_start") > F.col("newest_start")).alias("stale_polls"),
+        )
+    )
+    return (
+        polls.groupBy("station_id")
+        .agg(F.count("*").alias("polls"))
+        .join(cacheable, "station_id", "left")
+        .fillna(0)
+        .withColumn("saved_share", F.col("cacheable_polls") / F.col("polls"))
+    )
+
+
 def interval_savings(snapshots: DataFrame, interval_seconds: int = 15 * MINUTE) -> DataFrame:
     """Per station: the polls saved, and the broadcasts missed, by keeping only the first poll of each interval."""
     sightings = snapshots.withColumn("span", period_number("snapshot_time", interval_seconds))

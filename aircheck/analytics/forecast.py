@@ -3,29 +3,15 @@
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aircheck.functions.content import CONTENT_TYPES
-from aircheck.functions.times import HOUR, add_seconds, minute_of_day, utc_date
+from aircheck.functions.times import add_seconds, minute_of_day, utc_date
+from aircheck.ingest.history import transitions
 from aircheck.operators.ranking import top_per_group
-from aircheck.operators.sequences import with_successor
 from aircheck.sources.workspace import checkpointed
 
-MAX_TRANSITION_SECONDS = 2 * HOUR
-
-
-def transitions(broadcasts: DataFrame, max_gap: int = MAX_TRANSITION_SECONDS) -> DataFrame:
-    """The broadcasts that another follows on the same station, with its ``next_type`` and ``next_start``."""
-    return with_successor(
-        broadcasts.where(F.isnotnull("broadcast_start")),
-        group="station_id",
-        time="broadcast_start",
-        tie_break=["step_id"],
-        columns={"next_type": "content_type", "next_start": "broadcast_start"},
-        max_gap=max_gap,
-    )
-
 
 def transition_odds(broadcasts: DataFrame) -> DataFrame:
     """The observed probability of each next content type, by station and current type."""
@@ -59,59 +45,82 @@ def slot_shows(broadcasts: DataFrame, slot_minutes: int = 15) -> DataFrame:
     )
 
 
+# What is known about a broadcast when its successor is predicted, from the broadest context to the narrowest.
+# Its end is the most telling feature, because programmes begin at fixed times of the clock.
+_CONTEXTS = (
+    ("content_type",),
+    ("family", "content_type"),
+    ("station_id", "content_type", "ends_on_mark"),
+    ("family", "content_type", "ends_on_mark", "end_minute"),
+    ("station_id", "end_minute_of_day", "ends_on_mark"),
+)
+_SMOOTHING_CHOICES = (1, 2, 4, 8, 16, 32)
+
+
 @dataclass(frozen=True)
 class NextContentModel:
     """Next-type frequencies in ever narrower contexts, each smoothed towards the context before it.
 
     A context seen ``n`` times gets the weight ``n / (n + smoothing)``, so a new station or time of day falls
-    back on its family of stations and finally on the content type alone. The features describe only the
-    current broadcast. Its end is the most telling one, because programmes begin at fixed times of the clock.
+    back on its family of stations and finally on the content type alone.
     """
 
-    CONTEXTS = (
-        ("content_type",),
-        ("family", "content_type"),
-        ("station_id", "content_type", "ends_on_mark"),
-        ("family", "content_type", "ends_on_mark", "end_minute"),
-        ("station_id", "end_minute_of_day", "ends_on_mark"),
-    )
-
     counts: tuple[DataFrame, ...]
-    smoothing: float = 2.0
+    smoothing: float
 
     @classmethod
     def fit(cls, examples: DataFrame) -> "NextContentModel":
-        """Learn from :func:`transitions`."""
-        described = cls._with_features(examples)
-        tallies = [F.count_if(F.col("next_type") == kind).alias(f"seen_{kind}") for kind in CONTENT_TYPES]
-        return cls(tuple(described.groupBy(*context).agg(*tallies) for context in cls.CONTEXTS))
+        """Count the transitions, and choose the smoothing that best predicts each one from all the others."""
+        described = _with_features(examples)
+        tally = F.array(*(F.count_if(F.col("next_type") == kind) for kind in CONTENT_TYPES))
+        counts = tuple(
+            described.groupBy(*context).agg(tally.alias(f"seen_{level}")) for level, context in enumerate(_CONTEXTS)
+        )
+        actual = F.array_position(F.lit(list(CONTENT_TYPES)), F.col("next_type")).cast("int") - 1
+        likelihoods = [F.sum(F.log(_chance(actual, choice, left_out=1))) for choice in _SMOOTHING_CHOICES]
+        scores = _with_counts(examples, counts).agg(*likelihoods).fillna(0).first()
+        return cls(counts, max(zip(scores, _SMOOTHING_CHOICES))[1])
 
     def predict(self, broadcasts: DataFrame) -> DataFrame:
         """Add ``predicted_next`` and its probability, ``confidence``."""
-        seen = {kind: F.coalesce(f"seen_{kind}", F.lit(0)) for kind in CONTENT_TYPES}
-        evidence = sum(seen.values()) + self.smoothing
-        smoothed = {kind: (seen[kind] + self.smoothing * F.col(kind)) / evidence for kind in CONTENT_TYPES}
-
-        scored = self._with_features(broadcasts).withColumns(dict.fromkeys(CONTENT_TYPES, F.lit(1 / len(CONTENT_TYPES))))
-        for context, counts in zip(self.CONTEXTS, self.counts):
-            scored = scored.join(counts, list(context), "left").withColumns(smoothed)
-            scored = scored.drop(*(f"seen_{kind}" for kind in CONTENT_TYPES))
-        best = F.greatest(*(F.struct(F.col(kind).alias("chance"), F.lit(kind).alias("kind")) for kind in CONTENT_TYPES))
-        return scored.select(*broadcasts.columns, best["kind"].alias("predicted_next"), best["chance"].alias("confidence"))
-
-    @staticmethod
-    def _with_features(broadcasts: DataFrame) -> DataFrame:
-        # Shows are often listed as ending one second before their successor starts.
-        handover = add_seconds("broadcast_end", 1)
-        minute = F.coalesce(minute_of_day(handover), F.lit(-1))
-        return broadcasts.withColumns(
-            {
-                "family": F.substring_index("station_id", "_", 1),
-                "ends_on_mark": F.coalesce(F.unix_seconds(handover) % 60 <= 1, F.lit(False)),
-                "end_minute_of_day": minute,
-                "end_minute": minute % 60,
-            }
-        )
+        options = [
+            F.struct(_chance(F.lit(position), self.smoothing).alias("confidence"), F.lit(kind).alias("predicted_next"))
+            for position, kind in enumerate(CONTENT_TYPES)
+        ]
+        scored = _with_counts(broadcasts, self.counts).withColumn("best", F.greatest(*options))
+        return scored.select(*broadcasts.columns, "best.predicted_next", "best.confidence")
+
+
+def _with_features(broadcasts: DataFrame) -> DataFrame:
+    # Shows are often listed as ending one second before their successor starts.
+    handover = add_seconds("broadcast_end", 1)
+    minute = F.coalesce(minute_of_day(handover), F.lit(-1))
+    return broadcasts.withColumns(
+        {
+            "family": F.substring_index("station_id", "_", 1),
+            "ends_on_mark": F.coalesce(F.unix_seconds(handover) % 60 <= 1, F.lit(False)),
+            "end_minute_of_day": minute,
+            "end_minute": minute % 60,
+        }
+    )
+
+
+def _with_counts(broadcasts: DataFrame, counts: tuple[DataFrame, ...]) -> DataFrame:
+    rows = _with_features(broadcasts)
+    for context, seen in zip(_CONTEXTS, counts):
+        rows = rows.join(seen, list(context), "left")
+    return rows
+
+
+def _chance(kind: Column, smoothing: float, left_out: int = 0) -> Column:
+    """The probability of the content type at position ``kind``, as if it had been seen ``left_out`` times less."""
+    chance = F.lit(1 / len(CONTENT_TYPES))
+    for level in range(len(_CONTEXTS)):
+        seen = F.col(f"seen_{level}")
+        hits = F.coalesce(F.get(seen, kind) - left_out, F.lit(0))
+        total = F.coalesce(sum(seen[position] for position in range(len(CONTENT_TYPES))) - left_out, F.lit(0))
+        chance = (hits + smoothing * chance) / (total + smoothing)
+    return chance
 
 
 def backtest_next_content(broadcasts: DataFrame, cutoff: datetime) -> DataFrame:

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aircheck.analytics.themes import distribution
 from aircheck.functions.content import MUSIC, artist_line, is_type, title
 from aircheck.functions.geo import distance_km
 from aircheck.functions.times import DAY, HOUR, add_seconds, seconds_between
@@ -45,6 +46,11 @@ def music_on_air(snapshots: DataFrame, brand_rules: DataFrame, brand: str, now:
     )
 
 
+def theme_pulse(snapshots: DataFrame, now: datetime) -> DataFrame:
+    """The stations airing each theme at ``now``, at each level of the hierarchy."""
+    return distribution(on_air(snapshots, now)).withColumnRenamed("broadcasts", "stations")
+
+
 def station_map(snapshots: DataFrame, stations: DataFrame, now: datetime) -> DataFrame:
     """Every local station that can be put on a map, with its programme at ``now`` if it has one."""
     return (

@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aircheck.functions.content import duration_s
 from aircheck.functions.times import DAY, HOUR, MINUTE, floor_time, period_number, seconds_between, utc_date
+from aircheck.ingest.history import transitions
 from aircheck.operators.rows import explode_range
 from aircheck.operators.sequences import join_runs, short_runs
 
@@ -78,6 +80,26 @@ def outages(snapshots: DataFrame, max_gap: int = OUTAGE_SECONDS) -> DataFrame:
     )
 
 
+def schedule_gaps(broadcasts: DataFrame, tolerance_s: int = 1) -> DataFrame:
+    """Per station and day: how often the next broadcast starts after a hole, or before the last one has ended.
+
+    A show is commonly listed as ending one second before the next one starts, hence the tolerance.
+    """
+    gap = F.unix_seconds("next_start") - F.unix_seconds("broadcast_end")
+    return (
+        transitions(broadcasts)
+        .where(duration_s().isNotNull())
+        .groupBy("station_id", utc_date("broadcast_start").alias("broadcast_date"))
+        .agg(
+            F.count("*").alias("handovers"),
+            F.count_if(gap > tolerance_s).alias("gaps"),
+            F.sum(F.when(gap > tolerance_s, gap).otherwise(0)).alias("gap_s"),
+            F.count_if(gap < 0).alias("overlaps"),
+            F.sum(F.when(gap < 0, -gap).otherwise(0)).alias("overrun_s"),
+        )
+    )
+
+
 def activity_anomalies(broadcasts: DataFrame, deviations: int = 3, baseline_days: int = 7) -> DataFrame:
     """The station days whose count is over ``deviations`` standard deviations from that of the days before."""
     by_day = Window.partitionBy("station_id").orderBy("day")

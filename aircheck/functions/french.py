@@ -12,14 +12,15 @@ _RULES = (
     # Plural to singular: journaux, chansons, jeux.
     (r"(?<=.[^e])aux$", "al"),
     (r"(?<=...)[sx]$", ""),
-    # Feminine to masculine: actrice, sportive, premiere, culturelle, francaise.
+    # Feminine to masculine: actrice, culturelle, francaise.
     (r"(?<=.t)rice$", "eur"),
-    (r"(?<=..i)ve$", "f"),
-    (r"(?<=..er)e$|(?<=..([lnt]))\1e$|(?<=..[aeiou])se$", ""),
+    (r"(?<=..([lnt]))\1e$|(?<=..[aeiou])se$", ""),
     # The longest conjugated or derived ending: chantaient, finissons, chanteur, rapidement.
     (rf"^(.{{3,}}?)(?:{_VERB_ENDING}|{_DERIVED_ENDING})$", "$1"),
-    # Letters that only some forms of a word keep: appelle and appelons, diffuse and diffusons.
-    (r"(?<=..([lnt]))\1$|(?<=...)s+$", ""),
+    # Letters that only some forms keep: appelle and appelons, diffuse and diffusons, premier and premiere.
+    (r"(?<=..([lnt]))\1$|(?<=...)(?:s+|i?er)$", ""),
+    # The consonant that alternates in sportif and sportive.
+    (r"(?<=..)v$", "f"),
 )
 
 

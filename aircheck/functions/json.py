@@ -3,6 +3,8 @@
 Declare a field as ``variant`` where that difference matters: it is SQL null only when its key is absent.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,7 +29,7 @@ def parse_object(text: Column | str, struct_type: str) -> Column:
     return _let(typed, lambda parsed: F.when(parsed["unparsed"].isNull(), only_item(parsed)).otherwise(lenient))
 
 
-def _let(value: Column, use) -> Column:
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` evaluated once, however often ``use`` refers to it."""
     return F.get(F.transform(F.array(value), use), 0)
 
@@ -54,7 +56,8 @@ def is_text(value: Column) -> Column:
 
 def is_filled_object(value: Column) -> Column:
     """Whether a variant is an object with at least one key; never null."""
-    return F.coalesce(F.size(as_type(value, "map<string, boolean>")) > 0, F.lit(False))
+    keys_only = as_type(value, "map<string, struct<>>")
+    return F.coalesce(F.size(keys_only) > 0, F.lit(False))
 
 
 def text_list(value: Column) -> Column:

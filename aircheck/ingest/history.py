@@ -13,12 +13,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aircheck.functions.times import HOUR
 from aircheck.operators.ranking import latest
+from aircheck.operators.sequences import with_successor
 
 BROADCAST_KEY = ("step_id", "broadcast_start", "station_id")
 DOCUMENT_KEY = ("snapshot_time", *BROADCAST_KEY)
 SIGHTING_ORDER = ("snapshot_time", "seq")
 
+MAX_TRANSITION_SECONDS = 2 * HOUR
+
 
 def documents(snapshots: DataFrame) -> DataFrame:
     """The last written row of each step in each poll."""
@@ -49,6 +53,18 @@ def broadcasts_with_sightings(snapshots: DataFrame) -> DataFrame:
     return broadcasts(snapshots).join(sightings.drop(*BROADCAST_KEY), "seq")
 
 
+def transitions(aired: DataFrame, max_gap: int = MAX_TRANSITION_SECONDS) -> DataFrame:
+    """The broadcasts that another follows on the same station, with its ``next_type`` and ``next_start``."""
+    return with_successor(
+        aired.where(F.isnotnull("broadcast_start")),
+        group="station_id",
+        time="broadcast_start",
+        tie_break=["step_id"],
+        columns={"next_type": "content_type", "next_start": "broadcast_start"},
+        max_gap=max_gap,
+    )
+
+
 def episodes(snapshots: DataFrame) -> DataFrame:
     """The current ``show_id``, ``title`` and ``description`` of each ``episode_id``."""
     sightings = snapshots.where(F.isnotnull("current_show.id")).select(

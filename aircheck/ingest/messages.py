@@ -48,7 +48,7 @@ def encode(documents: DataFrame, extra_fields: Sequence[str] = ()) -> DataFrame:
 
 
 def decode(messages: DataFrame) -> DataFrame:
-    """Add the typed document fields to each message, and the ``reason`` why it is invalid, if it is.
+    """Turn each message into typed document fields. An invalid one keeps its text and gets a ``reason``.
 
     ``snapshot_time_text`` keeps the poll time as it was written, because document ids are made from it.
     """
@@ -68,7 +68,8 @@ def decode(messages: DataFrame) -> DataFrame:
     }
     parsed = with_evaluated(messages, "document", parse_object("msg_value", _MESSAGE))
     timed = with_evaluated(parsed, "snapshot_time", parse_iso(document["snapshot_time"]))
-    return timed.withColumns(fields).drop("document")
+    text_if_invalid = F.when(F.isnotnull("reason"), F.col("msg_value"))
+    return timed.withColumns(fields).withColumn("msg_value", text_if_invalid).drop("document")
 
 
 def accepted(decoded: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Validating landed schedule responses and turning them into snapshot documents."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,6 @@ OK = "ok"
 EMPTY = "empty"
 FAILED = "failed"
 
-_ANSWER = f"struct<errors: variant, data: struct<grid: array<{steps.STEP}>>>"
 _DIFFUSION = f"""struct<
     id: string, title: string, standFirst: string, url: string, published_date: string,
     show: struct<id: string, title: string>, taxonomiesConnection: {steps.TAXONOMIES}, podcastEpisode: variant>"""
@@ -28,11 +29,12 @@ def is_answered() -> Column:
     return F.col("http_status") < 400
 
 
-def classify(responses: DataFrame) -> DataFrame:
+def classify(responses: DataFrame, step_type: str = steps.STEP) -> DataFrame:
     """Replace the body by ``outcome``, the ``reason`` of a failure and, for ok responses, the ``grid``.
 
     Any ``errors`` key fails a response, even beside good data.
     """
+    answer = parse_object("body", f"struct<errors: variant, data: struct<grid: array<{step_type}>>>")
     grid = F.col("answer.data.grid")
     body = F.try_parse_json("body")
     reason = (
@@ -44,21 +46,24 @@ def classify(responses: DataFrame) -> DataFrame:
     )
     outcome = F.when(F.isnotnull("reason"), FAILED).when(F.array_size(grid) > 0, OK).otherwise(EMPTY)
     return (
-        with_evaluated(responses, "answer", F.when(is_answered(), parse_object("body", _ANSWER)))
+        with_evaluated(responses, "answer", F.when(is_answered(), answer))
         .withColumn("reason", reason)
         .withColumns({"outcome": outcome, "grid": F.when(F.isnull("answer.errors"), grid)})
         .drop("answer", "body")
     )
 
 
-def summarize(responses: DataFrame) -> DataFrame:
-    """One narrow row per response, with its outcome and counts of its steps.
+def outcomes(responses: DataFrame) -> DataFrame:
+    """One narrow row per response, with its outcome and ``grid_length``. The steps are skipped, not read.
 
     Bodies are parsed where they are read and copies are removed afterwards, so no body is shuffled.
     """
+    classified = classify(responses, step_type="struct<>")
+    return classified.withColumn("grid_length", _count("grid")).drop("grid").dropDuplicates(["response_id"])
+
 
-    def count(array: str, condition=None) -> Column:
-        return F.coalesce(F.array_size(F.filter(array, condition) if condition else array), F.lit(0))
+def summarize(responses: DataFrame) -> DataFrame:
+    """Like :func:`outcomes`, with the number of ``documents`` and counts of the steps that have a flaw."""
 
     def lacks_id(step: Column) -> Column:
         return F.coalesce(steps.step_id(step), F.lit("")) == ""
@@ -70,12 +75,12 @@ def summarize(responses: DataFrame) -> DataFrame:
         return (steps.content_type(step) == BLANK) & step["title"].isNull()
 
     counts = {
-        "grid_length": count("grid"),
-        "null_steps": count("grid", lambda step: step.isNull()),
-        "documents": count("kept"),
-        "no_id": count("kept", lacks_id),
-        "no_bound": count("kept", lacks_bound),
-        "untitled_blanks": count("kept", lacks_title),
+        "grid_length": _count("grid"),
+        "null_steps": _count("grid", lambda step: step.isNull()),
+        "documents": _count("kept"),
+        "no_id": _count("kept", lacks_id),
+        "no_bound": _count("kept", lacks_bound),
+        "untitled_blanks": _count("kept", lacks_title),
     }
     return (
         classify(responses)
@@ -131,6 +136,10 @@ def grid_steps(responses: DataFrame) -> DataFrame:
     )
 
 
+def _count(array: str, condition: Callable[[Column], Column] | None = None) -> Column:
+    return F.coalesce(F.array_size(F.filter(array, condition) if condition else array), F.lit(0))
+
+
 def _show(diffusion: Column) -> Column:
     return F.struct(
         diffusion["id"].alias("id"),

@@ -52,7 +52,7 @@ class BroadcastLoader:
         days = candidates.groupBy(F.col("load_date").cast("string")).agg(F.count("*"), F.collect_set(partition))
         for day, count, touched in sorted(days.collect()):
             self.merge(candidates.where(F.col("load_date") == day), touched)
-            self._loads.append(self._outcomes(self.table.read(touched), day, count), regroup=False)
+            self._loads.append(self._outcomes(self.table.read(), day, count), regroup=False)
             log.info("Loaded the %d broadcasts that arrived on %s", count, day)
         return self.report()
 
@@ -69,11 +69,11 @@ class BroadcastLoader:
             both = stored.unionByName(candidates).withColumn("first_load_date", first_load)
             return latest(both, BROADCAST_KEY, SIGHTING_ORDER)
 
-        self.table.rewrite(touched, merged)
+        self.table.rewrite(touched, merged, regroup=False)
 
     def report(self) -> DataFrame:
         """One row per loaded day: its candidates by outcome and the size of the table afterwards."""
-        return self._loads.read().withColumn("stored", F.sum("inserted").over(Window.orderBy("load_date")))
+        return self._loads.read()
 
     @staticmethod
     def _outcomes(stored: DataFrame, day: str, candidates: int) -> DataFrame:
@@ -85,4 +85,5 @@ class BroadcastLoader:
             inserted.alias("inserted"),
             (won - inserted).alias("updated"),
             (candidates - won).alias("stale"),
+            F.count("*").alias("stored"),
         )

@@ -10,9 +10,10 @@ from aircheck.functions.times import utc_date
 from aircheck.ingest import messages
 from aircheck.ingest.enrich import enrich
 from aircheck.ingest.history import broadcasts
-from aircheck.ingest.responses import FAILED, normalize, summarize
+from aircheck.ingest.responses import FAILED, normalize, outcomes
 from aircheck.operators.ranking import top_per_group
 from aircheck.sources.tables import save
+from aircheck.sources.workspace import run_together
 
 log = logging.getLogger(__name__)
 
@@ -21,10 +22,18 @@ GRID_ORDER = ("snapshot_time", "response_id", "step_pos")
 
 def collect_snapshots(responses: DataFrame, stations: DataFrame, output: str) -> DataFrame:
     """Write the tables ``snapshots``, by day, and ``failed_responses``, with reasons; return the first."""
-    failures = summarize(responses).where(F.col("outcome") == FAILED)
-    save(failures.select("response_id", "station_id", "fetched_at", "http_status", "reason"), f"{output}/failed_responses")
+    failures = (
+        outcomes(responses)
+        .where(F.col("outcome") == FAILED)
+        .select("response_id", "station_id", "fetched_at", "http_status", "reason")
+    )
     documents = normalize(responses, stations).withColumn("snapshot_date", utc_date("snapshot_time"))
-    return save(documents, f"{output}/snapshots", "snapshot_date")
+    stored, _ = run_together(
+        responses.sparkSession,
+        lambda: save(documents, f"{output}/snapshots", "snapshot_date"),
+        lambda: save(failures, f"{output}/failed_responses"),
+    )
+    return stored
 
 
 def report_brand_airtime(responses: DataFrame, stations: DataFrame, brand_rules: DataFrame, output: str) -> DataFrame:
@@ -51,7 +60,7 @@ def export_samples(responses: DataFrame, stations: DataFrame, output: str, count
     messages.encode(samples, extra_fields=["sample_no"]).select("msg_value").write.mode("overwrite").text(path)
 
     lines = responses.sparkSession.read.text(path).toDF("msg_value")
-    parsed = messages.decode(lines).withColumn("sample_no", F.get_json_object("msg_value", "$.sample_no").cast("int"))
+    parsed = messages.decode(lines.withColumn("sample_no", F.get_json_object("msg_value", "$.sample_no").cast("int")))
     written, unreadable = parsed.agg(F.count("*"), F.count("reason")).first()
     if unreadable:
         raise ValueError(f"{unreadable} of the {written} lines in {path} don't parse back.")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from aircheck.functions.times import utc_date
 from aircheck.ingest import messages
+from aircheck.ingest.enrich import enrich
 from aircheck.ingest.history import DOCUMENT_KEY, documents
 from aircheck.operators.joins import with_key_flag
 from aircheck.operators.rows import union_all
@@ -23,28 +24,34 @@ def _with_day(rows: DataFrame) -> DataFrame:
     return rows.withColumn("snapshot_date", utc_date("snapshot_time"))
 
 
-def store_by_day(snapshots: DataFrame, path: str) -> Table:
+def store_by_day(snapshots: DataFrame, path: str) -> KeyedTable:
     """The daily store at ``path``, filled with all rows of ``snapshots`` unless an earlier run did that."""
     rows = _with_day(snapshots)
-    store = Table(rows.sparkSession, path, rows.schema, "snapshot_date")
-    store.fill_once(rows)
+    store = KeyedTable(rows.sparkSession, path, rows.schema, "snapshot_date", DOCUMENT_KEY, ["seq"])
+    store.fill_once(rows, resolved=False)
     return store
 
 
-def apply_retention(store: Table, today: date, days: int = RETENTION_DAYS) -> DataFrame:
-    """Drop the days before the last ``days``, counting ``today``, and reduce the others to their documents.
+def drop_expired(store: Table, today: date, days: int = RETENTION_DAYS) -> date:
+    """Drop the days before the last ``days``, counting ``today``, and return the first day that is kept."""
+    first_kept = today - timedelta(days=days - 1)
+    for folder in store.drop(day for day in store.partitions() if day < first_kept.isoformat()):
+        log.warning("%s has expired and is no longer read; an earlier run wrote it, so it stays on disk", folder)
+    return first_kept
+
+
+def apply_retention(store: KeyedTable, today: date, days: int = RETENTION_DAYS) -> DataFrame:
+    """Drop the expired days and clear overwritten rows out of the others.
 
     Returns each day's row counts before and after, both read from the store.
     """
     store.recover()
-    first_kept = today - timedelta(days=days - 1)
-    before = checkpointed(store.read().groupBy("snapshot_date").agg(F.count("*").alias("rows_before")))
-    for folder in store.drop(day for day in store.partitions() if day < first_kept.isoformat()):
-        log.warning("%s has expired and is no longer read; an earlier run wrote it, so it stays on disk", folder)
-    store.rewrite(store.partitions(), documents)
+    before = checkpointed(store.read_all_versions().groupBy("snapshot_date").agg(F.count("*").alias("rows_before")))
+    first_kept = drop_expired(store, today, days)
+    store.compact()
 
     after = (
-        store.read()
+        store.read_all_versions()
         .groupBy("snapshot_date")
         .agg(F.count("*").alias("rows_after"), F.count_distinct("station_id").alias("stations_after"))
     )
@@ -69,7 +76,7 @@ def merge_messages(snapshots: DataFrame, topic: DataFrame, output: str) -> DataF
     table = KeyedTable(
         snapshots.sparkSession, f"{output}/documents", history.schema, "snapshot_date", DOCUMENT_KEY, ["msg_offset"]
     )
-    table.fill_once(history)
+    table.fill_once(history, resolved=True)
 
     decoded = checkpointed(messages.decode(topic))
     quarantine(decoded, f"{output}/rejects")
@@ -96,10 +103,16 @@ def quarantine(decoded: DataFrame, path: str) -> Table:
     return table
 
 
+def reindex(snapshots: DataFrame, brand_rules: DataFrame, output: str) -> DataFrame:
+    """Write the daily table ``enriched`` from the stored history, with the enrichment that the stream applies."""
+    enriched = enrich(messages.as_decoded(documents(snapshots)), brand_rules, keep_verbatim=DOCUMENT_KEY)
+    return save(enriched, f"{output}/enriched", "snapshot_date")
+
+
 def combine_sources(snapshots: DataFrame, topic: DataFrame, output: str) -> DataFrame:
     """Write every stored row and every valid message, repeats included, as the daily table ``collection``."""
     combined = union_all(
         snapshots.withColumn("source", F.lit("stored")),
         messages.accepted(messages.decode(topic)).withColumn("source", F.lit("topic")),
     )
-    return save(_with_day(combined), f"{output}/collection", "snapshot_date")
+    return save(_with_day(combined), f"{output}/collection", "snapshot_date", regroup=False)

@@ -7,6 +7,7 @@ from aircheck.analytics import collection
 from aircheck.functions.content import MUSIC, SHOW, is_type, title
 from aircheck.ingest import responses, stations
 from aircheck.jobs import collect
+from aircheck.operators.rows import spread
 from aircheck.sources.inputs import read_table
 from aircheck.sources.workspace import run_folder
 
@@ -16,7 +17,11 @@ def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _summaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return responses.summarize(_responses(spark, data_dir))
+    return responses.summarize(spread(_responses(spark, data_dir)))
+
+
+def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return responses.outcomes(spread(_responses(spark, data_dir)))
 
 
 def _stations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +66,7 @@ def export_station_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each response whether it is ok, empty or failed, and why it failed."""
-    return _summaries(spark, data_dir).select("response_id", "station_id", "outcome", "reason", "grid_length")
+    return _outcomes(spark, data_dir).select("response_id", "station_id", "outcome", "reason", "grid_length")
 
 
 def normalize_show_steps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +118,7 @@ def silent_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the station ids that waste requests because they are invalid or seldom have steps."""
-    return collection.poll_health(_summaries(spark, data_dir), _stations(spark, data_dir))
+    return collection.poll_health(_outcomes(spark, data_dir), _stations(spark, data_dir))
 
 
 def api_quota_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,3 +136,13 @@ def station_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 def poll_interval_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weigh the requests saved against the broadcasts missed if stations were polled every 15 minutes."""
     return collection.interval_savings(read_table(spark, data_dir, "snapshots"))
+
+
+def request_cache_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per station the requests that caching an answer until its step ends would save."""
+    return collection.cache_savings(read_table(spark, data_dir, "snapshots"))
+
+
+def polling_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work out for each network how many stations to keep and how often to poll them within the quota."""
+    return collection.polling_plan(_outcomes(spark, data_dir), _stations(spark, data_dir))

@@ -137,3 +137,28 @@ SELECT station_id, count(DISTINCT snapshot_time) AS polls, count(DISTINCT snapsh
     1 - polls_kept / polls AS saved_share, count(DISTINCT step) AS broadcasts,
     count(DISTINCT step) - count(DISTINCT step) FILTER (kept) AS broadcasts_missed
 FROM marked GROUP BY station_id"""
+
+REQUEST_CACHE_SAVINGS = """WITH polls AS (
+    SELECT station_id, snapshot_time, max(broadcast_end) FILTER (is_current) AS valid_until,
+        max(broadcast_start) AS newest_start
+    FROM snapshots GROUP BY ALL
+), judged AS (
+    SELECT station_id, newest_start > lag(newest_start) OVER in_order AS has_news,
+        snapshot_time <= lag(valid_until) OVER in_order
+            AND snapshot_time <= lag(snapshot_time) OVER in_order + INTERVAL 15 MINUTE AS is_cacheable
+    FROM polls WINDOW in_order AS (PARTITION BY station_id ORDER BY snapshot_time)
+)
+SELECT station_id, count(*) AS polls, count(*) FILTER (is_cacheable) AS cacheable_polls,
+    count(*) FILTER (is_cacheable AND has_news) AS stale_polls, cacheable_polls / count(*) AS saved_share
+FROM judged GROUP BY station_id"""
+
+POLLING_PLAN = f"""WITH {_STEPS}, barren AS (
+    SELECT station_id FROM responses GROUP BY station_id HAVING max(len(grid)) = 0
+), counted AS (
+    SELECT network_id, count(*) AS monitored_stations, count(*) FILTER (station_id NOT IN (FROM barren)) AS kept_stations
+    FROM stations WHERE monitored GROUP BY network_id
+)
+SELECT *, 288 * monitored_stations AS current_requests,
+    60 * nullif((kept_stations * 1440 + 999) // 1000, 0) AS interval_s,
+    kept_stations * 86400 / interval_s AS planned_requests
+FROM counted"""

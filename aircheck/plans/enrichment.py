@@ -8,12 +8,13 @@ from aircheck.analytics.documents import field_presence
 from aircheck.ingest import messages
 from aircheck.ingest.enrich import enrich
 from aircheck.jobs import history
+from aircheck.operators.rows import spread
 from aircheck.sources.inputs import read_table
 from aircheck.sources.workspace import run_folder
 
 
 def _topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "topic_messages")
+    return spread(read_table(spark, data_dir, "topic_messages"))
 
 
 def _enriched(spark: SparkSession, data_dir: str, having: str, *columns: Column | str) -> DataFrame:
@@ -81,4 +82,4 @@ def union_document_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the topic's hourly volume, message sizes and redeliveries."""
-    return monitoring.topic_throughput(_topic(spark, data_dir))
+    return monitoring.topic_throughput(read_table(spark, data_dir, "topic_messages"))

@@ -32,6 +32,19 @@ def index_retention(spark: SparkSession, data_dir: str, today: date = date(2026,
     return history.apply_retention(store, today)
 
 
+def reindex_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enrich the whole stored history again, as after a change of brand rules, and summarise each day."""
+    brand_rules = read_table(spark, data_dir, "brand_rules")
+    return reports.field_presence(
+        history.reindex(_snapshots(spark, data_dir), brand_rules, run_folder(spark, "reindex")),
+        by=["index_day", "station_brand"],
+        with_show_title="show_title",
+        with_artist="artist",
+        with_location="location",
+        with_live_flag="is_currently_live",
+    )
+
+
 def index_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count all documents and those with a location, and rank the content types and brands."""
     return reports.overview(_branded_documents(spark, data_dir), ["content_type", "station_brand"])
@@ -112,6 +125,11 @@ def music_now(spark: SparkSession, data_dir: str, brand: str = "Zimbre", now: da
     return live.music_on_air(_snapshots(spark, data_dir), read_table(spark, data_dir, "brand_rules"), brand, now)
 
 
+def theme_pulse(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+    """Show which themes are on air at ``now``, and on how many stations."""
+    return live.theme_pulse(_snapshots(spark, data_dir), now)
+
+
 def local_station_map(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:
     """Give every local station's position and its programme at ``now``, for a map."""
     return live.station_map(_snapshots(spark, data_dir), read_table(spark, data_dir, "stations"), now)

@@ -1,6 +1,6 @@
 """The exact queries of ``index`` stated in DuckDB's SQL, with their default arguments."""
 
-from aircheck.plans.common_sql import BRAND, BROADCASTS, DOCUMENTS, TITLE
+from aircheck.plans.common_sql import BRAND, BROADCASTS, DOCUMENTS, TITLE, scrubbed
 
 _NOW = "TIMESTAMPTZ '2026-03-13 12:20:00+00'"
 
@@ -24,6 +24,13 @@ SELECT CAST(snapshot_time AS DATE) AS snapshot_date,
     if(action = 'kept', count(DISTINCT station_id), 0) AS stations_after
 FROM snapshots GROUP BY snapshot_date"""
 
+REINDEX_HISTORY = f"""WITH {DOCUMENTS}
+SELECT strftime(snapshot_time, '%Y.%m.%d') AS index_day, station_brand, count(*) AS row_count,
+    count({scrubbed("current_show.show_title")}) AS with_show_title,
+    count({scrubbed("list_aggregate(current_track.artists, 'string_agg', ', ')")}) AS with_artist,
+    count(geo_location) AS with_location, count(broadcast_end - broadcast_start) AS with_live_flag
+FROM (SELECT *, {BRAND} AS station_brand FROM documents) GROUP BY index_day, station_brand"""
+
 INDEX_OVERVIEW = f"""WITH {DOCUMENTS}, terms AS (
     SELECT 'content_type' AS facet, content_type AS term FROM documents
     UNION ALL SELECT 'station_brand', {BRAND} FROM documents
@@ -105,6 +112,16 @@ SELECT station_id, step_id, current_track.title AS track_title,
     list_aggregate(current_track.artists, 'string_agg', ', ') AS artist, current_track.album AS album, broadcast_end
 FROM playing WHERE content_type = 'music' AND {BRAND} = 'Zimbre'"""
 
+THEME_PULSE = f"""WITH {_ON_AIR}, paths AS (
+    SELECT station_id, string_split(unnest(themes), '/') AS segments FROM playing
+), cut AS (
+    SELECT DISTINCT station_id, CAST(level AS INTEGER) AS level, array_to_string(segments[:level], '/') AS theme
+    FROM (SELECT *, generate_subscripts(segments, 1) AS level FROM paths) WHERE level <= 3
+)
+SELECT level, theme, count(*) AS stations, count(*) / any_value(total) AS share
+FROM cut JOIN (SELECT level, count(DISTINCT station_id) AS total FROM cut GROUP BY level) USING (level)
+GROUP BY level, theme"""
+
 LOCAL_STATION_MAP = f"""WITH {_ON_AIR}, {_MAPPED}
 SELECT station_id, lat, lon, seq IS NOT NULL AS on_air, content_type, title, broadcast_end
 FROM mapped LEFT JOIN playing USING (station_id)"""

@@ -83,6 +83,11 @@ def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return airtime.duration_quantiles(_branded_broadcasts(spark, data_dir))
 
 
+def schedule_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each station's daily grid for holes and overlaps between consecutive broadcasts."""
+    return monitoring.schedule_gaps(_broadcasts(spark, data_dir))
+
+
 def activity_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the days on which a station aired far more or far less than in the week before."""
     return monitoring.activity_anomalies(_broadcasts(spark, data_dir))

@@ -9,6 +9,10 @@ TRANSITIONS = """transitions AS (
     QUALIFY next_start <= broadcast_start + INTERVAL 2 HOUR
 )"""
 
+COUNTS_AND_DURATIONS = """count(*) AS broadcasts, count(*) FILTER (content_type = 'show') AS shows,
+    count(duration_s) AS timed, CAST(coalesce(sum(duration_s), 0) AS BIGINT) AS airtime_s,
+    avg(duration_s) AS mean_duration_s, avg(duration_s) FILTER (content_type = 'show') AS mean_show_duration_s"""
+
 MUSIC_AND_TALK = """count(*) FILTER (content_type = 'music') AS tracks, count(*) FILTER (content_type = 'show') AS shows,
     count(*) FILTER (content_type = 'blank') AS blanks,
     CAST(coalesce(sum(duration_s) FILTER (content_type = 'music'), 0) AS BIGINT) AS music_s,
@@ -37,11 +41,7 @@ SELECT load_date, count(*) FILTER (held IS NULL) AS inserted, count(*) FILTER (o
     count(*) FILTER (offered <= held) AS stale, CAST(sum(inserted) OVER (ORDER BY load_date) AS BIGINT) AS stored
 FROM compared GROUP BY load_date"""
 
-BROADCAST_METRICS = f"""WITH {BROADCASTS}
-SELECT station_id, count(*) AS broadcasts, count(*) FILTER (content_type = 'show') AS shows,
-    count(duration_s) AS timed, CAST(coalesce(sum(duration_s), 0) AS BIGINT) AS airtime_s,
-    avg(duration_s) AS mean_duration_s, avg(duration_s) FILTER (content_type = 'show') AS mean_show_duration_s
-FROM broadcasts GROUP BY station_id"""
+BROADCAST_METRICS = f"WITH {BROADCASTS} SELECT station_id, {COUNTS_AND_DURATIONS} FROM broadcasts GROUP BY station_id"
 
 STATION_CONTENT_DISTRIBUTION = f"""WITH {BROADCASTS}
 SELECT 'detail' AS level, station_id, content_type, count(*) AS broadcasts,
@@ -121,3 +121,11 @@ SLOT_SHOW_FORECAST = f"""WITH {BROADCASTS}, starts AS (
 )
 SELECT *, show_days / slot_days AS confidence FROM counted
 QUALIFY row_number() OVER (PARTITION BY station_id, is_weekend, slot_minute ORDER BY show_days DESC, show_id) = 1"""
+
+SCHEDULE_GAPS = f"""WITH {BROADCASTS}, {TRANSITIONS}, measured AS (
+    SELECT *, CAST(epoch(next_start) - epoch(broadcast_end) AS BIGINT) AS gap FROM transitions WHERE duration_s >= 0
+)
+SELECT station_id, CAST(broadcast_start AS DATE) AS broadcast_date, count(*) AS handovers,
+    count(*) FILTER (gap > 1) AS gaps, CAST(coalesce(sum(gap) FILTER (gap > 1), 0) AS BIGINT) AS gap_s,
+    count(*) FILTER (gap < 0) AS "overlaps", CAST(coalesce(sum(-gap) FILTER (gap < 0), 0) AS BIGINT) AS overrun_s
+FROM measured GROUP BY station_id, broadcast_date"""

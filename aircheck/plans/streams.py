@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aircheck.sources.inputs import read_table, stream_table
+from aircheck.sources.inputs import ALL_FILES, read_table, stream_table
 from aircheck.sources.workspace import run_folder
 from aircheck.streaming import trends
 from aircheck.streaming.ingest import Indexer, Publisher
@@ -14,6 +14,7 @@ from aircheck.streaming.lateness import LatenessAudit
 from aircheck.streaming.offline import OfflineAlerts
 from aircheck.streaming.realtime import RealtimeAnalytics
 from aircheck.streaming.sightings import FirstSightings, NowPlaying
+from aircheck.streaming.watermarked import ClosedWindowMetrics
 
 
 def _backfill_windows(
@@ -89,6 +90,25 @@ def stream_popular_show_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _backfill_windows(spark, data_dir, trends.popular_episodes)
 
 
+def stream_broadcast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the number and length of the steps that each station has on air, per five minutes."""
+    return _backfill_windows(spark, data_dir, trends.on_air_metrics)
+
+
+def stream_podcast_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow how many of the shows on air offer a podcast, per five minutes."""
+    return _backfill_windows(spark, data_dir, trends.podcasts_on_air)
+
+
+def stream_closed_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Emit each station's on-air metrics once and for good, for the windows that the watermark has closed.
+
+    A stored table is in no order of arrival, so it is taken in one micro-batch, of which no row can be dropped.
+    """
+    snapshots = stream_table(spark, data_dir, "snapshots", max_files=ALL_FILES)
+    return ClosedWindowMetrics(snapshots, run_folder(spark, "closed-windows")).drain()
+
+
 def stream_first_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each broadcast on once, when it first arrives."""
     firsts = FirstSightings(stream_table(spark, data_dir, "snapshots"), run_folder(spark, "first-sightings")).drain()

@@ -1,7 +1,7 @@
 """What the jobs of ``streams`` hold once they have caught up, stated in DuckDB's SQL."""
 
 from aircheck.plans.common_sql import BRAND, DURATION, MESSAGES, TITLE, scrubbed
-from aircheck.plans.schedule_sql import MUSIC_AND_TALK, RATIOS
+from aircheck.plans.schedule_sql import COUNTS_AND_DURATIONS, MUSIC_AND_TALK, RATIOS
 
 _WINDOW = "to_timestamp(epoch_us(snapshot_time) // 300000000 * 300) AS window_start"
 _IS_ON_TIME = "received_at <= snapshot_time + INTERVAL 600 SECOND"
@@ -82,6 +82,17 @@ SELECT window_start, current_show.id AS episode_id, count(DISTINCT station_id) A
 FROM on_time WHERE is_current AND episode_id IS NOT NULL
 GROUP BY window_start, episode_id HAVING count(DISTINCT station_id) >= 3"""
 
+STREAM_BROADCAST_METRICS = f"""WITH {_window_steps("is_current")}
+SELECT window_start, station_id, {COUNTS_AND_DURATIONS} FROM steps GROUP BY window_start, station_id"""
+
+STREAM_PODCAST_AVAILABILITY = f"""WITH {_window_steps("is_current")}
+SELECT window_start, count(*) AS shows, count(*) FILTER (has_podcast) AS with_podcast,
+    with_podcast / shows AS podcast_share, avg(podcast_episode.duration) FILTER (has_podcast) AS mean_episode_s
+FROM steps WHERE content_type = 'show' GROUP BY window_start"""
+
+STREAM_CLOSED_WINDOW_METRICS = f"""{STREAM_BROADCAST_METRICS}
+HAVING window_start + INTERVAL 5 MINUTE <= (SELECT max(snapshot_time) FROM steps) - INTERVAL 10 MINUTE"""
+
 STREAM_NOW_PLAYING = f"""
 SELECT station_id, snapshot_time, step_id, content_type, {TITLE} AS title, broadcast_start, broadcast_end
 FROM snapshots WHERE is_current

@@ -1,5 +1,7 @@
 """File operations through Hadoop, so that they work on whatever storage Spark can write to."""
 
+from functools import cached_property
+
 from pyspark.sql import SparkSession
 
 
@@ -9,22 +11,18 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
         self._spark = spark
-        self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        self._storage = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self._spark, f"{self.path}/{name}")
 
     def exists(self) -> bool:
+        """Whether anything is stored at this location."""
         return self._storage.exists(self._location)
 
     def is_file(self) -> bool:
+        """Whether the location is a single file."""
         return self._storage.isFile(self._location)
 
-    def size(self) -> int:
-        """The bytes stored at and below this location."""
-        return self._storage.getContentSummary(self._location).getLength()
-
     def names(self) -> list[str]:
         """The sorted names of the entries; none if the folder doesn't exist."""
         if not self.exists():
@@ -36,8 +34,22 @@ class Folder:
         self._storage.createNewFile((self / name)._location)
 
     def has(self, name: str) -> bool:
+        """Whether the folder has an entry of that name."""
         return (self / name).exists()
 
+    def move_to(self, target: "Folder") -> None:
+        """Rename the folder to ``target``, which must not exist."""
+        if target.exists() or not self._storage.rename(self._location, target._location):
+            raise OSError(f"Could not move {self.path} to {target.path}.")
+
     def remove(self) -> None:
         """Delete the folder. Only for folders that the caller created in this run."""
         self._storage.delete(self._location, True)
+
+    @cached_property
+    def _location(self):
+        return getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _storage(self):
+        return self._location.getFileSystem(self._spark._jsc.hadoopConfiguration())

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aircheck.operators.rows import spread
 from aircheck.sources.files import Folder
 from aircheck.sources.schemas import TABLES
 
-# Tables of raw JSON, and the column by which their copied rows are recognised.
-_RAW_TABLE_IDS = {"grid_responses": "response_id", "topic_messages": "msg_offset"}
+ALL_FILES = 2**31 - 1
+
+_FILES_PER_CORE = 16
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -20,15 +20,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_path(spark, table_path(data_dir, name), name)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """The table ``name`` of a data folder as a stream."""
-    return stream_path(spark, table_path(data_dir, name), name)
+    return stream_path(spark, table_path(data_dir, name), name, max_files=max_files)
 
 
 def read_path(spark: SparkSession, path: str, name: str, file_format: str = "parquet") -> DataFrame:
     """The files at ``path``, read with the declared schema of the table ``name``."""
-    rows = spark.read.schema(TABLES[name]).format(file_format).load(path)
-    return spread(rows, _RAW_TABLE_IDS[name]) if name in _RAW_TABLE_IDS else rows
+    return spark.read.schema(TABLES[name]).format(file_format).load(path)
 
 
 def stream_path(
@@ -42,5 +41,5 @@ def stream_path(
         # The file source accepts folders and patterns only.
         folder, separator, file_name = path.rpartition("/")
         path = f"{folder}{separator}{{{file_name}}}"
-    max_files = max_files or 16 * spark.sparkContext.defaultParallelism
+    max_files = max_files or _FILES_PER_CORE * spark.sparkContext.defaultParallelism
     return spark.readStream.schema(TABLES[name]).format(file_format).load(path, maxFilesPerTrigger=max_files)

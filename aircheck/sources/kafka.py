@@ -3,9 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+SCHEME = "kafka://"
+
 _MAX_PARTITIONS = 65_536
 
 
+def parse_url(url: str) -> tuple[str, str]:
+    """The servers and the topic of an address like ``kafka://one:9092,two:9092/schedule``."""
+    servers, _, topic = url.removeprefix(SCHEME).partition("/")
+    if not (url.startswith(SCHEME) and servers and topic):
+        raise ValueError(f"Expected {SCHEME}SERVERS/TOPIC, got {url}.")
+    return servers, topic
+
+
 def as_messages(records: DataFrame) -> DataFrame:
     """Kafka records as ``topic_messages``.
 

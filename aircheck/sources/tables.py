@@ -1,13 +1,16 @@
 """Writing plain Parquet tables so that a job can stop anywhere and be run again.
 
-A table is an ordinary folder, optionally split by one column, and has one writer at a time. Partitions are
-named by the text of their value. They are periods of the calendar, so sets of them are always small.
+A table is an ordinary folder split by one column, and it has one writer at a time. Partitions are named by the
+text of their value. They are periods of the calendar, so a set of them is always small.
+
+With ``regroup`` rows are rebalanced by partition before they are written, which splits a large partition over
+many tasks and gives files of even size. It can be left off for rows that are already grouped by time.
 """
 
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,17 +21,23 @@ from aircheck.sources.files import Folder
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Bookkeeping beside the data. Spark's readers skip names that start with an underscore.
 _FILLED = "_FILLED"
 _STAGED = "_STAGED"
 _PUBLISHED = "_PUBLISHED"
+_EMPTIED = "_EMPTIED"
 _EXPIRED = "_EXPIRED"
 _HAS_OVERWRITTEN_ROWS = "_HAS_OVERWRITTEN_ROWS"
 
 
-def save(rows: DataFrame, path: str, partition: str | None = None) -> DataFrame:
+def _partitioned_writer(rows: DataFrame, partition: str, regroup: bool) -> DataFrameWriter:
+    return (rows.hint("rebalance", partition) if regroup else rows).write.partitionBy(partition)
+
+
+def save(rows: DataFrame, path: str, partition: str | None = None, regroup: bool = True) -> DataFrame:
     """Write ``rows`` as the whole content of a table and return the table read back."""
-    writer = rows.hint("rebalance", partition).write.partitionBy(partition) if partition else rows.write
-    writer.mode("overwrite").parquet(path)
+    writer = _partitioned_writer(rows, partition, regroup) if partition else rows.write
+    writer.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
@@ -44,8 +53,7 @@ class Table:
 
     def partitions(self) -> set[str]:
         """The partitions that the table holds."""
-        listed = self._listed()
-        return listed - set((self.folder / _EXPIRED).names())
+        return self._on_disk() - set((self.folder / _EXPIRED).names())
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` belong to."""
@@ -54,8 +62,7 @@ class Table:
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The stored rows, of the given partitions only if any are named."""
-        held = self.partitions()
-        return self._scan(held if partitions is None else held & set(partitions))
+        return self._scan(self._held(partitions))
 
     def unseen(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The rows whose key the table doesn't hold. Appending only those makes a replay harmless.
@@ -65,49 +72,44 @@ class Table:
         """
         if not self.partitions():
             return rows
-        position, position_type = F.col(key[0]).cast("bigint"), self.schema[key[0]].dataType
-        low, high = (F.lit(bound).cast(position_type) for bound in rows.agg(F.min(position), F.max(position) + 1).first())
+        position = F.col(key[0]).cast("bigint")
+        bounds = rows.agg(F.min(position), F.max(position) + 1).first()
+        low, high = (F.lit(bound).cast(self.schema[key[0]].dataType) for bound in bounds)
         nearby = self.read(self.partitions_of(rows)).where(F.col(key[0]).between(low, high))
         return without_keys(rows, nearby, key)
 
     def append(self, rows: DataFrame, regroup: bool = True) -> None:
-        """Add rows, regrouped into evenly sized files or, without ``regroup``, as their tasks hold them."""
-        self._write(rows.hint("rebalance", self.partition) if regroup else rows, "append")
-
-    def fill_once(self, rows: DataFrame) -> None:
-        """Give the table its initial rows, unless an earlier run has finished doing so."""
-        if not self.folder.has(_FILLED):
-            self._write(rows.hint("rebalance", self.partition), "overwrite")
-            self.folder.mark(_FILLED)
+        """Add rows."""
+        self._write(rows, "append", regroup)
 
-    def rewrite(self, partitions: Iterable[str], change: Callable[[DataFrame], DataFrame]) -> None:
+    def rewrite(
+        self, partitions: Iterable[str], change: Callable[[DataFrame], DataFrame], regroup: bool = True
+    ) -> None:
         """Replace the rows of some partitions by ``change`` of those rows, leaving the others alone.
 
-        Spark swaps partition folders one by one, and a stop in between would lose rows. So the new rows are
+        Partition folders are swapped one by one, and a stop in between would lose rows. So the new rows are
         staged in full first, and a swap that was cut short is completed by :meth:`recover`.
         """
         self.recover()
-        replaced = self.partitions() & set(partitions)
+        replaced = self._held(partitions)
         rows = change(self._scan(replaced))
         if not replaced:
-            self.append(rows)
+            self.append(rows, regroup)
             return
         staged = self._staging(uuid.uuid4().hex)
-        staged.append(rows)
+        staged.append(rows, regroup)
         for emptied in replaced - staged.partitions():
-            (staged.folder / _EXPIRED).mark(emptied)
+            (staged.folder / _EMPTIED).mark(emptied)
         staged.folder.mark(_STAGED)
         self._publish(staged)
         staged.folder.remove()
 
     def recover(self) -> None:
         """Complete a rewrite that an earlier run staged but didn't finish publishing."""
-        published = (self.folder / _PUBLISHED).names()
         for name in (self.folder / _STAGED).names():
             staged = self._staging(name)
-            if name not in published and staged.folder.has(_STAGED):
+            if staged.folder.has(_STAGED) and not staged.folder.has(_PUBLISHED):
                 self._publish(staged)
-                (self.folder / _PUBLISHED).mark(name)
 
     def drop(self, partitions: Iterable[str]) -> list[str]:
         """Take partitions out of the table and return the folders that were left on disk.
@@ -115,47 +117,55 @@ class Table:
         Only folders that this object created are deleted. Older ones are marked as expired, which hides
         them from :meth:`read`, and are left to the lifecycle rules of the storage.
         """
-        left = []
-        for value in sorted(self.partitions() & set(partitions)):
-            if value in self._created:
-                self._partition_folder(value).remove()
-            else:
-                (self.folder / _EXPIRED).mark(value)
-                left.append(self._partition_path(value))
-        return left
-
-    def _listed(self) -> set[str]:
+        dropped = self._held(partitions)
+        for value in dropped & self._created:
+            self._folder_of(value).remove()
+        for value in dropped - self._created:
+            (self.folder / _EXPIRED).mark(value)
+        return [self._folder_of(value).path for value in sorted(dropped - self._created)]
+
+    def _on_disk(self) -> set[str]:
         prefix = f"{self.partition}="
         names = [name for name in self.folder.names() if "=" in name]
         if not all(name.startswith(prefix) for name in names):
             raise ValueError(f"{self.folder.path} is not split by {self.partition}.")
         return {name.removeprefix(prefix) for name in names}
 
-    def _partition_path(self, value: str) -> str:
-        return f"{self.folder.path}/{self.partition}={value}"
+    def _held(self, partitions: Iterable[str] | None) -> set[str]:
+        return self.partitions() if partitions is None else self.partitions() & set(partitions)
 
-    def _partition_folder(self, value: str) -> Folder:
-        return Folder(self.spark, self._partition_path(value))
+    def _folder_of(self, value: str) -> Folder:
+        return self.folder / f"{self.partition}={value}"
 
     def _scan(self, partitions: set[str]) -> DataFrame:
         if not partitions:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
-        return reader.parquet(*map(self._partition_path, sorted(partitions))).select(*self.schema.names)
+        paths = [self._folder_of(value).path for value in sorted(partitions)]
+        return reader.parquet(*paths).select(*self.schema.names)
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
-        before = self._listed()
-        writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.folder.path, mode=mode, partitionBy=self.partition)
-        self._created |= self._listed() - before
+    def _write(self, rows: DataFrame, mode: str, regroup: bool) -> None:
+        before = self._on_disk()
+        writer = _partitioned_writer(rows, self.partition, regroup).option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.folder.path, mode=mode)
+        self._created |= self._on_disk() - before
 
     def _staging(self, name: str) -> "Table":
-        return Table(self.spark, f"{self.folder.path}/{_STAGED}/{name}", self.schema, self.partition)
+        return Table(self.spark, (self.folder / _STAGED / name).path, self.schema, self.partition)
 
     def _publish(self, staged: "Table") -> None:
-        self._write(staged.read(), "overwrite")
-        for emptied in (staged.folder / _EXPIRED).names():
-            self._scan(set()).drop(self.partition).write.parquet(self._partition_path(emptied), mode="overwrite")
+        """Move staged partitions into place. Those that an earlier run wrote are overwritten by Spark instead."""
+        inherited = self._on_disk() - self._created
+        for value in sorted(staged.partitions() - inherited):
+            if value in self._created:
+                self._folder_of(value).remove()
+            staged._folder_of(value).move_to(self._folder_of(value))
+            self._created.add(value)
+        if staged.partitions():
+            self._write(staged.read(), "overwrite", regroup=False)
+        for value in (staged.folder / _EMPTIED).names():
+            save(self._scan(set()).drop(self.partition), self._folder_of(value).path)
+        staged.folder.mark(_PUBLISHED)
 
 
 class KeyedTable(Table):
@@ -174,16 +184,32 @@ class KeyedTable(Table):
         self.key = key
         self.version = version
 
+    def resolve(self, rows: DataFrame) -> DataFrame:
+        """The winning row of each key among ``rows``. Filters on the key or the partition pass through it."""
+        return latest(rows, [*self.key, self.partition], self.version)
+
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The current row of each key. Only partitions that may hold overwritten rows need a shuffle."""
-        held = self.partitions() if partitions is None else self.partitions() & set(partitions)
+        held = self._held(partitions)
         unresolved = self._unresolved(held)
         rows = self._scan(held - unresolved)
         return rows.unionByName(self.resolve(self._scan(unresolved))) if unresolved else rows
 
-    def resolve(self, rows: DataFrame) -> DataFrame:
-        """The winning row of each key among ``rows``."""
-        return latest(rows, self.key, self.version)
+    def read_all_versions(self) -> DataFrame:
+        """Every row on disk, overwritten or not."""
+        return super().read()
+
+    def fill_once(self, rows: DataFrame, resolved: bool) -> None:
+        """Give the table its first rows, unless an earlier run has finished doing so.
+
+        Rows that aren't ``resolved`` are a log in which keys may repeat, and are written as they come.
+        """
+        if self.folder.has(_FILLED):
+            return
+        self._write(rows, "overwrite", regroup=resolved)
+        if not resolved:
+            self._mark_unresolved(self.partitions())
+        self.folder.mark(_FILLED)
 
     def upsert(self, rows: DataFrame) -> None:
         """Upsert by appending, at a cost that doesn't depend on what is stored, as a stream needs it.
@@ -191,20 +217,19 @@ class KeyedTable(Table):
         Overwritten rows stay on disk, hidden by :meth:`read`, until :meth:`compact` clears them.
         """
         self.recover()
-        held = self.partitions()
-        for value in held and held & self.partitions_of(rows):
-            self._partition_folder(value).mark(_HAS_OVERWRITTEN_ROWS)
+        if self.partitions():
+            self._mark_unresolved(self._held(self.partitions_of(rows)))
         self.append(self.resolve(rows))
 
-    def merge(self, rows: DataFrame) -> None:
-        """Upsert by rewriting the partitions concerned, which leaves no overwritten rows behind."""
-        self.rewrite(self.partitions_of(rows), lambda stored: self.resolve(stored.unionByName(rows)))
-
     def compact(self) -> None:
-        """Clear out the rows that :meth:`upsert` has overwritten."""
+        """Rewrite the partitions that may hold overwritten rows."""
         self.recover()
         if unresolved := self._unresolved(self.partitions()):
             self.rewrite(unresolved, self.resolve)
 
+    def _mark_unresolved(self, partitions: set[str]) -> None:
+        for value in partitions:
+            self._folder_of(value).mark(_HAS_OVERWRITTEN_ROWS)
+
     def _unresolved(self, partitions: set[str]) -> set[str]:
-        return {value for value in partitions if self._partition_folder(value).has(_HAS_OVERWRITTEN_ROWS)}
+        return {value for value in partitions if self._folder_of(value).has(_HAS_OVERWRITTEN_ROWS)}

@@ -1,6 +1,7 @@
 """The two continuous stages of ingestion: responses to the topic, and the topic to the daily index."""
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from aircheck.ingest import messages
 from aircheck.ingest.enrich import enrich
 from aircheck.ingest.history import DOCUMENT_KEY
 from aircheck.ingest.responses import is_answered, normalize
-from aircheck.jobs.history import quarantine
+from aircheck.jobs.history import drop_expired, quarantine
 from aircheck.operators.rows import no_rows, spread
 from aircheck.sources.tables import KeyedTable, Table
 from aircheck.sources.workspace import cached, run_together
@@ -37,7 +38,7 @@ class Publisher(StreamJob):
         self.topic = Table(self.spark, f"{output}/topic", schema, "snapshot_date")
 
     def process(self, batch: DataFrame) -> None:
-        new_messages = self._messages(self.topic.unseen(spread(batch, "response_id"), ["response_id"]))
+        new_messages = self._messages(self.topic.unseen(batch, ["response_id"]))
         if self._forward:
             self._forward(new_messages)
         self.topic.append(new_messages, regroup=False)
@@ -57,32 +58,50 @@ class Indexer(StreamJob):
 
     The key is ``document_id``, the station and poll time, so the steps of one poll overwrite each other. With
     ``keep_every_step`` the key names the step as well. The greatest offset wins, whenever it arrives.
+
+    A micro-batch only appends. Once per day of arrivals, and after catching up, overwritten rows are cleared
+    out. With ``retention_days``, days that are older than that at the latest arrival are dropped.
     """
 
     def __init__(
-        self, topic: DataFrame, brand_rules: DataFrame, output: str, keep_every_step: bool = False, debug: bool = False
+        self,
+        topic: DataFrame,
+        brand_rules: DataFrame,
+        output: str,
+        keep_every_step: bool = False,
+        retention_days: int | None = None,
+        debug: bool = False,
     ):
         super().__init__(topic, output)
         self._brand_rules = brand_rules
         self._key = DOCUMENT_KEY if keep_every_step else ("snapshot_time", "document_id")
+        self._retention_days = retention_days
         self._debug = debug
+        self._compacted_on = date.min
         schema = self._enriched(messages.decode(no_rows(self.spark, topic.schema))).schema
         self.index = KeyedTable(self.spark, f"{output}/index", schema, "snapshot_date", self._key, ["msg_offset"])
 
     def process(self, batch: DataFrame) -> None:
-        with cached(messages.decode(spread(batch, "msg_offset"))) as decoded:
+        with cached(messages.decode(spread(batch))) as decoded:
+            (today,) = decoded.agg(utc_date(F.max("received_at"))).first()
+            if today is None:
+                return
             enriched = self._enriched(decoded)
             run_together(
                 self.spark, lambda: self.index.upsert(enriched), lambda: quarantine(decoded, f"{self.output}/rejects")
             )
             if self._debug:
-                enriched.write.format("console").option("truncate", False).save()
+                enriched.show(truncate=False, vertical=True)
+        if self._retention_days:
+            drop_expired(self.index, today, self._retention_days)
+        if today > self._compacted_on:
+            self.index.compact()
+            self._compacted_on = today
 
     def result(self) -> DataFrame:
         return self.index.read()
 
     def drain(self) -> DataFrame:
-        """Process everything that has arrived, then clear the overwritten rows out of the index."""
         super().drain()
         self.index.compact()
         return self.result()

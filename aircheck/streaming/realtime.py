@@ -68,7 +68,7 @@ class RealtimeAnalytics(StreamJob):
         self._tables = WindowTables(self._sightings(messages.decode(topic)), output, self._one_per_step, views, split)
 
     def process(self, batch: DataFrame) -> None:
-        with cached(messages.decode(spread(batch, "msg_offset"))) as decoded:
+        with cached(messages.decode(spread(batch))) as decoded:
             late = messages.accepted(decoded).where(is_late())
             run_together(
                 self.spark,

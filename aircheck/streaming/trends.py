@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aircheck.analytics.airtime import music_talk_ratio
+from aircheck.analytics import airtime
 from aircheck.analytics.theme_network import pair_counts
 from aircheck.functions.content import is_located
 from aircheck.ingest.history import BROADCAST_KEY, DOCUMENT_KEY, SIGHTING_ORDER
@@ -53,11 +53,30 @@ def music_talk_balance(snapshots: DataFrame, output: str, split: str = "hour") -
     """Music over talk per window and station. A poll lists the last hour, so that is what each window covers."""
 
     def view(steps: DataFrame) -> DataFrame:
-        return music_talk_ratio(steps, ["window_start", "station_id"]).drop("blank_s")
+        return airtime.music_talk_ratio(steps, ["window_start", "station_id"]).drop("blank_s")
 
     return _step_job(snapshots, output, ["content_type", "broadcast_end"], view, split)
 
 
+def on_air_metrics(snapshots: DataFrame, output: str, split: str = "hour") -> WindowJob:
+    """The number and durations of the steps on air, per window and station."""
+
+    def view(steps: DataFrame) -> DataFrame:
+        return airtime.metrics(steps, ["window_start", "station_id"])
+
+    return _step_job(snapshots.where("is_current"), output, ["content_type", "broadcast_end"], view, split)
+
+
+def podcasts_on_air(snapshots: DataFrame, output: str, split: str = "hour") -> WindowJob:
+    """Per window, how many of the shows on air can also be had as a podcast."""
+
+    def view(steps: DataFrame) -> DataFrame:
+        return airtime.podcast_availability(steps, ["window_start"])
+
+    on_air = snapshots.where("is_current").withColumn("podcast_episode", F.struct("podcast_episode.duration"))
+    return _step_job(on_air, output, ["content_type", "has_podcast", "podcast_episode"], view, split)
+
+
 def theme_trends(snapshots: DataFrame, output: str, split: str = "hour", count: int = 5) -> WindowJob:
     """The ``count`` themes with the most steps on air in each window, and their share of the steps with themes."""
 

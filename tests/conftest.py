@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from aircheck.session import build_session
+from tests.awkward import write_awkward_data
 
 
 @pytest.fixture(scope="session")
@@ -36,3 +37,10 @@ def small_data(data_root) -> str:
 @pytest.fixture(scope="session")
 def medium_data(data_root) -> str:
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_data(spark, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_data(folder)
+    return str(folder)
