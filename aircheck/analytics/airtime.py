@@ -114,7 +114,9 @@ def geo_distribution(broadcasts: DataFrame) -> DataFrame:
     return totals.withColumn("airtime_share", F.try_divide("airtime_s", station_airtime))
 
 
-def podcast_availability(broadcasts: DataFrame, by: Sequence[str] = ("station_id", "current_show.show_id")) -> DataFrame:
+def podcast_availability(
+    broadcasts: DataFrame, by: Sequence[str] = ("station_id", "current_show.show_id")
+) -> DataFrame:
     """Per group of shows: how many offer a podcast, their share, and the mean length of those podcasts."""
     return (
         broadcasts.where(is_type(SHOW))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aircheck.functions.content import CONTENT_TYPES
-from aircheck.functions.times import add_seconds, minute_of_day, utc_date
+from aircheck.functions.times import add_seconds, is_weekend, minute_of_day, utc_date
 from aircheck.ingest.history import transitions
 from aircheck.operators.ranking import top_per_group
 from aircheck.sources.workspace import checkpointed
@@ -15,7 +15,11 @@ from aircheck.sources.workspace import checkpointed
 
 def transition_odds(broadcasts: DataFrame) -> DataFrame:
     """The observed probability of each next content type, by station and current type."""
-    counts = transitions(broadcasts).groupBy("station_id", "content_type", "next_type").agg(F.count("*").alias("transitions"))
+    counts = (
+        transitions(broadcasts)
+        .groupBy("station_id", "content_type", "next_type")
+        .agg(F.count("*").alias("transitions"))
+    )
     from_same_type = F.sum("transitions").over(Window.partitionBy("station_id", "content_type"))
     return counts.withColumn("probability", F.col("transitions") / from_same_type)
 
@@ -23,14 +27,14 @@ def transition_odds(broadcasts: DataFrame) -> DataFrame:
 def slot_shows(broadcasts: DataFrame, slot_minutes: int = 15) -> DataFrame:
     """The show that starts on the most days in each of a station's weekday and weekend slots."""
     slot = ["slot_minute", "station_id", "is_weekend"]
-    day, minute = utc_date("broadcast_start"), minute_of_day("broadcast_start")
+    minute = minute_of_day("broadcast_start")
     starts = checkpointed(
         broadcasts.select(
             "station_id",
-            (F.weekday(day) >= 5).alias("is_weekend"),
+            is_weekend("broadcast_start").alias("is_weekend"),
             (minute - minute % slot_minutes).alias("slot_minute"),
             "current_show.show_id",
-            day.alias("day"),
+            utc_date("broadcast_start").alias("day"),
         )
         .dropna()
         .distinct()
@@ -52,7 +56,7 @@ _CONTEXTS = (
     ("family", "content_type"),
     ("station_id", "content_type", "ends_on_mark"),
     ("family", "content_type", "ends_on_mark", "end_minute"),
-    ("station_id", "end_minute_of_day", "ends_on_mark"),
+    ("station_id", "is_weekend", "end_minute_of_day", "ends_on_mark"),
 )
 _SMOOTHING_CHOICES = (1, 2, 4, 8, 16, 32)
 
@@ -77,9 +81,15 @@ class NextContentModel:
             described.groupBy(*context).agg(tally.alias(f"seen_{level}")) for level, context in enumerate(_CONTEXTS)
         )
         actual = F.array_position(F.lit(list(CONTENT_TYPES)), F.col("next_type")).cast("int") - 1
-        likelihoods = [F.sum(F.log(_chance(actual, choice, left_out=1))) for choice in _SMOOTHING_CHOICES]
-        scores = _with_counts(examples, counts).agg(*likelihoods).fillna(0).first()
-        return cls(counts, max(zip(scores, _SMOOTHING_CHOICES))[1])
+        (best,) = (
+            _with_counts(examples, counts)
+            .withColumn("smoothing", F.explode(F.lit(list(_SMOOTHING_CHOICES))))
+            .groupBy("smoothing")
+            .agg(F.sum(F.log(_chance(actual, F.col("smoothing"), left_out=1))).alias("likelihood"))
+            .agg(F.max_by("smoothing", F.struct("likelihood", "smoothing")))
+            .first()
+        )
+        return cls(counts, best or _SMOOTHING_CHOICES[0])
 
     def predict(self, broadcasts: DataFrame) -> DataFrame:
         """Add ``predicted_next`` and its probability, ``confidence``."""
@@ -98,6 +108,7 @@ def _with_features(broadcasts: DataFrame) -> DataFrame:
     return broadcasts.withColumns(
         {
             "family": F.substring_index("station_id", "_", 1),
+            "is_weekend": is_weekend("broadcast_start"),
             "ends_on_mark": F.coalesce(F.unix_seconds(handover) % 60 <= 1, F.lit(False)),
             "end_minute_of_day": minute,
             "end_minute": minute % 60,
@@ -112,7 +123,7 @@ def _with_counts(broadcasts: DataFrame, counts: tuple[DataFrame, ...]) -> DataFr
     return rows
 
 
-def _chance(kind: Column, smoothing: float, left_out: int = 0) -> Column:
+def _chance(kind: Column, smoothing: Column | float, left_out: int = 0) -> Column:
     """The probability of the content type at position ``kind``, as if it had been seen ``left_out`` times less."""
     chance = F.lit(1 / len(CONTENT_TYPES))
     for level in range(len(_CONTEXTS)):
@@ -125,9 +136,8 @@ def _chance(kind: Column, smoothing: float, left_out: int = 0) -> Column:
 
 def backtest_next_content(broadcasts: DataFrame, cutoff: datetime) -> DataFrame:
     """Fit the model on the transitions completed before ``cutoff`` and predict all the others."""
-    examples = checkpointed(
-        transitions(broadcasts).select("seq", "station_id", "content_type", "broadcast_end", "next_type", "next_start")
-    )
+    known = ("seq", "station_id", "content_type", "broadcast_start", "broadcast_end")
+    examples = checkpointed(transitions(broadcasts).select(*known, "next_type", "next_start"))
     is_past = F.col("next_start") < F.lit(cutoff)
     predictions = NextContentModel.fit(examples.where(is_past)).predict(examples.where(~is_past))
     return predictions.select(

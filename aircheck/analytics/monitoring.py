@@ -30,7 +30,8 @@ def topic_throughput(messages: DataFrame) -> DataFrame:
     """Per hour of arrival: messages, redeliveries, distinct keys and sizes in bytes."""
     size = F.coalesce(F.octet_length("msg_value"), F.lit(0)).cast("bigint")
     return (
-        messages.groupBy("msg_offset", "msg_key", floor_time("received_at", HOUR).alias("hour_start"), size.alias("size"))
+        messages.withColumns({"hour_start": floor_time("received_at", HOUR), "size": size})
+        .groupBy("msg_offset", "msg_key", "hour_start", "size")
         .count()
         .groupBy("hour_start")
         .agg(
@@ -66,7 +67,11 @@ def network_volume(snapshots: DataFrame, stations: DataFrame) -> DataFrame:
     per_network = (
         per_station.join(monitored, "station_id")
         .groupBy("network_id", "snapshot_date")
-        .agg(F.sum("documents").alias("documents"), F.sum("polls").alias("polls"), F.count("*").alias("active_stations"))
+        .agg(
+            F.sum("documents").alias("documents"),
+            F.sum("polls").alias("polls"),
+            F.count("*").alias("active_stations"),
+        )
     )
     return per_network.join(monitored.groupBy("network_id").agg(F.count("*").alias("monitored_stations")), "network_id")
 
@@ -118,8 +123,9 @@ def activity_anomalies(broadcasts: DataFrame, deviations: int = 3, baseline_days
     # Both sides of the test are squared and multiplied out, so that a day exactly on the limit stays off it.
     baseline = by_day.rowsBetween(-baseline_days, -1)
     count = F.col("broadcasts").cast("decimal(14, 0)")
-    excess = baseline_days * count - F.sum(count).over(baseline)
-    spread = baseline_days * F.sum(count * count).over(baseline) - F.sum(count).over(baseline) * F.sum(count).over(baseline)
+    total = F.sum(count).over(baseline)
+    excess = baseline_days * count - total
+    spread = baseline_days * F.sum(count * count).over(baseline) - total * total
     unusual = (baseline_days - 1) * excess * excess > deviations**2 * baseline_days * spread
     return (
         all_days.withColumns(

@@ -148,7 +148,9 @@ def build_parser() -> argparse.ArgumentParser:
         sub.add_argument("--format", choices=["parquet", "json", "csv"], default="parquet", help="of the result")
         for parameter in list(inspect.signature(query).parameters.values())[2:]:
             convert = _QUERY_ARGUMENT_TYPES.get(parameter.annotation, parameter.annotation)
-            sub.add_argument(_flag(parameter.name), type=convert, default=parameter.default, help="default: %(default)s")
+            sub.add_argument(
+                _flag(parameter.name), type=convert, default=parameter.default, help="default: %(default)s"
+            )
 
     options = _options()
     for name, command in (BATCH_COMMANDS | STREAM_COMMANDS).items():

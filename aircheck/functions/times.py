@@ -49,6 +49,11 @@ def utc_date(time: Column | str) -> Column:
     return F.date_from_unix_date(period_number(time, DAY).cast("int"))
 
 
+def is_weekend(time: Column | str) -> Column:
+    """Whether the UTC day is a Saturday or a Sunday."""
+    return F.weekday(utc_date(time)) >= 5
+
+
 def minute_of_day(time: Column | str) -> Column:
     """Whole minutes since UTC midnight."""
     return F.pmod(period_number(time, MINUTE), F.lit(DAY // MINUTE)).cast("int")

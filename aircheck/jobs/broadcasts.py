@@ -45,9 +45,8 @@ class BroadcastLoader:
         """Load the unfinished days up to ``until``, the last day whose rows have all arrived; return the log."""
         finished = self._loads.partitions()
         pending = self._arrivals.where((F.col("load_date") <= until) & ~F.col("load_date").isin(finished))
-        candidates = save(
-            latest(pending, [*BROADCAST_KEY, "load_date"], SIGHTING_ORDER), run_folder(self._spark, "arrivals"), "load_date"
-        )
+        daily_latest = latest(pending, [*BROADCAST_KEY, "load_date"], SIGHTING_ORDER)
+        candidates = save(daily_latest, run_folder(self._spark, "arrivals"), "load_date")
         partition = F.coalesce(F.col("broadcast_date").cast("string"), F.lit(NULL_PARTITION))
         days = candidates.groupBy(F.col("load_date").cast("string")).agg(F.count("*"), F.collect_set(partition))
         for day, count, touched in sorted(days.collect()):

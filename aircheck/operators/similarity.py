@@ -64,7 +64,8 @@ def _best(overlaps: DataFrame, per: list[str], count: int, min_shared: int) -> D
 
 def _overlaps_in_groups(members: DataFrame, scope: list[str]) -> DataFrame:
     """Count shared features for every ordered pair that has one. No feature in ``members`` is crowded."""
-    groups = members.groupBy(*scope, "feature").agg(F.sort_array(F.collect_list(F.struct("item", "size"))).alias("items"))
+    items = F.sort_array(F.collect_list(F.struct("item", "size")))
+    groups = members.groupBy(*scope, "feature").agg(items.alias("items"))
     pairs = explode_pairs(groups, "items", "a", "b").groupBy(*scope, "a", "b").agg(F.count("*").alias("shared"))
     return both_ways(pairs).select(
         *scope, "node.*", F.col("neighbour.item").alias("other"), F.col("neighbour.size").alias("other_size"), "shared"
@@ -153,4 +154,5 @@ def _compare(cells: DataFrame, candidates: DataFrame) -> DataFrame:
     others = candidates.select(
         "path", F.col("item").alias("other"), F.col("size").alias("other_size"), F.col("signature").alias("theirs")
     )
-    return with_evaluated(salted_join(probes, others, ["path"], "item"), "common", F.array_intersect("signature", "theirs"))
+    pairs = salted_join(probes, others, ["path"], "item")
+    return with_evaluated(pairs, "common", F.array_intersect("signature", "theirs"))

@@ -55,7 +55,8 @@ RECENT_EPISODES = f"""WITH {CATALOG_ANSWERS}, episodes AS (
     WHERE query_arg IS NOT NULL {_latest_per("show_url, episode_id")}
 )
 SELECT show_url,
-    CAST(row_number() OVER (PARTITION BY show_url ORDER BY published_at DESC NULLS LAST, episode_id) AS INTEGER) AS place,
+    CAST(row_number() OVER (PARTITION BY show_url ORDER BY published_at DESC NULLS LAST, episode_id) AS INTEGER)
+        AS place,
     episode_id, title, published_at, audio_url, duration_s
 FROM episodes QUALIFY place <= 10"""
 
@@ -72,7 +73,8 @@ PAGINATED_GRID_STEPS = f"""WITH {_PAGES}
 SELECT page_id, CAST(position - 1 AS INTEGER) AS step_pos, station_id, step ->> 'id' AS step_id,
     CASE WHEN json_exists(step, '$.diffusion') THEN 'show' WHEN json_exists(step, '$.track') THEN 'music'
         ELSE 'blank' END AS content_type,
-    CASE content_type WHEN 'show' THEN step ->> '$.diffusion.title' WHEN 'music' THEN step ->> '$.track.title' END AS title,
+    CASE content_type WHEN 'show' THEN step ->> '$.diffusion.title'
+        WHEN 'music' THEN step ->> '$.track.title' END AS title,
     to_timestamp(nullif(CAST(step ->> 'start' AS BIGINT), 0)) AS broadcast_start,
     to_timestamp(nullif(CAST(step ->> 'end' AS BIGINT), 0)) AS broadcast_end
 FROM (SELECT page_id, station_id, unnest(steps) AS step, generate_subscripts(steps, 1) AS position FROM good_pages)
@@ -86,7 +88,8 @@ PAGE_CHAIN_AUDIT = f"""WITH RECURSIVE {_PAGES}, walk AS (
     FROM walk w JOIN good_pages p USING (station_id, range_start, range_end) WHERE p.after_cursor = w.next_cursor
 ), walked AS (
     SELECT w.station_id, w.range_start, w.range_end, count(*) AS visited, sum(length) AS length,
-        CASE WHEN bool_or(w.next_cursor IS NULL) THEN 'complete' WHEN count(p.page_id) = count(*) THEN 'loop' END AS ending
+        CASE WHEN bool_or(w.next_cursor IS NULL) THEN 'complete'
+            WHEN count(p.page_id) = count(*) THEN 'loop' END AS ending
     FROM walk w LEFT JOIN good_pages p
         ON (p.station_id, p.range_start, p.range_end) = (w.station_id, w.range_start, w.range_end)
         AND p.after_cursor = w.next_cursor

@@ -8,7 +8,7 @@ from aircheck.functions.content import MUSIC, SHOW, is_type, title
 from aircheck.ingest import responses, stations
 from aircheck.jobs import collect
 from aircheck.operators.rows import spread
-from aircheck.sources.inputs import read_table
+from aircheck.sources.inputs import read_table, read_tables
 from aircheck.sources.workspace import run_folder
 
 
@@ -30,7 +30,8 @@ def _stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collect_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the snapshot table from landed responses and show the common fields of what was stored."""
-    stored = collect.collect_snapshots(_responses(spark, data_dir), _stations(spark, data_dir), run_folder(spark, "collect"))
+    inputs = read_tables(spark, data_dir, "grid_responses", "stations")
+    stored = collect.collect_snapshots(*inputs, run_folder(spark, "collect"))
     return stored.select(
         "response_id",
         "step_pos",
@@ -50,17 +51,14 @@ def collect_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def responses_to_brand_airtime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run raw responses through every stage and report each brand's broadcasts and airtime by content type."""
-    return collect.report_brand_airtime(
-        _responses(spark, data_dir),
-        _stations(spark, data_dir),
-        read_table(spark, data_dir, "brand_rules"),
-        run_folder(spark, "brand-airtime"),
-    )
+    inputs = read_tables(spark, data_dir, "grid_responses", "stations", "brand_rules")
+    return collect.report_brand_airtime(*inputs, run_folder(spark, "brand-airtime"))
 
 
 def export_station_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each station's first two documents as JSON lines for a person to inspect, and read them back."""
-    lines = collect.export_samples(_responses(spark, data_dir), _stations(spark, data_dir), run_folder(spark, "samples"))
+    inputs = read_tables(spark, data_dir, "grid_responses", "stations")
+    lines = collect.export_samples(*inputs, run_folder(spark, "samples"))
     return lines.select("station_id", "sample_no", "snapshot_time", "step_id", "content_type", title().alias("title"))
 
 
@@ -128,9 +126,7 @@ def api_quota_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the station dimension, including the stations that were polled but aren't listed."""
-    return stations.station_directory(
-        _stations(spark, data_dir), _responses(spark, data_dir), read_table(spark, data_dir, "brand_rules")
-    )
+    return stations.station_directory(*read_tables(spark, data_dir, "stations", "grid_responses", "brand_rules"))
 
 
 def poll_interval_savings(spark: SparkSession, data_dir: str) -> DataFrame:

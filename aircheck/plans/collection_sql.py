@@ -47,7 +47,8 @@ FROM aired GROUP BY ALL"""
 
 EXPORT_STATION_SAMPLES = f"""WITH {_STEPS}
 SELECT station_id,
-    CAST(row_number() OVER (PARTITION BY station_id ORDER BY fetched_at, response_id, step_pos) AS INTEGER) AS sample_no,
+    CAST(row_number() OVER (PARTITION BY station_id ORDER BY fetched_at, response_id, step_pos) AS INTEGER)
+        AS sample_no,
     fetched_at AS snapshot_time, step_id, content_type,
     CASE content_type WHEN 'show' THEN step ->> '$.diffusion.title' WHEN 'music' THEN step ->> '$.track.title'
         ELSE own_title END AS title
@@ -155,7 +156,8 @@ FROM judged GROUP BY station_id"""
 POLLING_PLAN = f"""WITH {_STEPS}, barren AS (
     SELECT station_id FROM responses GROUP BY station_id HAVING max(len(grid)) = 0
 ), counted AS (
-    SELECT network_id, count(*) AS monitored_stations, count(*) FILTER (station_id NOT IN (FROM barren)) AS kept_stations
+    SELECT network_id, count(*) AS monitored_stations,
+        count(*) FILTER (station_id NOT IN (FROM barren)) AS kept_stations
     FROM stations WHERE monitored GROUP BY network_id
 )
 SELECT *, 288 * monitored_stations AS current_requests,

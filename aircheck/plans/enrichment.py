@@ -37,7 +37,8 @@ def enrich_track_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_derived_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each message's parsed times, live flag, position and theme categories."""
-    derived = ("snapshot_ts", "broadcast_start_time", "broadcast_end_time", "is_currently_live", "location.*", "theme_count")
+    times = ("snapshot_ts", "broadcast_start_time", "broadcast_end_time")
+    derived = (*times, "is_currently_live", "location.*", "theme_count")
     categories = F.array_join("theme_categories", "|").alias("theme_categories")
     return _enriched(spark, data_dir, "snapshot_time", *derived, categories)
 
@@ -50,7 +51,8 @@ def message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_step_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the waiting messages into the stored history, and tell what happened to each document."""
-    merged = history.merge_messages(read_table(spark, data_dir, "snapshots"), _topic(spark, data_dir), run_folder(spark, "merge"))
+    snapshots = read_table(spark, data_dir, "snapshots")
+    merged = history.merge_messages(snapshots, _topic(spark, data_dir), run_folder(spark, "merge"))
     return merged.select(
         "station_id",
         "snapshot_time",

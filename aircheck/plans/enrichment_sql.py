@@ -16,7 +16,8 @@ ENRICH_TRACK_FIELDS = f"""WITH {MESSAGES}, tracks AS (
     FROM messages WHERE json_type(doc, '$.current_track') = 'OBJECT'
 ), flat AS (
     SELECT *, TRY_CAST(track ->> 'year' AS DOUBLE) AS number,
-        coalesce(track ->> 'musical_group_name', CASE WHEN len(names) > 0 THEN array_to_string(names, ', ') END) AS credit
+        coalesce(track ->> 'musical_group_name',
+            CASE WHEN len(names) > 0 THEN array_to_string(names, ', ') END) AS credit
     FROM tracks
 )
 SELECT msg_offset, {scrubbed("track ->> 'title'")} AS track_title, {scrubbed("credit")} AS artist,

@@ -6,7 +6,7 @@ from aircheck.analytics import editorial, search
 from aircheck.functions import french
 from aircheck.ingest.history import episodes
 from aircheck.jobs.episodes import build_term_index, register_podcasts
-from aircheck.sources.inputs import read_table
+from aircheck.sources.inputs import read_table, read_tables
 from aircheck.sources.workspace import run_folder
 
 
@@ -24,7 +24,7 @@ def _search_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
 
 def search_term_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the inverted index of titles and descriptions, and summarise each of its terms."""
-    index = build_term_index(_snapshots(spark, data_dir), read_table(spark, data_dir, "lexicon"), run_folder(spark, "terms"))
+    index = build_term_index(*read_tables(spark, data_dir, "snapshots", "lexicon"), run_folder(spark, "terms"))
     return search.term_statistics(index)
 
 

@@ -83,5 +83,6 @@ FROM episodes LEFT JOIN scored USING (episode_id) WHERE description IS NOT NULL"
 NEW_PODCAST_EPISODES = """
 SELECT podcast_episode.id AS podcast_id, snapshot_time AS first_seen, station_id, current_show.show_id AS show_id,
     podcast_episode.title AS title, podcast_episode.audio_url AS audio_url, podcast_episode.duration AS duration_s
-FROM snapshots WHERE podcast_episode.id IS NOT NULL AND podcast_episode.id NOT IN (SELECT podcast_id FROM known_episodes)
+FROM snapshots
+WHERE podcast_episode.id IS NOT NULL AND podcast_episode.id NOT IN (SELECT podcast_id FROM known_episodes)
 QUALIFY row_number() OVER (PARTITION BY podcast_episode.id ORDER BY snapshot_time, seq) = 1"""

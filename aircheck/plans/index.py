@@ -11,7 +11,7 @@ from aircheck.ingest.history import broadcasts, documents
 from aircheck.ingest.stations import attach_brand
 from aircheck.jobs import history
 from aircheck.jobs.dashboard import refresh_dashboard
-from aircheck.sources.inputs import read_table
+from aircheck.sources.inputs import read_table, read_tables
 from aircheck.sources.workspace import run_folder
 
 # The instant that the live views show unless they are given another. No query reads the wall clock.
@@ -69,7 +69,11 @@ def filter_documents(
 ) -> DataFrame:
     """Select the documents that match a brand, a content type, the local flag and a theme exactly."""
     selected = reports.matching(
-        _branded_documents(spark, data_dir), theme, station_brand=brand, content_type=content_type, is_local_station=is_local
+        _branded_documents(spark, data_dir),
+        theme,
+        station_brand=brand,
+        content_type=content_type,
+        is_local_station=is_local,
     )
     episode_title = F.col("current_show.title").alias("episode_title")
     return selected.select("seq", "station_id", "snapshot_time", "step_id", "current_show.show_title", episode_title)
@@ -144,5 +148,7 @@ def stations_within_radius(
 
 def grid_range_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer schedule requests from the history instead of asking the API again."""
-    answers = live.answer_range_requests(read_table(spark, data_dir, "grid_requests"), broadcasts(_snapshots(spark, data_dir)))
-    return answers.select("request_id", "seq", "station_id", "step_id", "content_type", "broadcast_start", "broadcast_end")
+    requests, snapshots = read_tables(spark, data_dir, "grid_requests", "snapshots")
+    return live.answer_range_requests(requests, broadcasts(snapshots)).select(
+        "request_id", "seq", "station_id", "step_id", "content_type", "broadcast_start", "broadcast_end"
+    )

@@ -13,7 +13,8 @@ COUNTS_AND_DURATIONS = """count(*) AS broadcasts, count(*) FILTER (content_type
     count(duration_s) AS timed, CAST(coalesce(sum(duration_s), 0) AS BIGINT) AS airtime_s,
     avg(duration_s) AS mean_duration_s, avg(duration_s) FILTER (content_type = 'show') AS mean_show_duration_s"""
 
-MUSIC_AND_TALK = """count(*) FILTER (content_type = 'music') AS tracks, count(*) FILTER (content_type = 'show') AS shows,
+MUSIC_AND_TALK = """count(*) FILTER (content_type = 'music') AS tracks,
+    count(*) FILTER (content_type = 'show') AS shows,
     count(*) FILTER (content_type = 'blank') AS blanks,
     CAST(coalesce(sum(duration_s) FILTER (content_type = 'music'), 0) AS BIGINT) AS music_s,
     CAST(coalesce(sum(duration_s) FILTER (content_type = 'show'), 0) AS BIGINT) AS talk_s"""
@@ -47,7 +48,8 @@ STATION_CONTENT_DISTRIBUTION = f"""WITH {BROADCASTS}
 SELECT 'detail' AS level, station_id, content_type, count(*) AS broadcasts,
     count(*) / sum(count(*)) OVER (PARTITION BY station_id) AS share
 FROM broadcasts GROUP BY station_id, content_type
-UNION ALL SELECT 'station', station_id, NULL, count(*), count(*) / sum(count(*)) OVER () FROM broadcasts GROUP BY station_id
+UNION ALL SELECT 'station', station_id, NULL, count(*), count(*) / sum(count(*)) OVER ()
+    FROM broadcasts GROUP BY station_id
 UNION ALL SELECT 'total', NULL, NULL, count(*), 1 FROM broadcasts"""
 
 SCHEDULE_HISTOGRAM = f"""WITH {BROADCASTS}, hours AS (
@@ -91,7 +93,8 @@ ACTIVITY_ANOMALIES = f"""WITH {BROADCASTS}, active AS (
     FROM broadcasts WHERE broadcast_start IS NOT NULL GROUP BY ALL
 ), calendar AS (
     SELECT station_id,
-        CAST(unnest(generate_series(min(broadcast_date), max(broadcast_date), INTERVAL 1 DAY)) AS DATE) AS broadcast_date
+        CAST(unnest(generate_series(min(broadcast_date), max(broadcast_date), INTERVAL 1 DAY)) AS DATE)
+            AS broadcast_date
     FROM active GROUP BY station_id
 ), judged AS (
     SELECT station_id, broadcast_date, coalesce(aired, 0) AS broadcasts,

@@ -28,7 +28,8 @@ def stream_collect_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     responses = stream_table(spark, data_dir, "grid_responses")
     topic = Publisher(responses, read_table(spark, data_dir, "stations"), run_folder(spark, "publish")).drain()
     fields = ("step_id", "snapshot_time", "broadcast_start", "broadcast_end")
-    return topic.select("response_id", "step_pos", "msg_key", "msg_value", F.json_tuple("msg_value", *fields).alias(*fields))
+    read_back = F.json_tuple("msg_value", *fields).alias(*fields)
+    return topic.select("response_id", "step_pos", "msg_key", "msg_value", read_back)
 
 
 def stream_enrich_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +119,9 @@ def stream_first_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_now_playing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a live table of the step that each station was last seen airing."""
     playing = NowPlaying(stream_table(spark, data_dir, "snapshots"), run_folder(spark, "now-playing")).drain()
-    return playing.select("station_id", "snapshot_time", "step_id", "content_type", "title", "broadcast_start", "broadcast_end")
+    return playing.select(
+        "station_id", "snapshot_time", "step_id", "content_type", "title", "broadcast_start", "broadcast_end"
+    )
 
 
 def stream_offline_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

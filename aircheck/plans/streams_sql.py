@@ -32,14 +32,17 @@ STREAM_REALTIME_ANALYTICS = f"""WITH {MESSAGES}, steps AS (
     QUALIFY row_number() OVER (
         PARTITION BY window_start, station_id, step_id, broadcast_start ORDER BY msg_offset DESC) = 1
 )
-SELECT window_start, 'steps' AS metric, station_id AS subject, CAST(count(*) AS DOUBLE) AS amount FROM steps GROUP BY ALL
-UNION ALL SELECT window_start, 'mean_duration_s', station_id, avg(epoch_us(broadcast_end) - epoch_us(broadcast_start)) / 1e6
+SELECT window_start, 'steps' AS metric, station_id AS subject, CAST(count(*) AS DOUBLE) AS amount
+    FROM steps GROUP BY ALL
+UNION ALL SELECT window_start, 'mean_duration_s', station_id,
+        avg(epoch_us(broadcast_end) - epoch_us(broadcast_start)) / 1e6
     FROM steps WHERE broadcast_end >= broadcast_start GROUP BY ALL
 UNION ALL SELECT window_start, 'theme', theme, count(*)
     FROM (SELECT window_start, unnest(list_distinct(themes)) AS theme FROM steps) GROUP BY ALL
 UNION ALL SELECT window_start, 'local_steps', station_id || ':' || content_type, count(*)
     FROM steps WHERE (doc ->> 'is_local_station') = 'true' AND content_type IS NOT NULL GROUP BY ALL
-UNION ALL SELECT window_start, 'podcast_share', station_id, count(*) FILTER ((doc ->> 'has_podcast') = 'true') / count(*)
+UNION ALL SELECT window_start, 'podcast_share', station_id,
+        count(*) FILTER ((doc ->> 'has_podcast') = 'true') / count(*)
     FROM steps WHERE content_type = 'show' GROUP BY ALL
 UNION ALL SELECT window_start, 'live_shows', station_id, count(*)
     FROM steps WHERE content_type = 'show' AND snapshot_time BETWEEN broadcast_start AND broadcast_end GROUP BY ALL"""

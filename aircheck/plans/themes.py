@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aircheck.analytics import recommend, theme_network, themes
 from aircheck.ingest.catalog import listed_themes
 from aircheck.ingest.history import broadcasts
-from aircheck.sources.inputs import read_table
+from aircheck.sources.inputs import read_table, read_tables
 
 
 def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,7 +18,8 @@ def _broadcasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def theme_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every theme seen on air, when it was seen, and whether the catalogue knows it."""
-    return themes.vocabulary(_snapshots(spark, data_dir), listed_themes(read_table(spark, data_dir, "catalog_responses")))
+    snapshots, answers = read_tables(spark, data_dir, "snapshots", "catalog_responses")
+    return themes.vocabulary(snapshots, listed_themes(answers))
 
 
 def theme_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

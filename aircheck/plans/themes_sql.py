@@ -29,12 +29,14 @@ THEME_DISTRIBUTION = f"""WITH {_TAGGED}, cut AS (
     WHERE level <= 3
 )
 SELECT level, theme, count(*) AS broadcasts, count(*) / any_value(total) AS share
-FROM cut JOIN (SELECT level, count(DISTINCT seq) AS total FROM cut GROUP BY level) USING (level) GROUP BY level, theme"""
+FROM cut JOIN (SELECT level, count(DISTINCT seq) AS total FROM cut GROUP BY level) USING (level)
+GROUP BY level, theme"""
 
 THEME_EVOLUTION = f"""WITH {_TAGGED}, periods AS (
     SELECT DISTINCT grain, CAST(date_trunc(grain, day) AS DATE) AS period_start
     FROM (
-        SELECT unnest(generate_series(date_trunc('day', min(broadcast_start)), max(broadcast_start), INTERVAL 1 DAY)) AS day
+        SELECT unnest(generate_series(date_trunc('day', min(broadcast_start)), max(broadcast_start), INTERVAL 1 DAY))
+            AS day
         FROM broadcasts
     ), (VALUES ('day'), ('week')) grains(grain)
 ), counted AS (
@@ -105,11 +107,13 @@ SIMILAR_SHOWS = """WITH sets AS (
     SELECT network_id, current_show.show_id AS show_id, list_distinct(flatten(list(themes))) AS themes
     FROM snapshots JOIN stations USING (station_id) WHERE show_id IS NOT NULL GROUP BY ALL
 ), pairs AS (
-    SELECT network_id, a.show_id, b.show_id AS similar_show_id, len(list_intersect(a.themes, b.themes)) AS shared_themes,
+    SELECT network_id, a.show_id, b.show_id AS similar_show_id,
+        len(list_intersect(a.themes, b.themes)) AS shared_themes,
         shared_themes / len(list_distinct(a.themes || b.themes)) AS jaccard
     FROM sets a JOIN sets b USING (network_id) WHERE a.show_id <> b.show_id AND shared_themes > 0
 )
 SELECT network_id, show_id,
-    CAST(row_number() OVER (PARTITION BY network_id, show_id ORDER BY jaccard DESC, similar_show_id) AS INTEGER) AS place,
+    CAST(row_number() OVER (PARTITION BY network_id, show_id ORDER BY jaccard DESC, similar_show_id) AS INTEGER)
+        AS place,
     similar_show_id, shared_themes, jaccard
 FROM pairs QUALIFY place <= 5"""

@@ -32,7 +32,9 @@ def as_messages(records: DataFrame) -> DataFrame:
 
 def as_records(messages: DataFrame) -> DataFrame:
     """Messages as the ``key`` and ``value`` bytes of Kafka records."""
-    return messages.select(F.col("msg_key").cast("binary").alias("key"), F.col("msg_value").cast("binary").alias("value"))
+    return messages.select(
+        F.col("msg_key").cast("binary").alias("key"), F.col("msg_value").cast("binary").alias("value")
+    )
 
 
 def subscribe(spark: SparkSession, servers: str, topic: str) -> DataFrame:

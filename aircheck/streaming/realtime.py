@@ -31,7 +31,8 @@ def _measure(steps: DataFrame, subject: Column, /, **metrics: Column) -> DataFra
 def station_metrics(steps: DataFrame) -> DataFrame:
     """Each station's number of steps and their mean duration."""
     seconds = seconds_between("broadcast_start", "broadcast_end")
-    return _measure(steps, F.col("station_id"), steps=F.count("*"), mean_duration_s=F.avg(F.when(seconds >= 0, seconds)))
+    mean_duration = F.avg(F.when(seconds >= 0, seconds))
+    return _measure(steps, F.col("station_id"), steps=F.count("*"), mean_duration_s=mean_duration)
 
 
 def theme_trends(steps: DataFrame) -> DataFrame:

@@ -114,7 +114,8 @@ def geo_patterns(snapshots: DataFrame, output: str, split: str = "hour") -> Wind
             .agg(F.count("*").alias("steps"), F.count_distinct("station_id").alias("stations"))
         )
 
-    return _step_job(snapshots.where("is_current"), output, ["content_type", "is_local_station", "geo_location"], view, split)
+    columns = ["content_type", "is_local_station", "geo_location"]
+    return _step_job(snapshots.where("is_current"), output, columns, view, split)
 
 
 def popular_episodes(snapshots: DataFrame, output: str, split: str = "hour", min_stations: int = 3) -> WindowJob:

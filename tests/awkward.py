@@ -76,7 +76,12 @@ class Generator:
         podcast = self.loose(id="p", url="audio", playerUrl="player", duration=60)
         show = self.loose(id="s", title=text)
         diffusion = self.loose(
-            id="e", title=text, standFirst=text, show=show, taxonomiesConnection=self.taxonomies(), podcastEpisode=podcast
+            id="e",
+            title=text,
+            standFirst=text,
+            show=show,
+            taxonomiesConnection=self.taxonomies(),
+            podcastEpisode=podcast,
         )
         track = self.loose(id="t", title=text, albumTitle=text, mainArtists=self.pick(self.some(ARTISTS, 3), "[Bo]"))
         content = self.pick(
@@ -101,7 +106,11 @@ class Generator:
             "show_id": self.pick(None, *(f"s{number}" for number in range(150))),
             "show_title": self.pick(*TEXTS),
         }
-        track = {"id": self.pick(None, "", "t"), "title": self.pick(*TEXTS), "artists": self.pick(None, self.some(ARTISTS, 4))}
+        track = {
+            "id": self.pick(None, "", "t"),
+            "title": self.pick(*TEXTS),
+            "artists": self.pick(None, self.some(ARTISTS, 4)),
+        }
         return {
             "step_id": self.pick(None, "", "a", "B"),
             "station_id": self.pick(*STATION_IDS),
@@ -113,8 +122,12 @@ class Generator:
             "is_local_station": self.pick(True, False),
             "geo_location": self.pick(None, {"lat": 46.5, "lon": -0.5}, {"lat": 47.0, "lon": 0.0}, {"lat": 1.0}),
             "current_show": self.pick(show, show, show, None) if kind == "show" else self.pick(show, *[None] * 20),
-            "podcast_episode": self.pick(None, {"id": self.pick(None, "p", "q", "P"), "duration": self.pick(None, 7, 90)}),
-            "current_track": self.pick(track, track, track, None) if kind == "music" else self.pick(track, *[None] * 20),
+            "podcast_episode": self.pick(
+                None, {"id": self.pick(None, "p", "q", "P"), "duration": self.pick(None, 7, 90)}
+            ),
+            "current_track": (
+                self.pick(track, track, track, None) if kind == "music" else self.pick(track, *[None] * 20)
+            ),
             "blank_title": self.pick(None, "Filler"),
             "themes": self.some(THEMES, 3) if kind == "show" else self.pick(["alone"], *[[]] * 30),
             "has_podcast": self.pick(True, False),
@@ -135,7 +148,9 @@ class Generator:
             if time := document[name]:
                 shifted = time.astimezone(timezone(timedelta(hours=-9.5))).isoformat()
                 zulu = time.isoformat().replace("+00:00", "Z")
-                document[name] = self.pick(*[time.isoformat()] * 20, shifted, zulu, "2026-02-30T10:00:00Z", "2026", "now")
+                document[name] = self.pick(
+                    *[time.isoformat()] * 20, shifted, zulu, "2026-02-30T10:00:00Z", "2026", "now"
+                )
         if document["current_show"]:
             document["current_show"]["has_podcast"] = self.pick(None, True, False, "true", "TRUE", "yes")
         if track := document["current_track"]:
@@ -143,7 +158,12 @@ class Generator:
             track["year"] = self.pick(None, 1999, 12345, -5, 1999.0, 1999.5, "0999", "12345", " 1999", "n/a", True)
             track |= {name: self.pick(None, None, *TEXTS) for name in ("musical_group_name", "album_title", "label")}
         text = self.as_text(self.loose(**document, message="relayed"))
-        return {"msg_offset": number, "msg_key": self.pick(None, "a", "A"), "msg_value": text, "received_at": received_at}
+        return {
+            "msg_offset": number,
+            "msg_key": self.pick(None, "a", "A"),
+            "msg_value": text,
+            "received_at": received_at,
+        }
 
     def response(self, number: int) -> dict:
         return {
@@ -205,8 +225,20 @@ class Generator:
 def write_awkward_data(folder: Path, seed: int = 1) -> None:
     """Write all input tables into ``folder``, each as two files."""
     generator = Generator(seed)
-    rules = [(3, "ZIMBRE", "Zimbre"), (2, "ZIMBREX", "Zimbrex"), (9, "TALVREPAYS", "Talvre Pays"), (4, "ZIMBRE_", "Late")]
-    words = [("de", None, True), ("la", 1, True), ("l", None, True), ("ete", 2, False), ("bo", -2, False), ("b", 0, False)]
+    rules = [
+        (3, "ZIMBRE", "Zimbre"),
+        (2, "ZIMBREX", "Zimbrex"),
+        (9, "TALVREPAYS", "Talvre Pays"),
+        (4, "ZIMBRE_", "Late"),
+    ]
+    words = [
+        ("de", None, True),
+        ("la", 1, True),
+        ("l", None, True),
+        ("ete", 2, False),
+        ("bo", -2, False),
+        ("b", 0, False),
+    ]
     names = ["Ana Bo", " ana  BÔ", "Ana", "Ana Ana Bo", "Bo de Ana", "?", "Nobody Here", "Étés Ana"]
     searches = ["été", "ANA bo ana", "de la", "", "cœur (b+)*", "2026 missing"]
     tables = {

@@ -129,7 +129,9 @@ def test_suggested_artists_get_played_later_more_often_than_popular_ones(spark,
 
 def test_stemming_finds_other_forms_of_a_word(spark):
     titles = ["Les journaux culturels", "Une chanteuse bretonne", "Ils chantaient", "La météo"]
-    listed = spark.createDataFrame([(t, t, None) for t in titles], "episode_id string, title string, description string")
+    listed = spark.createDataFrame(
+        [(t, t, None) for t in titles], "episode_id string, title string, description string"
+    )
     searches = frame(spark, "saved_searches", [{"search_id": 1, "query_text": "chanter le journal breton"}])
     lexicon = frame(spark, "lexicon", [{"word": word, "is_stop": True} for word in ("le", "les", "la", "une")])
     assert search.rank(listed, searches, lexicon).isEmpty()

@@ -31,7 +31,9 @@ def test_iso_text_and_calendar_fields_match_python(spark, values):
         iso = times.to_iso(time)
         return F.struct(iso, times.parse_iso(iso), times.utc_date(time), times.floor_time(time, times.HOUR))
 
-    expected = [(time.isoformat(), time, time.date(), time.replace(minute=0, second=0, microsecond=0)) for time in values]
+    expected = [
+        (time.isoformat(), time, time.date(), time.replace(minute=0, second=0, microsecond=0)) for time in values
+    ]
     assert [tuple(row.values()) for row in apply(spark, fields, values, "timestamp")] == expected
 
 
@@ -58,7 +60,8 @@ def test_absurd_epochs_give_null_instead_of_failing(spark):
 
 
 def test_parse_object_wants_exactly_one_object(spark):
-    texts = ['{"a": 1', '{"a": 1} x', '{"a": 1},{"a": 2}', '[{"a": 1}]', "{'a': 1}", '{"a": NaN}', "null", "1", "", None]
+    broken = ['{"a": 1', '{"a": 1} x', '{"a": 1},{"a": 2}', "{'a': 1}", '{"a": NaN}', "", None]
+    texts = [*broken, '[{"a": 1}]', "null", "1"]
     assert apply(spark, lambda value: parse_object(value, "struct<a: int>"), texts) == [None] * len(texts)
 
 

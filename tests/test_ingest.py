@@ -104,8 +104,17 @@ def test_a_show_step_becomes_this_message(spark):
 
 
 def test_absent_null_and_empty_are_different_things(spark):
-    steps = [None, {"diffusion": None}, {"diffusion": {}, "track": {}}, {"track": None}, {}, {"id": None, "title": None}]
-    rows = normalized(spark, response(*steps)).select("step_pos", "content_type", "step_id", "blank_title", "is_current")
+    steps = [
+        None,
+        {"diffusion": None},
+        {"diffusion": {}, "track": {}},
+        {"track": None},
+        {},
+        {"id": None, "title": None},
+    ]
+    rows = normalized(spark, response(*steps)).select(
+        "step_pos", "content_type", "step_id", "blank_title", "is_current"
+    )
     assert sorted(map(tuple, rows.collect())) == [
         (3, "music", "", None, False),
         (4, "blank", "", "Unknown", False),
@@ -132,7 +141,8 @@ def test_decoding_inverts_encoding(spark, awkward_data):
 
 
 def test_a_document_is_routed_by_the_utc_day_of_its_poll(spark):
-    document = enriched(spark, message(snapshot_time="2026-03-13T20:05:00.994060-04:00", **{"@version": "1", "message": "x"}))
+    transport = {"@version": "1", "message": "relayed"}
+    document = enriched(spark, message(snapshot_time="2026-03-13T20:05:00.994060-04:00", **transport))
     assert document["document_id"] == "ALPHA_2026-03-13T20:05:00.994060-04:00"
     assert (document["index_day"], document["snapshot_ts"]) == ("2026.03.14", at(300.994, hours=12))
     assert document["is_currently_live"] is None
@@ -141,7 +151,8 @@ def test_a_document_is_routed_by_the_utc_day_of_its_poll(spark):
 
 @pytest.mark.parametrize(("fallback", "expected"), [(True, ("A, B", "L")), (False, (None, None))])
 def test_the_collectors_track_fields_are_a_fallback(spark, fallback, expected):
-    document = enriched(spark, message(current_track={"album": "L", "artists": ["A", None, "B"]}), track_fallback=fallback)
+    track = {"album": "L", "artists": ["A", None, "B"]}
+    document = enriched(spark, message(current_track=track), track_fallback=fallback)
     assert (document["artist"], document["album"]) == expected
 
 

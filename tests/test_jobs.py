@@ -50,7 +50,9 @@ def test_samples_are_json_lines_with_plain_accents(table, tmp_path):
     assert "TALVREPAYS_ÎLE" in text
 
 
-def test_an_interrupted_and_a_repeated_merge_leave_the_same_plain_table(spark, table, awkward_data, tmp_path, monkeypatch):
+def test_an_interrupted_and_a_repeated_merge_leave_the_same_plain_table(
+    spark, table, awkward_data, tmp_path, monkeypatch
+):
     merge = partial(history.merge_messages, table("snapshots"), table("topic_messages"), str(tmp_path))
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
         patch.setattr(Folder, "move_to", stop)
@@ -125,5 +127,7 @@ def test_a_dashboard_refresh_applies_filters_and_replaces_the_last_one(spark, tm
 def test_the_updated_registry_leaves_nothing_new(spark, table, tmp_path):
     new = episodes.register_podcasts(table("snapshots"), table("known_episodes"), str(tmp_path))
     assert sorted(row.podcast_id for row in new.collect()) == ["P", "q"]
-    assert episodes.register_podcasts(table("snapshots"), spark.read.parquet(f"{tmp_path}/registry"), str(tmp_path)).isEmpty()
-    assert sorted(row.podcast_id for row in spark.read.parquet(f"{tmp_path}/registry").collect()) == ["P", "gone", "p", "q"]
+    registry = spark.read.parquet(f"{tmp_path}/registry")
+    assert episodes.register_podcasts(table("snapshots"), registry, str(tmp_path)).isEmpty()
+    registered = spark.read.parquet(f"{tmp_path}/registry").collect()
+    assert sorted(row.podcast_id for row in registered) == ["P", "gone", "p", "q"]

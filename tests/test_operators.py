@@ -51,7 +51,9 @@ def test_overlap_join_equals_the_range_condition(spark):
     draw = random.Random(1)
     spans = [(n, draw.choice("ab"), at(30 * draw.randrange(20)), at(30 * draw.randrange(20))) for n in range(120)]
     left = spark.createDataFrame(spans[:60], "one int, key string, low timestamp, high timestamp")
-    right = spark.createDataFrame([*spans[60:], (0, "a", None, at())], "two int, key string, start timestamp, end timestamp")
+    right = spark.createDataFrame(
+        [*spans[60:], (0, "a", None, at())], "two int, key string, start timestamp, end timestamp"
+    )
     joined = overlap_join(left, right, ["key"], ("low", "high"), ("start", "end"), "one", bucket_seconds=60)
     expected = left.join(right, "key").where("low <= high AND start <= end AND start <= high AND end >= low")
     assert_same(joined.select("one", "two"), expected.select("one", "two"))

@@ -88,7 +88,8 @@ def test_realtime_analytics_fill_one_table_each(spark, tmp_path, awkward_data):
     assert_same(feed.deliver_roughly(awkward_data), run_sql(streams_sql.STREAM_REALTIME_ANALYTICS, awkward_data))
     assert rows_of(spark.read.parquet(f"{feed.output}/geography").select("metric").distinct()) == [("local_steps",)]
     late = messages.accepted(messages.decode(read_table(spark, awkward_data, "topic_messages"))).where(is_late())
-    assert_same(spark.read.parquet(f"{feed.output}/late_messages").select("msg_offset"), late.select("msg_offset").distinct())
+    set_aside = spark.read.parquet(f"{feed.output}/late_messages")
+    assert_same(set_aside.select("msg_offset"), late.select("msg_offset").distinct())
 
 
 def test_now_playing(spark, tmp_path, awkward_data):
@@ -131,7 +132,8 @@ def test_published_columns_are_read_back_from_the_message(spark, small_data):
     for row in published:
         document = json.loads(row.msg_value)
         assert row.msg_key == document["station_id"]
-        assert all(row[name] == document[name] for name in ("step_id", "snapshot_time", "broadcast_start", "broadcast_end"))
+        for name in ("step_id", "snapshot_time", "broadcast_start", "broadcast_end"):
+            assert row[name] == document[name]
 
 
 def test_every_broadcast_is_passed_on_once_as_a_real_row(spark, tmp_path, awkward_data):
@@ -217,5 +219,6 @@ def test_deduplication_within_a_horizon(spark, tmp_path):
     for rows in ([snapshot(seq=1)], [snapshot(seq=2, snapshot_time=at(hours=2)), snapshot(seq=3, step_id=None)]):
         land(tmp_path / "source", arrow_table("snapshots", rows))
         writer = watermarked.deduplicated(stream_path(spark, f"{tmp_path}/source", "snapshots")).writeStream
-        writer.trigger(availableNow=True).start(f"{tmp_path}/out", checkpointLocation=f"{tmp_path}/state").awaitTermination()
+        query = writer.trigger(availableNow=True).start(f"{tmp_path}/out", checkpointLocation=f"{tmp_path}/state")
+        query.awaitTermination()
     assert rows_of(spark.read.parquet(f"{tmp_path}/out").select("seq")) == [(1,), (3,)]
