@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from aircheck.jobs import broadcasts, collect, dashboard, episodes, history
@@ -16,7 +17,7 @@ from aircheck.session import build_session
 from aircheck.sources import kafka
 from aircheck.sources.inputs import read_path, stream_path
 from aircheck.streaming import trends
-from aircheck.streaming.ingest import Indexer, Publisher
+from aircheck.streaming.ingest import Indexer, Publisher, SnapshotLog
 from aircheck.streaming.job import CYCLE_SECONDS
 from aircheck.streaming.lateness import LatenessAudit
 from aircheck.streaming.offline import OfflineAlerts
@@ -84,6 +85,7 @@ BATCH_COMMANDS = {
 STREAM_COMMANDS = {
     "publish": Command(Publisher, ["grid_responses", "stations"], ["forward"]),
     "index": Command(Indexer, ["topic_messages", "brand_rules"], ["keep_every_step", "retention_days", "debug"]),
+    "log-snapshots": Command(SnapshotLog, ["topic_messages"]),
     "realtime": Command(RealtimeAnalytics, ["topic_messages"], ["split"]),
     "late-data": Command(LatenessAudit, ["snapshots"], ["split"]),
     "station-activity": Command(trends.station_activity, ["snapshots"], ["split"]),
@@ -202,8 +204,14 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one subcommand."""
-    args = build_parser().parse_args(arguments)
+    parser = build_parser()
+    args = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("aircheck").setLevel(logging.INFO)
     run = _run_query if args.command == "query" else _run_job
-    run(SparkSession.getActiveSession() or build_session(), args)
+    try:
+        run(SparkSession.getActiveSession() or build_session(), args)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS"):
+            raise
+        parser.exit(1, f"{parser.prog}: error: {error}\n")

@@ -5,14 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aircheck.functions.content import MUSIC, SHOW, is_type
+from aircheck.functions.content import BLANK, MUSIC, SHOW, is_type
 from aircheck.functions.json import is_text, parse_object, text_at, text_list
 from aircheck.functions.times import parse_iso, to_iso
+from aircheck.ingest.stations import station_name
 from aircheck.operators.rows import with_evaluated
 from aircheck.sources.schemas import DOCUMENT_FIELDS, GEO_POINT, PODCAST_EPISODE, SHOW_FIELDS
 
 _TIMES = ("snapshot_time", "broadcast_start", "broadcast_end")
 _CONTENT_FIELDS = ("current_show", "podcast_episode", "current_track", "blank_title")
+_EXTRA_TRACK_TEXTS = ("musical_group_name", "album_title", "label")
 
 # Other producers nest the podcast flag in the show and spell the track fields differently; both are accepted.
 # Undeclared keys, the transport fields "@version" and "message" among them, are not read.
@@ -90,7 +92,7 @@ def as_decoded(snapshots: DataFrame) -> DataFrame:
     """Stored snapshots in the shape of decoded messages, with nulls for the fields that only messages have."""
     no_text = F.lit(None).cast("string")
     track = F.col("current_track")
-    for name in ("musical_group_name", "album_title", "label"):
+    for name in _EXTRA_TRACK_TEXTS:
         track = track.withField(name, no_text)
     return snapshots.withColumns(
         {
@@ -101,6 +103,20 @@ def as_decoded(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def as_snapshots(documents: DataFrame) -> DataFrame:
+    """Accepted messages as rows of the snapshot log. Fields that the log never leaves null get neutral values."""
+    return documents.withColumns(
+        {
+            "station_name": F.coalesce("station_name", station_name()),
+            "content_type": F.coalesce("content_type", F.lit(BLANK)),
+            "current_show": F.col("current_show").dropFields("has_podcast"),
+            "current_track": F.col("current_track").dropFields(*_EXTRA_TRACK_TEXTS, "year"),
+            "themes": F.coalesce("themes", F.array()),
+            **{flag: F.coalesce(flag, F.lit(False)) for flag in ("is_local_station", "has_podcast", "is_current")},
+        }
+    ).select(F.col("msg_offset").alias("seq"), "received_at", *DOCUMENT_FIELDS)
+
+
 def _year(value: Column) -> Column:
     """A whole number, or text of one to four digits, as an integer; anything else is null."""
     digits = F.when(is_text(value), r"^(\d{1,4})\z").otherwise(r"^(-?\d+)(\.0+)?\z")

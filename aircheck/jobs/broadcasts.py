@@ -10,6 +10,7 @@ from aircheck.functions.content import duration_s, title
 from aircheck.functions.times import utc_date
 from aircheck.ingest.history import BROADCAST_KEY, SIGHTING_ORDER, broadcasts_with_sightings
 from aircheck.operators.ranking import latest
+from aircheck.sources.files import Folder
 from aircheck.sources.tables import NULL_PARTITION, Table, save
 from aircheck.sources.workspace import run_folder
 
@@ -46,13 +47,15 @@ class BroadcastLoader:
         finished = self._loads.partitions()
         pending = self._arrivals.where((F.col("load_date") <= until) & ~F.col("load_date").isin(finished))
         daily_latest = latest(pending, [*BROADCAST_KEY, "load_date"], SIGHTING_ORDER)
-        candidates = save(daily_latest, run_folder(self._spark, "arrivals"), "load_date")
+        scratch = Folder(self._spark, run_folder(self._spark, "arrivals"))
+        candidates = save(daily_latest, scratch.path, "load_date")
         partition = F.coalesce(F.col("broadcast_date").cast("string"), F.lit(NULL_PARTITION))
         days = candidates.groupBy(F.col("load_date").cast("string")).agg(F.count("*"), F.collect_set(partition))
         for day, count, touched in sorted(days.collect()):
             self.merge(candidates.where(F.col("load_date") == day), touched)
             self._loads.append(self._outcomes(self.table.read(), day, count), regroup=False)
             log.info("Loaded the %d broadcasts that arrived on %s", count, day)
+        scratch.remove()
         return self.report()
 
     def reload(self, day: date) -> None:

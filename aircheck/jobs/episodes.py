@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from aircheck.analytics.editorial import new_podcasts
 from aircheck.analytics.search import postings
 from aircheck.ingest.history import episodes
+from aircheck.sources.files import Folder
+from aircheck.sources.inputs import read_path
 from aircheck.sources.tables import save
 
 
@@ -16,9 +18,18 @@ def build_term_index(snapshots: DataFrame, lexicon: DataFrame, output: str) -> D
 
 
 def register_podcasts(snapshots: DataFrame, registry: DataFrame, output: str) -> DataFrame:
-    """Write and return ``new_episodes``, and write ``registry``: the given one plus those, for the next run."""
+    """Write and return ``new_episodes``, and keep the table ``registry``: the given ids plus the new ones.
+
+    That table is only ever appended to, so it can safely be the ``registry`` of the next run.
+    """
     new = save(new_podcasts(snapshots, registry), f"{output}/new_episodes")
-    additions = new.select("podcast_id", F.col("first_seen").alias("registered_at"))
-    updated = registry.unionByName(additions).groupBy("podcast_id").agg(F.min("registered_at").alias("registered_at"))
-    save(updated, f"{output}/registry")
+    entries = (
+        registry.unionByName(new.select("podcast_id", F.col("first_seen").alias("registered_at")))
+        .groupBy("podcast_id")
+        .agg(F.min("registered_at").alias("registered_at"))
+    )
+    spark, path = snapshots.sparkSession, f"{output}/registry"
+    if Folder(spark, path).exists():
+        entries = entries.join(read_path(spark, path, "known_episodes"), "podcast_id", "left_anti")
+    entries.write.parquet(path, mode="append")
     return new

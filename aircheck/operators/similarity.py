@@ -1,8 +1,9 @@
 """Exact top-k Jaccard neighbours, without pairing up all the items that share a popular feature.
 
-A feature is **crowded** if more than ``max_group`` items have it.
+While no feature has more than ``max_group`` items, overlaps are simply counted inside those bounded groups.
+Beyond that, every feature with more than ``max_cell`` items is treated as **crowded**:
 
-* Overlap on the other features is counted inside their small groups.
+* Overlap on the other features is still counted inside their small groups.
 * Two items that share only crowded features are as similar as their sizes and their *signatures* (their sets
   of crowded features) make them. Among the items that have a given set of features, the k + 1 smallest are at
   least as good a match as any item that has no more than that set to offer. So a crowd is compared with these
@@ -22,10 +23,13 @@ from aircheck.operators.ranking import top_per_group
 from aircheck.operators.rows import explode_pairs, union_all, with_evaluated
 from aircheck.sources.workspace import checkpointed
 
-MAX_GROUP = 100
+MAX_GROUP = 1000
+MAX_CELL = 100
+
+_PAIRS_PER_TASK = 1_000_000
 
 # Splitting a crowd stops paying once two of its members share more than this many further features on average.
-_MAX_MEAN_OVERLAP = 3
+_MAX_MEAN_OVERLAP = 2
 
 
 def jaccard(shared: Column, size: Column, other_size: Column) -> Column:
@@ -34,7 +38,12 @@ def jaccard(shared: Column, size: Column, other_size: Column) -> Column:
 
 
 def most_similar(
-    members: DataFrame, count: int, scope: Sequence[str] = (), min_shared: int = 1, max_group: int = MAX_GROUP
+    members: DataFrame,
+    count: int,
+    scope: Sequence[str] = (),
+    min_shared: int = 1,
+    max_group: int = MAX_GROUP,
+    max_cell: int = MAX_CELL,
 ) -> DataFrame:
     """Each item's ``count`` nearest neighbours among the items with the same ``scope`` values.
 
@@ -42,17 +51,29 @@ def most_similar(
     ``place``, ``other``, ``shared`` and ``jaccard``, with ties going to the least ``other``.
     """
     scope = list(scope)
-    members = members.select(*scope, "item", "feature").distinct()
-    sizes = members.groupBy(*scope, "item").agg(F.count("*").alias("size")).where(F.col("size") >= min_shared)
-    members = checkpointed(members.join(sizes, [*scope, "item"]))
-    crowded = members.groupBy(*scope, "feature").count().where(F.col("count") > max_group)
-    if crowded.isEmpty():
-        overlaps = _overlaps_in_groups(members, scope)
+    item, feature = [*scope, "item"], [*scope, "feature"]
+    members = members.select(*item, "feature").distinct()
+    sizes = members.groupBy(*item).agg(F.count("*").alias("size")).where(F.col("size") >= min_shared)
+    members = checkpointed(members.join(sizes, item))
+    groups = members.groupBy(*feature).count()
+    largest, tasks, tasks_without_crowds = groups.agg(F.max("count"), _tasks(max_group), _tasks(max_cell)).first()
+
+    if (largest or 0) <= max_group:
+        overlaps = _overlaps_in_groups(members, scope, tasks)
     else:
-        overlaps = _overlaps_around_crowds(members, crowded, scope, count, min_shared, max_group)
-    return _best(overlaps, [*scope, "item"], count, min_shared).select(
-        *scope, "item", "place", "other", "shared", "jaccard"
-    )
+        crowded = _numbered(groups.where(F.col("count") > max_cell))
+        signature = F.sort_array(F.collect_list("number")).alias("signature")
+        signatures = checkpointed(members.join(crowded, feature).groupBy(*item, "size").agg(signature))
+        counted = _overlaps_in_groups(members.join(crowded, feature, "left_anti"), scope, tasks_without_crowds)
+        outside_crowds = _best(_add_crowded_overlap(counted, signatures, scope), item, count, min_shared)
+        matches = _best_by_signature(signatures, count + 1, min_shared, max_cell)
+        inside_crowds = signatures.join(matches, ["signature", "size"]).where(F.col("item") != F.col("other"))
+        overlaps = (
+            union_all(outside_crowds, inside_crowds)
+            .groupBy(*item, "size", "other", "other_size")
+            .agg(F.max("shared").alias("shared"))
+        )
+    return _best(overlaps, item, count, min_shared).select(*item, "place", "other", "shared", "jaccard")
 
 
 def _best(overlaps: DataFrame, per: list[str], count: int, min_shared: int) -> DataFrame:
@@ -62,61 +83,52 @@ def _best(overlaps: DataFrame, per: list[str], count: int, min_shared: int) -> D
     return top_per_group(scored, per, [F.desc("jaccard"), "other"], count)
 
 
-def _overlaps_in_groups(members: DataFrame, scope: list[str]) -> DataFrame:
-    """Count shared features for every ordered pair that has one. No feature in ``members`` is crowded."""
+def _tasks(max_items: int) -> Column:
+    """Aggregate: the tasks that the pairs in groups up to that size need. Spark would go by their input alone."""
+    pairs = F.sum(F.when(F.col("count") <= max_items, F.pow("count", 2)))
+    return F.coalesce(F.ceil(pairs / _PAIRS_PER_TASK), F.lit(1))
+
+
+def _overlaps_in_groups(members: DataFrame, scope: list[str], tasks: int) -> DataFrame:
+    """Count the shared features of every ordered pair that has one. All groups in ``members`` are bounded."""
     items = F.sort_array(F.collect_list(F.struct("item", "size")))
-    groups = members.groupBy(*scope, "feature").agg(items.alias("items"))
+    groups = members.repartition(tasks, *scope, "feature").groupBy(*scope, "feature").agg(items.alias("items"))
     pairs = explode_pairs(groups, "items", "a", "b").groupBy(*scope, "a", "b").agg(F.count("*").alias("shared"))
+    other = F.col("neighbour")
     return both_ways(pairs).select(
-        *scope, "node.*", F.col("neighbour.item").alias("other"), F.col("neighbour.size").alias("other_size"), "shared"
+        *scope, "node.*", other["item"].alias("other"), other["size"].alias("other_size"), "shared"
     )
 
 
-def _overlaps_around_crowds(
-    members: DataFrame, crowded: DataFrame, scope: list[str], count: int, min_shared: int, max_group: int
-) -> DataFrame:
-    """The full overlap of every pair that shares an uncrowded feature or is among the best without one."""
-    numbered = checkpointed(
-        crowded.orderBy(F.desc("count")).select(*scope, "feature", F.monotonically_increasing_id().alias("number"))
-    )
-    members = members.join(numbered, [*scope, "feature"], "left")
-    signatures = checkpointed(
-        members.where(F.isnotnull("number"))
-        .groupBy(*scope, "item", "size")
-        .agg(F.sort_array(F.collect_list("number")).alias("signature"))
-    )
-    pair = [*scope, "item", "size", "other", "other_size"]
-    through_crowds = (
-        signatures.join(_best_by_signature(signatures, count + 1, min_shared, max_group), ["signature", "size"])
-        .where(F.col("item") != F.col("other"))
-        .select(*pair, F.lit(0).alias("shared"))
-    )
+def _numbered(groups: DataFrame) -> DataFrame:
+    """Give each feature a ``number`` that is unique across scopes, the most popular the lowest."""
+    return checkpointed(groups.orderBy(F.desc("count")).withColumn("number", F.monotonically_increasing_id()))
+
+
+def _add_crowded_overlap(counted: DataFrame, signatures: DataFrame, scope: list[str]) -> DataFrame:
     own = signatures.drop("size")
-    others = own.withColumnsRenamed({"item": "other", "signature": "other_signature"})
-    shared_crowded = F.coalesce(F.array_size(F.array_intersect("signature", "other_signature")), F.lit(0))
+    others = own.withColumnsRenamed({"item": "other", "signature": "theirs"})
+    in_crowds = F.coalesce(F.array_size(F.array_intersect("signature", "theirs")), F.lit(0))
     return (
-        _overlaps_in_groups(members.where(F.isnull("number")), scope)
-        .unionByName(through_crowds)
-        .groupBy(*pair)
-        .agg(F.max("shared").alias("shared"))
-        .join(others, [*scope, "other"], "left")
+        counted.join(others, [*scope, "other"], "left")
         .join(own, [*scope, "item"], "left")
-        .select(*pair, (F.col("shared") + shared_crowded).alias("shared"))
+        .withColumn("shared", F.col("shared") + in_crowds)
+        .drop("signature", "theirs")
     )
 
 
-def _best_by_signature(signatures: DataFrame, count: int, min_shared: int, max_group: int) -> DataFrame:
+def _best_by_signature(signatures: DataFrame, count: int, min_shared: int, max_cell: int) -> DataFrame:
     """The ``count`` best matches of each signature and size, judged by crowded features alone.
 
-    A cell holds the items that have all the features on its ``path``. Feature numbers are unique across
-    scopes, so a cell never mixes scopes. A pair is kept only on the path that its overlap begins with.
+    A cell holds the items that have all the features on its ``path``. A pair is kept only on the path that
+    its overlap begins with. A cell that is too dense to gain from a split is compared in blocks instead.
     """
     delegates = top_per_group(signatures, ["signature", "size"], ["item"], count, "rank")
-    cells = _split(delegates.select("item", "size", "signature", "rank", F.array().cast("array<bigint>").alias("path")))
+    cells = _split(delegates.withColumn("path", F.array().cast("array<bigint>")))
     found = []
     while True:
         cells = checkpointed(cells)
-        to_split = checkpointed(_worth_splitting(cells, max_group))
+        to_split = checkpointed(_worth_splitting(cells, max_cell))
         whole, crowds = cells.join(to_split, "path", "left_anti"), cells.join(to_split, "path", "left_semi")
         found.append(_compare(whole, whole).where(F.slice("common", 1, F.size("path")) == F.col("path")))
         if to_split.isEmpty():
@@ -124,8 +136,8 @@ def _best_by_signature(signatures: DataFrame, count: int, min_shared: int, max_g
         leaders = top_per_group(crowds, ["path"], ["size", "item"], count)
         found.append(_compare(crowds, leaders).where(F.col("common") == F.col("path")))
         cells = _split(crowds)
-    overlaps = union_all(*found).withColumn("shared", F.size("common"))
-    return _best(overlaps, ["item", "signature"], count, min_shared).select("signature", "size", "other", "other_size")
+    best = _best(union_all(*found).withColumn("shared", F.size("common")), ["item", "signature"], count, min_shared)
+    return best.select("signature", "size", "other", "other_size", "shared")
 
 
 def _split(cells: DataFrame) -> DataFrame:
@@ -135,8 +147,8 @@ def _split(cells: DataFrame) -> DataFrame:
     return cells.withColumn("next", F.explode(later)).withColumn("path", F.array_append("path", F.col("next")))
 
 
-def _worth_splitting(cells: DataFrame, max_group: int) -> DataFrame:
-    crowds = cells.groupBy("path").count().where(F.col("count") > max_group)
+def _worth_splitting(cells: DataFrame, max_cell: int) -> DataFrame:
+    crowds = cells.groupBy("path").count().where(F.col("count") > max_cell)
     parts = _split(cells.join(crowds, "path", "left_semi").withColumn("parent", F.col("path")))
     pairs_in_parts = (
         parts.groupBy("parent", "next")

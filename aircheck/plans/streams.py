@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from aircheck.sources.inputs import ALL_FILES, read_table, stream_table
 from aircheck.sources.workspace import run_folder
 from aircheck.streaming import trends
-from aircheck.streaming.ingest import Indexer, Publisher
+from aircheck.streaming.ingest import Indexer, Publisher, SnapshotLog
 from aircheck.streaming.job import StreamJob
 from aircheck.streaming.lateness import LatenessAudit
 from aircheck.streaming.offline import OfflineAlerts
@@ -51,6 +51,12 @@ def stream_enrich_index(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_snapshot_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append each valid message once to the typed snapshot log, and show the log's main columns."""
+    log = SnapshotLog(stream_table(spark, data_dir, "topic_messages"), run_folder(spark, "snapshot-log")).drain()
+    return log.select("seq", "station_id", "snapshot_time", "step_id", "broadcast_start", "content_type", "has_podcast")
+
+
 def stream_realtime_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed five analytics from the topic: stations, themes, geography, podcasts and live shows."""
     return _backfill_windows(spark, data_dir, RealtimeAnalytics, "topic_messages")

@@ -27,6 +27,11 @@ SELECT station_id || '_' || (doc ->> 'snapshot_time') AS document_id, strftime(s
     {scrubbed("doc ->> '$.current_track.title'")} AS track_title, CAST(len(themes) AS INTEGER) AS theme_count
 FROM messages QUALIFY row_number() OVER (PARTITION BY document_id ORDER BY msg_offset DESC) = 1"""
 
+STREAM_SNAPSHOT_LOG = f"""WITH {MESSAGES}
+SELECT msg_offset AS seq, station_id, snapshot_time, step_id, broadcast_start,
+    coalesce(content_type, 'blank') AS content_type, coalesce((doc ->> 'has_podcast') = 'true', false) AS has_podcast
+FROM messages"""
+
 STREAM_REALTIME_ANALYTICS = f"""WITH {MESSAGES}, steps AS (
     SELECT *, {_WINDOW} FROM messages WHERE {_IS_ON_TIME}
     QUALIFY row_number() OVER (

@@ -1,6 +1,7 @@
 """Batch and streaming readers for the input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from aircheck.sources.files import Folder
 from aircheck.sources.schemas import TABLES
@@ -42,9 +43,15 @@ def stream_path(
 
     By default a micro-batch takes a few files per core, so a long backlog is worked off in bounded steps.
     """
-    if Folder(spark, path).is_file():
+    source = Folder(spark, path)
+    if source.is_file():
         # The file source accepts folders and patterns only.
         folder, separator, file_name = path.rpartition("/")
         path = f"{folder}{separator}{{{file_name}}}"
-    max_files = max_files or _FILES_PER_CORE * spark.sparkContext.defaultParallelism
-    return spark.readStream.schema(TABLES[name]).format(file_format).load(path, maxFilesPerTrigger=max_files)
+    options = {
+        "maxFilesPerTrigger": max_files or _FILES_PER_CORE * spark.sparkContext.defaultParallelism,
+        # A stream cannot gain a column, so partition folders that appear only later are read as plain folders.
+        "recursiveFileLookup": not any("=" in entry for entry in source.names()),
+    }
+    rows = spark.readStream.load(path, file_format, TABLES[name], **options)
+    return rows.select(*StructType.fromDDL(TABLES[name]).names)

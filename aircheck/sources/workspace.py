@@ -38,9 +38,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors for the length of a block. Lineage stays, so lost parts are recomputed."""
+    """Keep ``rows`` on the executors for the length of a block. Lineage stays, so lost parts are recomputed.
+
+    The cache is filled first, so that concurrent jobs don't plan with the statistics of a half-filled one.
+    """
     rows.persist()
     try:
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

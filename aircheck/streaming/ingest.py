@@ -1,4 +1,4 @@
-"""The two continuous stages of ingestion: responses to the topic, and the topic to the daily index."""
+"""The continuous stages of ingestion: responses to the topic, and the topic to the index and the snapshot log."""
 
 from collections.abc import Callable
 from datetime import date
@@ -13,16 +13,21 @@ from aircheck.ingest.history import DOCUMENT_KEY
 from aircheck.ingest.responses import is_answered, normalize
 from aircheck.jobs.history import drop_expired, quarantine
 from aircheck.operators.rows import no_rows, spread
+from aircheck.sources.inputs import table_path
 from aircheck.sources.tables import KeyedTable, Table
 from aircheck.sources.workspace import cached, run_together
 from aircheck.streaming.job import StreamJob
 
+# A message's offset is its response id followed by four digits of grid position, ample for an hour of steps.
+_OFFSETS_PER_RESPONSE = 10_000
+
 
 class Publisher(StreamJob):
     """Normalises landed responses and appends each document to the table ``topic`` as a keyed message.
 
     A response's messages go into one file, in grid order, so a response is published whole or not at all. The
-    topic is therefore its own record of what was sent, and a copy is recognised however late it lands.
+    topic is therefore its own record of what was sent, and a copy is recognised however late it lands. It has the
+    columns of ``topic_messages``, so the other jobs can stream from it.
 
     ``forward`` is also given each batch of new messages, for example to send them to a broker. It is called
     before the table is written, so after a failure it may see a batch twice but never misses one.
@@ -47,10 +52,33 @@ class Publisher(StreamJob):
         return self.topic.read()
 
     def _messages(self, responses: DataFrame) -> DataFrame:
-        documents = normalize(responses, self._stations).withColumns(
-            {"fetched_at": F.col("snapshot_time"), "snapshot_date": utc_date("snapshot_time")}
-        )
-        return messages.encode(documents).sortWithinPartitions("snapshot_date", "fetched_at", "response_id", "step_pos")
+        envelope = {
+            "msg_offset": F.try_add(F.try_multiply("response_id", F.lit(_OFFSETS_PER_RESPONSE)), "step_pos"),
+            "received_at": F.col("snapshot_time"),
+            "snapshot_date": utc_date("snapshot_time"),
+        }
+        sent = messages.encode(normalize(responses, self._stations).withColumns(envelope))
+        return sent.sortWithinPartitions("snapshot_date", "received_at", "response_id", "step_pos")
+
+
+class SnapshotLog(StreamJob):
+    """Appends each valid message once to the typed log ``snapshots``, so that ``output`` is a data folder."""
+
+    def __init__(self, topic: DataFrame, output: str):
+        super().__init__(topic, output)
+        self.table = Table(self.spark, table_path(output, "snapshots"), self._snapshots(topic).schema, "snapshot_date")
+
+    def process(self, batch: DataFrame) -> None:
+        with cached(self._snapshots(batch.dropDuplicates(["msg_offset"]))) as snapshots:
+            self.table.append(self.table.unseen(snapshots, ["seq"]))
+
+    def result(self) -> DataFrame:
+        return self.table.read()
+
+    @staticmethod
+    def _snapshots(topic: DataFrame) -> DataFrame:
+        snapshots = messages.as_snapshots(messages.accepted(messages.decode(topic)))
+        return snapshots.withColumn("snapshot_date", utc_date("snapshot_time"))
 
 
 class Indexer(StreamJob):

@@ -30,7 +30,10 @@ def dropped_rows(query: StreamingQuery) -> int:
 
 
 class ClosedWindowMetrics(StreamJob):
-    """Appends each station's on-air metrics to the table ``results`` once the watermark has closed their window."""
+    """Appends each station's on-air metrics to the table ``results`` once the watermark has closed their window.
+
+    The state store holds one row per step of each open window, and releases a window's steps all together.
+    """
 
     def __init__(self, snapshots: DataFrame, output: str):
         step = F.max_by(F.struct("content_type", "broadcast_end"), F.struct(*SIGHTING_ORDER))
@@ -39,15 +42,18 @@ class ClosedWindowMetrics(StreamJob):
             .withWatermark("snapshot_time", f"{LATENESS_SECONDS} seconds")
             .groupBy(F.window("snapshot_time", f"{WINDOW_SECONDS} seconds"), *BROADCAST_KEY)
             .agg(step.alias("step"))
-            .select("window", *BROADCAST_KEY, "step.*")
+            .select(F.col("window.start").alias("window_start"), *BROADCAST_KEY, "step.*")
         )
-        closed = metrics(steps, by=["window", "station_id"]).select(F.col("window.start").alias("window_start"), "*")
-        super().__init__(closed.drop("window").withColumn("window_day", utc_date("window_start")), output)
-        self.table = Table(self.spark, f"{output}/results", self.stream.schema, "window_day")
+        super().__init__(steps, output)
+        self.table = Table(self.spark, f"{output}/results", self._metrics(steps).schema, "window_day")
 
     def process(self, batch: DataFrame) -> None:
-        with cached(batch):
-            self.table.append(self.table.unseen(batch, ["window_start", "station_id"]))
+        with cached(self._metrics(batch)) as closed:
+            self.table.append(self.table.unseen(closed, ["window_start", "station_id"]))
 
     def result(self) -> DataFrame:
         return self.table.read().drop("window_day")
+
+    @staticmethod
+    def _metrics(steps: DataFrame) -> DataFrame:
+        return metrics(steps, by=["window_start", "station_id"]).withColumn("window_day", utc_date("window_start"))

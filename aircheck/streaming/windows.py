@@ -60,24 +60,25 @@ class WindowTables:
                 return
             touched = {name for name, _, _ in spans}
             in_spans = reduce(or_, (_window_between(first, last) for _, first, last in spans))
+            store_facts = partial(self._facts.append, self._partitioned(new))
             if touched.isdisjoint(self._facts.partitions()):
-                self._write(new, new, touched, in_spans)
+                run_together(self._spark, store_facts, *self._refreshes(new, touched, in_spans))
                 return
             known = self._facts.read(touched).where(in_spans).drop(self._partition)
             with cached(self._condense(known.unionByName(new))) as current:
-                self._write(new, current, touched, in_spans)
+                run_together(self._spark, *self._refreshes(current, touched, in_spans))
+            store_facts()
 
     def read(self) -> DataFrame:
         """The rows of all result tables."""
         return union_all(*(table.read() for table in self._results.values())).drop(self._partition)
 
-    def _write(self, new: DataFrame, current: DataFrame, touched: set[str], in_spans: Column) -> None:
+    def _refreshes(self, facts: DataFrame, touched: set[str], in_spans: Column) -> list[Callable[[], None]]:
         def refresh(name: str) -> None:
-            results = self._partitioned(self._views[name](current))
+            results = self._partitioned(self._views[name](facts))
             self._results[name].rewrite(touched, lambda stored: stored.where(~in_spans).unionByName(results))
 
-        store_facts = partial(self._facts.append, self._partitioned(new))
-        run_together(self._spark, store_facts, *(partial(refresh, name) for name in self._views))
+        return [partial(refresh, name) for name in self._views]
 
     def _partitioned(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self._partition, SPLITS[self._split]("window_start"))

@@ -137,7 +137,7 @@ def test_most_similar_equals_comparing_every_pair(spark, sets, min_shared, max_g
         ranked = sorted((-jaccard(features, sets[o]), o) for o in rivals if len(features & sets[o]) >= min_shared)
         for place, (score, other) in enumerate(ranked[:3], start=1):
             expected.append((len(item) % 2, item, place, other, len(features & sets[other]), -score))
-    found = most_similar(members_of(spark, sets), 3, ["scope"], min_shared, max_group)
+    found = most_similar(members_of(spark, sets), 3, ["scope"], min_shared, max_group, max_cell=max_group)
     assert sorted(rows_of(found)) == sorted(expected)
 
 

@@ -9,13 +9,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from aircheck.analytics.airtime import brand_airtime
 from aircheck.ingest import messages
-from aircheck.ingest.history import BROADCAST_KEY
+from aircheck.ingest.history import BROADCAST_KEY, broadcasts
 from aircheck.ingest.responses import normalize
-from aircheck.plans import enrichment_sql, streams, streams_sql
+from aircheck.ingest.stations import attach_brand
+from aircheck.plans import collection_sql, enrichment_sql, streams, streams_sql
 from aircheck.sources.inputs import read_table, stream_path
 from aircheck.streaming import trends, watermarked
-from aircheck.streaming.ingest import Indexer, Publisher
+from aircheck.streaming.ingest import Indexer, Publisher, SnapshotLog
 from aircheck.streaming.job import is_late
 from aircheck.streaming.lateness import LatenessAudit
 from aircheck.streaming.offline import OfflineAlerts
@@ -120,12 +122,27 @@ def test_each_step_is_published_once_and_in_grid_order(spark, tmp_path, awkward_
 
     finished = set()
     for file in Path(feed.output, "topic").rglob("*.parquet"):
-        sent = [(row["fetched_at"], row["response_id"], row["step_pos"]) for row in pq.read_table(file).to_pylist()]
+        sent = [(row["received_at"], row["response_id"], row["step_pos"]) for row in pq.read_table(file).to_pylist()]
         responses = {response_id for _, response_id, _ in sent}
         assert sent == sorted(sent) and finished.isdisjoint(responses)
         finished |= responses
 
 
+def test_the_streams_chain_from_responses_to_a_report(spark, tmp_path, awkward_data):
+    feed = Feed(spark, tmp_path, "grid_responses", Publisher, read_table(spark, awkward_data, "stations"))
+    Path(feed.output, "topic").mkdir(parents=True)
+    log = SnapshotLog(stream_path(spark, f"{feed.output}/topic", "topic_messages"), f"{tmp_path}/log")
+    query = log.start(interval_seconds=1)
+    try:
+        for file in Path(awkward_data, "grid_responses.parquet").iterdir():
+            feed.deliver(*pq.read_table(file).to_pylist())
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    report = brand_airtime(attach_brand(broadcasts(log.drain()), read_table(spark, awkward_data, "brand_rules")))
+    assert_same(report, run_sql(collection_sql.RESPONSES_TO_BRAND_AIRTIME, awkward_data))
+
+
 def test_published_columns_are_read_back_from_the_message(spark, small_data):
     published = streams.stream_collect_publish(spark, small_data).collect()
     assert published
