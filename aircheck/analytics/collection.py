@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from aircheck.functions.times import DAY, MINUTE, period_number, utc_date
 from aircheck.ingest.history import BROADCAST_KEY
 from aircheck.ingest.responses import is_answered
-from aircheck.operators.joins import salted_join
+from aircheck.operators.joins import tiled_join
 from aircheck.operators.sequences import with_running_sum, with_successor
 from aircheck.sources.workspace import checkpointed
 
@@ -43,7 +43,7 @@ def silent_stations(summaries: DataFrame, stations: DataFrame) -> DataFrame:
         )
     )
     monitored = stations.where("monitored").select("network_id", "station_id")
-    expected = salted_join(monitored, polled.select(*_CYCLE).distinct(), ["network_id"], "station_id")
+    expected = tiled_join(monitored, polled.select(*_CYCLE).distinct(), ["network_id"])
     return (
         expected.join(polled, [*_CYCLE, "station_id"], "left")
         .fillna(0, ["responses", "documents"])

@@ -13,6 +13,7 @@ from aircheck.ingest.history import BROADCAST_KEY, broadcasts
 from aircheck.ingest.stations import attach_brand, mapped_stations
 from aircheck.operators.joins import overlap_join
 from aircheck.operators.ranking import latest
+from aircheck.sources.workspace import checkpointed
 
 
 def on_air(snapshots: DataFrame, now: datetime) -> DataFrame:
@@ -93,10 +94,9 @@ def answer_range_requests(
     )
     return overlap_join(
         accepted,
-        aired,
+        checkpointed(aired),
         key=["station_id"],
         left_span=("range_start", "range_end"),
         right_span=("broadcast_start", "broadcast_end"),
-        spread_by="request_id",
         bucket_seconds=2 * HOUR,
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from aircheck.functions.themes import LEVELS, categories, themes_at_level
 from aircheck.functions.times import DAY, HOUR, floor_time, hour_of_day, period_number, utc_date
 from aircheck.ingest.stations import attach_network
-from aircheck.operators.joins import salted_join
+from aircheck.operators.joins import tiled_join
 from aircheck.operators.rows import explode_range, union_all
 from aircheck.operators.similarity import jaccard
 from aircheck.sources.workspace import checkpointed
@@ -122,7 +122,7 @@ def shared_between_stations(broadcasts: DataFrame, stations: DataFrame) -> DataF
     """Per day, the pairs of stations in one network that cover a common theme, with their Jaccard similarity.
 
     Stations meet only through a theme that they share, so each pair that is formed is a row of the result.
-    A theme that very many stations of a network carry is split into blocks.
+    A theme that very many stations of a network carry is split into tiles.
     """
     covered = (
         attach_network(broadcasts.where(F.isnotnull("broadcast_start")), stations)
@@ -135,7 +135,7 @@ def shared_between_stations(broadcasts: DataFrame, stations: DataFrame) -> DataF
         covered.withColumnsRenamed({"station_id": f"station_{side}", "size": f"size_{side}"}) for side in "ab"
     )
     return (
-        salted_join(side_a, side_b, ["network_id", "broadcast_date", "theme"], "station_a")
+        tiled_join(side_a, side_b, ["network_id", "broadcast_date", "theme"])
         .where(F.col("station_a") < F.col("station_b"))
         .groupBy("broadcast_date", "station_a", "station_b", "network_id")
         .agg(

@@ -11,7 +11,7 @@ from aircheck.functions.times import utc_date
 from aircheck.ingest.history import BROADCAST_KEY, SIGHTING_ORDER, broadcasts_with_sightings
 from aircheck.operators.ranking import latest
 from aircheck.sources.files import Folder
-from aircheck.sources.tables import NULL_PARTITION, Table, save
+from aircheck.sources.tables import Table, save
 from aircheck.sources.workspace import run_folder
 
 log = logging.getLogger(__name__)
@@ -49,8 +49,9 @@ class BroadcastLoader:
         daily_latest = latest(pending, [*BROADCAST_KEY, "load_date"], SIGHTING_ORDER)
         scratch = Folder(self._spark, run_folder(self._spark, "arrivals"))
         candidates = save(daily_latest, scratch.path, "load_date")
-        partition = F.coalesce(F.col("broadcast_date").cast("string"), F.lit(NULL_PARTITION))
-        days = candidates.groupBy(F.col("load_date").cast("string")).agg(F.count("*"), F.collect_set(partition))
+        days = candidates.groupBy(F.col("load_date").cast("string")).agg(
+            F.count("*"), F.collect_set(self.table.partition_name())
+        )
         for day, count, touched in sorted(days.collect()):
             self.merge(candidates.where(F.col("load_date") == day), touched)
             self._loads.append(self._outcomes(self.table.read(), day, count), regroup=False)

@@ -2,32 +2,62 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aircheck.functions.times import period_number
 from aircheck.operators.rows import explode_range
+from aircheck.sources.workspace import checkpointed
 
-BLOCK_ROWS = 1000
+TILE_ROWS = 500
+ROWS_PER_TASK = 1_000_000
 
 
-def salted_join(
-    left: DataFrame, right: DataFrame, key: Sequence[str], spread_by: str, block_rows: int = BLOCK_ROWS
+def tiled_join(
+    left: DataFrame,
+    right: DataFrame,
+    key: Sequence[str],
+    tile_rows: int = TILE_ROWS,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
-    """An inner equi-join for keys that may have many rows on both sides.
+    """An inner equi-join for keys that may have many rows on both sides. Both should be cheap to read twice.
 
-    Adaptive execution splits a key by the size of its input, which says little about its output. Here the
-    ``left`` rows of a crowded key are dealt by ``spread_by`` into blocks of about ``block_rows``, and each
-    block meets its own copy of the ``right`` rows. Other keys are joined as they are.
+    Spark sizes and splits tasks by their input, which says little about the output of such a join. Here both
+    sides are counted first. A crowded key is salted into tiles of about ``tile_rows`` rows from either side,
+    and the tiles are spread over as many tasks as the output calls for.
     """
     key = list(key)
-    crowded = (
-        left.groupBy(*key).agg(F.ceil(F.count("*") / block_rows).alias("_blocks")).where(F.col("_blocks") > 1)
+    sides = left.select(*key, F.lit(True).alias("_is_left")).union(right.select(*key, F.lit(False)))
+    counts = sides.groupBy(*key).agg(
+        F.count_if("_is_left").alias("_left"), F.count_if(~F.col("_is_left")).alias("_right")
     )
-    blocks = F.coalesce("_blocks", F.lit(1))
-    dealt = left.join(crowded, key, "left").withColumn("_block", F.pmod(F.xxhash64(spread_by), blocks))
-    copied = right.join(crowded, key, "left").withColumn("_block", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    return dealt.drop("_blocks").join(copied.drop("_blocks"), [*key, "_block"]).drop("_block")
+    is_crowded = F.greatest("_left", "_right") > tile_rows
+    rows_handled = (F.col("_left") + 1.0) * (F.col("_right") + 1.0)
+    tasks, crowds = counts.agg(F.ceil(F.sum(rows_handled) / rows_per_task), F.count_if(is_crowded)).first()
+    if (tasks or 0) <= 1:
+        return left.join(right, key)
+
+    tile = []
+    if crowds:
+        blocks = counts.where(is_crowded).select(
+            *key, *(F.ceil(F.col(side) / tile_rows).alias(side) for side in ("_left", "_right"))
+        )
+        blocks, tile = checkpointed(blocks), ["_left", "_right"]
+        left, right = _in_tiles(left, blocks, key, *tile), _in_tiles(right, blocks, key, *reversed(tile))
+    tasks = within_task_limit(left.sparkSession, tasks)
+    return left.repartition(tasks, *key, *tile).join(right.repartition(tasks, *key, *tile), [*key, *tile]).drop(*tile)
+
+
+def within_task_limit(spark: SparkSession, tasks: int) -> int:
+    """At most a hundred waves of tasks: beyond that, more of them cost more in shuffle files than they balance."""
+    return min(tasks, 100 * spark.sparkContext.defaultParallelism)
+
+
+def _in_tiles(rows: DataFrame, blocks: DataFrame, key: list[str], own: str, opposite: str) -> DataFrame:
+    """Deal each row into one block of its own side, and copy it for every block of the opposite side."""
+    own_block = F.pmod(F.xxhash64(*rows.columns), F.greatest(own, F.lit(1)))
+    opposite_blocks = F.sequence(F.lit(0), F.greatest(opposite, F.lit(1)) - 1)
+    return rows.join(blocks, key, "left").withColumn(own, own_block).withColumn(opposite, F.explode(opposite_blocks))
 
 
 def overlap_join(
@@ -36,7 +66,6 @@ def overlap_join(
     key: Sequence[str],
     left_span: tuple[str, str],
     right_span: tuple[str, str],
-    spread_by: str,
     bucket_seconds: int,
 ) -> DataFrame:
     """Join rows with the same key whose closed time spans overlap; reversed and open spans match nothing.
@@ -52,7 +81,7 @@ def overlap_join(
     begins = F.greatest(left_span[0], right_span[0])
     ends = F.least(left_span[1], right_span[1])
     return (
-        salted_join(bucketed(left, *left_span), bucketed(right, *right_span), [*key, "_bucket"], spread_by)
+        tiled_join(bucketed(left, *left_span), bucketed(right, *right_span), [*key, "_bucket"])
         .where((begins <= ends) & (period_number(begins, bucket_seconds) == F.col("_bucket")))
         .drop("_bucket")
     )

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aircheck.operators.joins import salted_join
+from aircheck.operators.joins import tiled_join
 from aircheck.operators.ranking import top_per_group
 from aircheck.operators.rows import with_evaluated
 from aircheck.operators.similarity import jaccard
@@ -72,7 +72,7 @@ def _bucket(width: int) -> Column:
 
 def _verified(probes: DataFrame, others: DataFrame, threshold: float) -> DataFrame:
     size, other_size = F.size("features"), F.size("other_features")
-    plausible = salted_join(probes, others, ["bucket"], "item").where(
+    plausible = tiled_join(probes, others, ["bucket"]).where(
         (F.col("item") != F.col("other")) & (F.least(size, other_size) / F.greatest(size, other_size) >= threshold)
     )
     return (

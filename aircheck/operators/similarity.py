@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aircheck.operators.graph import both_ways
-from aircheck.operators.joins import salted_join
+from aircheck.operators.joins import ROWS_PER_TASK, tiled_join, within_task_limit
 from aircheck.operators.ranking import top_per_group
 from aircheck.operators.rows import explode_pairs, union_all, with_evaluated
 from aircheck.sources.workspace import checkpointed
@@ -26,8 +26,6 @@ from aircheck.sources.workspace import checkpointed
 MAX_GROUP = 1000
 MAX_CELL = 100
 
-_PAIRS_PER_TASK = 1_000_000
-
 # Splitting a crowd stops paying once two of its members share more than this many further features on average.
 _MAX_MEAN_OVERLAP = 2
 
@@ -86,13 +84,14 @@ def _best(overlaps: DataFrame, per: list[str], count: int, min_shared: int) -> D
 def _tasks(max_items: int) -> Column:
     """Aggregate: the tasks that the pairs in groups up to that size need. Spark would go by their input alone."""
     pairs = F.sum(F.when(F.col("count") <= max_items, F.pow("count", 2)))
-    return F.coalesce(F.ceil(pairs / _PAIRS_PER_TASK), F.lit(1))
+    return F.coalesce(F.ceil(pairs / ROWS_PER_TASK), F.lit(1))
 
 
 def _overlaps_in_groups(members: DataFrame, scope: list[str], tasks: int) -> DataFrame:
     """Count the shared features of every ordered pair that has one. All groups in ``members`` are bounded."""
     items = F.sort_array(F.collect_list(F.struct("item", "size")))
-    groups = members.repartition(tasks, *scope, "feature").groupBy(*scope, "feature").agg(items.alias("items"))
+    members = members.repartition(within_task_limit(members.sparkSession, tasks), *scope, "feature")
+    groups = members.groupBy(*scope, "feature").agg(items.alias("items"))
     pairs = explode_pairs(groups, "items", "a", "b").groupBy(*scope, "a", "b").agg(F.count("*").alias("shared"))
     other = F.col("neighbour")
     return both_ways(pairs).select(
@@ -121,17 +120,16 @@ def _best_by_signature(signatures: DataFrame, count: int, min_shared: int, max_c
     """The ``count`` best matches of each signature and size, judged by crowded features alone.
 
     A cell holds the items that have all the features on its ``path``. A pair is kept only on the path that
-    its overlap begins with. A cell that is too dense to gain from a split is compared in blocks instead.
+    its overlap begins with. A cell that is too dense to gain from a split is compared in tiles instead.
     """
     delegates = top_per_group(signatures, ["signature", "size"], ["item"], count, "rank")
     cells = _split(delegates.withColumn("path", F.array().cast("array<bigint>")))
     found = []
     while True:
-        cells = checkpointed(cells)
-        to_split = checkpointed(_worth_splitting(cells, max_cell))
-        whole, crowds = cells.join(to_split, "path", "left_anti"), cells.join(to_split, "path", "left_semi")
+        cells = checkpointed(cells.join(_worth_splitting(cells, max_cell), "path", "left"))
+        whole, crowds = cells.where(F.isnull("split")), cells.where("split").drop("split")
         found.append(_compare(whole, whole).where(F.slice("common", 1, F.size("path")) == F.col("path")))
-        if to_split.isEmpty():
+        if crowds.isEmpty():
             break
         leaders = top_per_group(crowds, ["path"], ["size", "item"], count)
         found.append(_compare(crowds, leaders).where(F.col("common") == F.col("path")))
@@ -157,7 +155,7 @@ def _worth_splitting(cells: DataFrame, max_cell: int) -> DataFrame:
         .agg(F.sum(F.pow("count", 2)).alias("pairs"))
     )
     pays = F.isnull("pairs") | (F.col("pairs") <= _MAX_MEAN_OVERLAP * F.pow("count", 2))
-    return crowds.join(pairs_in_parts, "path", "left").where(pays).select("path")
+    return crowds.join(pairs_in_parts, "path", "left").where(pays).select("path", F.lit(True).alias("split"))
 
 
 def _compare(cells: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -166,5 +164,5 @@ def _compare(cells: DataFrame, candidates: DataFrame) -> DataFrame:
     others = candidates.select(
         "path", F.col("item").alias("other"), F.col("size").alias("other_size"), F.col("signature").alias("theirs")
     )
-    pairs = salted_join(probes, others, ["path"], "item")
+    pairs = tiled_join(probes, others, ["path"])
     return with_evaluated(pairs, "common", F.array_intersect("signature", "theirs"))

@@ -149,6 +149,5 @@ def stations_within_radius(
 def grid_range_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer schedule requests from the history instead of asking the API again."""
     requests, snapshots = read_tables(spark, data_dir, "grid_requests", "snapshots")
-    return live.answer_range_requests(requests, broadcasts(snapshots)).select(
-        "request_id", "seq", "station_id", "step_id", "content_type", "broadcast_start", "broadcast_end"
-    )
+    answer = ("seq", "station_id", "step_id", "content_type", "broadcast_start", "broadcast_end")
+    return live.answer_range_requests(requests, broadcasts(snapshots).select(*answer)).select("request_id", *answer)

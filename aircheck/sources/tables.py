@@ -9,18 +9,22 @@ many tasks and gives files of even size. It can be left off for rows that are al
 
 import uuid
 from collections.abc import Callable, Iterable, Sequence
+from functools import partial
+from itertools import batched
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aircheck.operators.joins import without_keys
 from aircheck.operators.ranking import latest
-from aircheck.operators.rows import no_rows
+from aircheck.operators.rows import no_rows, union_all
 from aircheck.sources.files import Folder
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+_PARTITIONS_PER_COMPACTION = 16
+
 # Bookkeeping beside the data. Spark's readers skip names that start with an underscore.
 _FILLED = "_FILLED"
 _STAGED = "_STAGED"
@@ -55,10 +59,13 @@ class Table:
         """The partitions that the table holds."""
         return self._on_disk() - set((self.folder / _EXPIRED).names())
 
+    def partition_name(self) -> Column:
+        """The name of the partition that a row belongs to."""
+        return F.coalesce(F.col(self.partition).cast("string"), F.lit(NULL_PARTITION))
+
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` belong to."""
-        values = rows.select(F.col(self.partition).cast("string")).distinct().collect()
-        return {value or NULL_PARTITION for (value,) in values}
+        return {name for (name,) in rows.select(self.partition_name()).distinct().collect()}
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The stored rows, of the given partitions only if any are named."""
@@ -73,10 +80,10 @@ class Table:
         if not self.partitions():
             return rows
         position = F.col(key[0]).cast("bigint")
-        bounds = rows.agg(F.min(position), F.max(position) + 1).first()
+        extent = rows.agg(F.collect_set(self.partition_name()), F.min(position), F.max(position) + 1)
+        partitions, *bounds = extent.first()
         low, high = (F.lit(bound).cast(self.schema[key[0]].dataType) for bound in bounds)
-        nearby = self.read(self.partitions_of(rows)).where(F.col(key[0]).between(low, high))
-        return without_keys(rows, nearby, key)
+        return without_keys(rows, self.read(partitions).where(F.col(key[0]).between(low, high)), key)
 
     def append(self, rows: DataFrame, regroup: bool = True) -> None:
         """Add rows."""
@@ -222,10 +229,16 @@ class KeyedTable(Table):
         self.append(self.resolve(rows))
 
     def compact(self) -> None:
-        """Rewrite the partitions that may hold overwritten rows."""
+        """Rewrite the partitions that may hold overwritten rows.
+
+        Each partition gets a shuffle of its own, so its rows come out grouped for writing without a second one.
+        """
         self.recover()
-        if unresolved := self._unresolved(self.partitions()):
-            self.rewrite(unresolved, self.resolve)
+        for names in batched(sorted(self._unresolved(self.partitions())), _PARTITIONS_PER_COMPACTION):
+            self.rewrite(names, partial(self._resolve_each, names), regroup=False)
+
+    def _resolve_each(self, names: Sequence[str], stored: DataFrame) -> DataFrame:
+        return union_all(*(self.resolve(stored.where(self.partition_name() == name)) for name in names))
 
     def _mark_unresolved(self, partitions: set[str]) -> None:
         for value in partitions:

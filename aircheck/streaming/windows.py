@@ -13,7 +13,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aircheck.functions.times import HOUR, MINUTE, floor_time, period_number, utc_date
+from aircheck.functions.times import MINUTE, floor_time, to_iso, utc_date
 from aircheck.operators.rows import no_rows, union_all
 from aircheck.sources.tables import Table
 from aircheck.sources.workspace import cached, run_together
@@ -25,7 +25,7 @@ Transform = Callable[[DataFrame], DataFrame]
 
 # A micro-batch rewrites the result partitions that it touches. Hours keep that small for a live stream; days
 # give a backfill fewer files.
-SPLITS = {"hour": lambda time: period_number(time, HOUR), "day": utc_date}
+SPLITS = {"hour": lambda time: F.substring_index(to_iso(time), ":", 1), "day": utc_date}
 
 
 def window_start() -> Column:
@@ -54,7 +54,7 @@ class WindowTables:
         """Add rows and replace the results of their windows."""
         with cached(self._condense(rows)) as new:
             seconds = F.unix_seconds("window_start")
-            partition = F.col(self._partition).cast("string")
+            partition = self._facts.partition_name()
             spans = self._partitioned(new).groupBy(partition).agg(F.min(seconds), F.max(seconds)).collect()
             if not spans:
                 return

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from aircheck.operators.chains import follow_chains
 from aircheck.operators.graph import connected_components, page_rank
-from aircheck.operators.joins import overlap_join, salted_join, without_keys
+from aircheck.operators.joins import overlap_join, tiled_join, without_keys
 from aircheck.operators.minhash import banding, close_sets
 from aircheck.operators.rows import explode_range
 from aircheck.operators.sequences import with_running_sum, with_successor
@@ -41,10 +41,18 @@ def test_explode_range_spans_its_chunks_and_skips_bad_ranges(spark):
     assert sorted(row.n for row in numbers) == list(range(-5, 10_001))
 
 
-def test_salted_join_equals_a_plain_join(spark):
-    left = spark.range(300).select("id", F.greatest(F.col("id") % 9, F.lit(5)).alias("key"))
-    right = spark.range(40).select(F.col("id").alias("other"), (F.col("id") % 8).alias("key"))
-    assert_same(salted_join(left, right, ["key"], "id", block_rows=40), left.join(right, "key"))
+@pytest.mark.parametrize("tile_rows", [10, 1000])
+def test_tiled_join_equals_a_plain_join(spark, tile_rows):
+    left = spark.range(300).select("id", F.nullif(F.greatest(F.col("id") % 9, F.lit(4)), F.lit(7)).alias("key"))
+    right = spark.range(100).select(F.col("id").alias("other"), (F.col("id") % 8).alias("key"))
+    assert_same(tiled_join(left, right, ["key"], tile_rows, rows_per_task=500), left.join(right, "key"))
+
+
+def test_tiled_join_spreads_one_hot_key_over_many_tasks(spark):
+    side = spark.range(200, numPartitions=1).withColumn("key", F.lit(1))
+    pairs = tiled_join(side, side.toDF("other", "key"), ["key"], tile_rows=20, rows_per_task=5000)
+    per_task = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 200 * 200 and max(per_task) < 10_000
 
 
 def test_overlap_join_equals_the_range_condition(spark):
@@ -54,7 +62,7 @@ def test_overlap_join_equals_the_range_condition(spark):
     right = spark.createDataFrame(
         [*spans[60:], (0, "a", None, at())], "two int, key string, start timestamp, end timestamp"
     )
-    joined = overlap_join(left, right, ["key"], ("low", "high"), ("start", "end"), "one", bucket_seconds=60)
+    joined = overlap_join(left, right, ["key"], ("low", "high"), ("start", "end"), bucket_seconds=60)
     expected = left.join(right, "key").where("low <= high AND start <= end AND start <= high AND end >= low")
     assert_same(joined.select("one", "two"), expected.select("one", "two"))
 
