@@ -1,7 +1,7 @@
 """Keyword search over the titles and descriptions of episodes.
 
 Episodes arrive partitioned by their id, so counting terms within an episode needs no shuffle. The stop words
-and the queries are joined, and Spark broadcasts them only while their measured size allows.
+and the queries are joined, and Spark broadcasts them only while their size allows.
 """
 
 from collections.abc import Callable

@@ -48,7 +48,7 @@ def broker(url: str) -> Callable[[DataFrame], None]:
 
 def _keep_daily_store(snapshots: DataFrame, output: str, today: date, **options: int) -> DataFrame:
     """Fill the daily store if it is new, drop its expired days and clear overwritten rows out of the rest."""
-    return history.apply_retention(history.store_by_day(snapshots, output), today, **options)
+    return history.apply_retention(history.store_by_day(snapshots, f"{output}/daily_store"), today, **options)
 
 
 def _load_broadcasts(snapshots: DataFrame, output: str, today: date) -> DataFrame:

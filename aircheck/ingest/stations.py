@@ -1,7 +1,7 @@
 """Station attributes: display name, local flag, coordinates and brand.
 
 The station list grows with the number of networks, so it is never forced into a broadcast. Spark broadcasts it
-while its measured size allows, and otherwise shuffles and splits the partitions of hot stations.
+while its size allows, and otherwise shuffles and splits the partitions of hot stations.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -1,7 +1,8 @@
 """Building the broadcast table, all at once or one day of arrivals at a time."""
 
 import logging
-from datetime import date
+from collections.abc import Iterable
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,10 +43,13 @@ class BroadcastLoader:
         log_schema = self._outcomes(self._arrivals, date.min.isoformat(), 0).schema
         self._loads = Table(self._spark, f"{output}/loads", log_schema, "load_date")
 
-    def run(self, until: date = date.max) -> DataFrame:
+    def run(self, until: date | None = None) -> DataFrame:
         """Load the unfinished days up to ``until``, the last day whose rows have all arrived; return the log."""
-        finished = self._loads.partitions()
-        pending = self._arrivals.where((F.col("load_date") <= until) & ~F.col("load_date").isin(finished))
+        pending = self._arrivals
+        if finished := self._loads.partitions():
+            pending = pending.where(F.col("received_at") >= _end_of(date.fromisoformat(max(finished))))
+        if until:
+            pending = pending.where(F.col("received_at") < _end_of(until))
         daily_latest = latest(pending, [*BROADCAST_KEY, "load_date"], SIGHTING_ORDER)
         scratch = Folder(self._spark, run_folder(self._spark, "arrivals"))
         candidates = save(daily_latest, scratch.path, "load_date")
@@ -64,7 +68,7 @@ class BroadcastLoader:
         arrivals = self._arrivals.where(F.col("load_date") == day)
         self.merge(latest(arrivals, BROADCAST_KEY, SIGHTING_ORDER), self.table.partitions_of(arrivals))
 
-    def merge(self, candidates: DataFrame, touched: set[str]) -> None:
+    def merge(self, candidates: DataFrame, touched: Iterable[str]) -> None:
         """Merge one row per broadcast into the ``touched`` days. An older sighting never undoes a newer one."""
         first_load = F.min("first_load_date").over(Window.partitionBy(*BROADCAST_KEY))
 
@@ -90,3 +94,8 @@ class BroadcastLoader:
             (candidates - won).alias("stale"),
             F.count("*").alias("stored"),
         )
+
+
+def _end_of(day: date) -> datetime:
+    """The midnight after a UTC day. A bound on the stored instant reaches the scan; one on its day would not."""
+    return datetime.combine(day + timedelta(days=1), time(), UTC)

@@ -34,6 +34,8 @@ def store_by_day(snapshots: DataFrame, path: str) -> KeyedTable:
 
 def drop_expired(store: Table, today: date, days: int = RETENTION_DAYS) -> date:
     """Drop the days before the last ``days``, counting ``today``, and return the first day that is kept."""
+    if days < 1:
+        raise ValueError("Retention has to keep at least one day.")
     first_kept = today - timedelta(days=days - 1)
     for folder in store.drop(day for day in store.partitions() if day < first_kept.isoformat()):
         log.warning("%s has expired and is no longer read; an earlier run wrote it, so it stays on disk", folder)

@@ -24,7 +24,8 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
     """The PageRank ``score`` of each node after a fixed number of iterations; edges have a ``weight``.
 
     A node without edges hands its score evenly to all nodes. All such nodes have the same score, so they are
-    tracked as one number and an iteration is one join and one aggregation over the edges.
+    tracked as one number and an iteration is one join and one aggregation over the edges. It is a hash join,
+    so that the edges aren't sorted again every time.
     """
     arcs = both_ways(edges)
     strength = arcs.groupBy("node").agg(F.sum("weight").alias("strength"))
@@ -41,7 +42,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
             scores = checkpointed(scores)
         base = (1 - damping + damping * isolated * base) / max(count, 1)
         scores = (
-            shares.join(scores, "node")
+            shares.join(scores.hint("shuffle_hash"), "node")
             .groupBy(F.col("neighbour").alias("node"))
             .agg((base + damping * F.sum(F.col("score") * F.col("share"))).alias("score"))
         )

@@ -9,7 +9,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aircheck.functions.times import HOUR, add_seconds, period_number, seconds_between
+from aircheck.functions.times import HOUR, period_number, seconds_between
+from aircheck.operators.ranking import earliest
 
 
 def with_running_sum(
@@ -34,23 +35,30 @@ def with_running_sum(
 
 
 def with_successor(
-    rows: DataFrame, group: str, time: str, tie_break: Sequence[str], columns: Mapping[str, str], max_gap: int
+    rows: DataFrame,
+    group: str,
+    time: str,
+    tie_break: Sequence[str],
+    columns: Mapping[str, str],
+    max_gap: int,
+    period_seconds: int = HOUR,
 ) -> DataFrame:
     """Keep the rows that are followed within ``max_gap`` seconds, and add ``columns`` of the next row.
 
-    ``columns`` maps new names to existing ones. The rows at the start of a period are lent to the period
-    before, where the last row needs them.
+    ``columns`` maps new names to existing ones. The first row of each period is lent to the group's period
+    before it, whose last row needs it.
     """
-    period_seconds = 4 * max_gap
-    own_period = period_number(time, period_seconds)
-    periods = F.sequence(period_number(add_seconds(time, -max_gap), period_seconds), own_period)
+    rows = rows.withColumns({"_period": period_number(time, period_seconds), "_is_lent": F.lit(False)})
+    period_before = F.lag("_period").over(Window.partitionBy(group).orderBy("_period"))
+    firsts = earliest(rows, ["_period", group], [time, *tie_break])
+    lent = firsts.withColumns({"_period": period_before, "_is_lent": F.lit(True)})
     in_order = Window.partitionBy("_period", group).orderBy(time, *tie_break)
     following = {name: F.lead(source).over(in_order) for name, source in {**columns, "_next": time}.items()}
     return (
-        rows.withColumn("_period", F.explode(periods))
+        rows.unionByName(lent)
         .withColumns(following)
-        .where((F.col("_period") == own_period) & (seconds_between(time, "_next") <= max_gap))
-        .drop("_period", "_next")
+        .where(~F.col("_is_lent") & (seconds_between(time, "_next") <= max_gap))
+        .drop("_period", "_is_lent", "_next")
     )
 
 

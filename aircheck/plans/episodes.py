@@ -6,17 +6,14 @@ from aircheck.analytics import editorial, search
 from aircheck.functions import french
 from aircheck.ingest.history import episodes
 from aircheck.jobs.episodes import build_term_index, register_podcasts
+from aircheck.plans.loaders import load_snapshots
 from aircheck.sources.inputs import read_table, read_tables
 from aircheck.sources.workspace import run_folder
 
 
-def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "snapshots")
-
-
 def _search_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     return (
-        episodes(_snapshots(spark, data_dir)),
+        episodes(load_snapshots(spark, data_dir)),
         read_table(spark, data_dir, "saved_searches"),
         read_table(spark, data_dir, "lexicon"),
     )
@@ -45,15 +42,15 @@ def search_highlights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def personality_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the episodes that name each listed personality."""
-    return editorial.mentions(episodes(_snapshots(spark, data_dir)), read_table(spark, data_dir, "personalities"))
+    return editorial.mentions(episodes(load_snapshots(spark, data_dir)), read_table(spark, data_dir, "personalities"))
 
 
 def description_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the tone of each episode description with a word list."""
-    return editorial.sentiment(episodes(_snapshots(spark, data_dir)), read_table(spark, data_dir, "lexicon"))
+    return editorial.sentiment(episodes(load_snapshots(spark, data_dir)), read_table(spark, data_dir, "lexicon"))
 
 
 def new_podcast_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the podcast episodes that the registry doesn't know, and write a registry that does."""
     registry = read_table(spark, data_dir, "known_episodes")
-    return register_podcasts(_snapshots(spark, data_dir), registry, run_folder(spark, "podcasts"))
+    return register_podcasts(load_snapshots(spark, data_dir), registry, run_folder(spark, "podcasts"))

@@ -11,6 +11,7 @@ from aircheck.ingest.history import broadcasts, documents
 from aircheck.ingest.stations import attach_brand
 from aircheck.jobs import history
 from aircheck.jobs.dashboard import refresh_dashboard
+from aircheck.plans.loaders import load_snapshots
 from aircheck.sources.inputs import read_table, read_tables
 from aircheck.sources.workspace import run_folder
 
@@ -18,17 +19,13 @@ from aircheck.sources.workspace import run_folder
 DEFAULT_NOW = datetime(2026, 3, 13, 12, 20, tzinfo=UTC)
 
 
-def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "snapshots")
-
-
 def _branded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return attach_brand(documents(_snapshots(spark, data_dir)), read_table(spark, data_dir, "brand_rules"))
+    return attach_brand(documents(load_snapshots(spark, data_dir)), read_table(spark, data_dir, "brand_rules"))
 
 
 def index_retention(spark: SparkSession, data_dir: str, today: date = date(2026, 3, 15)) -> DataFrame:
     """Store the snapshots by day, drop the days beyond a week and clear overwritten rows out of the rest."""
-    store = history.store_by_day(_snapshots(spark, data_dir), run_folder(spark, "daily-store"))
+    store = history.store_by_day(load_snapshots(spark, data_dir), run_folder(spark, "daily-store"))
     return history.apply_retention(store, today)
 
 
@@ -36,7 +33,7 @@ def reindex_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich the whole stored history again, as after a change of brand rules, and summarise each day."""
     brand_rules = read_table(spark, data_dir, "brand_rules")
     return reports.field_presence(
-        history.reindex(_snapshots(spark, data_dir), brand_rules, run_folder(spark, "reindex")),
+        history.reindex(load_snapshots(spark, data_dir), brand_rules, run_folder(spark, "reindex")),
         by=["index_day", "station_brand"],
         with_show_title="show_title",
         with_artist="artist",
@@ -52,7 +49,7 @@ def index_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_snapshots(spark: SparkSession, data_dir: str, minutes: int = 5, count: int = 10) -> DataFrame:
     """Show the newest documents of the minutes up to the last poll, and how many there are in all."""
-    snapshots = _snapshots(spark, data_dir)
+    snapshots = load_snapshots(spark, data_dir)
     (last_poll,) = snapshots.agg(F.unix_micros(F.max("snapshot_time"))).first()
     now = F.timestamp_micros(F.lit(last_poll).cast("bigint"))
     hits = reports.newest(documents(reports.polled_since(snapshots, now, minutes)), count)
@@ -81,37 +78,37 @@ def filter_documents(
 
 def theme_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check how well each station's documents are tagged with themes."""
-    return reports.theme_coverage(documents(_snapshots(spark, data_dir)))
+    return reports.theme_coverage(documents(load_snapshots(spark, data_dir)))
 
 
 def overwrite_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure what each station loses in an index whose id is shared by all steps of a poll."""
-    return reports.overwrite_loss(_snapshots(spark, data_dir))
+    return reports.overwrite_loss(load_snapshots(spark, data_dir))
 
 
 def monitored_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each network's daily documents, polls and active stations, for monitored stations only."""
-    return monitoring.network_volume(_snapshots(spark, data_dir), read_table(spark, data_dir, "stations"))
+    return monitoring.network_volume(load_snapshots(spark, data_dir), read_table(spark, data_dir, "stations"))
 
 
 def station_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each station's history into unbroken runs of polls and the outages between them."""
-    return monitoring.outages(_snapshots(spark, data_dir))
+    return monitoring.outages(load_snapshots(spark, data_dir))
 
 
 def approx_delivery_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate daily percentiles of the time from poll to arrival."""
-    return monitoring.delivery_latency(_snapshots(spark, data_dir))
+    return monitoring.delivery_latency(load_snapshots(spark, data_dir))
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:
     """Refresh the dashboard's panel tables for the 15 minutes up to ``now``."""
-    return refresh_dashboard(_snapshots(spark, data_dir), run_folder(spark, "dashboard"), now)
+    return refresh_dashboard(load_snapshots(spark, data_dir), run_folder(spark, "dashboard"), now)
 
 
 def now_playing(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:
     """Show what every station has on air at ``now``."""
-    return live.on_air(_snapshots(spark, data_dir), now).select(
+    return live.on_air(load_snapshots(spark, data_dir), now).select(
         "station_id",
         "station_name",
         "step_id",
@@ -126,24 +123,24 @@ def now_playing(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW)
 
 def music_now(spark: SparkSession, data_dir: str, brand: str = "Zimbre", now: datetime = DEFAULT_NOW) -> DataFrame:
     """Show the tracks that the stations of a brand are playing at ``now``."""
-    return live.music_on_air(_snapshots(spark, data_dir), read_table(spark, data_dir, "brand_rules"), brand, now)
+    return live.music_on_air(load_snapshots(spark, data_dir), read_table(spark, data_dir, "brand_rules"), brand, now)
 
 
 def theme_pulse(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:
     """Show which themes are on air at ``now``, and on how many stations."""
-    return live.theme_pulse(_snapshots(spark, data_dir), now)
+    return live.theme_pulse(load_snapshots(spark, data_dir), now)
 
 
 def local_station_map(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:
     """Give every local station's position and its programme at ``now``, for a map."""
-    return live.station_map(_snapshots(spark, data_dir), read_table(spark, data_dir, "stations"), now)
+    return live.station_map(load_snapshots(spark, data_dir), read_table(spark, data_dir, "stations"), now)
 
 
 def stations_within_radius(
     spark: SparkSession, data_dir: str, lat: float = 47.0, lon: float = 2.0, radius_km: float = 200.0
 ) -> DataFrame:
     """Find the local stations around a point, with how much each has broadcast."""
-    return live.stations_near(read_table(spark, data_dir, "stations"), _snapshots(spark, data_dir), lat, lon, radius_km)
+    return live.stations_near(*read_tables(spark, data_dir, "stations", "snapshots"), lat, lon, radius_km)
 
 
 def grid_range_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

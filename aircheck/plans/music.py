@@ -3,23 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from aircheck.analytics import music, recommend
-from aircheck.ingest.history import broadcasts
 from aircheck.ingest.stations import attach_brand
+from aircheck.plans.loaders import load_broadcasts
 from aircheck.sources.inputs import read_table
 
 
-def _broadcasts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return broadcasts(read_table(spark, data_dir, "snapshots"))
-
-
 def artist_airplay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each station's ten most played artists."""
-    return music.top_artists(_broadcasts(spark, data_dir))
+    return music.top_artists(load_broadcasts(spark, data_dir))
 
 
 def music_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure musical variety as the different artists per station and hour."""
-    return music.diversity(_broadcasts(spark, data_dir))
+    return music.diversity(load_broadcasts(spark, data_dir))
 
 
 def approx_music_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,9 +26,9 @@ def approx_music_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def related_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommend for each artist the five who are most often played in the same station hours."""
-    return recommend.related_artists(_broadcasts(spark, data_dir))
+    return recommend.related_artists(load_broadcasts(spark, data_dir))
 
 
 def artist_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest to each station ten artists that fit its airplay and that it hasn't played yet."""
-    return recommend.suggest_artists(_broadcasts(spark, data_dir))
+    return recommend.suggest_artists(load_broadcasts(spark, data_dir))

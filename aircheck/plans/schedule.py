@@ -5,19 +5,15 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from aircheck.analytics import airtime, forecast, monitoring
-from aircheck.ingest.history import broadcasts
 from aircheck.ingest.stations import attach_brand
 from aircheck.jobs.broadcasts import BroadcastLoader, build_broadcasts
+from aircheck.plans.loaders import load_broadcasts
 from aircheck.sources.inputs import read_table
 from aircheck.sources.workspace import run_folder
 
 
-def _broadcasts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return broadcasts(read_table(spark, data_dir, "snapshots"))
-
-
 def _branded_broadcasts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return attach_brand(_broadcasts(spark, data_dir), read_table(spark, data_dir, "brand_rules"))
+    return attach_brand(load_broadcasts(spark, data_dir), read_table(spark, data_dir, "brand_rules"))
 
 
 def distinct_broadcasts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,17 +41,17 @@ def incremental_broadcast_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def broadcast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each station's numbers of broadcasts and shows, and their total and mean duration."""
-    return airtime.metrics(_broadcasts(spark, data_dir))
+    return airtime.metrics(load_broadcasts(spark, data_dir))
 
 
 def station_content_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count broadcasts by station and content type, with subtotals and a grand total."""
-    return airtime.content_distribution(_broadcasts(spark, data_dir))
+    return airtime.content_distribution(load_broadcasts(spark, data_dir))
 
 
 def schedule_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count broadcast starts per hour, as a series without holes."""
-    return airtime.start_histogram(_broadcasts(spark, data_dir)).withColumnRenamed("period_start", "hour_start")
+    return airtime.start_histogram(load_broadcasts(spark, data_dir)).withColumnRenamed("period_start", "hour_start")
 
 
 def hourly_airtime(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,17 +61,17 @@ def hourly_airtime(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def music_talk_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each station's music with its talk, by count and by airtime."""
-    return airtime.music_talk_ratio(_broadcasts(spark, data_dir))
+    return airtime.music_talk_ratio(load_broadcasts(spark, data_dir))
 
 
 def geo_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what the local stations broadcast, and where."""
-    return airtime.geo_distribution(_broadcasts(spark, data_dir))
+    return airtime.geo_distribution(load_broadcasts(spark, data_dir))
 
 
 def podcast_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for each station and series how often a podcast is offered, and its mean length."""
-    return airtime.podcast_availability(_broadcasts(spark, data_dir))
+    return airtime.podcast_availability(load_broadcasts(spark, data_dir))
 
 
 def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,26 +81,26 @@ def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schedule_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each station's daily grid for holes and overlaps between consecutive broadcasts."""
-    return monitoring.schedule_gaps(_broadcasts(spark, data_dir))
+    return monitoring.schedule_gaps(load_broadcasts(spark, data_dir))
 
 
 def activity_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the days on which a station aired far more or far less than in the week before."""
-    return monitoring.activity_anomalies(_broadcasts(spark, data_dir))
+    return monitoring.activity_anomalies(load_broadcasts(spark, data_dir))
 
 
 def next_content_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the odds of each next content type, by station and current type."""
-    return forecast.transition_odds(_broadcasts(spark, data_dir))
+    return forecast.transition_odds(load_broadcasts(spark, data_dir))
 
 
 def slot_show_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the most likely show for each station and quarter of an hour, on weekdays and at weekends."""
-    return forecast.slot_shows(_broadcasts(spark, data_dir))
+    return forecast.slot_shows(load_broadcasts(spark, data_dir))
 
 
 def next_content_model(
     spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2026, 3, 12, tzinfo=UTC)
 ) -> DataFrame:
     """Learn from the schedule before ``cutoff`` what kind of content comes next, and predict the rest."""
-    return forecast.backtest_next_content(_broadcasts(spark, data_dir), cutoff)
+    return forecast.backtest_next_content(load_broadcasts(spark, data_dir), cutoff)

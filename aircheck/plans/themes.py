@@ -4,18 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aircheck.analytics import recommend, theme_network, themes
 from aircheck.ingest.catalog import listed_themes
-from aircheck.ingest.history import broadcasts
+from aircheck.plans.loaders import load_broadcasts, load_snapshots
 from aircheck.sources.inputs import read_table, read_tables
 
 
-def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "snapshots")
-
-
-def _broadcasts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return broadcasts(_snapshots(spark, data_dir))
-
-
 def theme_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every theme seen on air, when it was seen, and whether the catalogue knows it."""
     snapshots, answers = read_tables(spark, data_dir, "snapshots", "catalog_responses")
@@ -24,54 +16,54 @@ def theme_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def theme_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count broadcasts and their share per theme, at each level of the hierarchy."""
-    return themes.distribution(_broadcasts(spark, data_dir))
+    return themes.distribution(load_broadcasts(spark, data_dir))
 
 
 def theme_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart each theme by day and by week, with the change from the period before."""
-    return themes.evolution(_broadcasts(spark, data_dir))
+    return themes.evolution(load_broadcasts(spark, data_dir))
 
 
 def theme_daily_rhythm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each top category's weight at each hour of the day."""
-    return themes.daily_rhythm(_broadcasts(spark, data_dir))
+    return themes.daily_rhythm(load_broadcasts(spark, data_dir))
 
 
 def special_coverage(spark: SparkSession, data_dir: str, min_stations: int = 5) -> DataFrame:
     """Detect special events, as themes that many stations carry in the same hour."""
-    return themes.special_coverage(_broadcasts(spark, data_dir), min_stations)
+    return themes.special_coverage(load_broadcasts(spark, data_dir), min_stations)
 
 
 def cross_station_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the stations of each network day by day through the themes that they share."""
-    return themes.shared_between_stations(_broadcasts(spark, data_dir), read_table(spark, data_dir, "stations"))
+    return themes.shared_between_stations(load_broadcasts(spark, data_dir), read_table(spark, data_dir, "stations"))
 
 
 def theme_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the broadcasts that carry each pair of themes."""
-    return theme_network.cooccurrence(_broadcasts(spark, data_dir))
+    return theme_network.cooccurrence(load_broadcasts(spark, data_dir))
 
 
 def theme_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each theme by its links to other themes and its closest neighbour."""
-    return theme_network.degrees(_broadcasts(spark, data_dir))
+    return theme_network.degrees(load_broadcasts(spark, data_dir))
 
 
 def theme_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each theme's influence in the network by weighted PageRank."""
-    return theme_network.centrality(_broadcasts(spark, data_dir))
+    return theme_network.centrality(load_broadcasts(spark, data_dir))
 
 
 def theme_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the themes that are connected by strong links into editorial clusters."""
-    return theme_network.clusters(_broadcasts(spark, data_dir))
+    return theme_network.clusters(load_broadcasts(spark, data_dir))
 
 
 def similar_shows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommend for each show the five of its network with the most similar themes."""
-    return recommend.similar_shows(_snapshots(spark, data_dir), read_table(spark, data_dir, "stations"))
+    return recommend.similar_shows(load_snapshots(spark, data_dir), read_table(spark, data_dir, "stations"))
 
 
 def approx_similar_shows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find for each show up to five closely related shows in any network, by MinHash."""
-    return recommend.close_shows(_snapshots(spark, data_dir))
+    return recommend.close_shows(load_snapshots(spark, data_dir))

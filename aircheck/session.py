@@ -4,8 +4,18 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+# Settings that are fixed once a session has started.
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.checkpoint.compress": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Each stream runs in a clone of the session. Without isolation the clones share their compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
+# Settings that apply unless the cluster or the caller has chosen otherwise.
+_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even when the operator after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -14,15 +24,16 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    # Each stream runs in a clone of the session. Without isolation the clones share their compiled code.
-    "spark.sql.artifact.isolation.enabled": "false",
-    "spark.checkpoint.compress": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master`` the choice is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName("aircheck").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    chosen = {**_STARTUP_SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName("aircheck").config(map=chosen)
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    submitted = spark.sparkContext.getConf()
+    for name, value in _DEFAULTS.items():
+        if name not in chosen and not submitted.contains(name):
+            spark.conf.set(name, value)
+    return spark

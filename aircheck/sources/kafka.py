@@ -37,9 +37,14 @@ def as_records(messages: DataFrame) -> DataFrame:
     )
 
 
-def subscribe(spark: SparkSession, servers: str, topic: str) -> DataFrame:
+def subscribe(spark: SparkSession, servers: str, topic: str, max_batch: int = 50_000_000) -> DataFrame:
     """The topic as a stream of messages, from its oldest one or from where the job's checkpoint left off."""
-    options = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest"}
+    options = {
+        "kafka.bootstrap.servers": servers,
+        "subscribe": topic,
+        "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": max_batch,
+    }
     return as_messages(spark.readStream.format("kafka").options(**options).load())
 
 

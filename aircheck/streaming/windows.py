@@ -3,12 +3,11 @@
 Most window reports aggregate twice: first to one row per step, then to counts or ranks. Spark chains stateful
 aggregations only in append mode, which withholds the newest windows and drops rows behind the watermark, as
 happens all the time in a backfill. So the first level is kept in a table instead of the state store, and each
-micro-batch recomputes just the windows that it touches. ``streaming.watermarked`` has the append-mode forms.
+micro-batch recomputes just the windows that it spans. ``streaming.watermarked`` has the append-mode forms.
 """
 
 from collections.abc import Callable, Mapping
-from functools import partial, reduce
-from operator import or_
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,32 +50,32 @@ class WindowTables:
         self._results = {name: self._table(f"{output}/{name}", view(empty)) for name, view in views.items()}
 
     def update(self, rows: DataFrame) -> None:
-        """Add rows and replace the results of their windows."""
+        """Add rows and replace the results from their first window to their last."""
         with cached(self._condense(rows)) as new:
             seconds = F.unix_seconds("window_start")
-            partition = self._facts.partition_name()
-            spans = self._partitioned(new).groupBy(partition).agg(F.min(seconds), F.max(seconds)).collect()
-            if not spans:
+            extent = F.collect_set(self._facts.partition_name()), F.min(seconds), F.max(seconds)
+            partitions, *bounds = self._partitioned(new).agg(*extent).first()
+            if not partitions:
                 return
-            touched = {name for name, _, _ in spans}
-            in_spans = reduce(or_, (_window_between(first, last) for _, first, last in spans))
+            touched = set(partitions)
+            in_span = F.col("window_start").between(*(F.timestamp_seconds(F.lit(bound)) for bound in bounds))
             store_facts = partial(self._facts.append, self._partitioned(new))
             if touched.isdisjoint(self._facts.partitions()):
-                run_together(self._spark, store_facts, *self._refreshes(new, touched, in_spans))
+                run_together(self._spark, store_facts, *self._refreshes(new, touched, in_span))
                 return
-            known = self._facts.read(touched).where(in_spans).drop(self._partition)
+            known = self._facts.read(touched).where(in_span).drop(self._partition)
             with cached(self._condense(known.unionByName(new))) as current:
-                run_together(self._spark, *self._refreshes(current, touched, in_spans))
+                run_together(self._spark, *self._refreshes(current, touched, in_span))
             store_facts()
 
     def read(self) -> DataFrame:
         """The rows of all result tables."""
         return union_all(*(table.read() for table in self._results.values())).drop(self._partition)
 
-    def _refreshes(self, facts: DataFrame, touched: set[str], in_spans: Column) -> list[Callable[[], None]]:
+    def _refreshes(self, facts: DataFrame, touched: set[str], in_span: Column) -> list[Callable[[], None]]:
         def refresh(name: str) -> None:
             results = self._partitioned(self._views[name](facts))
-            self._results[name].rewrite(touched, lambda stored: stored.where(~in_spans).unionByName(results))
+            self._results[name].rewrite(touched, lambda stored: stored.where(~in_span).unionByName(results))
 
         return [partial(refresh, name) for name in self._views]
 
@@ -99,7 +98,3 @@ class WindowJob(StreamJob):
 
     def result(self) -> DataFrame:
         return self._tables.read()
-
-
-def _window_between(first: int, last: int) -> Column:
-    return F.col("window_start").between(F.timestamp_seconds(F.lit(first)), F.timestamp_seconds(F.lit(last)))

@@ -1,6 +1,7 @@
 """Queries without one exact answer: error bounds against exact values, and accuracy on held-out data."""
 
 import itertools
+import math
 from collections import Counter, defaultdict
 
 import pytest
@@ -9,11 +10,12 @@ from pyspark.sql import functions as F
 from aircheck.analytics import forecast, recommend, search
 from aircheck.analytics.music import credits
 from aircheck.functions import french
-from aircheck.ingest.history import broadcasts
+from aircheck.functions.text import tokens
+from aircheck.ingest import history
 from aircheck.plans import episodes, index, music, schedule, themes
 from aircheck.plans.common_sql import BRAND, BROADCASTS
 from aircheck.plans.schedule_sql import TRANSITIONS
-from aircheck.sources.inputs import read_table
+from aircheck.sources.inputs import read_table, read_tables
 from tests.builders import at, frame, snapshot
 from tests.compare import assert_same, rows_of, run_sql
 
@@ -103,7 +105,8 @@ def test_next_content_covers_new_stations_and_never_sees_the_answers(spark):
 
 
 def test_suggested_artists_are_new_and_ranked(spark, data_dir):
-    played = set(rows_of(credits(broadcasts(read_table(spark, data_dir, "snapshots"))).select("station_id", "artist")))
+    aired = history.broadcasts(read_table(spark, data_dir, "snapshots"))
+    played = set(rows_of(credits(aired).select("station_id", "artist")))
     scores = defaultdict(list)
     for row in music.artist_recommender(spark, data_dir).orderBy("place").collect():
         assert (row.station_id, row.artist) not in played and (row.station_id, row.because_of) in played
@@ -112,7 +115,7 @@ def test_suggested_artists_are_new_and_ranked(spark, data_dir):
 
 
 def test_suggested_artists_get_played_later_more_often_than_popular_ones(spark, data_root):
-    aired = broadcasts(read_table(spark, str(data_root / "sf0.1"), "snapshots"))
+    aired = history.broadcasts(read_table(spark, str(data_root / "sf0.1"), "snapshots"))
     past = aired.where(F.col("broadcast_start") < at(days=-4))
     known = set(rows_of(credits(past).select("station_id", "artist")))
     later = set(rows_of(credits(aired).select("station_id", "artist"))) - known
@@ -145,3 +148,28 @@ def test_stemmed_search_finds_at_least_as_much(spark, data_dir):
         for query in (episodes.search_shows, episodes.search_shows_stemmed)
     )
     assert plain and plain <= stemmed
+
+
+def test_stemmed_scores_equal_bm25_computed_episode_by_episode(spark, data_dir):
+    snapshots, searches, lexicon = read_tables(spark, data_dir, "snapshots", "saved_searches", "lexicon")
+    stop_words = [row.word for row in lexicon.where("is_stop").collect()]
+
+    def stems(text):
+        return F.transform(F.filter(tokens(text), lambda token: ~token.isin(stop_words)), french.stem)
+
+    texts = history.episodes(snapshots).select("episode_id", stems(F.concat_ws(" ", "title", "description")))
+    corpus = {episode_id: Counter(terms) for episode_id, terms in texts.collect()}
+    holders = Counter(term for terms in corpus.values() for term in terms)
+    mean_length = sum(terms.total() for terms in corpus.values()) / len(corpus)
+
+    def weight(term: str, terms: Counter) -> float:
+        rarity = math.log(1 + (len(corpus) - holders[term] + 0.5) / (holders[term] + 0.5))
+        return rarity * 2.2 * terms[term] / (terms[term] + 1.2 * (0.25 + 0.75 * terms.total() / mean_length))
+
+    expected = {}
+    for search_id, wanted in searches.select("search_id", stems("query_text")).collect():
+        scores = {key: sum(weight(term, terms) for term in set(wanted)) for key, terms in corpus.items()}
+        best = sorted((-round(score, 6), key) for key, score in scores.items() if score)[:10]
+        expected |= {(search_id, place, key): scores[key] for place, (_, key) in enumerate(best, start=1)}
+    found = {row[:3]: row[3] for row in rows_of(episodes.search_shows_stemmed(spark, data_dir))}
+    assert found == pytest.approx(expected)

@@ -60,6 +60,7 @@ def test_absurd_epochs_give_null_instead_of_failing(spark):
 
 
 def test_parse_object_wants_exactly_one_object(spark):
+    # Corrupted JSON, made up for this test.
     broken = ['{"a": 1', '{"a": 1} x', '{"a": 1},{"a": 2}', "{'a': 1}", '{"a": NaN}', "", None]
     texts = [*broken, '[{"a": 1}]', "null", "1"]
     assert apply(spark, lambda value: parse_object(value, "struct<a: int>"), texts) == [None] * len(texts)

@@ -16,6 +16,7 @@ from aircheck.sources.schemas import DOCUMENT_FIELDS
 from tests.builders import NOON, at, epoch, frame, message, records, response, snapshot, station
 from tests.compare import assert_same
 
+# A show, made up for these tests.
 SHOW_STEP = {
     "id": "step-1",
     "start": epoch(-600),
@@ -50,6 +51,7 @@ def enriched(spark, row, **options) -> dict:
 
 
 def test_each_kind_of_bad_response_gets_its_reason(spark):
+    # Failed and corrupted answers, made up for this test.
     cases = [
         ({"http_status": None}, "failed", "transport"),
         ({"http_status": 400}, "failed", "http"),

@@ -76,6 +76,13 @@ def test_retention_keeps_whole_documents_and_a_second_run_rewrites_nothing(spark
     assert set(tmp_path.rglob("*.parquet")) == files
 
 
+def test_retention_refuses_to_drop_everything(spark, tmp_path):
+    store = history.store_by_day(frame(spark, "snapshots", [snapshot()]), str(tmp_path))
+    with pytest.raises(ValueError, match="at least one day"):
+        history.apply_retention(store, NOON.date(), days=0)
+    assert store.read().count() == 1
+
+
 def test_daily_loads_resume_and_a_late_row_undoes_nothing(spark, tmp_path, monkeypatch):
     rows = [
         snapshot(step_id="a"),

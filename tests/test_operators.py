@@ -83,7 +83,7 @@ def test_split_sequences_equal_one_window_over_the_group(spark):
 
     gap = F.unix_seconds(F.lead("time").over(whole)) - F.unix_seconds("time")
     followed = rows.withColumns({"next": F.lead("id").over(whole), "gap": gap}).where("gap <= 30").drop("gap")
-    assert_same(with_successor(rows, "key", "time", ["id"], {"next": "id"}, max_gap=30), followed)
+    assert_same(with_successor(rows, "key", "time", ["id"], {"next": "id"}, 30, period_seconds=15), followed)
 
 
 @pytest.mark.parametrize("max_in_row", [1000, 2])

@@ -153,6 +153,16 @@ def test_published_columns_are_read_back_from_the_message(spark, small_data):
             assert row[name] == document[name]
 
 
+def test_published_ids_and_times_match_sql(spark, awkward_data):
+    def iso(name: str) -> str:
+        return f"replace(strftime({name}, '%Y-%m-%dT%H:%M:%S.%f+00:00'), '.000000', '') AS {name}"
+
+    sql = f"""SELECT response_id, step_pos, station_id AS msg_key, step_id,
+        {iso("snapshot_time")}, {iso("broadcast_start")}, {iso("broadcast_end")}
+        FROM ({collection_sql.COLLECT_SNAPSHOTS})"""
+    assert_same(streams.stream_collect_publish(spark, awkward_data).drop("msg_value"), run_sql(sql, awkward_data))
+
+
 def test_every_broadcast_is_passed_on_once_as_a_real_row(spark, tmp_path, awkward_data):
     counting = read_table(spark, awkward_data, "snapshots").where(~is_late()).dropna(subset="broadcast_start")
     keys = counting.select(*BROADCAST_KEY).distinct()
