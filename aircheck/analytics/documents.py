@@ -34,10 +34,10 @@ def polled_since(documents: DataFrame, now: Column | datetime, minutes: int) ->
     return documents.where(F.col("snapshot_time") >= since)
 
 
-def newest(documents: DataFrame, count: int = 10) -> DataFrame:
+def newest(documents: DataFrame, count: int = 10, tie_break: str = "seq") -> DataFrame:
     """The ``count`` most recently polled documents, each with the ``total_hits`` that they were chosen from."""
     total = documents.agg(F.count("*")).scalar()
-    return top(documents, [F.desc("snapshot_time"), F.desc("seq")], count).withColumn("total_hits", total)
+    return top(documents, [F.desc("snapshot_time"), F.desc(tie_break)], count).withColumn("total_hits", total)
 
 
 def term_counts(rows: DataFrame, field: str, size: int = 10, weight: str | None = None) -> DataFrame:
@@ -50,10 +50,10 @@ def term_counts(rows: DataFrame, field: str, size: int = 10, weight: str | None
     return top(counts, [F.desc("documents"), "term"], size).select(F.lit(field).alias("facet"), "*")
 
 
-def overview(documents: DataFrame, fields: Sequence[str], size: int = 10) -> DataFrame:
+def overview(documents: DataFrame, fields: Sequence[str], size: int = 10, location: str = "geo_location") -> DataFrame:
     """The number of documents, the number with a location, and the most frequent values of each field."""
     cells = checkpointed(
-        documents.groupBy(*fields).agg(F.count("*").alias("all"), F.count("geo_location").alias("with_location"))
+        documents.groupBy(*fields).agg(F.count("*").alias("all"), F.count(location).alias("with_location"))
     )
     totals = [
         F.struct(

@@ -12,6 +12,8 @@ _STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Each stream runs in a clone of the session. Without isolation the clones share their compiled code.
     "spark.sql.artifact.isolation.enabled": "false",
+    # A micro-batch that feeds several tables generates more classes than the default 100 that Spark keeps.
+    "spark.sql.codegen.cache.maxEntries": "4000",
 }
 
 # Settings that apply unless the cluster or the caller has chosen otherwise.

@@ -3,13 +3,13 @@
 from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from aircheck.functions.times import utc_date
+from aircheck.functions.times import to_iso, utc_date
 from aircheck.ingest import messages
 from aircheck.ingest.enrich import enrich
-from aircheck.ingest.history import DOCUMENT_KEY
 from aircheck.ingest.responses import is_answered, normalize
 from aircheck.jobs.history import drop_expired, quarantine
 from aircheck.operators.rows import no_rows, spread
@@ -85,7 +85,7 @@ class Indexer(StreamJob):
     """Enriches messages and upserts them into the daily table ``index``; invalid ones go to ``rejects``.
 
     The key is ``document_id``, the station and poll time, so the steps of one poll overwrite each other. With
-    ``keep_every_step`` the key names the step as well. The greatest offset wins, whenever it arrives.
+    ``keep_every_step`` the id names the step as well. The greatest offset wins, whenever it arrives.
 
     A micro-batch only appends. Once per day of arrivals, and after catching up, overwritten rows are cleared
     out. With ``retention_days``, days that are older than that at the latest arrival are dropped.
@@ -102,12 +102,12 @@ class Indexer(StreamJob):
     ):
         super().__init__(topic, output)
         self._brand_rules = brand_rules
-        self._key = DOCUMENT_KEY if keep_every_step else ("snapshot_time", "document_id")
+        self._keep_every_step = keep_every_step
         self._retention_days = retention_days
         self._debug = debug
         self._compacted_on = date.min
         schema = self._enriched(messages.decode(no_rows(self.spark, topic.schema))).schema
-        self.index = KeyedTable(self.spark, f"{output}/index", schema, "snapshot_date", self._key, ["msg_offset"])
+        self.index = _index_table(self.spark, output, schema)
 
     def process(self, batch: DataFrame) -> None:
         with cached(messages.decode(spread(batch))) as decoded:
@@ -135,4 +135,19 @@ class Indexer(StreamJob):
         return self.result()
 
     def _enriched(self, decoded: DataFrame) -> DataFrame:
-        return enrich(messages.accepted(decoded), self._brand_rules, keep_verbatim=self._key)
+        enriched = enrich(messages.accepted(decoded), self._brand_rules, keep_verbatim=["document_id"])
+        if not self._keep_every_step:
+            return enriched
+        step = F.to_json(F.array("step_id", to_iso("broadcast_start")))
+        return enriched.withColumn("document_id", F.concat("document_id", F.lit("_"), step))
+
+
+def read_index(spark: SparkSession, output: str) -> DataFrame:
+    """The current documents of the index that an :class:`Indexer` keeps in ``output``."""
+    return _index_table(spark, output, spark.read.parquet(f"{output}/index").schema).read()
+
+
+def _index_table(spark: SparkSession, output: str, schema: StructType) -> KeyedTable:
+    # The id determines the poll time. Naming the time in the key lets filters on it reach the scan.
+    key = ["snapshot_time", "document_id"]
+    return KeyedTable(spark, f"{output}/index", schema, "snapshot_date", key, ["msg_offset"])

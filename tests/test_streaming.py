@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from aircheck.analytics.airtime import brand_airtime
+from aircheck.analytics.documents import matching, newest, overview, polled_since
 from aircheck.ingest import messages
 from aircheck.ingest.history import BROADCAST_KEY, broadcasts
 from aircheck.ingest.responses import normalize
@@ -17,7 +18,7 @@ from aircheck.ingest.stations import attach_brand
 from aircheck.plans import collection_sql, enrichment_sql, streams, streams_sql
 from aircheck.sources.inputs import read_table, stream_path
 from aircheck.streaming import trends, watermarked
-from aircheck.streaming.ingest import Indexer, Publisher, SnapshotLog
+from aircheck.streaming.ingest import Indexer, Publisher, SnapshotLog, read_index
 from aircheck.streaming.job import is_late
 from aircheck.streaming.lateness import LatenessAudit
 from aircheck.streaming.offline import OfflineAlerts
@@ -205,6 +206,26 @@ def test_the_steps_of_a_poll_share_a_document_id(spark, tmp_path, capsys, keep_e
     assert "ALPHA_2026-03-13T12:00:00+00:00" in capsys.readouterr().out
 
 
+def test_the_index_answers_counts_filters_and_recency_after_a_restart_with_other_options(spark, tmp_path):
+    rules = frame(spark, "brand_rules", [{"rule_no": ord(name), "id_prefix": name, "brand": name} for name in "AB"])
+    local = {"station_id": "B_WEST", "geo_location": {"lat": 1.0, "lon": 2.0}}
+    every_step = Feed(spark, tmp_path, "topic_messages", partial(Indexer, keep_every_step=True), rules)
+    every_step.deliver(message(step_id=None, **local), message(step_id="", **local))
+    feed = Feed(spark, tmp_path, "topic_messages", Indexer, rules)
+    feed.deliver(*(message(snapshot_time=at(seconds).isoformat()) for seconds in (-301, 60)))
+
+    index = read_index(spark, feed.output)
+    assert rows_of(overview(index, ["station_brand"], location="location")) == [
+        ("station_brand", "A", 2, 1),
+        ("station_brand", "B", 2, 2),
+        ("total", "all", 4, 1),
+        ("total", "with_location", 2, 2),
+    ]
+    assert matching(index, station_brand=["B", "C"]).count() == 2
+    latest = newest(polled_since(index, NOON, minutes=5), count=1, tie_break="msg_offset")
+    assert rows_of(latest.select("snapshot_ts", "total_hits")) == [(at(60), 3)]
+
+
 def test_the_index_expires_days_by_arrival_not_by_a_wild_poll_time(spark, tmp_path):
     feed = Feed(spark, tmp_path, "topic_messages", partial(Indexer, retention_days=7), frame(spark, "brand_rules", []))
     index = feed.deliver(*(message(snapshot_time=at(days=days).isoformat()) for days in (-7, -6, 365)))
