@@ -23,7 +23,7 @@ from aircheck.operators.ranking import top_per_group
 from aircheck.operators.rows import explode_pairs, union_all, with_evaluated
 from aircheck.sources.workspace import checkpointed
 
-MAX_GROUP = 1000
+MAX_GROUP = 2000
 MAX_CELL = 100
 
 # Splitting a crowd stops paying once two of its members share more than this many further features on average.

@@ -21,6 +21,8 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even when the operator after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # JSON and text cost far more to process than their compressed size suggests, so merge partitions less eagerly.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # The legacy INT96 encoding has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.streaming.stateStore.providerClass": (

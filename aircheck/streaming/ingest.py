@@ -14,20 +14,22 @@ from aircheck.ingest.responses import is_answered, normalize
 from aircheck.jobs.history import drop_expired, quarantine
 from aircheck.operators.rows import no_rows, spread
 from aircheck.sources.inputs import table_path
+from aircheck.sources.schemas import TABLES
 from aircheck.sources.tables import KeyedTable, Table
 from aircheck.sources.workspace import cached, run_together
 from aircheck.streaming.job import StreamJob
 
 # A message's offset is its response id followed by four digits of grid position, ample for an hour of steps.
 _OFFSETS_PER_RESPONSE = 10_000
+_PUBLISHED = f"{TABLES['topic_messages']}, response_id bigint, step_pos int, snapshot_date date"
 
 
 class Publisher(StreamJob):
     """Normalises landed responses and appends each document to the table ``topic`` as a keyed message.
 
     A response's messages go into one file, in grid order, so a response is published whole or not at all. The
-    topic is therefore its own record of what was sent, and a copy is recognised however late it lands. It has the
-    columns of ``topic_messages``, so the other jobs can stream from it.
+    topic is therefore its own record of what was sent, and a copy is recognised however late it lands. It has
+    the columns of ``topic_messages``, so the other jobs can stream from it.
 
     ``forward`` is also given each batch of new messages, for example to send them to a broker. It is called
     before the table is written, so after a failure it may see a batch twice but never misses one.
@@ -39,8 +41,7 @@ class Publisher(StreamJob):
         super().__init__(responses.where(is_answered()).withColumn("snapshot_date", utc_date("fetched_at")), output)
         self._stations = stations
         self._forward = forward
-        schema = self._messages(no_rows(self.spark, self.stream.schema)).schema
-        self.topic = Table(self.spark, f"{output}/topic", schema, "snapshot_date")
+        self.topic = Table(self.spark, f"{output}/topic", StructType.fromDDL(_PUBLISHED), "snapshot_date")
 
     def process(self, batch: DataFrame) -> None:
         new_messages = self._messages(self.topic.unseen(batch, ["response_id"]))
