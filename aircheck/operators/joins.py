@@ -56,8 +56,8 @@ def within_task_limit(spark: SparkSession, tasks: int) -> int:
 def _in_tiles(rows: DataFrame, blocks: DataFrame, key: list[str], own: str, opposite: str) -> DataFrame:
     """Deal each row into one block of its own side, and copy it for every block of the opposite side."""
     own_block = F.pmod(F.xxhash64(*rows.columns), F.greatest(own, F.lit(1)))
-    opposite_blocks = F.sequence(F.lit(0), F.greatest(opposite, F.lit(1)) - 1)
-    return rows.join(blocks, key, "left").withColumn(own, own_block).withColumn(opposite, F.explode(opposite_blocks))
+    dealt = rows.join(blocks, key, "left").withColumn(own, own_block)
+    return explode_range(dealt, opposite, F.lit(0), F.greatest(opposite, F.lit(1)) - 1)
 
 
 def overlap_join(

@@ -9,8 +9,6 @@ many tasks and gives files of even size. It can be left off for rows that are al
 
 import uuid
 from collections.abc import Callable, Iterable, Sequence
-from functools import partial
-from itertools import batched
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -18,13 +16,11 @@ from pyspark.sql.types import StructType
 
 from aircheck.operators.joins import without_keys
 from aircheck.operators.ranking import latest
-from aircheck.operators.rows import no_rows, union_all
+from aircheck.operators.rows import no_rows
 from aircheck.sources.files import Folder
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-_PARTITIONS_PER_COMPACTION = 16
-
 # Bookkeeping beside the data. Spark's readers skip names that start with an underscore.
 _FILLED = "_FILLED"
 _STAGED = "_STAGED"
@@ -89,9 +85,7 @@ class Table:
         """Add rows."""
         self._write(rows, "append", regroup)
 
-    def rewrite(
-        self, partitions: Iterable[str], change: Callable[[DataFrame], DataFrame], regroup: bool = True
-    ) -> None:
+    def rewrite(self, partitions: Iterable[str], change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows of some partitions by ``change`` of those rows, leaving the others alone.
 
         Partition folders are swapped one by one, and a stop in between would lose rows. So the new rows are
@@ -101,10 +95,10 @@ class Table:
         replaced = self._held(partitions)
         rows = change(self._scan(replaced))
         if not replaced:
-            self.append(rows, regroup)
+            self.append(rows)
             return
         staged = self._staging(uuid.uuid4().hex)
-        staged.append(rows, regroup)
+        staged.append(rows)
         for emptied in replaced - staged.partitions():
             (staged.folder / _EMPTIED).mark(emptied)
         staged.folder.mark(_STAGED)
@@ -153,8 +147,12 @@ class Table:
 
     def _write(self, rows: DataFrame, mode: str, regroup: bool) -> None:
         before = self._on_disk()
-        writer = _partitioned_writer(rows, self.partition, regroup).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.folder.path, mode=mode)
+        options = {
+            "partitionOverwriteMode": "dynamic",
+            # Hadoop commits all task output that it finds under this number, that of a killed job included.
+            "mapreduce.job.application.attempt.id": uuid.uuid4().int % 2**31,
+        }
+        _partitioned_writer(rows, self.partition, regroup).options(**options).parquet(self.folder.path, mode=mode)
         self._created |= self._on_disk() - before
 
     def _staging(self, name: str) -> "Table":
@@ -229,16 +227,10 @@ class KeyedTable(Table):
         self.append(self.resolve(rows))
 
     def compact(self) -> None:
-        """Rewrite the partitions that may hold overwritten rows.
-
-        Each partition gets a shuffle of its own, so its rows come out grouped for writing without a second one.
-        """
+        """Rewrite the partitions that may hold overwritten rows."""
         self.recover()
-        for names in batched(sorted(self._unresolved(self.partitions())), _PARTITIONS_PER_COMPACTION):
-            self.rewrite(names, partial(self._resolve_each, names), regroup=False)
-
-    def _resolve_each(self, names: Sequence[str], stored: DataFrame) -> DataFrame:
-        return union_all(*(self.resolve(stored.where(self.partition_name() == name)) for name in names))
+        if unresolved := self._unresolved(self.partitions()):
+            self.rewrite(unresolved, self.resolve)
 
     def _mark_unresolved(self, partitions: set[str]) -> None:
         for value in partitions:

@@ -60,6 +60,14 @@ def test_a_stop_between_removing_and_replacing_a_partition_loses_nothing(spark,
     assert rows_of(restarted.read()) == [(1, 1, "mon"), (2, 2, "tue"), (3, 1, "mon")]
 
 
+def test_an_append_doesnt_adopt_the_task_output_of_a_killed_job(spark, tmp_path):
+    batch = rows(spark, (1, 1, "mon"))
+    batch.write.partitionBy("day").parquet(f"{tmp_path}/_temporary/0/task_1_0001_m_000000")
+    table = Table(spark, str(tmp_path), batch.schema, "day")
+    table.append(table.unseen(batch, ["id"]))
+    assert rows_of(table.read()) == [(1, 1, "mon")]
+
+
 def test_only_folders_written_in_this_run_are_deleted(spark, tmp_path):
     keyed_table(spark, tmp_path).append(rows(spark, (1, 1, "mon")))
     table = keyed_table(spark, tmp_path)
