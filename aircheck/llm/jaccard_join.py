@@ -175,7 +175,8 @@ class _Scheme:
         for docs in in_steps(batches):
             hashes, sizes = self.hashed_sets(docs["text"])
             digests = pa.array(map(xxh3_128_digest, np.split(hashes, np.cumsum(sizes)[:-1])), pa.binary())
-            digest, text = (pc.if_else(docs["is_contested"], column, None) for column in (digests, docs["text"]))
+            contested = pa.array(np.arange(len(docs)), mask=np.asarray(docs["is_contested"].is_null()))
+            digest, text = digests.take(contested), docs["text"].take(contested)
             yield pa.record_batch({"doc_id": docs["doc_id"], "n_shingles": sizes, "digest": digest, "text": text})
 
     def all_entries(self, texts: pa.RecordBatch) -> Entries:

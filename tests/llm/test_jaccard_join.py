@@ -56,6 +56,13 @@ def test_the_join_finds_every_link(spark, texts, threshold, width):
     assert sorted(links.collect()) == [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in between]
 
 
+def test_a_batch_of_several_steps(spark):
+    random = Random(5)
+    texts = [" ".join(word * 100 for word in random_words(random, 3000)) for _ in range(5)]
+    docs = spark.createDataFrame(list(enumerate([*texts, texts[3], f"{texts[4]} more"])), DOCS).coalesce(1)
+    assert [row.component_id for row in sorted(jaccard_components(docs).collect())] == [0, 1, 2, 3, 4, 3, 4]
+
+
 def test_one_row_of_each_component_stays_with_its_columns(spark):
     rows = [(2, "a b c", 1), (1, "A B C", 2), (1, "A B C", 2), (None, "a b c", 3), (3, None, 4), (4, None, 5)]
     docs = spark.createDataFrame([(*row, "x") for row in rows], f"{DOCS}, component_id int, `odd.name` string")
