@@ -30,7 +30,7 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 from aircheck.llm.arrays import byte_lengths, in_steps, ranges, rows_of, run_starts, scramble, starts_of, window_hashes
 from aircheck.llm.collisions import Entries, colliding_entries
 from aircheck.llm.frames import Store, broadcast_if_small, scratch_tables, stored, total
-from aircheck.llm.linking import SetLinker, split_copies
+from aircheck.llm.linking import SetLinker, Side, split_copies
 from aircheck.llm.union_find import with_root
 from aircheck.operators.graph import both_ways
 from aircheck.operators.ranking import latest
@@ -262,5 +262,5 @@ def _probed_lists(texts: DataFrame, scheme: _Scheme, store: Store) -> DataFrame:
     return allocated.join(allocated.where(F.col("seeks") > 0).select("key").distinct(), "key")
 
 
-def _either_seeks(x: Column, y: Column) -> Column:
+def _either_seeks(x: Side, y: Side) -> Column:
     return (x["seeks"].bitwiseAND(y["offers"]) > 0) | (y["seeks"].bitwiseAND(x["offers"]) > 0)

@@ -3,7 +3,7 @@
 Lists are rows of ``key`` and ``node``; nodes that share a key are candidates.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -17,7 +17,8 @@ from aircheck.llm.frames import Store
 from aircheck.llm.union_find import union_find, with_root
 from aircheck.operators.joins import tiled_join
 
-PairTest = Callable[[Column, Column], Column]
+Side = Mapping[str, Column]
+PairTest = Callable[[Side, Side], Column]
 
 _SKETCH_WORDS = 8
 
@@ -33,13 +34,13 @@ def mixed_lists(lists: DataFrame) -> DataFrame:
 def pairs_across_groups(mixed: DataFrame, may_link: PairTest) -> DataFrame:
     """The distinct pairs ``a < b`` from different groups that share a list and pass ``may_link``.
 
-    ``mixed`` is a stored result of ``mixed_lists``; ``may_link`` gets two of its rows as structs. Only the nodes
+    ``mixed`` is a stored result of ``mixed_lists``; ``may_link`` gets its columns for either node. Only the nodes
     outside a list's main group look for partners, so a crowd of copies isn't compared with itself. Long lists are
     salted into tiles.
     """
-    row = F.struct(*(name for name in mixed.columns if name != "key"))
-    x, y = F.col("x"), F.col("y")
-    seekers, members = mixed.where(~F.col("is_main")).select("key", row.alias("x")), mixed.select("key", row.alias("y"))
+    x_names, y_names = ({name: f"{side}_{name}" for name in mixed.columns if name != "key"} for side in "xy")
+    x, y = ({name: F.col(renamed) for name, renamed in names.items()} for names in (x_names, y_names))
+    seekers, members = mixed.where(~F.col("is_main")).withColumnsRenamed(x_names), mixed.withColumnsRenamed(y_names)
     return (
         tiled_join(seekers, members, ["key"])
         .where((x["group"] != y["group"]) & (y["is_main"] | (x["node"] < y["node"])) & may_link(x, y))
@@ -97,7 +98,7 @@ class SetLinker:
         pairs = pairs_across_groups(self.store(mixed.join(sketches, "node")), self._may_link)
         return self._verified(self.store(pairs))
 
-    def _may_link(self, x: Column, y: Column) -> Column:
+    def _may_link(self, x: Side, y: Side) -> Column:
         """Sizes and parity sketches both bound the number of differing shingles from below."""
         part, whole = self.threshold.as_integer_ratio()
         differing = F.greatest(F.abs(x["size"] - y["size"]), bit_distance(x["sketch"], y["sketch"], _SKETCH_WORDS))

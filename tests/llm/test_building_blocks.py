@@ -57,9 +57,9 @@ def test_union_find_joins_paths_hubs_and_loops(spark, links_per_shard):
 
 
 def test_a_crowd_is_only_paired_with_outsiders(spark):
-    rows = [(1, node, 0) for node in range(3000)] + [(1, 3000, 1), (1, 3001, 2), (2, 5, 0), (2, 6, 0)]
+    rows = [(1, node, 0) for node in range(3000)] + [(1, -node, node) for node in range(1, 401)] + [(2, 5, 0)]
     mixed = frames.stored(mixed_lists(spark.createDataFrame(rows, "key long, node long, group long")))
-    assert pairs_across_groups(mixed, lambda x, y: F.lit(True)).count() == 2 * 3000 + 1
+    assert pairs_across_groups(mixed, lambda x, y: y["group"] < 2).count() == 400 * 3000 + 399
 
 
 def test_scratch_tables_go_and_stored_ones_stay(spark):
