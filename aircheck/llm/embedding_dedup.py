@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aircheck.llm.arrays import as_lists, ranges, starts_of
-from aircheck.llm.frames import Store, scratch_tables, stored
+from aircheck.llm.frames import Store, join_summary, scratch_tables, stored
 from aircheck.llm.linking import bit_distance, mixed_lists, pairs_across_groups
 from aircheck.llm.union_find import union_find, with_root
 from aircheck.operators.graph import both_ways
@@ -117,7 +117,7 @@ def near_duplicate_vectors(
         links = store(_verified(pairs, points, threshold))
 
         sizes = cliques.groupBy("root").agg((F.count("*") - 1).alias("n_links"))
-        inner = cliques.join(sizes, "root").select("node", "n_links")
+        inner = join_summary(cliques, sizes, "root").select("node", "n_links")
         ends = inner.union(both_ways(links).select("node", F.lit(1))).union(rows.select("node", F.lit(0)))
         counts = ends.groupBy("node").agg(F.sum("n_links").alias("n_links"))
         result = with_root(counts, union_find(links.union(cliques), store), "component_id")
@@ -177,7 +177,8 @@ def _cliques(points: DataFrame, lists: DataFrame, threshold: float, store: Store
     Vectors gather at the most crowded of their filters, and those close enough to the mean there form a group.
     """
     crowded = lists.groupBy("key").count().where(F.col("count") > _CROWD)
-    homes = lists.join(crowded, "key").groupBy("node").agg(F.max(F.struct("count", "key"))["key"].alias("key"))
+    fullest = F.max(F.struct("count", "key"))["key"]
+    homes = join_summary(lists, crowded, "key").groupBy("node").agg(fullest.alias("key"))
     gathered = store(points.join(homes, "node").withColumn("length", F.size("embedding")))
     home = ["key", "label", "length"]
     sums = (
@@ -191,7 +192,8 @@ def _cliques(points: DataFrame, lists: DataFrame, threshold: float, store: Store
     centres = store(centres.withColumn("reach", reach))
     is_close = _dot(F.col("embedding"), F.col("centre")) > F.col("reach") * F.col("norm")
     members = gathered.join(centres, home).where(is_close).select(*home, "node")
-    return members.join(members.groupBy(*home).agg(F.min("node").alias("root")), home).select("node", "root")
+    roots = members.groupBy(*home).agg(F.min("node").alias("root"))
+    return join_summary(members, roots, *home).select("node", "root")
 
 
 def _verified(pairs: DataFrame, points: DataFrame, threshold: float) -> DataFrame:

@@ -29,7 +29,7 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from aircheck.llm.arrays import byte_lengths, in_steps, ranges, rows_of, run_starts, scramble, starts_of, window_hashes
 from aircheck.llm.collisions import Entries, colliding_entries
-from aircheck.llm.frames import Store, broadcast_if_small, scratch_tables, stored, total
+from aircheck.llm.frames import Store, broadcast_if_small, join_summary, scratch_tables, stored, total
 from aircheck.llm.linking import SetLinker, Side, split_copies
 from aircheck.llm.union_find import with_root
 from aircheck.operators.graph import both_ways
@@ -72,9 +72,9 @@ def jaccard_join(docs: DataFrame, threshold: float = 0.8, width: int = 5) -> Jac
         sizes, members, linker, lists = _candidates(docs, _Scheme.of(threshold, width), store)
         links = stored(linker.links(lists))
         copies = members.groupBy("node").count()
-        reached = both_ways(links).join(copies.toDF("neighbour", "count"), "neighbour").select("node", "count")
+        reached = join_summary(both_ways(links), copies.toDF("neighbour", "count"), "neighbour").select(*copies.columns)
         counts = reached.union(copies).groupBy("node").agg((F.sum("count") - 1).alias("n_links"))
-        linked = sizes.join(members.join(counts, "node").withColumnRenamed("id", "doc_id"), "doc_id", "left")
+        linked = sizes.join(join_summary(members, counts, "node").withColumnRenamed("id", "doc_id"), "doc_id", "left")
         class_id = F.coalesce("node", "doc_id").alias("class_id")
         return JaccardJoin(stored(linked.select(*sizes.columns, class_id, "n_links").fillna(0, "n_links")), links)
 
@@ -86,8 +86,8 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5
     kept = docs.join(broadcast_if_small(copies), "doc_id", "left_anti")
     repeated = stored(docs.select("doc_id").dropna().groupBy("doc_id").count().where("count > 1").select("doc_id"))
     if not repeated.isEmpty():
-        once = latest(kept.join(repeated, "doc_id", "left_semi").select(F.struct("*").alias("row")),
-                      ["row.doc_id"], ["row.text"])
+        repeats = kept.join(repeated, "doc_id", "left_semi").select(F.struct("*").alias("row"))
+        once = latest(repeats, ["row.doc_id"], ["row.text"])
         kept = kept.join(repeated, "doc_id", "left_anti").unionByName(once.select("row.*"))
     return kept.select(*(f"`{name}`" for name in docs.columns))
 
@@ -254,12 +254,12 @@ def _probed_lists(texts: DataFrame, scheme: _Scheme, store: Store) -> DataFrame:
     )
     shard = F.pmod(F.xxhash64("owner"), F.lit(expected // _ENTRIES_PER_SHARD + 1))
     allocated = store(
-        entries.join(lengths.where(F.col("subsets") > 0), "key")
+        join_summary(entries, lengths.where(F.col("subsets") > 0), "key")
         .withColumn("shard", shard)
         .groupBy("shard")
         .applyInArrow(lambda shard: scheme.allocate(shard), "key long, node long, offers byte, seeks byte")
     )
-    return allocated.join(allocated.where(F.col("seeks") > 0).select("key").distinct(), "key")
+    return join_summary(allocated, allocated.where(F.col("seeks") > 0).select("key").distinct(), "key")
 
 
 def _either_seeks(x: Side, y: Side) -> Column:

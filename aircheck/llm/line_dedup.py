@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from aircheck.llm.arrays import bounded_slices, byte_lengths, code_points, ranges, scramble, starts_of, window_hashes
 from aircheck.llm.collisions import Entries, colliding_entries
-from aircheck.llm.frames import scratch_tables, stored, total
+from aircheck.llm.frames import join_summary, scratch_tables, stored, total
 from aircheck.llm.linking import SetLinker, split_copies
 from aircheck.llm.union_find import with_root
 
@@ -81,7 +81,7 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, hashing: LineHashing
 
         placed = store(lines.join(components, "id").select("component", F.struct("doc_id", "line_no").alias("place")))
         firsts = placed.groupBy("component").agg(F.min("place").alias("kept"))
-        repeats = placed.join(firsts, "component").where(F.col("place") != F.col("kept")).select("place.*", "kept.*")
+        repeats = join_summary(placed, firsts, "component").where("place != kept").select("place.*", "kept.*")
         return stored(repeats.toDF("doc_id", "line_no", "kept_doc_id", "kept_line_no").distinct())
 
 

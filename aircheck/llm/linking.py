@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from aircheck.llm.frames import Store
+from aircheck.llm.frames import Store, join_summary
 from aircheck.llm.union_find import union_find, with_root
 from aircheck.operators.joins import tiled_join
 
@@ -28,7 +28,7 @@ def mixed_lists(lists: DataFrame) -> DataFrame:
     tallies = lists.groupBy("key", "group").count()
     mains = tallies.groupBy("key").agg(F.max(F.struct("count", "group")).alias("main"), F.count("*").alias("groups"))
     mains = mains.where(F.col("groups") > 1).select("key", F.col("main.group").alias("main"))
-    return lists.join(mains, "key").withColumn("is_main", F.col("group") == F.col("main")).drop("main")
+    return join_summary(lists, mains, "key").withColumn("is_main", F.col("group") == F.col("main")).drop("main")
 
 
 def pairs_across_groups(mixed: DataFrame, may_link: PairTest) -> DataFrame:
@@ -60,7 +60,7 @@ def split_copies(rows: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
     Returns each ``id`` with the ``node`` that stands for it, and each ``node`` with its ``text``.
     """
     nodes = rows.groupBy("digest").agg(F.min("id").alias("node"))
-    members = store(rows.select("digest", "id").join(nodes, "digest").select("id", "node"))
+    members = store(join_summary(rows.select("digest", "id"), nodes, "digest").select("id", "node"))
     texts = rows.join(members.where(F.col("id") == F.col("node")), "id").select("node", "text")
     return members, store(texts)
 
@@ -136,9 +136,9 @@ def _pairs_with_hubs(lists: DataFrame) -> DataFrame:
     A list's hub is its node that lies on the most and the longest lists: among near copies, the original.
     """
     lengths = lists.groupBy("key").agg(F.round(16 * F.log2(F.count("*"))).cast("long").alias("log_length"))
-    weights = lists.join(lengths, "key").groupBy("node").agg(F.sum("log_length").alias("weight"))
+    weights = join_summary(lists, lengths, "key").groupBy("node").agg(F.sum("log_length").alias("weight"))
     hubs = lists.join(weights, "node").groupBy("key").agg(F.max(F.struct("weight", "node")).alias("hub"))
-    votes = lists.join(hubs, "key").where(F.col("node") != F.col("hub.node")).groupBy("node", "hub").count()
+    votes = join_summary(lists, hubs, "key").where(F.col("node") != F.col("hub.node")).groupBy("node", "hub").count()
     chosen = F.array_distinct(F.array(F.max("hub")["node"], F.max(F.struct("count", "hub"))["hub"]["node"]))
     partners = votes.groupBy("node").agg(chosen.alias("hubs"))
     return partners.select(F.col("node").alias("a"), F.explode("hubs").alias("b"))

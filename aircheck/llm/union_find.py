@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aircheck.llm.frames import Store
+from aircheck.llm.frames import Store, join_summary
 
 LINKS_PER_SHARD = 1_000_000
 
@@ -26,8 +26,8 @@ def union_find(links: DataFrame, store: Store, links_per_shard: int = LINKS_PER_
         if shards == 1 or _is_flat(pointers):
             return pointers
         parents = pointers.groupBy("node").agg(F.min("root").alias("parent")).withColumnRenamed("node", "root")
-        skipped = pointers.join(parents, "root", "left").select("node", F.coalesce("parent", "root").alias("root"))
-        pointers, dealt_by = store(skipped), ["node"]
+        above = join_summary(pointers, parents, "root", how="left")
+        pointers, dealt_by = store(above.select("node", F.coalesce("parent", "root").alias("root"))), ["node"]
 
 
 def with_root(rows: DataFrame, roots: DataFrame, name: str) -> DataFrame:
