@@ -1,6 +1,6 @@
 """Numpy and Arrow helpers for work inside a task. Ragged rows are a flat array and the length of each row."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -78,19 +78,26 @@ def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(wide, np.uint32), pc.utf8_length(texts).to_numpy().astype(np.int64)
 
 
-def window_hashes(values: np.ndarray, lengths: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """A polynomial hash of every ``width`` consecutive unsigned values of each row, as ragged rows.
+def fold_windows(
+    values: np.ndarray, lengths: np.ndarray, width: int, shifted: Callable[[np.ndarray], np.ndarray]
+) -> tuple[np.ndarray, np.ndarray]:
+    """Fold every ``width`` consecutive values of each row by ``shifted(so_far) + value``, as ragged rows.
 
-    A shorter row is one window, and an empty row has none.
+    A shorter row is padded with zeros to one window, and an empty row has none.
     """
     missing = np.where(lengths > 0, np.maximum(width - lengths, 0), 0)
     if missing.any():
         values = np.insert(values, np.repeat(np.cumsum(lengths), missing), 0)
         lengths = lengths + missing
-    hashes = values.copy()
+    folded = values.copy()
     for step in range(1, width):
-        hashes *= 0x9E3779B1
-        hashes[:-step] += values[step:]
+        folded = shifted(folded)
+        folded[:-step] += values[step:]
     is_whole = np.ones(len(values), bool)
     is_whole[np.cumsum(lengths)[lengths > 0, None] - np.arange(1, width)] = False
-    return hashes[is_whole], np.maximum(lengths - width + 1, 0)
+    return folded[is_whole], np.maximum(lengths - width + 1, 0)
+
+
+def window_hashes(values: np.ndarray, lengths: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """A polynomial hash of each of the ``fold_windows`` of unsigned values."""
+    return fold_windows(values, lengths, width, lambda hashes: np.multiply(hashes, 0x9E3779B1, out=hashes))

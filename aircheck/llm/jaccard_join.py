@@ -22,15 +22,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest, xxh3_128_digest
+from xxhash import xxh3_128_digest
 
-from aircheck.llm.arrays import byte_lengths, in_steps, ranges, rows_of, run_starts, scramble, starts_of, window_hashes
+from aircheck.llm.arrays import in_steps, ranges, rows_of, run_starts, scramble, starts_of
 from aircheck.llm.collisions import Entries, colliding_entries
 from aircheck.llm.frames import Store, broadcast_if_small, join_summary, scratch_tables, stored, total
 from aircheck.llm.linking import SetLinker, Side, split_copies
+from aircheck.llm.shingling import Shingling, words
 from aircheck.llm.union_find import with_root
 from aircheck.operators.graph import both_ways
 from aircheck.operators.ranking import latest
@@ -107,34 +107,13 @@ class _Scheme:
     """The work inside tasks. Band ``b`` holds the sizes up to ``2 ** b``; a pair meets in its larger set's band."""
 
     threshold: Fraction
-    width: int
+    shingling: Shingling
 
     @classmethod
     def of(cls, threshold: float, width: int) -> "_Scheme":
         if not 0 < threshold <= 1 or width < 1:
             raise ValueError("The threshold must be above 0 and at most 1, and a shingle needs at least one word.")
-        return cls(Fraction(threshold).limit_denominator(10_000), width)
-
-    def shingles(self, text: str) -> set[bytes]:
-        words = text.encode().lower().split()
-        return set(map(b" ".join, zip(*(words[skip:] for skip in range(min(self.width, len(words)))))))
-
-    def hashed_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The sorted, distinct shingle hashes of each text, as ragged rows."""
-        split = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
-        words = split.flatten()
-        is_word = byte_lengths(words) > 0
-        coded = words.dictionary_encode()
-        vocabulary = coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        hashes = np.fromiter(map(xxh3_64_intdigest, vocabulary), np.uint64)[coded.indices.to_numpy()[is_word]]
-        lengths = np.bincount(split.value_parent_indices().to_numpy()[is_word], minlength=len(texts))
-
-        hashes, counts = window_hashes(hashes, lengths, self.width)
-        hashes, rows = scramble(hashes), rows_of(counts)
-        for row in np.split(hashes, np.cumsum(counts)[:-1]):
-            row.sort()
-        is_new = run_starts(rows, hashes)
-        return hashes[is_new], np.bincount(rows[is_new], minlength=len(texts))
+        return cls(Fraction(threshold).limit_denominator(10_000), Shingling(words, width))
 
     def steps(self, size: np.ndarray, other_size: np.ndarray) -> np.ndarray:
         """One more than the most shingles in which linked sets of these sizes can differ."""
@@ -162,7 +141,7 @@ class _Scheme:
 
     def subset_entries(self, docs: pa.RecordBatch) -> Entries:
         """Every subset, tagged with its band and with how many segments there the set can do without."""
-        hashes, sizes = self.hashed_sets(docs["text"])
+        hashes, sizes = self.shingling.hashed_sets(docs["text"])
         cut = self.partition(hashes, sizes)
         is_first = run_starts(cut.sets, cut.bands)
         size, band = sizes[cut.sets[is_first]], cut.bands[is_first]
@@ -173,7 +152,7 @@ class _Scheme:
     def describe(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The size of every document's set, and for the contested ones its digest and the text."""
         for docs in in_steps(batches):
-            hashes, sizes = self.hashed_sets(docs["text"])
+            hashes, sizes = self.shingling.hashed_sets(docs["text"])
             digests = pa.array(map(xxh3_128_digest, np.split(hashes, np.cumsum(sizes)[:-1])), pa.binary())
             contested = pa.array(np.arange(len(docs)), mask=np.asarray(docs["is_contested"].is_null()))
             digest, text = digests.take(contested), docs["text"].take(contested)
@@ -181,7 +160,7 @@ class _Scheme:
 
     def all_entries(self, texts: pa.RecordBatch) -> Entries:
         """Every subset as an anchor, and every one-deletion neighbour, tagged with the set's size and the segment."""
-        hashes, sizes = self.hashed_sets(texts["text"])
+        hashes, sizes = self.shingling.hashed_sets(texts["text"])
         cut = self.partition(hashes, sizes)
         tags = sizes[cut.sets] << 32 | ranges(0, np.bincount(cut.sets))
         segments = np.append(np.arange(len(tags)), cut.segments)
@@ -233,7 +212,7 @@ def _candidates(docs: DataFrame, scheme: _Scheme, store: Store) -> tuple[DataFra
     )
     sets = store(latest(described, ["doc_id"], ["n_shingles", "text"]))
     members, texts = split_copies(sets.dropna(subset="digest").withColumnRenamed("doc_id", "id"), store)
-    linker = SetLinker(texts, scheme.shingles, scheme.threshold, store, _either_seeks)
+    linker = SetLinker(texts, scheme.shingling, scheme.threshold, store, _either_seeks)
     return sets.select("doc_id", "n_shingles"), members, linker, store(_probed_lists(texts, scheme, store))
 
 

@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from aircheck.llm.arrays import bounded_slices, byte_lengths, code_points, ranges, scramble, starts_of, window_hashes
 from aircheck.llm.collisions import Entries, colliding_entries
-from aircheck.llm.frames import join_summary, scratch_tables, stored, total
+from aircheck.llm.frames import broadcast_if_small, join_summary, scratch_tables, stored, total
 from aircheck.llm.linking import SetLinker, split_copies
+from aircheck.llm.shingling import Shingling, characters
 from aircheck.llm.union_find import with_root
 
 # Every hash function passes over the same shingles, so they should stay in the processor's cache.
@@ -38,10 +39,6 @@ class LineHashing:
     bands: int = 24
     rows: int = 8
 
-    def shingles(self, line: str) -> set[str]:
-        """The shingles of a normalised line."""
-        return {line[start : start + self.width] for start in range(max(len(line) - self.width, 0) + 1)}
-
     def band_entries(self, owners: pa.Array, texts: pa.Array) -> Entries:
         """The band keys of each non-blank line of the texts, tagged with the line's number."""
         split = pc.split_pattern(texts.fill_null(""), "\n")
@@ -76,7 +73,8 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, hashing: LineHashing
         lines = store(_lines_at(docs, store(_band_collisions(docs, hashing).select("owner", "tag").distinct())))
         members, texts = split_copies(lines, store)
         lists = store(_band_collisions(texts, hashing).select("key", F.col("owner").alias("node")))
-        linker = SetLinker(texts, hashing.shingles, Fraction(threshold).limit_denominator(10_000), store)
+        shingling = Shingling(characters, hashing.width)
+        linker = SetLinker(texts, shingling, Fraction(threshold).limit_denominator(10_000), store)
         components = with_root(members, linker.roots(lists), "component")
 
         placed = store(lines.join(components, "id").select("component", F.struct("doc_id", "line_no").alias("place")))
@@ -92,7 +90,7 @@ def drop_repeated_lines(docs: DataFrame, threshold: float = 0.8, hashing: LineHa
     """
     repeats = repeated_lines(docs, threshold, hashing)
     removed = repeats.groupBy("doc_id").agg(F.collect_set("line_no").alias("removed"))
-    rows = docs.select("doc_id", F.struct("*").alias("row")).join(removed, "doc_id", "left")
+    rows = docs.select("doc_id", F.struct("*").alias("row")).join(broadcast_if_small(removed), "doc_id", "left")
     rows = rows.select("row", "removed", F.split("row.text", "\n").alias("lines"))
     numbers = F.sequence(F.lit(0), F.array_size("lines") - 1)
     rows = rows.withColumn("kept", F.array_except(numbers, F.coalesce("removed", F.array())))
@@ -118,7 +116,7 @@ def _band_collisions(texts: DataFrame, hashing: LineHashing) -> DataFrame:
 def _lines_at(docs: DataFrame, places: DataFrame) -> DataFrame:
     """The normalised ``text`` of the lines at the (``owner``, ``tag``) places, each with an ``id`` and a ``digest``."""
     wanted = places.groupBy(F.col("owner").alias("doc_id")).agg(F.collect_list(F.col("tag").cast("int")).alias("at"))
-    split = docs.join(wanted, "doc_id").select("doc_id", "at", F.split("text", "\n").alias("lines"))
+    split = docs.join(broadcast_if_small(wanted), "doc_id").withColumn("lines", F.split("text", "\n"))
     picked = split.withColumn("line_no", F.explode("at")).select("doc_id", "line_no", F.get("lines", "line_no"))
     lines = picked.toDF("doc_id", "line_no", "text").mapInArrow(
         lambda batches: (batch.set_column(2, "text", _normalised(batch["text"])) for batch in batches),

@@ -11,16 +11,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
+from aircheck.llm.arrays import as_lists, bounded_slices, byte_lengths, in_steps
 from aircheck.llm.frames import Store, join_summary
+from aircheck.llm.shingling import MAX_ROWS, SKETCH_WORDS, Shingling
 from aircheck.llm.union_find import union_find, with_root
 from aircheck.operators.joins import tiled_join
 
 Side = Mapping[str, Column]
 PairTest = Callable[[Side, Side], Column]
 
-_SKETCH_WORDS = 8
+# No text is empty, so this also bounds the rows of a step.
+_TEXT_BYTES_PER_STEP = MAX_ROWS // 4
 
 
 def mixed_lists(lists: DataFrame) -> DataFrame:
@@ -73,7 +75,7 @@ class SetLinker:
     """
 
     texts: DataFrame
-    shingles_of: Callable[[str], set]
+    shingling: Shingling
     threshold: Fraction
     store: Store
     is_candidate: PairTest | None = None
@@ -101,29 +103,31 @@ class SetLinker:
     def _may_link(self, x: Side, y: Side) -> Column:
         """Sizes and parity sketches both bound the number of differing shingles from below."""
         part, whole = self.threshold.as_integer_ratio()
-        differing = F.greatest(F.abs(x["size"] - y["size"]), bit_distance(x["sketch"], y["sketch"], _SKETCH_WORDS))
+        differing = F.greatest(F.abs(x["size"] - y["size"]), bit_distance(x["sketch"], y["sketch"], SKETCH_WORDS))
         is_close = differing * (whole + part) <= (x["size"] + y["size"]) * (whole - part)
         return self.is_candidate(x, y) & is_close if self.is_candidate else is_close
 
     def _sketches(self, texts: DataFrame) -> DataFrame:
-        shingles_of = self.shingles_of
+        shingling = self.shingling
 
         def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                sizes, sketches = zip(*(_size_and_sketch(shingles_of(text.as_py())) for text in batch["text"]))
-                yield pa.record_batch({"node": batch["node"], "size": list(sizes), "sketch": list(sketches)})
+            for batch in in_steps(batches, _TEXT_BYTES_PER_STEP):
+                sizes, sketches = shingling.sketches(batch["text"])
+                sketches = as_lists(sketches.ravel(), np.full(len(sizes), SKETCH_WORDS))
+                yield pa.record_batch({"node": batch["node"], "size": sizes, "sketch": sketches})
 
         return texts.mapInArrow(describe, "node long, size long, sketch array<long>")
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
-        shingles_of, threshold = self.shingles_of, self.threshold
+        shingling, (part, whole) = self.shingling, self.threshold.as_integer_ratio()
 
         def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                texts = zip(batch["text_a"], batch["text_b"])
-                similarities = [_jaccard(shingles_of(a.as_py()), shingles_of(b.as_py())) for a, b in texts]
-                scored = pa.record_batch({"a": batch["a"], "b": batch["b"], "similarity": np.float64(similarities)})
-                yield scored.filter(pa.array([similarity >= threshold for similarity in similarities], pa.bool_()))
+                sizes = byte_lengths(batch["text_a"]) + byte_lengths(batch["text_b"])
+                for step in (batch[rows] for rows in bounded_slices(sizes, _TEXT_BYTES_PER_STEP)):
+                    shared, united = shingling.overlaps(step["text_a"], step["text_b"])
+                    scored = pa.record_batch({"a": step["a"], "b": step["b"], "similarity": shared / united})
+                    yield scored.filter(whole * shared >= part * united)
 
         # Hubs are on side b. Joining on a last spreads a hub's partners over all tasks.
         with_texts = pairs.join(self.texts.toDF("b", "text_b"), "b").join(self.texts.toDF("a", "text_a"), "a")
@@ -142,15 +146,3 @@ def _pairs_with_hubs(lists: DataFrame) -> DataFrame:
     chosen = F.array_distinct(F.array(F.max("hub")["node"], F.max(F.struct("count", "hub"))["hub"]["node"]))
     partners = votes.groupBy("node").agg(chosen.alias("hubs"))
     return partners.select(F.col("node").alias("a"), F.explode("hubs").alias("b"))
-
-
-def _size_and_sketch(shingles: set) -> tuple[int, np.ndarray]:
-    """Each shingle flips one bit of the sketch, so sketches differ in no more bits than their sets in shingles."""
-    bits = 64 * _SKETCH_WORDS
-    places = np.fromiter(map(xxh3_64_intdigest, shingles), np.uint64, len(shingles)) % bits
-    return len(shingles), np.packbits(np.bincount(places.astype(np.int64), minlength=bits) % 2).view(np.int64)
-
-
-def _jaccard(left: set, right: set) -> Fraction:
-    shared = len(left & right)
-    return Fraction(shared, len(left) + len(right) - shared)

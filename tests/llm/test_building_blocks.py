@@ -6,16 +6,22 @@ from random import Random
 from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from aircheck.llm import collisions, frames
 from aircheck.llm.arrays import bounded_slices, scramble, window_hashes
 from aircheck.llm.collisions import Entries, colliding_entries
 from aircheck.llm.linking import mixed_lists, pairs_across_groups
+from aircheck.llm.shingling import Shingling, characters
 from aircheck.llm.union_find import union_find
 from tests.llm.brute import least_reachable, plan_of
 
+TEXTS = st.text("ab\0é😀", min_size=1, max_size=80) | st.text(min_size=1)
+
 
 def test_slices_are_bounded_but_never_cut_an_element():
     assert list(bounded_slices(np.array([2, 2, 9, 0, 1, 4]), 4)) == [slice(0, 2), slice(2, 3), slice(3, 5), slice(5, 6)]
@@ -27,6 +33,17 @@ def test_windows_stay_within_their_row():
     assert hashes[1] == hashes[3] != hashes[2] == hashes[4]
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.tuples(TEXTS, TEXTS), min_size=1), st.sampled_from([1, 5, 30]))
+def test_overlaps_are_exact_and_sketches_never_overstate_a_difference(pairs, width):
+    shingling, sides = Shingling(characters, width), [pa.array(side) for side in zip(*pairs)]
+    sets = [[{text[at : at + width] for at in range(max(len(text) - width, 0) + 1)} for text in pair] for pair in pairs]
+    assert list(zip(*shingling.overlaps(*sides))) == [(len(a & b), len(a | b)) for a, b in sets]
+    (sizes, left), (_, right) = map(shingling.sketches, sides)
+    assert sizes.tolist() == [len(a) for a, _ in sets]
+    assert all(np.bitwise_count((left ^ right).view(np.uint64)).sum(axis=1) <= [len(a ^ b) for a, b in sets])
+
+
 def test_every_collision_with_an_anchor_is_found(spark):
     random = Random(1)
     rows = [(owner, "", random.choice([0, random.randrange(4000)]), random.random() < 0.5) for owner in range(4000)]
