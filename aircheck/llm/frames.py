@@ -1,7 +1,7 @@
 """DataFrame helpers for jobs of several steps. They use built-in functions only."""
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,22 +16,25 @@ Store = Callable[[DataFrame], DataFrame]
 BROADCAST_BYTES = 32 << 20
 
 _CELL_BYTES = 16
-_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Settings for the length of one stored step.
+_STEP_SETTINGS = {
+    # The table outlives any executor, so the shuffle files that led to it can be released at once.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Several copies of each batch of texts lie outside the heap, in the executor and in its Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "7m",
+}
 
-def stored(rows: DataFrame, path: str | None = None, **options: object) -> DataFrame:
-    """Write ``rows`` as a new Parquet table, by default in the shared folder, and read them back.
 
-    The table outlives any executor, so the shuffle files that led to it are released at once.
-    """
+def stored(rows: DataFrame, path: str | None = None, **options: object) -> DataFrame:
+    """Write ``rows`` as a new Parquet table, by default in the shared folder, and read them back."""
     spark = rows.sparkSession
     path = path or run_folder(spark, "table")
-    before = spark.conf.get(_DROP_SHUFFLES)
-    spark.conf.set(_DROP_SHUFFLES, True)
-    try:
+    with ExitStack() as restore:
+        for name, value in _STEP_SETTINGS.items():
+            restore.callback(spark.conf.set, name, spark.conf.get(name))
+            spark.conf.set(name, value)
         rows.write.options(**options).parquet(path)
-    finally:
-        spark.conf.set(_DROP_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -113,11 +113,11 @@ def with_checksums(tokens: DataFrame) -> DataFrame:
 
     def checksum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, bounds = batch["ids"].values.to_numpy().astype("<u4"), batch["ids"].offsets.to_numpy()
+            ids, bounds = batch["ids"].values.to_numpy().astype("<i4", copy=False), batch["ids"].offsets.to_numpy()
             sums = [zlib.crc32(ids[start:end]) for start, end in zip(bounds, bounds[1:])]
             yield batch.drop_columns("ids").append_column("ids_crc32", pa.array(sums, pa.int64()))
 
-    return tokens.mapInArrow(checksum, tokens.drop("ids").withColumn("ids_crc32", F.lit(0).cast("long")).schema)
+    return stored(tokens.mapInArrow(checksum, tokens.drop("ids").schema.add("ids_crc32", "long")))
 
 
 def _tables(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:

@@ -1,15 +1,16 @@
 """Encoding whole texts with a ``tokenizers`` file, inside a task."""
 
 import json
-from itertools import chain, repeat
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from aircheck.llm.arrays import byte_lengths, joined_bytes, ranges, starts_of
 
-_MAX_REMEMBERED_PIECES = 1_000_000
+_MAX_REMEMBERED_PIECES = 1_500_000
 _MAX_REMEMBERED_IDS = 16_000_000
 _PIECES_PER_CALL = 256
 
@@ -40,34 +41,34 @@ class Encoder:
 
         pieces, piece_counts = _pieces(texts)
         coded = pieces.dictionary_encode()
-        numbers = self._numbers(coded.dictionary.to_numpy(zero_copy_only=False))[coded.indices.to_numpy()]
+        numbers = self._numbers(coded.dictionary)[coded.indices.to_numpy()]
         starts = self._bounds[numbers]
         lengths = self._bounds[numbers + 1] - starts
         ends = np.append(0, np.cumsum(lengths))[np.cumsum(piece_counts)]
         return self._ids[ranges(starts, lengths)], np.diff(ends, prepend=0)
 
     def _forget(self) -> None:
-        self._known: dict[bytes, int] = {}
+        self._known = pa.array([], pa.large_binary())
         self._ids, self._bounds = np.empty(0, np.int32), np.zeros(1, np.int64)
 
-    def _numbers(self, pieces: np.ndarray) -> np.ndarray:
+    def _numbers(self, pieces: pa.Array) -> np.ndarray:
         """The number under which the ids of each distinct piece are remembered. New pieces are encoded first."""
         if len(self._known) > _MAX_REMEMBERED_PIECES or len(self._ids) > _MAX_REMEMBERED_IDS:
             self._forget()
-        numbers = np.fromiter(map(self._known.get, pieces, repeat(-1)), np.int64, len(pieces))
-        is_new = numbers < 0
-        new = pieces[is_new]
-        numbers[is_new] = len(self._known) + np.arange(len(new))
-        self._known.update(zip(new, numbers[is_new].tolist()))
-
-        words = list(map(bytes.decode, new))
-        calls = ([words[start : start + _PIECES_PER_CALL]] for start in range(0, len(words), _PIECES_PER_CALL))
+        places = pc.index_in(self._known, value_set=pieces)
+        numbers = np.full(len(pieces), -1)
+        numbers[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+        new = pieces.filter(numbers < 0)
+        numbers[numbers < 0] = len(self._known) + np.arange(len(new))
+        self._known = pa.concat_arrays([self._known, new])
+
+        words = new.cast(pa.large_string()).to_numpy(zero_copy_only=False)
+        calls = ([list(words[start : start + _PIECES_PER_CALL])] for start in range(0, len(words), _PIECES_PER_CALL))
         encode = self._tokenizer.encode_batch_fast
         encoded = (encode(call, is_pretokenized=True, add_special_tokens=False)[0].ids for call in calls)
         ids = np.fromiter(chain.from_iterable(encoded), np.int32)
         # A token's spelling has one character per byte, which tells where the ids of each piece end.
-        piece_ends = np.cumsum(np.fromiter(map(len, new), np.int64))
-        ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), piece_ends, "right")
+        ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), np.cumsum(byte_lengths(new)), "right")
         self._bounds, self._ids = np.append(self._bounds, len(self._ids) + ends), np.append(self._ids, ids)
         return numbers
 
