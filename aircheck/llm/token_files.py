@@ -57,16 +57,16 @@ def write_tokens(
     """Encode every whole ``text``, append ``end_id``, and write a corpus to the new folder ``path``.
 
     Every row is a document; a null text is empty. Null ids come first, and rows that share an id are ordered by
-    their text. Other columns are ignored. The tokenizer's file is read here and travels with the tasks.
+    their text. Other columns are ignored. The tokenizer's file is read here and broadcast.
     """
     spark = docs.sparkSession
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    # A worker keeps a broadcast value between tasks, so it holds one tokenizer however many shards it encodes.
+    encoder = spark.sparkContext.broadcast(Encoder(Path(tokenizer_file).read_text(encoding="utf-8")))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, written = None, 0
+        written = 0
         for batch in in_steps(batches):
-            encoder = encoder or Encoder(definition)
-            ids, lengths = encoder.encode(batch["text"])
+            ids, lengths = encoder.value.encode(batch["text"])
             ids, lengths = np.insert(ids, np.cumsum(lengths), end_id), lengths + 1
             ends = written + np.cumsum(lengths)
             written = ends[-1]
@@ -78,6 +78,7 @@ def write_tokens(
     ordered = texts.repartitionByRange(max(shards, spark.sparkContext.defaultParallelism), "doc_id")
     ordered = ordered.sortWithinPartitions("doc_id", "text").withColumn("shard", F.spark_partition_id())
     documents = stored(ordered.mapInArrow(encode, _DOCUMENTS), f"{path}/documents", **layout.writer_options())
+    encoder.unpersist()
 
     sizes = documents.groupBy("shard").agg(F.max("end").alias("size"))
     end = F.sum("size").over(Window.orderBy("shard"))
