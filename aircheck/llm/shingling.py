@@ -11,10 +11,10 @@ from xxhash import xxh3_64_intdigest
 
 from aircheck.llm.arrays import byte_lengths, code_points, fold_windows, rows_of, run_starts, scramble, window_hashes
 
-SKETCH_WORDS = 8
+SKETCH_WORDS = 16
 
 # One sortable integer holds a row number, the code of a shingle and a mark.
-_CODE_BITS, _MARK_BITS = 36, 9
+_CODE_BITS, _MARK_BITS = 35, 10
 MAX_ROWS = 1 << (63 - _CODE_BITS - _MARK_BITS)
 
 
