@@ -1,5 +1,7 @@
 """Numpy and Arrow helpers for work inside a task. Ragged rows are a flat array and the length of each row."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -63,6 +65,14 @@ def in_steps(batches: Iterable[pa.RecordBatch], limit: int = TEXT_BYTES_PER_STEP
     for batch in batches:
         for part in bounded_slices(byte_lengths(batch["text"]), limit):
             yield batch[part]
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and would hold on to it while idle."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def joined_bytes(texts: pa.Array) -> pa.Buffer:

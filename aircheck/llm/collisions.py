@@ -12,7 +12,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from aircheck.llm.arrays import in_steps, run_starts
+from aircheck.llm.arrays import TEXT_BYTES_PER_STEP, in_steps, run_starts
 
 _ENTRIES_PER_BUCKET = 1 << 19
 _MIN_BUCKET_BITS = 8
@@ -34,10 +34,12 @@ class Entries(NamedTuple):
     anchors: np.ndarray | bool = True
 
 
-def colliding_entries(texts: DataFrame, entries_of: Callable[[pa.RecordBatch], Entries], expected: int) -> DataFrame:
+def colliding_entries(
+    texts: DataFrame, entries_of: Callable[[pa.RecordBatch], Entries], expected: int, step: int = TEXT_BYTES_PER_STEP
+) -> DataFrame:
     """The entries that share their key with another, at least one of the two being an anchor.
 
-    ``texts`` has a column ``text``, and ``expected`` estimates the number of entries, which sizes the buckets.
+    The column ``text`` is read ``step`` bytes at a time; ``expected``, the rough number of entries, sizes the buckets.
     Returns ``key``, ``owner``, ``tag`` and ``is_anchor``. No colliding entry is missed. A few others come along,
     since keys are shortened; keys of different calls cannot be compared.
 
@@ -47,7 +49,7 @@ def colliding_entries(texts: DataFrame, entries_of: Callable[[pa.RecordBatch], E
     bucket_bits = max(_MIN_BUCKET_BITS, (expected // _ENTRIES_PER_BUCKET).bit_length())
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_steps(batches):
+        for batch in in_steps(batches, step):
             entries = entries_of(batch)
             if len(entries.keys):
                 yield _pack(entries, bucket_bits)

@@ -42,7 +42,8 @@ def contamination_in(index: PhraseIndex, benchmark: DataFrame, width: int = 10,
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 10, slack: int = 0) -> DataFrame:
     """The rows of ``docs``, with all their columns, but for every row whose ``doc_id``, null too, has a hit."""
     hit = contamination(docs, benchmark, width, slack).where(F.col("n_hit") > 0).select("doc_id").distinct()
-    return docs.join(broadcast_if_small(hit), docs["doc_id"].eqNullSafe(hit["doc_id"]), "left_anti")
+    hit = broadcast_if_small(hit)
+    return docs.join(hit, docs["doc_id"].eqNullSafe(hit["doc_id"]), "left_anti")
 
 
 def _windows(benchmark: DataFrame, width: int) -> DataFrame:

@@ -40,6 +40,7 @@ _SEGMENTS_PER_STEP = 1.25
 _TEXT_BYTES_PER_SUBSET = 10
 _TEXT_BYTES_PER_ENTRY = 3
 _ENTRIES_PER_SHARD = 50_000
+_TEXT_BYTES_PER_STEP = 3 << 19
 
 # What an index entry offers, and as a bit mask what it seeks.
 _SUBSET, _NEIGHBOUR = 1, 2
@@ -151,7 +152,7 @@ class _Scheme:
 
     def describe(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The size of every document's set, and for the contested ones its digest and the text."""
-        for docs in in_steps(batches):
+        for docs in in_steps(batches, _TEXT_BYTES_PER_STEP):
             hashes, sizes = self.shingling.hashed_sets(docs["text"])
             digests = pa.array(map(xxh3_128_digest, np.split(hashes, np.cumsum(sizes)[:-1])), pa.binary())
             contested = pa.array(np.arange(len(docs)), mask=np.asarray(docs["is_contested"].is_null()))
@@ -219,15 +220,15 @@ def _candidates(docs: DataFrame, scheme: _Scheme, store: Store) -> tuple[DataFra
 def _contested(docs: DataFrame, scheme: _Scheme) -> DataFrame:
     """The ids of the documents that share more subsets of some band than they can do without."""
     expected = total(docs, F.octet_length("text")) // _TEXT_BYTES_PER_SUBSET
-    shared = colliding_entries(docs, scheme.subset_entries, expected).groupBy("owner", "tag").count()
+    shared = colliding_entries(docs, scheme.subset_entries, expected, _TEXT_BYTES_PER_STEP).groupBy("owner", "tag")
     is_contested = F.col("count") > F.col("tag").bitwiseAND(_LOW_HALF)
-    return shared.where(is_contested).select(F.col("owner").alias("doc_id")).distinct()
+    return shared.count().where(is_contested).select(F.col("owner").alias("doc_id")).distinct()
 
 
 def _probed_lists(texts: DataFrame, scheme: _Scheme, store: Store) -> DataFrame:
     """The entries of every list that some set's allocation reads."""
     expected = total(texts, F.octet_length("text")) // _TEXT_BYTES_PER_ENTRY
-    entries = store(colliding_entries(texts, scheme.all_entries, expected))
+    entries = store(colliding_entries(texts, scheme.all_entries, expected, _TEXT_BYTES_PER_STEP))
     lengths = entries.groupBy("key").agg(
         F.count_if("is_anchor").alias("subsets"), F.count_if(~F.col("is_anchor")).alias("neighbours")
     )

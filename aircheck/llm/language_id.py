@@ -23,12 +23,14 @@ from aircheck.llm.arrays import (
     byte_lengths,
     code_points,
     ranges,
+    release_memory,
     rows_of,
     run_starts,
     scramble,
     starts_of,
 )
 from aircheck.llm.crf import forward_backward
+from aircheck.llm.frames import broadcast_if_small, stored
 from aircheck.operators.ranking import top_per_group
 
 UNDETERMINED = "und"
@@ -103,7 +105,8 @@ class LanguageModel:
     def in_steps(self, texts: pa.Array) -> Iterator[pa.Array]:
         """Cut a batch between texts so that its words times the languages stay bounded."""
         limit = _CELLS_PER_STEP // max(len(self.languages), 2)
-        return (texts[part] for part in bounded_slices(byte_lengths(texts), limit))
+        yield from (texts[part] for part in bounded_slices(byte_lengths(texts), limit))
+        release_memory()
 
     def features(self, spellings: _Spellings) -> np.ndarray:
         """Feature numbers by n-gram length and place in the spellings; 0 where there is none.
@@ -189,8 +192,10 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
     """
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    judged = identify_languages(docs.select("text", F.struct("*").alias("row")), model)
-    return judged.where((F.col("score") > 0) & (F.col("score") >= min_score)).select("row.*")
+    texts = docs.where(F.isnotnull("text"))
+    judged = identify_languages(texts.select("text"), model).where((F.col("score") == 0) | (F.col("score") < min_score))
+    rejected = broadcast_if_small(stored(judged.select(F.sha2("text", 256).alias("digest")).distinct()))
+    return texts.join(rejected, F.sha2(texts["text"], 256) == rejected["digest"], "left_anti")
 
 
 def _words(texts: pa.Array) -> _Words:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aircheck.llm.arrays import as_lists, in_steps
+from aircheck.llm.arrays import as_lists, in_steps, release_memory
 from aircheck.llm.frames import broadcast_if_small, stored, total
 from aircheck.llm.tokenizing import Encoder
 
@@ -72,6 +72,8 @@ def write_tokens(
             written = ends[-1]
             columns = [batch["doc_id"], batch["shard"], ends - lengths, ends, as_lists(ids, lengths)]
             yield pa.record_batch(columns, ["doc_id", "shard", "offset", "end", "ids"])
+        encoder.value.forget()
+        release_memory()
 
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     shards = total(texts, F.octet_length("text")) // layout.text_bytes_per_shard + 1

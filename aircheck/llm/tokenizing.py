@@ -27,7 +27,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_piece = _encodes_words_apart(json.loads(definition))
-        self._forget()
+        self.forget()
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
@@ -47,14 +47,15 @@ class Encoder:
         ends = np.append(0, np.cumsum(lengths))[np.cumsum(piece_counts)]
         return self._ids[ranges(starts, lengths)], np.diff(ends, prepend=0)
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Drop the remembered pieces."""
         self._known = pa.array([], pa.large_binary())
         self._ids, self._bounds = np.empty(0, np.int32), np.zeros(1, np.int64)
 
     def _numbers(self, pieces: pa.Array) -> np.ndarray:
         """The number under which the ids of each distinct piece are remembered. New pieces are encoded first."""
         if len(self._known) > _MAX_REMEMBERED_PIECES or len(self._ids) > _MAX_REMEMBERED_IDS:
-            self._forget()
+            self.forget()
         places = pc.index_in(self._known, value_set=pieces)
         numbers = np.full(len(pieces), -1)
         numbers[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
