@@ -14,15 +14,20 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "col
 def parse_object(text: Column | str, struct_type: str) -> Column:
     """``text`` as a ``struct_type``, or null unless it is exactly one complete JSON object.
 
-    Spark's parsers stop after the first value, so the text is put in an envelope whose last key is reached
-    only when nothing trails it. The typed parser reports a syntax error and a field of the wrong type alike;
-    those few rows are parsed again as a variant, where a wrong type costs that field alone.
+    Spark's parsers stop after the first value, so the text is put in a list between two seals, which are both in
+    place only when nothing trails it. A seal holds a hash of the text, so the text cannot forge one. The typed
+    parser reports a syntax error and a field of the wrong type alike; those few rows are parsed again as a
+    variant, where a wrong type costs that field alone.
     """
-    envelope = F.concat(F.lit('{"items":['), text, F.lit('],"complete":true}'))
-    fields = f"items: array<{struct_type}>, complete: boolean"
+    digest = F.xxhash64(text)
+    seal = F.concat(F.lit('{"_seal":'), digest.cast("string"), F.lit("}"))
+    envelope = F.concat(F.lit('{"items":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
+    fields = f"items: array<{struct_type.replace('<', '<_seal: bigint, ', 1)}>"
 
     def only_item(parsed: Column) -> Column:
-        return F.when(parsed["complete"] & (F.array_size(parsed["items"]) == 1), F.get(parsed["items"], 0))
+        opening, item, closing = (F.get(parsed["items"], place) for place in range(3))
+        is_sealed = (opening["_seal"] == digest) & (closing["_seal"] == digest)
+        return F.when(is_sealed, item.dropFields("_seal"))
 
     typed = F.from_json(envelope, f"struct<{fields}, unparsed: string>", _STRICT)
     lenient = _let(as_type(F.try_parse_json(envelope), f"struct<{fields}>"), only_item)

@@ -29,12 +29,12 @@ def is_answered() -> Column:
     return F.col("http_status") < 400
 
 
-def classify(responses: DataFrame, step_type: str = steps.STEP) -> DataFrame:
+def classify(responses: DataFrame) -> DataFrame:
     """Replace the body by ``outcome``, the ``reason`` of a failure and, for ok responses, the ``grid``.
 
     Any ``errors`` key fails a response, even beside good data.
     """
-    answer = parse_object("body", f"struct<errors: variant, data: struct<grid: array<{step_type}>>>")
+    answer = parse_object("body", f"struct<errors: variant, data: struct<grid: array<{steps.STEP}>>>")
     grid = F.col("answer.data.grid")
     body = F.try_parse_json("body")
     reason = (
@@ -54,11 +54,11 @@ def classify(responses: DataFrame, step_type: str = steps.STEP) -> DataFrame:
 
 
 def outcomes(responses: DataFrame) -> DataFrame:
-    """One narrow row per response, with its outcome and ``grid_length``. The steps are skipped, not read.
+    """One narrow row per response, with its outcome and ``grid_length``.
 
     Bodies are parsed where they are read and copies are removed afterwards, so no body is shuffled.
     """
-    classified = classify(responses, step_type="struct<>")
+    classified = classify(responses)
     return classified.withColumn("grid_length", _count("grid")).drop("grid").dropDuplicates(["response_id"])
 
 
@@ -93,8 +93,17 @@ def summarize(responses: DataFrame) -> DataFrame:
 
 def normalize(responses: DataFrame, stations: DataFrame) -> DataFrame:
     """One snapshot document per step of each usable response, identified by ``response_id`` and ``step_pos``."""
-    located = attach_location(responses.where(is_answered()), stations)
-    return grid_steps(located).select("response_id", "step_pos", *DOCUMENT_FIELDS)
+    return documents_of(classify_located(responses.where(is_answered()), stations))
+
+
+def classify_located(responses: DataFrame, stations: DataFrame) -> DataFrame:
+    """Each response once, classified and with its station's location."""
+    return classify(attach_location(responses, stations).dropDuplicates(["response_id"]))
+
+
+def documents_of(classified: DataFrame) -> DataFrame:
+    """The snapshot documents in the result of :func:`classify_located`."""
+    return _unrolled(classified).select("response_id", "step_pos", *DOCUMENT_FIELDS)
 
 
 def grid_steps(responses: DataFrame) -> DataFrame:
@@ -102,11 +111,14 @@ def grid_steps(responses: DataFrame) -> DataFrame:
 
     Copies are removed before the grids are unrolled, so the steps of a response stay together and in order.
     """
+    return _unrolled(classify(responses.where(is_answered()).dropDuplicates(["response_id"])))
+
+
+def _unrolled(classified: DataFrame) -> DataFrame:
     step = F.col("step")
     kind = steps.content_type(step)
     unrolled = (
-        classify(responses.where(is_answered()).dropDuplicates(["response_id"]))
-        .withColumnRenamed("fetched_at", "snapshot_time")
+        classified.withColumnRenamed("fetched_at", "snapshot_time")
         .withColumn("station_name", station_name())
         .select("*", F.posexplode("grid").alias("step_pos", "step"))
         .where(steps.is_document(step))

@@ -1,7 +1,7 @@
 """Station attributes: display name, local flag, coordinates and brand.
 
-The station list grows with the number of networks, so it is never forced into a broadcast. Spark broadcasts it
-while its size allows, and otherwise shuffles and splits the partitions of hot stations.
+The station list grows with the number of networks, so it is only broadcast while its size allows. Beyond that,
+the rows of hot stations are split over many tasks.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from aircheck.functions.text import title_case
 
 MAX_INLINE_RULES = 100
+MAX_BROADCAST_STATIONS = 500_000
+
+_SALTS = 64
 
 
 def station_name(station_id: Column | str = "station_id") -> Column:
@@ -27,13 +30,19 @@ def mapped_stations(stations: DataFrame) -> DataFrame:
     return stations.where(is_local()).select("station_id", "lat", "lon").dropna()
 
 
-def attach_location(rows: DataFrame, stations: DataFrame) -> DataFrame:
+def attach_location(rows: DataFrame, stations: DataFrame, max_broadcast: int = MAX_BROADCAST_STATIONS) -> DataFrame:
     """Add ``is_local_station`` and, for local stations with coordinates, ``geo_location``."""
     point = F.when(F.isnotnull("lat") | F.isnotnull("lon"), F.struct("lat", "lon"))
     local = stations.where(is_local()).select(
         "station_id", F.lit(True).alias("is_local_station"), point.alias("geo_location")
     )
-    return rows.join(local, "station_id", "left").fillna(False, "is_local_station")
+    if local.count() <= max_broadcast:
+        located = rows.join(F.broadcast(local), "station_id", "left")
+    else:
+        salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(_SALTS)))
+        copies = local.withColumn("_salt", F.explode(F.lit(list(range(_SALTS)))))
+        located = salted.join(copies, ["station_id", "_salt"], "left").drop("_salt")
+    return located.fillna(False, "is_local_station")
 
 
 def attach_network(rows: DataFrame, stations: DataFrame) -> DataFrame:

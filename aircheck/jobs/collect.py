@@ -10,10 +10,10 @@ from aircheck.functions.times import utc_date
 from aircheck.ingest import messages
 from aircheck.ingest.enrich import enrich
 from aircheck.ingest.history import broadcasts
-from aircheck.ingest.responses import FAILED, normalize, outcomes
+from aircheck.ingest.responses import FAILED, classify_located, documents_of, normalize
 from aircheck.operators.ranking import top_per_group
 from aircheck.sources.tables import save
-from aircheck.sources.workspace import run_together
+from aircheck.sources.workspace import cached, run_together
 
 log = logging.getLogger(__name__)
 
@@ -22,17 +22,15 @@ GRID_ORDER = ("snapshot_time", "response_id", "step_pos")
 
 def collect_snapshots(responses: DataFrame, stations: DataFrame, output: str) -> DataFrame:
     """Write the tables ``snapshots``, by day, and ``failed_responses``, with reasons; return the first."""
-    failures = (
-        outcomes(responses)
-        .where(F.col("outcome") == FAILED)
-        .select("response_id", "station_id", "fetched_at", "http_status", "reason")
-    )
-    documents = normalize(responses, stations).withColumn("snapshot_date", utc_date("snapshot_time"))
-    stored, _ = run_together(
-        responses.sparkSession,
-        lambda: save(documents, f"{output}/snapshots", "snapshot_date"),
-        lambda: save(failures, f"{output}/failed_responses"),
-    )
+    with cached(classify_located(responses, stations)) as classified:
+        failed = classified.where(F.col("outcome") == FAILED)
+        failures = failed.select("response_id", "station_id", "fetched_at", "http_status", "reason")
+        documents = documents_of(classified).withColumn("snapshot_date", utc_date("snapshot_time"))
+        stored, _ = run_together(
+            responses.sparkSession,
+            lambda: save(documents, f"{output}/snapshots", "snapshot_date"),
+            lambda: save(failures, f"{output}/failed_responses"),
+        )
     return stored
 
 

@@ -23,6 +23,8 @@ _DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # JSON and text cost far more to process than their compressed size suggests, so merge partitions less eagerly.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Of a key that a JSON object repeats, the last value counts. Otherwise the whole text is bad JSON.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # The legacy INT96 encoding has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.streaming.stateStore.providerClass": (
