@@ -4,23 +4,35 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Verb endings as they stand once a final "s" is gone: an optional tense marker and a person, or a bare form.
-_VERB_ENDING = r"(?:e|er|ir|iss)?(?:aient|ait|ai|ion|iez|ont|on|ez|ent|ante|ant)|era|ira|ee|er|ir|ie|it|[aei]"
+_TENSE = r"(?:e|er|ir|iss)"
+_VERB_ENDING = rf"{_TENSE}?(?:aient|ait|ai|iez|ez|ante|ant)|{_TENSE}(?:ont|ent)|[ei]ra|ee|er|ire?|ie|ite?|[aei]"
 _DERIVED_ENDING = r"(?:iss)?ement|at(?:ion|eur)|eur?|ier"
 
+# Many short nouns end like verb forms (salon, maison, passion, parent), so these endings need a longer stem: five
+# letters, four that don't end in "s", or three that hold two vowels in a row.
+_SHORT_STEM = r"[aeiou]{2}[^s]|.[aeou]{2}"
+_PLURAL_PERSON = rf"^(.{{5,}}?|...[^si]|{_SHORT_STEM})(?<!i)i?on$|^(.{{4,}}|{_SHORT_STEM})(?<!ai)ent$"
+
 # Applied in order. Each rule leaves at least three characters, so short words stay as they are.
 _RULES = (
     # Plural to singular: journaux, chansons, jeux.
     (r"(?<=.[^e])aux$", "al"),
     (r"(?<=...)[sx]$", ""),
-    # Feminine to masculine: actrice, culturelle, francaise.
+    # Feminine and masculine to one form: actrice, culturelle, francaise, nouveau.
     (r"(?<=.t)rice$", "eur"),
     (r"(?<=..([lnt]))\1e$|(?<=..[aeiou])se$", ""),
-    # The longest conjugated or derived ending: chantaient, finissons, chanteur, rapidement.
+    (r"(?<=.e)au$", "l"),
+    # The first and third persons plural become the second: parlons, finissions, aiment. Derived words stay.
+    (rf"(?!.{{3,}}(?:ement|ation)$)(?:{_PLURAL_PERSON})", "$1$2ez"),
+    # The longest conjugated or derived ending: chantaient, finissez, chanteur, rapidement.
     (rf"^(.{{3,}}?)(?:{_VERB_ENDING}|{_DERIVED_ENDING})$", "$1"),
-    # Letters that only some forms keep: appelle and appelons, diffuse and diffusons, premier and premiere.
-    (r"(?<=..([lnt]))\1$|(?<=...)(?:s+|i?er)$", ""),
-    # The consonant that alternates in sportif and sportive.
+    # Letters that only some forms keep: vendre and vendu, appelle, diffusons, premier, longue.
+    (r"(?<=.[nr]d|.tt|.mp)[ru]$", ""),
+    (r"(?<=..([lnt]))\1$|(?<=...)(?:s+|i?er)$|(?<=..g)u$", ""),
+    # Sounds that alternate: sportif and sportive, public and publique, blanc and blanche, travail and travaux.
     (r"(?<=..)v$", "f"),
+    (r"(?<=..)c?qu$|(?<=.an)ch$", "c"),
+    (r"(?<=...a)il$", "l"),
 )
 
 
