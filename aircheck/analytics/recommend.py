@@ -1,11 +1,12 @@
 """Recommendations from shared themes and shared airplay."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aircheck.analytics.music import credits
 from aircheck.functions.times import HOUR, period_number
 from aircheck.ingest.stations import attach_network
+from aircheck.operators.joins import tiled_join
 from aircheck.operators.minhash import close_sets
 from aircheck.operators.ranking import top_per_group
 from aircheck.operators.similarity import most_similar
@@ -33,38 +34,41 @@ def close_shows(snapshots: DataFrame, count: int = 5, threshold: float = 0.5) ->
     )
 
 
-def _artist_neighbours(plays: DataFrame, count: int, min_shared: int) -> DataFrame:
-    slot = F.struct(period_number("broadcast_start", HOUR).alias("hour"), "station_id")
-    members = plays.where(F.isnotnull("broadcast_start")).select(F.col("artist").alias("item"), slot.alias("feature"))
-    return most_similar(members, count, min_shared=min_shared).withColumnsRenamed(
-        {"item": "artist", "other": "related_artist", "shared": "shared_slots"}
-    )
+def _station_hour() -> Column:
+    return F.struct(period_number("broadcast_start", HOUR).alias("hour"), "station_id")
 
 
 def related_artists(broadcasts: DataFrame, count: int = 5, min_shared: int = 2) -> DataFrame:
     """For each artist, the ``count`` artists whose station hours overlap most with theirs."""
-    return _artist_neighbours(credits(broadcasts), count, min_shared)
+    plays = credits(broadcasts).where(F.isnotnull("broadcast_start"))
+    members = plays.select(F.col("artist").alias("item"), _station_hour().alias("feature"))
+    return most_similar(members, count, min_shared=min_shared).withColumnsRenamed(
+        {"item": "artist", "other": "related_artist", "shared": "shared_slots"}
+    )
 
 
-def suggest_artists(broadcasts: DataFrame, count: int = 10, neighbours: int = 30) -> DataFrame:
+def suggest_artists(broadcasts: DataFrame, count: int = 10) -> DataFrame:
     """For each station, the ``count`` artists that it hasn't played and that best fit its airplay.
 
-    This is item-based collaborative filtering (Sarwar et al., 2001). The model is each artist's nearest
-    ``neighbours`` by shared station hours. A station's taste for an artist is the logarithm of its plays, and
-    it flows along the model in proportion to similarity. ``because_of`` is the artist that contributes most.
+    This is item-based collaborative filtering (Sarwar et al., 2001) with the cosine of two artists' station hours.
+    A station's taste for an artist is the logarithm of its plays. It flows from the artist to their station hours
+    and on to the other artists there, so all evidence counts and no pair of artists is ever formed.
+    ``because_of`` is the artist at the start of the strongest single path.
     """
     plays = checkpointed(credits(broadcasts).select("station_id", "broadcast_start", "artist"))
-    taste = plays.groupBy("station_id", "artist").agg(F.log1p(F.count("*")).alias("taste"))
-    vote = F.col("taste") * F.col("jaccard")
-    scored = (
-        taste.join(_artist_neighbours(plays, neighbours, min_shared=1), "artist")
-        .groupBy("station_id", "related_artist")
-        .agg(
-            F.round(F.sum(vote), 9).alias("score"),
-            F.min_by("artist", F.struct(-vote, "artist")).alias("because_of"),
-        )
-        .withColumnRenamed("related_artist", "artist")
-        .join(taste, ["station_id", "artist"], "left_anti")
-    )
+    taste = checkpointed(plays.groupBy("station_id", "artist").agg(F.log1p(F.count("*")).alias("score")))
+    slots = plays.where(F.isnotnull("broadcast_start")).select("artist", _station_hour().alias("slot")).distinct()
+    weights = slots.groupBy("artist").agg(F.pow(F.count("*"), -0.5).alias("weight"))
+    airings = checkpointed(slots.join(weights, "artist"))
+
+    def passed_on(scores: DataFrame, source: str, target: str) -> DataFrame:
+        path = F.col("path").withField("cost", F.col("path.cost") * F.col("weight"))
+        flows = tiled_join(scores, airings, [source]).groupBy("station_id", target)
+        return flows.agg(F.sum(F.col("score") * F.col("weight")).alias("score"), F.min(path).alias("path"))
+
+    # The least path is the strongest, and of equals the one whose artist sorts first.
+    starts = taste.withColumn("path", F.struct((-F.col("score")).alias("cost"), F.col("artist").alias("because_of")))
+    reached = passed_on(checkpointed(passed_on(starts, "artist", "slot")), "slot", "artist")
+    scored = reached.join(taste, ["station_id", "artist"], "left_anti").withColumn("score", F.round("score", 9))
     ranked = top_per_group(scored, ["station_id"], [F.desc("score"), "artist"], count)
-    return ranked.select("station_id", "place", "artist", "score", "because_of")
+    return ranked.select("station_id", "place", "artist", "score", "path.because_of")

@@ -13,37 +13,41 @@ from aircheck.sources.workspace import checkpointed
 
 TIER_GROWTH = 16
 
-_MIN_BANDS = 32
-
 
 def close_sets(
-    members: DataFrame, count: int, threshold: float, miss_rate: float = 0.02, tier_growth: int = TIER_GROWTH
+    members: DataFrame,
+    count: int,
+    threshold: float,
+    miss_rate: float = 0.01,
+    width: int = 3,
+    tier_growth: int = TIER_GROWTH,
 ) -> DataFrame:
     """Up to ``count`` partners per item whose true ``jaccard`` is at least ``threshold``.
 
     ``members`` has a row for each ``feature`` of each ``item``. A pair right at the threshold shares no bucket
-    with a probability of at most ``miss_rate``; that is the only error.
+    with a probability of at most ``miss_rate``; that is the only error. Bands of a greater ``width`` collide less
+    by chance, and more of them are needed.
 
     The members of a bucket are dealt into tiers, each ``tier_growth`` times the size of the last. An item meets
     one tier after another and stops once it has its partners. So a crowd of near copies costs a few
     comparisons per item, while an item that finds too few goes on through the whole of its buckets.
     """
     sets = checkpointed(members.groupBy("item").agg(F.collect_set(F.xxhash64("feature")).alias("features")))
-    width, bands = banding(sets.count(), threshold, miss_rate)
+    bands = band_count(width, threshold, miss_rate)
     entries = sets.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-    entries = checkpointed(entries.select("item", "features", _bucket(width).alias("bucket")))
+    entries = checkpointed(entries.select("item", F.size("features").alias("size"), _bucket(width).alias("bucket")))
     sizes = checkpointed(entries.groupBy("bucket").count().where(F.col("count") > 1))
     (largest,) = sizes.agg(F.max("count")).first()
     others = entries.join(sizes, "bucket").select(
         "bucket",
         F.col("item").alias("other"),
-        F.col("features").alias("other_features"),
+        F.col("size").alias("other_size"),
         F.pmod(F.xxhash64("item", "bucket"), F.col("count")).alias("seat"),
     )
 
     def meet(probes: DataFrame, first_seat: int, seats: int) -> DataFrame:
         probes = probes.join(sizes.where(F.col("count") > first_seat), "bucket", "left_semi")
-        return _verified(probes, others.where(F.col("seat").between(first_seat, seats - 1)), threshold)
+        return _verified(probes, others.where(F.col("seat").between(first_seat, seats - 1)), sets, threshold)
 
     seats = tier_growth
     partners = _closest(meet(entries, 0, seats), count)
@@ -55,12 +59,11 @@ def close_sets(
     return partners.drop("place")
 
 
-def banding(items: int, threshold: float, miss_rate: float) -> tuple[int, int]:
-    """The hashes per band and the number of bands. Bands widen as items grow, to keep chance collisions rare."""
+def band_count(width: int, threshold: float, miss_rate: float) -> int:
+    """How many bands of ``width`` hashes it takes to miss a pair at the threshold no more often than that."""
     if not 0 < threshold < 1:
         raise ValueError("The threshold must lie strictly between 0 and 1.")
-    width = 2 + sum(items > limit for limit in (2_000, 20_000, 1_000_000))
-    return width, max(_MIN_BANDS, math.ceil(math.log(miss_rate) / math.log1p(-(threshold**width))))
+    return math.ceil(math.log(miss_rate) / math.log1p(-(threshold**width)))
 
 
 def _bucket(width: int) -> Column:
@@ -70,13 +73,15 @@ def _bucket(width: int) -> Column:
     return F.xxhash64(*map(least_hash, range(width)))
 
 
-def _verified(probes: DataFrame, others: DataFrame, threshold: float) -> DataFrame:
-    size, other_size = F.size("features"), F.size("other_features")
+def _verified(probes: DataFrame, others: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    size, other_size = F.col("size"), F.col("other_size")
     plausible = tiled_join(probes, others, ["bucket"]).where(
         (F.col("item") != F.col("other")) & (F.least(size, other_size) / F.greatest(size, other_size) >= threshold)
     )
+    pairs = plausible.select("item", "size", "other", "other_size").distinct()
+    with_sets = pairs.join(sets.toDF("other", "other_features"), "other").join(sets, "item")
     return (
-        with_evaluated(plausible, "shared", F.size(F.array_intersect("features", "other_features")))
+        with_evaluated(with_sets, "shared", F.size(F.array_intersect("features", "other_features")))
         .select("item", "other", jaccard(F.col("shared"), size, other_size).alias("jaccard"))
         .where(F.col("jaccard") >= threshold)
     )

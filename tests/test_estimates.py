@@ -104,13 +104,15 @@ def test_next_content_covers_new_stations_and_never_sees_the_answers(spark):
     assert rows_of(predictions.select("actual_next", "predicted_next").distinct()) == [("blank", "music")]
 
 
-def test_suggested_artists_are_new_and_ranked(spark, data_dir):
+def test_suggested_artists_are_new_and_ranked(spark, data_dir, awkward_data):
     aired = history.broadcasts(read_table(spark, data_dir, "snapshots"))
     played = set(rows_of(credits(aired).select("station_id", "artist")))
     scores = defaultdict(list)
     for row in music.artist_recommender(spark, data_dir).orderBy("place").collect():
         assert (row.station_id, row.artist) not in played and (row.station_id, row.because_of) in played
         scores[row.station_id].append(row.score)
+    # In the awkward data every station may have played all of the few artists.
+    assert scores or data_dir == awkward_data
     assert all(len(ranked) <= 10 and ranked == sorted(ranked, reverse=True) for ranked in scores.values())
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from aircheck.operators.chains import follow_chains
 from aircheck.operators.graph import connected_components, page_rank
 from aircheck.operators.joins import overlap_join, tiled_join, without_keys
-from aircheck.operators.minhash import banding, close_sets
+from aircheck.operators.minhash import band_count, close_sets
 from aircheck.operators.rows import explode_range
 from aircheck.operators.sequences import with_running_sum, with_successor
 from aircheck.operators.similarity import most_similar
@@ -163,7 +163,7 @@ def test_close_sets_are_true_and_nearly_complete_beside_a_crowd_of_copies(spark,
     assert len(found) >= 0.98 * sum(min(5, count) for count in close.values())
 
 
-@pytest.mark.parametrize("items", [10, 10**4, 10**5, 10**9])
-def test_banding_keeps_its_miss_rate_at_every_size(items):
-    width, bands = banding(items, threshold=0.5, miss_rate=0.02)
+@pytest.mark.parametrize("width", [2, 3, 4, 5])
+def test_banding_keeps_its_miss_rate_at_every_width(width):
+    bands = band_count(width, threshold=0.5, miss_rate=0.02)
     assert (1 - 0.5**width) ** bands <= 0.02
