@@ -1,13 +1,13 @@
 """How well the collectors are doing. Most reports take the outcomes or summaries of ``ingest.responses``."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aircheck.functions.times import DAY, MINUTE, period_number, utc_date
 from aircheck.ingest.history import BROADCAST_KEY
 from aircheck.ingest.responses import is_answered
 from aircheck.operators.joins import tiled_join
-from aircheck.operators.sequences import with_running_sum, with_successor
+from aircheck.operators.sequences import with_earlier_max, with_running_sum
 from aircheck.sources.workspace import checkpointed
 
 DAILY_QUOTA = 1000
@@ -103,49 +103,61 @@ def quota_usage(responses: DataFrame, quota: int = DAILY_QUOTA, poll_seconds: in
 
 
 def polling_plan(outcomes: DataFrame, stations: DataFrame, quota: int = DAILY_QUOTA) -> DataFrame:
-    """Per network: the monitored stations worth keeping, and the shortest whole-minute interval within the quota.
+    """Per monitored station: whether it is ``worth_polling``, and its network's shortest interval within the quota.
 
-    A station is dropped if it was polled and never had a step. A network with none left has no interval.
+    A station is dropped if it was polled and never had a step. Intervals are whole minutes.
     """
     barren = poll_health(outcomes, stations).select("station_id", (F.col("productive") == 0).alias("barren"))
-    kept = F.col("kept_stations")
-    return (
+    judged = (
         stations.where("monitored")
         .join(barren, "station_id", "left")
-        .groupBy("network_id")
-        .agg(F.count("*").alias("monitored_stations"), (F.count("*") - F.count_if("barren")).alias("kept_stations"))
-        .withColumn("current_requests", F.col("monitored_stations") * (DAY // POLL_SECONDS))
-        .withColumn("interval_s", F.when(kept > 0, MINUTE * F.ceil(kept * (DAY // MINUTE) / quota)))
-        .withColumn("planned_requests", kept * DAY / F.col("interval_s"))
+        .select("network_id", "station_id", F.coalesce(~F.col("barren"), F.lit(True)).alias("worth_polling"))
+    )
+    networks = judged.groupBy("network_id").agg(F.count_if("worth_polling").alias("kept_stations"))
+    minutes = F.ceil(F.col("kept_stations") * (DAY // MINUTE) / quota)
+    return (
+        judged.join(networks, "network_id")
+        .withColumn("interval_s", F.when(F.col("worth_polling"), MINUTE * minutes))
+        .withColumn("daily_requests", F.coalesce(DAY / F.col("interval_s"), F.lit(0.0)))
     )
 
 
-def cache_savings(snapshots: DataFrame, max_age: int = 15 * MINUTE) -> DataFrame:
-    """Per station: the polls that could have been answered from the poll before, as its step was still on air.
+def cache_savings(snapshots: DataFrame) -> DataFrame:
+    """Per station: the polls that a cache would answer, if it kept each fetched answer until its on-air step ends.
 
-    ``stale_polls`` counts those among them that did see a newer step, which a cache would have shown late.
+    ``stale_polls`` counts those among them that saw a newer step than the cached answer has. A poll after the end
+    of every earlier answer is fetched in any case, so the cache is replayed separately from each such poll.
     """
     polls = checkpointed(
-        snapshots.groupBy("snapshot_time", "station_id").agg(
+        snapshots.groupBy(F.col("snapshot_time").alias("time"), "station_id").agg(
             F.max(F.when(F.col("is_current"), F.col("broadcast_end"))).alias("valid_until"),
             F.max("broadcast_start").alias("newest_start"),
         )
     )
-    following = {"next_time": "snapshot_time", "next_newest_start": "newest_start"}
-    cacheable = (
-        with_successor(polls, "station_id", "snapshot_time", [], following, max_age)
-        .where(F.col("next_time") <= F.col("valid_until"))
+    polls = with_earlier_max(polls, "station_id", "time", F.col("valid_until"), "covered_until")
+    surely_fetched = F.when(F.coalesce(F.col("time") > F.col("covered_until"), F.lit(True)), F.col("time"))
+    polls = with_earlier_max(polls, "station_id", "time", surely_fetched, "last_sure_fetch")
+
+    def state(cached: Column, hits: Column, stale: Column) -> Column:
+        return F.struct(cached.alias("cached"), hits.alias("hits"), stale.alias("stale"))
+
+    def answer(so_far: Column, poll: Column) -> Column:
+        cached, hits, stale = so_far["cached"], so_far["hits"], so_far["stale"]
+        has_news = F.when(poll["newest_start"] > cached["newest_start"], 1).otherwise(0)
+        from_cache = F.when(poll["time"] <= cached["valid_until"], state(cached, hits + 1, stale + has_news))
+        return from_cache.otherwise(state(poll, hits, stale))
+
+    later = F.slice("run", 2, F.size("run"))
+    return (
+        polls.groupBy("station_id", F.coalesce(surely_fetched, "last_sure_fetch"))
+        .agg(F.sort_array(F.collect_list(F.struct("time", "valid_until", "newest_start"))).alias("run"))
+        .withColumn("replay", F.aggregate(later, state(F.get("run", 0), F.lit(0), F.lit(0)), answer))
         .groupBy("station_id")
         .agg(
-            F.count("*").alias("cacheable_polls"),
-            F.count_if(F.col("next_newest_start") > F.col("newest_start")).alias("stale_polls"),
+            F.sum(F.size("run")).alias("polls"),
+            F.sum("replay.hits").alias("cacheable_polls"),
+            F.sum("replay.stale").alias("stale_polls"),
         )
-    )
-    return (
-        polls.groupBy("station_id")
-        .agg(F.count("*").alias("polls"))
-        .join(cacheable, "station_id", "left")
-        .fillna(0)
         .withColumn("saved_share", F.col("cacheable_polls") / F.col("polls"))
     )
 

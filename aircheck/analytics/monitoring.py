@@ -92,7 +92,7 @@ def schedule_gaps(broadcasts: DataFrame, tolerance_s: int = 1) -> DataFrame:
     """
     gap = F.unix_seconds("next_start") - F.unix_seconds("broadcast_end")
     return (
-        transitions(broadcasts)
+        transitions(broadcasts, max_gap=None)
         .where(duration_s().isNotNull())
         .groupBy("station_id", utc_date("broadcast_start").alias("broadcast_date"))
         .agg(

@@ -35,25 +35,23 @@ def broadcasts(snapshots: DataFrame, order: Sequence[str] = SIGHTING_ORDER) -> D
 
 
 def broadcasts_with_sightings(snapshots: DataFrame) -> DataFrame:
-    """Broadcasts with ``first_seen``, ``last_seen`` and the number of ``polls`` that saw them.
+    """Broadcasts with ``first_seen``, ``last_seen`` and the number of ``polls`` that saw them, in one shuffle.
 
-    Polls are counted on the key columns alone, so that only the winning rows are shuffled whole.
+    A broadcast is only listed while it lasts and for an hour after, which bounds its set of poll times.
     """
-    sightings = (
-        snapshots.groupBy(*DOCUMENT_KEY)
-        .agg(F.max("seq").alias("seq"))
-        .groupBy(*BROADCAST_KEY)
+    return (
+        snapshots.groupBy(*BROADCAST_KEY)
         .agg(
-            F.max_by("seq", "snapshot_time").alias("seq"),
+            F.max_by(F.struct(*snapshots.columns), F.struct(*SIGHTING_ORDER)).alias("latest"),
             F.min("snapshot_time").alias("first_seen"),
             F.max("snapshot_time").alias("last_seen"),
-            F.count("*").alias("polls"),
+            F.size(F.collect_set("snapshot_time")).cast("bigint").alias("polls"),
         )
+        .select("latest.*", "first_seen", "last_seen", "polls")
     )
-    return broadcasts(snapshots).join(sightings.drop(*BROADCAST_KEY), "seq")
 
 
-def transitions(aired: DataFrame, max_gap: int = MAX_TRANSITION_SECONDS) -> DataFrame:
+def transitions(aired: DataFrame, max_gap: int | None = MAX_TRANSITION_SECONDS) -> DataFrame:
     """The broadcasts that another follows on the same station, with its ``next_type`` and ``next_start``."""
     return with_successor(
         aired.where(F.isnotnull("broadcast_start")),

@@ -6,7 +6,7 @@ the number of those is bounded by the calendar.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from aircheck.functions.times import HOUR, period_number, seconds_between
@@ -34,16 +34,34 @@ def with_running_sum(
     )
 
 
+def with_earlier_max(
+    rows: DataFrame, group: str, time: str, value: Column, name: str, period_seconds: int = HOUR
+) -> DataFrame:
+    """Add the greatest ``value`` among the group's earlier rows. Times are unique within a group."""
+
+    def before(partition: list[str], order: str) -> WindowSpec:
+        return Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+
+    rows = rows.withColumn("_period", period_number(time, period_seconds))
+    carried = (
+        rows.groupBy(group, "_period")
+        .agg(F.max(value).alias("_carried"))
+        .withColumn("_carried", F.max("_carried").over(before([group], "_period")))
+    )
+    greatest = F.greatest("_carried", F.max(value).over(before([group, "_period"], time)))
+    return rows.join(carried, [group, "_period"]).withColumn(name, greatest).drop("_period", "_carried")
+
+
 def with_successor(
     rows: DataFrame,
     group: str,
     time: str,
     tie_break: Sequence[str],
     columns: Mapping[str, str],
-    max_gap: int,
+    max_gap: int | None,
     period_seconds: int = HOUR,
 ) -> DataFrame:
-    """Keep the rows that are followed within ``max_gap`` seconds, and add ``columns`` of the next row.
+    """Keep the rows that are followed, within ``max_gap`` seconds if given, and add ``columns`` of the next row.
 
     ``columns`` maps new names to existing ones. The first row of each period is lent to the group's period
     before it, whose last row needs it.
@@ -54,10 +72,11 @@ def with_successor(
     lent = firsts.withColumns({"_period": period_before, "_is_lent": F.lit(True)})
     in_order = Window.partitionBy("_period", group).orderBy(time, *tie_break)
     following = {name: F.lead(source).over(in_order) for name, source in {**columns, "_next": time}.items()}
+    is_followed = F.isnotnull("_next") if max_gap is None else seconds_between(time, "_next") <= max_gap
     return (
         rows.unionByName(lent)
         .withColumns(following)
-        .where(~F.col("_is_lent") & (seconds_between(time, "_next") <= max_gap))
+        .where(~F.col("_is_lent") & is_followed)
         .drop("_period", "_is_lent", "_next")
     )
 

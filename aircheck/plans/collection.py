@@ -140,5 +140,5 @@ def request_cache_savings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def polling_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Work out for each network how many stations to keep and how often to poll them within the quota."""
+    """Tell which monitored stations are worth polling, and how often their network can within the quota."""
     return collection.polling_plan(_outcomes(spark, data_dir), _stations(spark, data_dir))

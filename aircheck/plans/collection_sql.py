@@ -139,15 +139,20 @@ SELECT station_id, count(DISTINCT snapshot_time) AS polls, count(DISTINCT snapsh
     count(DISTINCT step) - count(DISTINCT step) FILTER (kept) AS broadcasts_missed
 FROM marked GROUP BY station_id"""
 
-REQUEST_CACHE_SAVINGS = """WITH polls AS (
-    SELECT station_id, snapshot_time, max(broadcast_end) FILTER (is_current) AS valid_until,
+REQUEST_CACHE_SAVINGS = """WITH RECURSIVE polls AS (
+    SELECT station_id, snapshot_time, greatest(snapshot_time, max(broadcast_end) FILTER (is_current)) AS valid_until,
         max(broadcast_start) AS newest_start
-    FROM snapshots GROUP BY ALL
+    FROM snapshots GROUP BY station_id, snapshot_time
+), expiries AS MATERIALIZED (
+    SELECT p.station_id, p.snapshot_time, q.snapshot_time AS next_fetch
+    FROM polls p ASOF JOIN polls q ON p.station_id = q.station_id AND p.valid_until < q.snapshot_time
+), fetches AS (
+    SELECT station_id, min(snapshot_time) AS snapshot_time FROM polls GROUP BY station_id
+    UNION ALL SELECT station_id, next_fetch FROM fetches JOIN expiries USING (station_id, snapshot_time)
 ), judged AS (
-    SELECT station_id, newest_start > lag(newest_start) OVER in_order AS has_news,
-        snapshot_time <= lag(valid_until) OVER in_order
-            AND snapshot_time <= lag(snapshot_time) OVER in_order + INTERVAL 15 MINUTE AS is_cacheable
-    FROM polls WINDOW in_order AS (PARTITION BY station_id ORDER BY snapshot_time)
+    SELECT p.station_id, p.snapshot_time > c.snapshot_time AS is_cacheable, p.newest_start > c.newest_start AS has_news
+    FROM polls p ASOF JOIN (FROM polls SEMI JOIN fetches USING (station_id, snapshot_time)) c
+        ON p.station_id = c.station_id AND p.snapshot_time >= c.snapshot_time
 )
 SELECT station_id, count(*) AS polls, count(*) FILTER (is_cacheable) AS cacheable_polls,
     count(*) FILTER (is_cacheable AND has_news) AS stale_polls, cacheable_polls / count(*) AS saved_share
@@ -156,11 +161,9 @@ FROM judged GROUP BY station_id"""
 POLLING_PLAN = f"""WITH {_STEPS}, barren AS (
     SELECT station_id FROM responses GROUP BY station_id HAVING max(len(grid)) = 0
 ), counted AS (
-    SELECT network_id, count(*) AS monitored_stations,
-        count(*) FILTER (station_id NOT IN (FROM barren)) AS kept_stations
-    FROM stations WHERE monitored GROUP BY network_id
+    SELECT *, count(*) FILTER (worth_polling) OVER (PARTITION BY network_id) AS kept_stations
+    FROM (SELECT network_id, station_id, station_id NOT IN (FROM barren) AS worth_polling FROM stations WHERE monitored)
 )
-SELECT *, 288 * monitored_stations AS current_requests,
-    60 * nullif((kept_stations * 1440 + 999) // 1000, 0) AS interval_s,
-    kept_stations * 86400 / interval_s AS planned_requests
+SELECT *, CASE WHEN worth_polling THEN 60 * ((kept_stations * 1440 + 999) // 1000) END AS interval_s,
+    coalesce(86400 / interval_s, 0) AS daily_requests
 FROM counted"""

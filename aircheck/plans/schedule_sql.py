@@ -1,6 +1,6 @@
 """The exact queries of ``schedule`` stated in DuckDB's SQL."""
 
-from aircheck.plans.common_sql import BRAND, BROADCASTS, DURATION, TITLE
+from aircheck.plans.common_sql import BRAND, BROADCASTS, CATALOG_ANSWERS, DURATION, TITLE
 
 TRANSITIONS = """transitions AS (
     SELECT *, lead(content_type) OVER in_order AS next_type, lead(broadcast_start) OVER in_order AS next_start
@@ -125,10 +125,26 @@ SLOT_SHOW_FORECAST = f"""WITH {BROADCASTS}, starts AS (
 SELECT *, show_days / slot_days AS confidence FROM counted
 QUALIFY row_number() OVER (PARTITION BY station_id, is_weekend, slot_minute ORDER BY show_days DESC, show_id) = 1"""
 
-SCHEDULE_GAPS = f"""WITH {BROADCASTS}, {TRANSITIONS}, measured AS (
-    SELECT *, CAST(epoch(next_start) - epoch(broadcast_end) AS BIGINT) AS gap FROM transitions WHERE duration_s >= 0
+SCHEDULE_GAPS = f"""WITH {BROADCASTS}, measured AS (
+    SELECT *, CAST(epoch(lead(broadcast_start) OVER in_order) - epoch(broadcast_end) AS BIGINT) AS gap
+    FROM broadcasts WHERE broadcast_start IS NOT NULL
+    WINDOW in_order AS (PARTITION BY station_id ORDER BY broadcast_start, step_id NULLS FIRST)
+    QUALIFY gap IS NOT NULL AND duration_s >= 0
 )
 SELECT station_id, CAST(broadcast_start AS DATE) AS broadcast_date, count(*) AS handovers,
     count(*) FILTER (gap > 1) AS gaps, CAST(coalesce(sum(gap) FILTER (gap > 1), 0) AS BIGINT) AS gap_s,
     count(*) FILTER (gap < 0) AS "overlaps", CAST(coalesce(sum(-gap) FILTER (gap < 0), 0) AS BIGINT) AS overrun_s
 FROM measured GROUP BY station_id, broadcast_date"""
+
+WEEKLY_SHOW_REPORT = f"""WITH {BROADCASTS}, {CATALOG_ANSWERS}, listed AS (
+    SELECT doc ->> '$.data.showByUrl.id' AS listed_id, doc ->> '$.data.showByUrl.title' AS catalog_title,
+        doc ->> '$.data.showByUrl.podcast.rss' AS rss_url
+    FROM answers WHERE query_name = 'showByUrl'
+    QUALIFY row_number() OVER (PARTITION BY listed_id ORDER BY fetched_at DESC, fetch_id DESC) = 1
+)
+SELECT CAST(date_trunc('week', broadcast_start) AS DATE) AS week_start, current_show.show_id AS show_id, catalog_title,
+    rss_url, count(*) AS broadcasts, count(DISTINCT station_id) AS stations,
+    count(DISTINCT current_show.id) AS episodes, CAST(coalesce(sum(duration_s), 0) AS BIGINT) AS airtime_s,
+    avg(has_podcast::INT) AS podcast_share
+FROM broadcasts LEFT JOIN listed ON listed_id = current_show.show_id
+WHERE broadcast_start IS NOT NULL AND current_show.show_id IS NOT NULL GROUP BY ALL"""
