@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from aircheck.analytics.monitoring import percentiles_s
 from aircheck.functions.content import BLANK, MUSIC, SHOW, airtime_s, duration_s, is_located, is_type
-from aircheck.functions.times import HOUR, add_seconds, period_number, period_start
+from aircheck.functions.times import HOUR, add_seconds, period_number, period_start, utc_date
 from aircheck.operators.rows import explode_range
 from aircheck.sources.workspace import checkpointed
 
@@ -137,3 +137,21 @@ def duration_quantiles(broadcasts: DataFrame, by: Sequence[str] = ("station_bran
         .groupBy(*by)
         .agg(F.count("*").alias("broadcasts"), *percentiles_s(duration_s(), 50, 90, 99))
     )
+
+
+def weekly_shows(broadcasts: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each show's reach, airtime and podcast share per UTC week, with its title and feed from the show ``catalog``."""
+    monday = F.trunc(utc_date("broadcast_start"), "week")
+    weekly = (
+        broadcasts.where(F.isnotnull("broadcast_start") & F.isnotnull("current_show.show_id"))
+        .groupBy(monday.alias("week_start"), "current_show.show_id")
+        .agg(
+            F.count("*").alias("broadcasts"),
+            F.count_distinct("station_id").alias("stations"),
+            F.count_distinct("current_show.id").alias("episodes"),
+            airtime_s().alias("airtime_s"),
+            (F.count_if("has_podcast") / F.count("*")).alias("podcast_share"),
+        )
+    )
+    titled = weekly.join(catalog.select("show_id", F.col("title").alias("catalog_title"), "rss_url"), "show_id", "left")
+    return titled.select("week_start", "show_id", "catalog_title", "rss_url", *weekly.columns[2:])

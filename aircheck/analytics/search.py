@@ -69,18 +69,26 @@ def rank(
     wanted = query_terms(searches, lexicon, stem)
     frequencies = checkpointed(_frequencies(episodes, wanted, lexicon, stem))
     corpus_size, corpus_length = frequencies.agg(F.count_if(F.isnull("term")), F.sum("frequency")).first()
-    mean_length = corpus_length / corpus_size if corpus_length else 1.0
+    return best_hits(bm25(frequencies, wanted, corpus_size, corpus_length), count)
+
 
+def bm25(frequencies: DataFrame, wanted: DataFrame, corpus_size: int, corpus_length: int | None) -> DataFrame:
+    """The ``score`` of each episode that has a term of a search, from each term's ``frequency`` and its ``length``."""
+    mean_length = corpus_length / corpus_size if corpus_length else 1.0
     with_term = F.count("*")
     rarity = F.log(1 + (corpus_size - with_term + 0.5) / (with_term + 0.5))
     weighted_terms = wanted.join(frequencies.groupBy("term").agg(rarity.alias("rarity")), "term")
     frequency = F.col("frequency")
     saturation = (K1 + 1) * frequency / (frequency + K1 * (1 - B + B * F.col("length") / mean_length))
-    scores = (
+    return (
         frequencies.join(weighted_terms, "term")
         .groupBy("search_id", "episode_id")
         .agg(F.sum(F.col("rarity") * saturation).alias("score"))
     )
+
+
+def best_hits(scores: DataFrame, count: int) -> DataFrame:
+    """The ``count`` highest of each search's :func:`bm25` scores, with their ``place``."""
     # Ranking on six decimals keeps the order in which a sum was added up from deciding a tie.
     ranked = top_per_group(scores, ["search_id"], [F.round("score", 6).desc(), "episode_id"], count)
     return ranked.select("search_id", "place", "episode_id", "score")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aircheck.functions.themes import LEVELS, categories, themes_at_level
-from aircheck.functions.times import DAY, HOUR, floor_time, hour_of_day, period_number, utc_date
+from aircheck.functions.times import DAY, HOUR, floor_time, hour_of_day, period_number, period_start, utc_date
 from aircheck.ingest.stations import attach_network
 from aircheck.operators.joins import tiled_join
 from aircheck.operators.rows import explode_range, union_all
@@ -55,36 +55,40 @@ def daily_rhythm(broadcasts: DataFrame) -> DataFrame:
     )
 
 
-def evolution(broadcasts: DataFrame) -> DataFrame:
-    """Each theme's broadcasts in every day and week of the history, with the change from the period before."""
-    daily = checkpointed(
+def _per_period(broadcasts: DataFrame, seconds: int) -> DataFrame:
+    """Broadcasts per theme and period. Those without a theme count under null, as they too can extend the calendar."""
+    return checkpointed(
         broadcasts.where(F.isnotnull("broadcast_start"))
-        # Broadcasts without a theme stay in as a null theme, because they too can extend the calendar.
         .withColumn("theme", F.explode_outer(F.array_distinct("themes")))
-        .groupBy("theme", period_number("broadcast_start", DAY).alias("day"))
+        .groupBy("theme", period_number("broadcast_start", seconds).alias("period"))
         .count()
     )
-    first_day, last_day = (F.lit(day).cast("bigint") for day in daily.agg(F.min("day"), F.max("day")).first())
-    themed = daily.where(F.isnotnull("theme"))
+
+
+def _with_change(counts: DataFrame) -> DataFrame:
+    """Each theme's ``broadcasts`` in every period from the first to the last, and the ``change`` from the last."""
+    first, last = (F.lit(period).cast("bigint") for period in counts.agg(F.min("period"), F.max("period")).first())
+    themed = counts.where(F.isnotnull("theme"))
+    zeros = explode_range(themed.select("theme").distinct(), "period", first, last).withColumn("count", F.lit(0))
+    filled = union_all(zeros, themed).groupBy("theme", "period").agg(F.sum("count").alias("broadcasts"))
+    previous = F.lag("broadcasts").over(Window.partitionBy("theme").orderBy("period"))
+    return filled.withColumn("change", F.col("broadcasts") - previous)
+
+
+def hourly_evolution(broadcasts: DataFrame) -> DataFrame:
+    """Each theme's broadcasts in every hour of the history, with the change from the hour before."""
+    start = period_start(F.col("period"), HOUR).alias("hour_start")
+    return _with_change(_per_period(broadcasts, HOUR)).select(start, "theme", "broadcasts", "change")
+
+
+def evolution(broadcasts: DataFrame) -> DataFrame:
+    """Each theme's broadcasts in every day and week of the history, with the change from the period before."""
+    daily = _per_period(broadcasts, DAY)
 
     def series(grain: str, days: int) -> DataFrame:
-        def period(day: Column) -> Column:
-            return F.floor((day - _FIRST_MONDAY) / days)
-
-        zeros = explode_range(themed.select("theme").distinct(), "period", period(first_day), period(last_day))
-        previous = F.lag("broadcasts").over(Window.partitionBy("theme").orderBy("period"))
-        return (
-            union_all(zeros.withColumn("count", F.lit(0)), themed.withColumn("period", period(F.col("day"))))
-            .groupBy("theme", "period")
-            .agg(F.sum("count").alias("broadcasts"))
-            .select(
-                F.lit(grain).alias("grain"),
-                F.date_from_unix_date((F.col("period") * days + _FIRST_MONDAY).cast("int")).alias("period_start"),
-                "theme",
-                "broadcasts",
-                (F.col("broadcasts") - previous).alias("change"),
-            )
-        )
+        periods = _with_change(daily.withColumn("period", F.floor((F.col("period") - _FIRST_MONDAY) / days)))
+        start = F.date_from_unix_date((F.col("period") * days + _FIRST_MONDAY).cast("int")).alias("period_start")
+        return periods.select(F.lit(grain).alias("grain"), start, "theme", "broadcasts", "change")
 
     return union_all(*(series(grain, days) for grain, days in GRAIN_DAYS.items()))
 

@@ -11,14 +11,16 @@ from functools import partial
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from aircheck.jobs import broadcasts, collect, dashboard, episodes, history
+from aircheck.analytics import index_questions
+from aircheck.analytics.documents import matching
+from aircheck.jobs import broadcasts, collect, dashboard, episodes, history, search_index
 from aircheck.plans import named_queries
 from aircheck.session import build_session
 from aircheck.sources import kafka
 from aircheck.sources.inputs import read_path, stream_path
 from aircheck.streaming import trends
-from aircheck.streaming.ingest import Indexer, Publisher, SnapshotLog
-from aircheck.streaming.job import CYCLE_SECONDS
+from aircheck.streaming.dashboard import LiveDashboard
+from aircheck.streaming.ingest import Indexer, Publisher, SnapshotLog, read_index
 from aircheck.streaming.lateness import LatenessAudit
 from aircheck.streaming.offline import OfflineAlerts
 from aircheck.streaming.realtime import RealtimeAnalytics
@@ -47,7 +49,7 @@ def broker(url: str) -> Callable[[DataFrame], None]:
 
 
 def _keep_daily_store(snapshots: DataFrame, output: str, today: date, **options: int) -> DataFrame:
-    """Fill the daily store if it is new, drop its expired days and clear overwritten rows out of the rest."""
+    """Add new rows to the daily store, drop its expired days and clear overwritten rows out of the rest."""
     return history.apply_retention(history.store_by_day(snapshots, f"{output}/daily_store"), today, **options)
 
 
@@ -56,6 +58,21 @@ def _load_broadcasts(snapshots: DataFrame, output: str, today: date) -> DataFram
     return broadcasts.BroadcastLoader(snapshots, output).run(until=today - timedelta(days=1))
 
 
+def _query_index(
+    spark: SparkSession,
+    output: str,
+    station_id: str | None = None,
+    brand: str | None = None,
+    content_type: str | None = None,
+    theme: str | None = None,
+    **options: object,
+) -> DataFrame:
+    """Count the matching documents of an existing live index, rank their facets and list the recent ones."""
+    fields = {"station_id": station_id, "station_brand": brand, "content_type": content_type}
+    shown = matching(read_index(spark, output), theme, **fields)
+    return index_questions.summary(shown, **options).orderBy("question", "place")
+
+
 @dataclass(frozen=True)
 class Command:
     """A job called with its input ``tables``, the output location and ``options``. A stream's first table streams."""
@@ -80,13 +97,24 @@ BATCH_COMMANDS = {
     ),
     "term-index": Command(episodes.build_term_index, ["snapshots", "lexicon"]),
     "register-podcasts": Command(episodes.register_podcasts, ["snapshots", "known_episodes"]),
+    "weekly-report": Command(broadcasts.report_weekly_shows, ["catalog_responses"]),
+    "index-notes": Command(search_index.index_notes, ["episode_notes", "lexicon"], ["compact"]),
+}
+
+# These read only what a job has left in its output, and take the session in place of input tables.
+LOOKUP_COMMANDS = {
+    "query-index": Command(
+        _query_index, [], ["now", "minutes", "facets", "count", "station_id", "brand", "content_type", "theme"]
+    ),
+    "search": Command(search_index.search_notes, [], ["text", "count"]),
 }
 
 STREAM_COMMANDS = {
-    "publish": Command(Publisher, ["grid_responses", "stations"], ["forward"]),
+    "publish": Command(Publisher, ["grid_responses", "stations"], ["forward", "backdate"]),
     "index": Command(Indexer, ["topic_messages", "brand_rules"], ["keep_every_step", "retention_days", "debug"]),
     "log-snapshots": Command(SnapshotLog, ["topic_messages"]),
     "realtime": Command(RealtimeAnalytics, ["topic_messages"], ["split"]),
+    "live-dashboard": Command(LiveDashboard, ["snapshots"], ["split", "station_id", "content_type", "theme"]),
     "late-data": Command(LatenessAudit, ["snapshots"], ["split"]),
     "station-activity": Command(trends.station_activity, ["snapshots"], ["split"]),
     "music-talk": Command(trends.music_talk_balance, ["snapshots"], ["split"]),
@@ -102,6 +130,7 @@ STREAM_COMMANDS = {
     "offline-alerts": Command(OfflineAlerts, ["snapshots", "stations"], ["silence_seconds"]),
 }
 
+_LOOKUP_ROWS = 10_000
 _QUERY_ARGUMENT_TYPES = {datetime: instant, date: date.fromisoformat, bool: boolean}
 
 
@@ -112,15 +141,20 @@ def _options() -> dict[str, dict]:
         "count": {"type": int, "help": "rows to keep per group"},
         "today": {"type": date.fromisoformat, "default": now.date(), "help": "the current UTC day"},
         "days": {"type": int, "help": "days to keep, counting today"},
-        "retention_days": {"type": int, "help": "days to keep, counting that of the latest arrival"},
-        "now": {"type": instant, "default": now, "help": "the refresh time"},
+        "retention_days": {"type": int, "help": "days to keep, counting the day of arrival"},
+        "now": {"type": instant, "default": now, "help": "the time to look back from"},
         "minutes": {"type": int, "help": "length of the view"},
         "station_id": {"help": "show only this station"},
         "content_type": {"help": "show only this content type"},
         "theme": {"help": "show only documents that list this theme"},
         "forward": {"type": broker, "metavar": "kafka://SERVERS/TOPIC", "help": "also send the messages to a broker"},
         "keep_every_step": {"action": "store_true", "help": "key documents by step as well as by station and poll"},
-        "debug": {"action": "store_true", "help": "print enriched events"},
+        "debug": {"action": "store_true", "help": "print every enriched event in the executors' output"},
+        "backdate": {"action": "store_true", "help": "let messages arrive at their poll time, as for old history"},
+        "brand": {"help": "show only this brand"},
+        "facets": {"nargs": "+", "metavar": "FIELD", "help": "the fields whose values are ranked"},
+        "text": {"required": True, "help": "the words to search for"},
+        "compact": {"action": "store_true", "help": "clear replaced texts out of the index afterwards"},
         "split": {"choices": list(SPLITS), "help": "how the tables are partitioned"},
         "min_stations": {"type": int, "help": "stations that it takes to raise an alert"},
         "silence_seconds": {"type": int, "help": "silence that it takes to raise an alert"},
@@ -155,7 +189,7 @@ def build_parser() -> argparse.ArgumentParser:
             )
 
     options = _options()
-    for name, command in (BATCH_COMMANDS | STREAM_COMMANDS).items():
+    for name, command in (BATCH_COMMANDS | LOOKUP_COMMANDS | STREAM_COMMANDS).items():
         sub = _subcommand(commands, name, command.job)
         for table in command.tables:
             sub.add_argument(_flag(table), required=True, metavar="LOCATION")
@@ -164,7 +198,7 @@ def build_parser() -> argparse.ArgumentParser:
         for option in command.options:
             sub.add_argument(_flag(option), **{"default": argparse.SUPPRESS, **options[option]})
         if name in STREAM_COMMANDS:
-            sub.add_argument("--interval", type=int, default=CYCLE_SECONDS, help="seconds per cycle (%(default)s)")
+            sub.add_argument("--interval", type=int, help="seconds per cycle: 300, or 60 for the dashboard")
             sub.add_argument("--once", action="store_true", help="catch up with the input and stop")
     return parser
 
@@ -189,10 +223,13 @@ def _open_source(spark: SparkSession, args: argparse.Namespace, table: str) -> D
 
 
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
-    command = (BATCH_COMMANDS | STREAM_COMMANDS)[args.command]
+    command = (BATCH_COMMANDS | LOOKUP_COMMANDS | STREAM_COMMANDS)[args.command]
+    options = {name: getattr(args, name) for name in command.options if name in args}
+    if args.command in LOOKUP_COMMANDS:
+        command.job(spark, args.output, **options).show(_LOOKUP_ROWS, truncate=False)
+        return
     source, *lookups = command.tables
     inputs = [_open_source(spark, args, source), *(read_path(spark, getattr(args, name), name) for name in lookups)]
-    options = {name: getattr(args, name) for name in command.options if name in args}
     outcome = command.job(*inputs, args.output, **options)
     if args.command in BATCH_COMMANDS:
         outcome.show(truncate=40)

@@ -6,9 +6,12 @@ from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from aircheck.analytics.airtime import weekly_shows
 from aircheck.functions.content import duration_s, title
 from aircheck.functions.times import utc_date
+from aircheck.ingest.catalog import shows
 from aircheck.ingest.history import BROADCAST_KEY, SIGHTING_ORDER, broadcasts_with_sightings
 from aircheck.operators.ranking import latest
 from aircheck.sources.files import Folder
@@ -17,6 +20,9 @@ from aircheck.sources.workspace import run_folder
 
 log = logging.getLogger(__name__)
 
+_LOADS = "load_date date, inserted bigint, updated bigint, stale bigint, stored bigint, is_open boolean"
+_IS_CLOSED = "is_open IS NOT TRUE"
+
 
 def build_broadcasts(snapshots: DataFrame, output: str) -> DataFrame:
     """Write the table ``broadcasts``: one whole document per broadcast, split by the day on which it starts."""
@@ -26,6 +32,12 @@ def build_broadcasts(snapshots: DataFrame, output: str) -> DataFrame:
     return save(rows, f"{output}/broadcasts", "broadcast_date")
 
 
+def report_weekly_shows(catalog_responses: DataFrame, output: str, stored: DataFrame | None = None) -> DataFrame:
+    """Replace the table ``weekly_shows`` by a report on the table ``broadcasts`` that is stored beside it."""
+    stored = stored or catalog_responses.sparkSession.read.parquet(f"{output}/broadcasts")
+    return save(weekly_shows(stored, shows(catalog_responses)), f"{output}/weekly_shows")
+
+
 class BroadcastLoader:
     """Merges the snapshots into the table ``broadcasts`` by UTC day of arrival, and logs each day in ``loads``.
 
@@ -40,14 +52,18 @@ class BroadcastLoader:
             {"first_load_date": arrival_day, "load_date": arrival_day, "broadcast_date": utc_date("broadcast_start")}
         )
         self.table = Table(self._spark, f"{output}/broadcasts", self._arrivals.schema, "broadcast_date")
-        log_schema = self._outcomes(self._arrivals, date.min.isoformat(), 0).schema
-        self._loads = Table(self._spark, f"{output}/loads", log_schema, "load_date")
+        self._loads = Table(self._spark, f"{output}/loads", StructType.fromDDL(_LOADS), "load_date")
 
     def run(self, until: date | None = None) -> DataFrame:
-        """Load the unfinished days up to ``until``, the last day whose rows have all arrived; return the log."""
-        pending = self._arrivals
-        if finished := self._loads.partitions():
-            pending = pending.where(F.col("received_at") >= _end_of(date.fromisoformat(max(finished))))
+        """Load the unfinished days up to ``until``, the last day whose rows have all arrived; return the log.
+
+        Without ``until`` the newest day may still gain rows, so it stays open and the next run merges it again.
+        """
+        self._loads.recover()
+        finished, stored = self._loads.read().where(_IS_CLOSED).agg(F.max("load_date"), F.max("stored")).first()
+        pending, stored = self._arrivals, stored or 0
+        if finished:
+            pending = pending.where(F.col("received_at") >= _end_of(finished))
         if until:
             pending = pending.where(F.col("received_at") < _end_of(until))
         daily_latest = latest(pending, [*BROADCAST_KEY, "load_date"], SIGHTING_ORDER)
@@ -56,9 +72,10 @@ class BroadcastLoader:
         days = candidates.groupBy(F.col("load_date").cast("string")).agg(
             F.count("*"), F.collect_set(self.table.partition_name())
         )
-        for day, count, touched in sorted(days.collect()):
+        loads = sorted(days.collect())
+        for day, count, touched in loads:
             self.merge(candidates.where(F.col("load_date") == day), touched)
-            self._loads.append(self._outcomes(self.table.read(), day, count), regroup=False)
+            stored = self._log(day, count, touched, stored, is_open=not until and day == loads[-1][0])
             log.info("Loaded the %d broadcasts that arrived on %s", count, day)
         scratch.remove()
         return self.report()
@@ -80,20 +97,16 @@ class BroadcastLoader:
 
     def report(self) -> DataFrame:
         """One row per loaded day: its candidates by outcome and the size of the table afterwards."""
-        return self._loads.read()
-
-    @staticmethod
-    def _outcomes(stored: DataFrame, day: str, candidates: int) -> DataFrame:
-        """Read off the merged rows what a load did, which gives the same answer if the merge was repeated."""
-        inserted = F.count_if(F.col("first_load_date") == day)
-        won = F.count_if(F.col("load_date") == day)
-        return stored.agg(
-            F.lit(day).cast("date").alias("load_date"),
-            inserted.alias("inserted"),
-            (won - inserted).alias("updated"),
-            (candidates - won).alias("stale"),
-            F.count("*").alias("stored"),
-        )
+        return self._loads.read().drop("is_open")
+
+    def _log(self, day: str, candidates: int, touched: Iterable[str], stored: int, is_open: bool) -> int:
+        """Log a day and return the table's new size. Read off the merged rows, a repeated merge counts the same."""
+        counts = F.count_if(F.col("first_load_date") == day), F.count_if(F.col("load_date") == day)
+        inserted, won = self.table.read(touched).agg(*counts).first()
+        values = zip(self._loads.schema, (day, inserted, won - inserted, candidates - won, stored + inserted, is_open))
+        entry = [F.lit(value).cast(field.dataType).alias(field.name) for field, value in values]
+        self._loads.rewrite([day], lambda _: self._spark.range(1, numPartitions=1).select(*entry))
+        return stored + inserted
 
 
 def _end_of(day: date) -> datetime:

@@ -1,6 +1,7 @@
 """The tables behind the live dashboard."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from aircheck.functions.times import to_iso
 from aircheck.ingest.history import BROADCAST_KEY, documents
 from aircheck.operators.rows import union_all
 from aircheck.sources.tables import save
-from aircheck.sources.workspace import checkpointed
+from aircheck.sources.workspace import checkpointed, run_together
 
 VIEW_MINUTES = 15
 
@@ -39,12 +40,25 @@ def refresh_dashboard(
     """Replace the table of each panel with its counts for the ``minutes`` up to ``now``; return them together."""
     in_view = polled_since(snapshots, now, minutes).where(F.col("snapshot_time") <= F.lit(now))
     shown = matching(documents(in_view), theme, station_id=station_id, content_type=content_type)
-    panels = _panel_labels()
-    labelled = [F.struct(F.lit(panel).alias("panel"), labels.alias("labels")) for panel, labels in panels.items()]
-    counts = checkpointed(
-        shown.select(F.struct(*BROADCAST_KEY).alias("broadcast"), F.inline(F.array(*labelled)))
+    return save_panels(panel_counts(shown), output)
+
+
+def panel_counts(shown: DataFrame, *by: str) -> DataFrame:
+    """The documents and distinct broadcasts under each label of each panel."""
+    panels = _panel_labels().items()
+    labelled = [F.struct(F.lit(panel).alias("panel"), labels.alias("labels")) for panel, labels in panels]
+    return (
+        shown.select(*by, *BROADCAST_KEY, F.inline(F.array(*labelled)))
         .withColumn("label", F.explode("labels"))
-        .groupBy("panel", "label")
-        .agg(F.count("*").alias("documents"), F.count_distinct("broadcast").alias("broadcasts"))
+        .groupBy(*by, "panel", "label", *BROADCAST_KEY)
+        .count()
+        .groupBy(*by, "panel", "label")
+        .agg(F.sum("count").alias("documents"), F.count("*").alias("broadcasts"))
     )
-    return union_all(*(save(counts.where(F.col("panel") == panel), f"{output}/{panel}") for panel in panels))
+
+
+def save_panels(counts: DataFrame, output: str) -> DataFrame:
+    """Replace the table of each panel with its part of ``counts``, and return the tables together."""
+    counts = checkpointed(counts)
+    saves = (partial(save, counts.where(F.col("panel") == panel), f"{output}/{panel}") for panel in _panel_labels())
+    return union_all(*run_together(counts.sparkSession, *saves))

@@ -3,14 +3,13 @@
 import logging
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aircheck.functions.times import utc_date
 from aircheck.ingest import messages
 from aircheck.ingest.enrich import enrich
 from aircheck.ingest.history import DOCUMENT_KEY, documents
-from aircheck.operators.joins import with_key_flag
 from aircheck.operators.rows import union_all
 from aircheck.sources.tables import KeyedTable, Table, save
 from aircheck.sources.workspace import checkpointed
@@ -25,10 +24,10 @@ def _with_day(rows: DataFrame) -> DataFrame:
 
 
 def store_by_day(snapshots: DataFrame, path: str) -> KeyedTable:
-    """The daily store at ``path``, filled with all rows of ``snapshots`` unless an earlier run did that."""
+    """The daily store at ``path``, extended by the rows of ``snapshots`` that it lacks."""
     rows = _with_day(snapshots)
     store = KeyedTable(rows.sparkSession, path, rows.schema, "snapshot_date", DOCUMENT_KEY, ["seq"])
-    store.fill_once(rows, resolved=False)
+    store.extend(rows)
     return store
 
 
@@ -45,7 +44,8 @@ def drop_expired(store: Table, today: date, days: int = RETENTION_DAYS) -> date:
 def apply_retention(store: KeyedTable, today: date, days: int = RETENTION_DAYS) -> DataFrame:
     """Drop the expired days and clear overwritten rows out of the others.
 
-    Returns each day's row counts before and after, both read from the store.
+    Returns each day's row counts before and after, both read from the store, and whether a dropped day's files
+    are ``left_on_disk`` because an earlier run wrote them.
     """
     store.recover()
     before = checkpointed(store.read_all_versions().groupBy("snapshot_date").agg(F.count("*").alias("rows_before")))
@@ -62,38 +62,38 @@ def apply_retention(store: KeyedTable, today: date, days: int = RETENTION_DAYS)
         before.join(after, "snapshot_date", "left")
         .fillna(0)
         .select("snapshot_date", action.alias("action"), "rows_before", "rows_after", "stations_after")
+        .withColumn("left_on_disk", store.partition_name().isin(*store.expired()))
     )
 
 
 def merge_messages(snapshots: DataFrame, topic: DataFrame, output: str) -> DataFrame:
     """Upsert the topic's valid messages into the daily table ``documents`` and quarantine the others.
 
-    The table starts as the documents of ``snapshots``. Its key keeps every step of a poll; a message beats a
-    stored snapshot, and a later offset beats an earlier one. Only the days that messages fall on are
-    rewritten. ``action`` tells what became of each document compared with the snapshots.
+    The table also takes the documents of ``snapshots`` that it lacks. Its key keeps every step of a poll; a message
+    beats a snapshot, and a later offset beats an earlier one. Only the days that new rows fall on are rewritten.
+    ``action`` tells what became of each document compared with the snapshots.
     """
-    history = _with_day(messages.as_decoded(documents(snapshots))).withColumns(
+    history = _with_day(messages.as_decoded(snapshots)).withColumns(
         {"msg_offset": F.lit(None).cast("bigint"), "action": F.lit("kept")}
     )
-    table = KeyedTable(
-        snapshots.sparkSession, f"{output}/documents", history.schema, "snapshot_date", DOCUMENT_KEY, ["msg_offset"]
-    )
-    table.fill_once(history, resolved=True)
+    spark, version = snapshots.sparkSession, ["msg_offset", "seq"]
+    table = KeyedTable(spark, f"{output}/documents", history.schema, "snapshot_date", DOCUMENT_KEY, version)
+    # A message that wins inherits the number of the snapshot that it beat, so both sources stay known.
+    last_seq = F.max("seq").over(Window.partitionBy(*DOCUMENT_KEY, "snapshot_date"))
+    action = F.when(F.isnull("msg_offset"), "kept").when(F.isnull("last_seq"), "inserted").otherwise("updated")
+
+    def merge(new: DataFrame) -> None:
+        def merged(stored: DataFrame) -> DataFrame:
+            winners = table.resolve(union_all(stored, new).withColumn("last_seq", last_seq))
+            return winners.withColumns({"action": action, "seq": F.col("last_seq")}).drop("last_seq")
+
+        table.rewrite(table.partitions_of(new), merged)
 
+    table.recover()
+    merge(table.newer(history, "seq"))
     decoded = checkpointed(messages.decode(topic))
     quarantine(decoded, f"{output}/rejects")
-    incoming = table.resolve(_with_day(messages.accepted(decoded)))
-
-    def merged(stored: DataFrame) -> DataFrame:
-        from_snapshots = stored.where(F.col("action") != "inserted")
-        labelled = (
-            with_key_flag(incoming, from_snapshots, DOCUMENT_KEY, "is_update")
-            .withColumn("action", F.when(F.col("is_update"), "updated").otherwise("inserted"))
-            .drop("is_update")
-        )
-        return table.resolve(union_all(stored, labelled))
-
-    table.rewrite(table.partitions_of(_with_day(messages.accepted(decoded))), merged)
+    merge(table.newer(_with_day(messages.accepted(decoded)), "msg_offset"))
     return table.read()
 
 

@@ -87,12 +87,6 @@ def overlap_join(
     )
 
 
-def with_key_flag(rows: DataFrame, known: DataFrame, key: Sequence[str], name: str) -> DataFrame:
-    """Add whether the row's key occurs in ``known``, with nulls matching."""
-    keys = known.select(F.struct(*key).alias("_key"), F.lit(True).alias(name)).distinct()
-    return rows.join(keys, F.struct(*key) == F.col("_key"), "left").drop("_key").fillna(False, name)
-
-
 def without_keys(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key doesn't occur in ``known``, with nulls matching."""
     keys = known.select(F.struct(*key).alias("_key")).distinct()

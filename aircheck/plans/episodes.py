@@ -1,11 +1,16 @@
 """Queries on episodes: keyword search, people, tone and podcasts."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aircheck.analytics import editorial, search
 from aircheck.functions import french
 from aircheck.ingest.history import episodes
 from aircheck.jobs.episodes import build_term_index, register_podcasts
+from aircheck.jobs.search_index import SearchIndex
+from aircheck.operators.rows import union_all
 from aircheck.plans.loaders import load_snapshots
 from aircheck.sources.inputs import read_table, read_tables
 from aircheck.sources.workspace import run_folder
@@ -54,3 +59,16 @@ def new_podcast_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the podcast episodes that the registry doesn't know, and write a registry that does."""
     registry = read_table(spark, data_dir, "known_episodes")
     return register_podcasts(load_snapshots(spark, data_dir), registry, run_folder(spark, "podcasts"))
+
+
+def search_index_upkeep(
+    spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2026, 3, 9, tzinfo=UTC)
+) -> DataFrame:
+    """Index the episode notes that arrived before ``cutoff`` and then the rest, searching after each load."""
+    notes, searches, lexicon = read_tables(spark, data_dir, "episode_notes", "note_searches", "lexicon")
+    index, answers = SearchIndex(spark, run_folder(spark, "search-index")), []
+    is_early = F.col("received_at") < cutoff
+    for load_no, is_loaded in enumerate([is_early, ~is_early], start=1):
+        index.load(notes.where(is_loaded), lexicon)
+        answers.append(index.search(searches).select(F.lit(load_no).alias("load_no"), "*"))
+    return union_all(*answers)

@@ -86,3 +86,24 @@ SELECT podcast_episode.id AS podcast_id, snapshot_time AS first_seen, station_id
 FROM snapshots
 WHERE podcast_episode.id IS NOT NULL AND podcast_episode.id NOT IN (SELECT podcast_id FROM known_episodes)
 QUALIFY row_number() OVER (PARTITION BY podcast_episode.id ORDER BY snapshot_time, seq) = 1"""
+
+SEARCH_INDEX_UPKEEP = f"""WITH notes AS (
+    SELECT * FROM episode_notes, (VALUES (1), (2)) loads(load_no)
+    WHERE load_no = 2 OR received_at < TIMESTAMPTZ '2026-03-09 00:00:00+00'
+    QUALIFY row_number() OVER (PARTITION BY load_no, episode_no ORDER BY revised_at DESC, note_id DESC) = 1
+), terms AS (
+    SELECT load_no, episode_no, unnest({_tokens("concat_ws(' ', title, description)")}) AS term FROM notes
+), counted AS (
+    SELECT load_no, episode_no, term, count(*) AS f, count(*) OVER (PARTITION BY load_no, term) AS n,
+        sum(count(*)) OVER (PARTITION BY load_no, episode_no) / sum(count(*)) OVER (PARTITION BY load_no) AS share
+    FROM terms WHERE term NOT IN (SELECT word FROM lexicon WHERE is_stop) GROUP BY load_no, episode_no, term
+), scored AS (
+    SELECT load_no, search_id, episode_no,
+        sum(ln(1 + (total - n + 0.5) / (n + 0.5)) * 2.2 * f / (f + 1.2 * (0.25 + 0.75 * share * total))) AS score
+    FROM counted JOIN (SELECT load_no, count(*) AS total FROM notes GROUP BY ALL) USING (load_no)
+    JOIN (SELECT DISTINCT search_id, unnest({_tokens("query_text")}) AS term FROM note_searches) USING (term)
+    GROUP BY ALL
+)
+SELECT load_no, search_id, (row_number() OVER (hits ORDER BY round(score, 6) DESC, episode_no))::INT AS place,
+    episode_no, score, count(*) OVER hits AS total_hits
+FROM scored WINDOW hits AS (PARTITION BY load_no, search_id) QUALIFY place <= 10"""

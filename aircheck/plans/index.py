@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aircheck.analytics import documents as reports
-from aircheck.analytics import live, monitoring
+from aircheck.analytics import index_questions, live, monitoring
 from aircheck.ingest.history import broadcasts, documents
 from aircheck.ingest.stations import attach_brand
 from aircheck.jobs import history
 from aircheck.jobs.dashboard import refresh_dashboard
 from aircheck.plans.loaders import load_snapshots
-from aircheck.sources.inputs import read_table, read_tables
+from aircheck.sources.inputs import read_table, read_tables, stream_table
 from aircheck.sources.workspace import run_folder
+from aircheck.streaming.ingest import Indexer
 
 # The instant that the live views show unless they are given another. No query reads the wall clock.
 DEFAULT_NOW = datetime(2026, 3, 13, 12, 20, tzinfo=UTC)
@@ -26,7 +27,7 @@ def _branded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def index_retention(spark: SparkSession, data_dir: str, today: date = date(2026, 3, 15)) -> DataFrame:
     """Store the snapshots by day, drop the days beyond a week and clear overwritten rows out of the rest."""
     store = history.store_by_day(load_snapshots(spark, data_dir), run_folder(spark, "daily-store"))
-    return history.apply_retention(store, today)
+    return history.apply_retention(store, today).drop("left_on_disk")
 
 
 def reindex_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,3 +149,11 @@ def grid_range_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     requests, snapshots = read_tables(spark, data_dir, "grid_requests", "snapshots")
     answer = ("seq", "station_id", "step_id", "content_type", "broadcast_start", "broadcast_end")
     return live.answer_range_requests(requests, broadcasts(snapshots).select(*answer)).select("request_id", *answer)
+
+
+def live_index_queries(spark: SparkSession, data_dir: str, brand: str = "Talvre Pays") -> DataFrame:
+    """Fill the live index from the topic, and answer count, facet, recency and brand questions from it."""
+    topic = stream_table(spark, data_dir, "topic_messages")
+    index = Indexer(topic, read_table(spark, data_dir, "brand_rules"), run_folder(spark, "index")).drain()
+    of_brand = index_questions.newest_ids(reports.matching(index, station_brand=brand), "brand_filter", 1)
+    return index_questions.summary(index).unionByName(of_brand)

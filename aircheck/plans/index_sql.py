@@ -1,6 +1,6 @@
 """The exact queries of ``index`` stated in DuckDB's SQL, with their default arguments."""
 
-from aircheck.plans.common_sql import BRAND, BROADCASTS, DOCUMENTS, TITLE, scrubbed
+from aircheck.plans.common_sql import BRAND, BROADCASTS, DOCUMENTS, MESSAGES, TITLE, scrubbed
 
 _NOW = "TIMESTAMPTZ '2026-03-13 12:20:00+00'"
 
@@ -144,3 +144,22 @@ SELECT request_id, seq, station_id, step_id, content_type, broadcast_start, broa
 FROM asked JOIN broadcasts USING (station_id)
 WHERE low <= high AND high < low + INTERVAL 24 HOUR AND duration_s IS NOT NULL
     AND broadcast_start <= high AND broadcast_end >= low"""
+
+LIVE_INDEX_QUERIES = f"""WITH {MESSAGES}, indexed AS (
+    SELECT station_id || '_' || (doc ->> 'snapshot_time') AS id, date_trunc('millisecond', snapshot_time) AS polled,
+        {scrubbed("content_type")} AS kind, {BRAND} AS brand, json_type(doc, '$.geo_location') = 'OBJECT' AS is_located
+    FROM messages QUALIFY row_number() OVER (PARTITION BY id ORDER BY msg_offset DESC) = 1
+), facets AS (
+    SELECT 'content_type' AS question, kind AS term FROM indexed
+    UNION ALL SELECT 'station_brand', {scrubbed("brand")} FROM indexed
+), hits AS (
+    SELECT 'recent' AS question, 10 AS size, id, polled FROM indexed
+    WHERE polled >= (SELECT max(polled) FROM indexed) - INTERVAL 5 MINUTE
+    UNION ALL SELECT 'brand_filter', 1, id, polled FROM indexed WHERE brand = 'Talvre Pays'
+)
+SELECT 'count' AS question, 1 AS place, 'all' AS term, count(*) AS documents FROM indexed
+UNION ALL SELECT 'count', 2, 'with_location', count(*) FILTER (is_located) FROM indexed
+UNION ALL SELECT question, (row_number() OVER (PARTITION BY question ORDER BY count(*) DESC, term))::INT AS place,
+    term, count(*) FROM facets WHERE term IS NOT NULL GROUP BY question, term QUALIFY place <= 10
+UNION ALL SELECT question, (row_number() OVER (PARTITION BY question ORDER BY polled DESC, id))::INT AS place,
+    id, count(*) OVER (PARTITION BY question) FROM hits QUALIFY place <= size"""

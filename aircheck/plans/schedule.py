@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aircheck.analytics import airtime, forecast, monitoring
 from aircheck.ingest.stations import attach_brand
-from aircheck.jobs.broadcasts import BroadcastLoader, build_broadcasts
+from aircheck.jobs.broadcasts import BroadcastLoader, build_broadcasts, report_weekly_shows
 from aircheck.plans.loaders import load_broadcasts
 from aircheck.sources.inputs import read_table
 from aircheck.sources.workspace import run_folder
@@ -104,3 +104,10 @@ def next_content_model(
 ) -> DataFrame:
     """Learn from the schedule before ``cutoff`` what kind of content comes next, and predict the rest."""
     return forecast.backtest_next_content(load_broadcasts(spark, data_dir), cutoff)
+
+
+def weekly_show_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the broadcasts, and report from that table each show's weekly airtime, reach and podcast share."""
+    output = run_folder(spark, "weekly-shows")
+    stored = build_broadcasts(read_table(spark, data_dir, "snapshots"), output)
+    return report_weekly_shows(read_table(spark, data_dir, "catalog_responses"), output, stored)

@@ -5,9 +5,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aircheck.sources.inputs import ALL_FILES, read_table, stream_table
+from aircheck.sources.inputs import read_table, stream_table
 from aircheck.sources.workspace import run_folder
 from aircheck.streaming import trends
+from aircheck.streaming.dashboard import LiveDashboard
 from aircheck.streaming.ingest import Indexer, Publisher, SnapshotLog
 from aircheck.streaming.job import StreamJob
 from aircheck.streaming.lateness import LatenessAudit
@@ -108,11 +109,8 @@ def stream_podcast_availability(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def stream_closed_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Emit each station's on-air metrics once and for good, for the windows that the watermark has closed.
-
-    A stored table is in no order of arrival, so it is taken in one micro-batch, of which no row can be dropped.
-    """
-    snapshots = stream_table(spark, data_dir, "snapshots", max_files=ALL_FILES)
+    """Emit each station's on-air metrics once and for good, for the windows that the watermark has closed."""
+    snapshots = stream_table(spark, data_dir, "snapshots")
     return ClosedWindowMetrics(snapshots, run_folder(spark, "closed-windows")).drain()
 
 
@@ -134,3 +132,8 @@ def stream_offline_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert when a monitored station is silent for over 15 minutes, and close it on its return."""
     snapshots = stream_table(spark, data_dir, "snapshots")
     return OfflineAlerts(snapshots, read_table(spark, data_dir, "stations"), run_folder(spark, "offline")).drain()
+
+
+def stream_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the dashboard's panels every minute with what had arrived, and give the history of all refreshes."""
+    return _backfill_windows(spark, data_dir, LiveDashboard)

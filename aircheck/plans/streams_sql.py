@@ -116,3 +116,18 @@ STREAM_OFFLINE_ALERTS = f"""WITH {ON_TIME}, polls AS (
 SELECT * FROM polls
 WHERE coalesce(recovered_at, (SELECT max(snapshot_time) FROM on_time)) > alert_at
     AND station_id IN (SELECT station_id FROM stations WHERE monitored)"""
+
+STREAM_DASHBOARD_REFRESH = """WITH shown AS (
+    SELECT *, date_trunc('minute', snapshot_time) + to_minutes(age) AS refresh_at,
+        (station_id, step_id, broadcast_start) AS step
+    FROM snapshots, range(16) ages(age) WHERE refresh_at >= greatest(received_at, snapshot_time)
+    QUALIFY row_number() OVER (
+        PARTITION BY refresh_at, station_id, snapshot_time, step_id, broadcast_start ORDER BY seq DESC) = 1
+), labelled AS (
+    SELECT refresh_at, 'station' AS panel, station_id AS label, step FROM shown
+    UNION ALL SELECT refresh_at, 'content', content_type, step FROM shown
+    UNION ALL SELECT refresh_at, 'theme', unnest(list_distinct(themes)), step FROM shown
+    UNION ALL SELECT refresh_at, 'map', station_id, step FROM shown WHERE is_local_station AND geo_location IS NOT NULL
+    UNION ALL SELECT refresh_at, 'timeline', strftime(snapshot_time, '%H:%M'), step FROM shown
+)
+SELECT refresh_at, panel, label, count(*) AS documents, count(DISTINCT step) AS broadcasts FROM labelled GROUP BY ALL"""

@@ -67,3 +67,8 @@ def similar_shows(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_similar_shows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find for each show up to five closely related shows in any network, by MinHash."""
     return recommend.close_shows(load_snapshots(spark, data_dir))
+
+
+def hourly_theme_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart each theme hour by hour through the whole history, with the change from the hour before."""
+    return themes.hourly_evolution(load_broadcasts(spark, data_dir))

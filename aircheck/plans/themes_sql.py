@@ -117,3 +117,15 @@ SELECT network_id, show_id,
         AS place,
     similar_show_id, shared_themes, jaccard
 FROM pairs QUALIFY place <= 5"""
+
+HOURLY_THEME_EVOLUTION = f"""WITH {BROADCASTS}, timed AS (
+    SELECT date_trunc('hour', broadcast_start) AS hour_start, themes FROM broadcasts WHERE broadcast_start IS NOT NULL
+), aired AS (
+    SELECT hour_start, unnest(list_distinct(themes)) AS theme, 1 AS one FROM timed
+), hours AS (
+    SELECT unnest(generate_series(min(hour_start), max(hour_start), INTERVAL 1 HOUR)) AS hour_start FROM timed
+)
+SELECT hour_start, theme, count(one) AS broadcasts,
+    count(one) - lag(count(one)) OVER (PARTITION BY theme ORDER BY hour_start) AS change
+FROM hours CROSS JOIN (SELECT DISTINCT theme FROM aired) LEFT JOIN aired USING (hour_start, theme)
+GROUP BY hour_start, theme"""

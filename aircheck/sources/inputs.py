@@ -5,8 +5,7 @@ from pyspark.sql.types import StructType
 
 from aircheck.sources.files import Folder
 from aircheck.sources.schemas import TABLES
-
-ALL_FILES = 2**31 - 1
+from aircheck.sources.tables import without_expired
 
 _FILES_PER_CORE = 16
 
@@ -33,7 +32,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int |
 
 def read_path(spark: SparkSession, path: str, name: str, file_format: str = "parquet") -> DataFrame:
     """The files at ``path``, read with the declared schema of the table ``name``."""
-    return spark.read.schema(TABLES[name]).format(file_format).load(path)
+    return without_expired(spark.read.schema(TABLES[name]).format(file_format).load(path), Folder(spark, path))
 
 
 def stream_path(
@@ -54,4 +53,4 @@ def stream_path(
         "recursiveFileLookup": not any("=" in entry for entry in source.names()),
     }
     rows = spark.readStream.load(path, file_format, TABLES[name], **options)
-    return rows.select(*StructType.fromDDL(TABLES[name]).names)
+    return without_expired(rows, source).select(*StructType.fromDDL(TABLES[name]).names)

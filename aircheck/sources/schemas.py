@@ -52,4 +52,8 @@ TABLES = {
     "lexicon": "word string, polarity int, is_stop boolean",
     "personalities": "person_id bigint, full_name string",
     "saved_searches": "search_id bigint, query_text string",
+    "episode_notes": """
+        note_id bigint, episode_no bigint, revised_at timestamp, received_at timestamp, title string,
+        description string""",
+    "note_searches": "search_id bigint, query_text string",
 }

@@ -22,7 +22,6 @@ from aircheck.sources.files import Folder
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # Bookkeeping beside the data. Spark's readers skip names that start with an underscore.
-_FILLED = "_FILLED"
 _STAGED = "_STAGED"
 _PUBLISHED = "_PUBLISHED"
 _EMPTIED = "_EMPTIED"
@@ -41,6 +40,13 @@ def save(rows: DataFrame, path: str, partition: str | None = None, regroup: bool
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+def without_expired(rows: DataFrame, folder: Folder) -> DataFrame:
+    """Freshly read ``rows`` of a folder, but for those of the partitions that :meth:`Table.drop` left on disk."""
+    expired = [] if folder.is_file() else (folder / _EXPIRED).names()
+    partition = F.regexp_extract("_metadata.file_path", "=([^/]*)/[^/]*$", 1)
+    return rows.where(~partition.isin(expired)) if expired else rows
+
+
 class Table:
     """A Parquet table with one folder per value of the column ``partition``."""
 
@@ -55,6 +61,10 @@ class Table:
         """The partitions that the table holds."""
         return self._on_disk() - set((self.folder / _EXPIRED).names())
 
+    def expired(self) -> set[str]:
+        """The partitions that were dropped but are still on disk."""
+        return self._on_disk() & set((self.folder / _EXPIRED).names())
+
     def partition_name(self) -> Column:
         """The name of the partition that a row belongs to."""
         return F.coalesce(F.col(self.partition).cast("string"), F.lit(NULL_PARTITION))
@@ -125,6 +135,15 @@ class Table:
             (self.folder / _EXPIRED).mark(value)
         return [self._folder_of(value).path for value in sorted(dropped - self._created)]
 
+    def mark(self, partitions: Iterable[str], marker: str) -> None:
+        """Leave a marker in each of the partitions, where it stays until the partition is rewritten."""
+        for value in partitions:
+            self._folder_of(value).mark(marker)
+
+    def marked(self, partitions: Iterable[str], marker: str) -> set[str]:
+        """Those of the partitions that have the marker."""
+        return {value for value in partitions if self._folder_of(value).has(marker)}
+
     def _on_disk(self) -> set[str]:
         prefix = f"{self.partition}="
         names = [name for name in self.folder.names() if "=" in name]
@@ -196,7 +215,7 @@ class KeyedTable(Table):
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The current row of each key. Only partitions that may hold overwritten rows need a shuffle."""
         held = self._held(partitions)
-        unresolved = self._unresolved(held)
+        unresolved = self.marked(held, _HAS_OVERWRITTEN_ROWS)
         rows = self._scan(held - unresolved)
         return rows.unionByName(self.resolve(self._scan(unresolved))) if unresolved else rows
 
@@ -204,17 +223,19 @@ class KeyedTable(Table):
         """Every row on disk, overwritten or not."""
         return super().read()
 
-    def fill_once(self, rows: DataFrame, resolved: bool) -> None:
-        """Give the table its first rows, unless an earlier run has finished doing so.
+    def newer(self, rows: DataFrame, number: str) -> DataFrame:
+        """The rows for whose key the table holds no row with an equal or greater ``number``."""
+        held = self.read_all_versions().select(F.struct(*self.key).alias("_key"), F.col(number).alias("_held"))
+        return rows.join(held, (F.struct(*self.key) == F.col("_key")) & (F.col(number) <= F.col("_held")), "left_anti")
 
-        Rows that aren't ``resolved`` are a log in which keys may repeat, and are written as they come.
-        """
-        if self.folder.has(_FILLED):
-            return
-        self._write(rows, "overwrite", regroup=resolved)
-        if not resolved:
-            self._mark_unresolved(self.partitions())
-        self.folder.mark(_FILLED)
+    def extend(self, log: DataFrame) -> None:
+        """Append the rows of a log, in which keys may repeat, unless they have expired or the table is as new."""
+        self.recover()
+        new = self.newer(log.where(~self.partition_name().isin(*self.expired())), *self.version)
+        touched = self.partitions_of(new)
+        self._created |= touched - self._on_disk()
+        self.mark(touched, _HAS_OVERWRITTEN_ROWS)
+        self.append(new, regroup=False)
 
     def upsert(self, rows: DataFrame) -> None:
         """Upsert by appending, at a cost that doesn't depend on what is stored, as a stream needs it.
@@ -223,18 +244,11 @@ class KeyedTable(Table):
         """
         self.recover()
         if self.partitions():
-            self._mark_unresolved(self._held(self.partitions_of(rows)))
+            self.mark(self._held(self.partitions_of(rows)), _HAS_OVERWRITTEN_ROWS)
         self.append(self.resolve(rows))
 
     def compact(self) -> None:
         """Rewrite the partitions that may hold overwritten rows."""
         self.recover()
-        if unresolved := self._unresolved(self.partitions()):
+        if unresolved := self.marked(self.partitions(), _HAS_OVERWRITTEN_ROWS):
             self.rewrite(unresolved, self.resolve)
-
-    def _mark_unresolved(self, partitions: set[str]) -> None:
-        for value in partitions:
-            self._folder_of(value).mark(_HAS_OVERWRITTEN_ROWS)
-
-    def _unresolved(self, partitions: set[str]) -> set[str]:
-        return {value for value in partitions if self._folder_of(value).has(_HAS_OVERWRITTEN_ROWS)}

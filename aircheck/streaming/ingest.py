@@ -1,7 +1,7 @@
 """The continuous stages of ingestion: responses to the topic, and the topic to the index and the snapshot log."""
 
 from collections.abc import Callable
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,14 +13,13 @@ from aircheck.ingest.enrich import enrich
 from aircheck.ingest.responses import is_answered, normalize
 from aircheck.jobs.history import drop_expired, quarantine
 from aircheck.operators.rows import no_rows, spread
+from aircheck.operators.sequences import with_running_sum
 from aircheck.sources.inputs import table_path
 from aircheck.sources.schemas import TABLES
 from aircheck.sources.tables import KeyedTable, Table
-from aircheck.sources.workspace import cached, run_together
+from aircheck.sources.workspace import cached, checkpointed, run_together
 from aircheck.streaming.job import StreamJob
 
-# A message's offset is its response id followed by four digits of grid position, ample for an hour of steps.
-_OFFSETS_PER_RESPONSE = 10_000
 _PUBLISHED = f"{TABLES['topic_messages']}, response_id bigint, step_pos int, snapshot_date date"
 
 
@@ -33,18 +32,35 @@ class Publisher(StreamJob):
 
     ``forward`` is also given each batch of new messages, for example to send them to a broker. It is called
     before the table is written, so after a failure it may see a batch twice but never misses one.
+
+    Offsets go on from the highest in the topic. A message arrives at the time of its micro-batch, which Spark
+    keeps for a replay. With ``backdate`` it arrives at its poll instead, so that old polls don't count as late.
     """
 
     def __init__(
-        self, responses: DataFrame, stations: DataFrame, output: str, forward: Callable[[DataFrame], None] | None = None
+        self,
+        responses: DataFrame,
+        stations: DataFrame,
+        output: str,
+        forward: Callable[[DataFrame], None] | None = None,
+        backdate: bool = False,
     ):
-        super().__init__(responses.where(is_answered()).withColumn("snapshot_date", utc_date("fetched_at")), output)
+        stamps = {"snapshot_date": utc_date("fetched_at"), "published_at": F.current_timestamp()}
+        super().__init__(responses.where(is_answered()).withColumns(stamps), output)
         self._stations = stations
         self._forward = forward
+        self._backdate = backdate
         self.topic = Table(self.spark, f"{output}/topic", StructType.fromDDL(_PUBLISHED), "snapshot_date")
+        (self._next_offset,) = self.topic.read().agg(F.coalesce(F.max("msg_offset") + 1, F.lit(0))).first()
 
     def process(self, batch: DataFrame) -> None:
-        new_messages = self._messages(self.topic.unseen(batch, ["response_id"]))
+        stamp = batch.select(F.unix_micros("published_at")).first()
+        if stamp is None:
+            return
+        arrival = F.col("snapshot_time") if self._backdate else F.timestamp_micros(F.lit(stamp[0]))
+        envelope = {"received_at": arrival, "polled_at": F.col("snapshot_time")}
+        documents = normalize(self.topic.unseen(batch, ["response_id"]), self._stations)
+        new_messages = self._numbered(checkpointed(messages.encode(documents.withColumns(envelope))))
         if self._forward:
             self._forward(new_messages)
         self.topic.append(new_messages, regroup=False)
@@ -52,33 +68,42 @@ class Publisher(StreamJob):
     def result(self) -> DataFrame:
         return self.topic.read()
 
-    def _messages(self, responses: DataFrame) -> DataFrame:
-        envelope = {
-            "msg_offset": F.try_add(F.try_multiply("response_id", F.lit(_OFFSETS_PER_RESPONSE)), "step_pos"),
-            "received_at": F.col("snapshot_time"),
-            "snapshot_date": utc_date("snapshot_time"),
-        }
-        sent = messages.encode(normalize(responses, self._stations).withColumns(envelope))
-        return sent.sortWithinPartitions("snapshot_date", "received_at", "response_id", "step_pos")
+    def _numbered(self, sent: DataFrame) -> DataFrame:
+        """Give each response, in poll order, the next run of offsets that is long enough for its grid."""
+        grids = sent.groupBy("response_id", "polled_at").agg((F.max("step_pos") + 1).alias("size"))
+        ends = with_running_sum(grids.withColumn("all", F.lit(0)), "all", "polled_at", "response_id", "size", "end")
+        firsts = ends.select("response_id", (F.col("end") - F.col("size") + self._next_offset).alias("first"))
+        self._next_offset += grids.agg(F.sum("size")).first()[0] or 0
+        return (
+            sent.join(firsts, "response_id")
+            .withColumns({"msg_offset": F.col("first") + F.col("step_pos"), "snapshot_date": utc_date("polled_at")})
+            .select(*self.topic.schema.names)
+            .sortWithinPartitions("snapshot_date", "received_at", "response_id", "step_pos")
+        )
 
 
 class SnapshotLog(StreamJob):
-    """Appends each valid message once to the typed log ``snapshots``, so that ``output`` is a data folder."""
+    """Appends each valid message once to the typed log ``snapshots``, so that ``output`` is a data folder.
+
+    Invalid messages go to ``rejects``.
+    """
 
     def __init__(self, topic: DataFrame, output: str):
         super().__init__(topic, output)
-        self.table = Table(self.spark, table_path(output, "snapshots"), self._snapshots(topic).schema, "snapshot_date")
+        schema = self._snapshots(messages.decode(topic)).schema
+        self.table = Table(self.spark, table_path(output, "snapshots"), schema, "snapshot_date")
 
     def process(self, batch: DataFrame) -> None:
-        with cached(self._snapshots(batch.dropDuplicates(["msg_offset"]))) as snapshots:
-            self.table.append(self.table.unseen(snapshots, ["seq"]))
+        with cached(messages.decode(batch.dropDuplicates(["msg_offset"]))) as decoded:
+            quarantine(decoded, f"{self.output}/rejects")
+            self.table.append(self.table.unseen(self._snapshots(decoded), ["seq"]))
 
     def result(self) -> DataFrame:
         return self.table.read()
 
     @staticmethod
-    def _snapshots(topic: DataFrame) -> DataFrame:
-        snapshots = messages.as_snapshots(messages.accepted(messages.decode(topic)))
+    def _snapshots(decoded: DataFrame) -> DataFrame:
+        snapshots = messages.as_snapshots(messages.accepted(decoded))
         return snapshots.withColumn("snapshot_date", utc_date("snapshot_time"))
 
 
@@ -89,7 +114,8 @@ class Indexer(StreamJob):
     ``keep_every_step`` the id names the step as well. The greatest offset wins, whenever it arrives.
 
     A micro-batch only appends. Once per day of arrivals, and after catching up, overwritten rows are cleared
-    out. With ``retention_days``, days that are older than that at the latest arrival are dropped.
+    out. With ``retention_days``, older days are dropped, counting from the day of a batch's median arrival but
+    never from a day in the future. With ``debug``, the executors give every event to ``printer`` as JSON.
     """
 
     def __init__(
@@ -100,29 +126,30 @@ class Indexer(StreamJob):
         keep_every_step: bool = False,
         retention_days: int | None = None,
         debug: bool = False,
+        printer: Callable[[str], None] = print,
     ):
         super().__init__(topic, output)
         self._brand_rules = brand_rules
         self._keep_every_step = keep_every_step
         self._retention_days = retention_days
-        self._debug = debug
+        self._printer = printer if debug else None
         self._compacted_on = date.min
         schema = self._enriched(messages.decode(no_rows(self.spark, topic.schema))).schema
         self.index = _index_table(self.spark, output, schema)
 
     def process(self, batch: DataFrame) -> None:
         with cached(messages.decode(spread(batch))) as decoded:
-            (today,) = decoded.agg(utc_date(F.max("received_at"))).first()
+            (today,) = decoded.agg(utc_date(F.percentile_approx("received_at", 0.5))).first()
             if today is None:
                 return
             enriched = self._enriched(decoded)
             run_together(
                 self.spark, lambda: self.index.upsert(enriched), lambda: quarantine(decoded, f"{self.output}/rejects")
             )
-            if self._debug:
-                enriched.show(truncate=False, vertical=True)
+            if printer := self._printer:
+                enriched.select(F.to_json(F.struct("*"))).foreach(lambda event: printer(event[0]))
         if self._retention_days:
-            drop_expired(self.index, today, self._retention_days)
+            drop_expired(self.index, min(today, datetime.now(UTC).date()), self._retention_days)
         if today > self._compacted_on:
             self.index.compact()
             self._compacted_on = today
@@ -130,10 +157,8 @@ class Indexer(StreamJob):
     def result(self) -> DataFrame:
         return self.index.read()
 
-    def drain(self) -> DataFrame:
-        super().drain()
+    def settle(self) -> None:
         self.index.compact()
-        return self.result()
 
     def _enriched(self, decoded: DataFrame) -> DataFrame:
         enriched = enrich(messages.accepted(decoded), self._brand_rules, keep_verbatim=["document_id"])

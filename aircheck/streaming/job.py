@@ -28,11 +28,13 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    cycle_seconds = CYCLE_SECONDS
 
     def __init__(self, stream: DataFrame, output: str):
         self.spark = stream.sparkSession
         self.stream = stream
         self.output = output
+        self.is_catching_up = False
 
     @abstractmethod
     def process(self, batch: DataFrame) -> None:
@@ -42,13 +44,22 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's main table as it stands."""
 
-    def start(self, interval_seconds: int = CYCLE_SECONDS) -> StreamingQuery:
+    def settle(self) -> None:
+        """Do the work that micro-batches may put off while the job ``is_catching_up``."""
+
+    def start(self, interval_seconds: int | None = None) -> StreamingQuery:
         """Run a micro-batch every ``interval_seconds`` until stopped; after an overrun the next starts at once."""
-        return self._start(processingTime=f"{interval_seconds} seconds")
+        seconds = self.cycle_seconds if interval_seconds is None else interval_seconds
+        return self._start(processingTime=f"{seconds} seconds")
 
     def drain(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the result. A later run goes on from there."""
-        self._start(availableNow=True).awaitTermination()
+        self.is_catching_up = True
+        try:
+            self._start(availableNow=True).awaitTermination()
+        finally:
+            self.is_catching_up = False
+        self.settle()
         return self.result()
 
     def _start(self, **trigger: object) -> StreamingQuery:

@@ -38,10 +38,13 @@ class LatenessAudit(StreamJob):
         with cached(batch):
             run_together(
                 self.spark,
-                lambda: self._tables.update(batch.drop("late_row")),
+                lambda: self._tables.update(batch.drop("late_row"), self.is_catching_up),
                 lambda: set_aside(batch.where("is_late").select("late_row.*"), f"{self.output}/late_rows", "seq"),
             )
 
+    def settle(self) -> None:
+        self._tables.settle()
+
     def result(self) -> DataFrame:
         return self._tables.read()
 

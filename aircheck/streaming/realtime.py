@@ -73,11 +73,14 @@ class RealtimeAnalytics(StreamJob):
             late = messages.accepted(decoded).where(is_late())
             run_together(
                 self.spark,
-                lambda: self._tables.update(self._sightings(decoded)),
+                lambda: self._tables.update(self._sightings(decoded), self.is_catching_up),
                 lambda: quarantine(decoded, f"{self.output}/rejects"),
                 lambda: set_aside(late, f"{self.output}/late_messages", "msg_offset"),
             )
 
+    def settle(self) -> None:
+        self._tables.settle()
+
     def result(self) -> DataFrame:
         return self._tables.read()
 

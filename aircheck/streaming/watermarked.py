@@ -1,59 +1,73 @@
-"""Append-mode operators on Spark's state store, for a live source whose rows come in order of arrival.
+"""Window results that are emitted once and never revised, for a consumer that cannot take updates."""
 
-They emit each result once and never revise it, which suits a consumer that cannot take updates. In arrival
-order an on-time row is never behind the watermark. In any other order rows may be dropped, and
-:func:`dropped_rows` tells how many.
-"""
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from aircheck.analytics.airtime import metrics
-from aircheck.functions.times import HOUR, utc_date
+from aircheck.functions.times import utc_date
 from aircheck.ingest.history import BROADCAST_KEY, SIGHTING_ORDER
+from aircheck.operators.ranking import latest
+from aircheck.sources.files import Folder
 from aircheck.sources.tables import Table
 from aircheck.sources.workspace import cached
 from aircheck.streaming.job import LATENESS_SECONDS, StreamJob, is_late
-from aircheck.streaming.windows import WINDOW_SECONDS
-
-
-def deduplicated(snapshots: DataFrame, horizon_seconds: int = 3 * HOUR) -> DataFrame:
-    """Each broadcast at its first sighting. The horizon has to cover the longest step plus the hour of lookback."""
-    watermarked = snapshots.withWatermark("snapshot_time", f"{horizon_seconds} seconds")
-    return watermarked.dropDuplicatesWithinWatermark(list(BROADCAST_KEY))
-
-
-def dropped_rows(query: StreamingQuery) -> int:
-    """How many rows the query's stateful operators have turned away in its recent micro-batches."""
-    return sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)
+from aircheck.streaming.windows import WINDOW_SECONDS, window_start
 
 
 class ClosedWindowMetrics(StreamJob):
     """Appends each station's on-air metrics to the table ``results`` once the watermark has closed their window.
 
-    The state store holds one row per step of each open window, and releases a window's steps all together.
+    The watermark trails the newest poll by the lateness limit. It moves after each live micro-batch, but only at the
+    end of a backfill, whose rows come in no order; so how a backfill is cut into batches changes nothing. Rows wait
+    in the table ``sightings``, and those that come after their window has closed go to ``turned_away``.
     """
 
     def __init__(self, snapshots: DataFrame, output: str):
-        step = F.max_by(F.struct("content_type", "broadcast_end"), F.struct(*SIGHTING_ORDER))
-        steps = (
-            snapshots.where(~is_late() & F.col("is_current"))
-            .withWatermark("snapshot_time", f"{LATENESS_SECONDS} seconds")
-            .groupBy(F.window("snapshot_time", f"{WINDOW_SECONDS} seconds"), *BROADCAST_KEY)
-            .agg(step.alias("step"))
-            .select(F.col("window.start").alias("window_start"), *BROADCAST_KEY, "step.*")
-        )
-        super().__init__(steps, output)
-        self.table = Table(self.spark, f"{output}/results", self._metrics(steps).schema, "window_day")
+        on_air = snapshots.where(~is_late() & F.col("is_current"))
+        used = (*BROADCAST_KEY, *SIGHTING_ORDER, "content_type", "broadcast_end")
+        rows = _with_day(on_air.select(window_start(), *used))
+        super().__init__(rows, output)
+        self.table = Table(self.spark, f"{output}/results", _metrics(rows).schema, "window_day")
+        self.turned_away = Table(self.spark, f"{output}/turned_away", rows.schema, "window_day")
+        self._sightings = Table(self.spark, f"{output}/sightings", rows.schema, "window_day")
+        self._watermarks = Folder(self.spark, f"{output}/watermarks")
+        self._open_from = max(map(int, self._watermarks.names()), default=None)
 
     def process(self, batch: DataFrame) -> None:
-        with cached(self._metrics(batch)) as closed:
+        with cached(batch.distinct()) as rows:
+            behind = self._sightings.unseen(rows.where(~self._is_open()), ["seq"])
+            self.turned_away.append(self.turned_away.unseen(behind, ["seq"]))
+            self._sightings.append(rows.where(self._is_open()))
+        if not self.is_catching_up:
+            self.settle()
+
+    def settle(self) -> None:
+        waiting = self._sightings.read().where(self._is_open())
+        (newest,) = waiting.agg(F.max(F.unix_seconds("snapshot_time"))).first()
+        if newest is None:
+            return
+        open_from = (newest - LATENESS_SECONDS) // WINDOW_SECONDS * WINDOW_SECONDS
+        with cached(_metrics(waiting.where(F.unix_seconds("window_start") < open_from))) as closed:
             self.table.append(self.table.unseen(closed, ["window_start", "station_id"]))
+        self._watermarks.mark(str(open_from))
+        self._open_from = open_from
 
     def result(self) -> DataFrame:
         return self.table.read().drop("window_day")
 
-    @staticmethod
-    def _metrics(steps: DataFrame) -> DataFrame:
-        return metrics(steps, by=["window_start", "station_id"]).withColumn("window_day", utc_date("window_start"))
+    def _is_open(self) -> Column:
+        if self._open_from is None:
+            return F.lit(True)
+        start = datetime.fromtimestamp(self._open_from, UTC)
+        return (F.col("window_day") >= start.date()) & (F.col("window_start") >= start)
+
+
+def _with_day(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("window_day", utc_date("window_start"))
+
+
+def _metrics(sightings: DataFrame) -> DataFrame:
+    steps = latest(sightings, [*BROADCAST_KEY, "window_start"], SIGHTING_ORDER)
+    return _with_day(metrics(steps, by=["window_start", "station_id"]))

@@ -2,8 +2,9 @@
 
 Most window reports aggregate twice: first to one row per step, then to counts or ranks. Spark chains stateful
 aggregations only in append mode, which withholds the newest windows and drops rows behind the watermark, as
-happens all the time in a backfill. So the first level is kept in a table instead of the state store, and each
-micro-batch recomputes just the windows that it spans. ``streaming.watermarked`` has the append-mode forms.
+happens all the time in a backfill. So the first level is kept in a table instead of the state store. A live
+micro-batch recomputes just the windows that it has rows for. A backfill only appends, and builds the results once at
+its end. ``streaming.watermarked`` has the form that emits each window once.
 """
 
 from collections.abc import Callable, Mapping
@@ -15,11 +16,14 @@ from pyspark.sql import functions as F
 from aircheck.functions.times import MINUTE, floor_time, to_iso, utc_date
 from aircheck.operators.rows import no_rows, union_all
 from aircheck.sources.tables import Table
-from aircheck.sources.workspace import cached, run_together
+from aircheck.sources.workspace import cached, checkpointed, run_together
 from aircheck.streaming.job import StreamJob
 
 WINDOW_SECONDS = 5 * MINUTE
 
+# Marks a partition of facts that was appended to since it was last condensed. Rewriting the partition clears it.
+_UNSETTLED = "_UNSETTLED"
+
 Transform = Callable[[DataFrame], DataFrame]
 
 # A micro-batch rewrites the result partitions that it touches. Hours keep that small for a live stream; days
@@ -44,34 +48,53 @@ class WindowTables:
         self._condense = condense
         self._views = views
         self._split = split
+        self._settled_at = ""
         self._partition = f"window_{split}"
         empty = no_rows(self._spark, sample.schema)
         self._facts = self._table(f"{output}/facts", empty)
         self._results = {name: self._table(f"{output}/{name}", view(empty)) for name, view in views.items()}
 
-    def update(self, rows: DataFrame) -> None:
-        """Add rows and replace the results from their first window to their last."""
+    def update(self, rows: DataFrame, put_off: bool = False) -> None:
+        """Add rows and replace the results of their windows, unless that may be ``put_off`` until :meth:`settle`."""
         with cached(self._condense(rows)) as new:
-            seconds = F.unix_seconds("window_start")
-            extent = F.collect_set(self._facts.partition_name()), F.min(seconds), F.max(seconds)
-            partitions, *bounds = self._partitioned(new).agg(*extent).first()
+            extent = F.collect_set(self._facts.partition_name()), F.collect_set(F.unix_seconds("window_start"))
+            partitions, windows = self._partitioned(new).agg(*extent).first()
             if not partitions:
                 return
             touched = set(partitions)
-            in_span = F.col("window_start").between(*(F.timestamp_seconds(F.lit(bound)) for bound in bounds))
             store_facts = partial(self._facts.append, self._partitioned(new))
+            self._facts.recover()
             if touched.isdisjoint(self._facts.partitions()):
-                run_together(self._spark, store_facts, *self._refreshes(new, touched, in_span))
-                return
-            known = self._facts.read(touched).where(in_span).drop(self._partition)
-            with cached(self._condense(known.unionByName(new))) as current:
-                run_together(self._spark, *self._refreshes(current, touched, in_span))
-            store_facts()
+                run_together(self._spark, store_facts, *self._refreshes(new, touched, F.lit(True)))
+            else:
+                store_facts()
+                self._facts.mark(touched, _UNSETTLED)
+                if not put_off:
+                    self._refresh_windows(touched, F.unix_seconds("window_start").isin(windows))
+        if not put_off and max(touched) != self._settled_at:
+            self.settle()
+            self._settled_at = max(touched)
+
+    def settle(self) -> None:
+        """Rebuild the results of the partitions that were appended to, and compact their facts."""
+        self._facts.recover()
+        if unsettled := self._facts.marked(self._facts.partitions(), _UNSETTLED):
+            facts = checkpointed(self._condense(self._facts.read(unsettled).drop(self._partition)))
+            run_together(self._spark, *self._refreshes(facts, unsettled, F.lit(True)))
+            self._facts.rewrite(unsettled, lambda _: self._partitioned(facts))
+
+    def newest_facts(self) -> DataFrame:
+        """The facts of the last two partitions, which reach back an hour at least."""
+        return self._facts.read(sorted(self._facts.partitions())[-2:])
 
     def read(self) -> DataFrame:
         """The rows of all result tables."""
         return union_all(*(table.read() for table in self._results.values())).drop(self._partition)
 
+    def _refresh_windows(self, touched: set[str], in_span: Column) -> None:
+        with cached(self._condense(self._facts.read(touched).where(in_span).drop(self._partition))) as facts:
+            run_together(self._spark, *self._refreshes(facts, touched, in_span))
+
     def _refreshes(self, facts: DataFrame, touched: set[str], in_span: Column) -> list[Callable[[], None]]:
         def refresh(name: str) -> None:
             results = self._partitioned(self._views[name](facts))
@@ -94,7 +117,10 @@ class WindowJob(StreamJob):
         self._tables = WindowTables(rows, output, condense, {"results": view}, split)
 
     def process(self, batch: DataFrame) -> None:
-        self._tables.update(batch)
+        self._tables.update(batch, self.is_catching_up)
+
+    def settle(self) -> None:
+        self._tables.settle()
 
     def result(self) -> DataFrame:
         return self._tables.read()

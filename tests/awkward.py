@@ -254,6 +254,18 @@ def write_awkward_data(folder: Path, seed: int = 1) -> None:
         "lexicon": [dict(zip(("word", "polarity", "is_stop"), word)) for word in words],
         "personalities": [{"person_id": number, "full_name": name} for number, name in enumerate(names)],
         "saved_searches": [{"search_id": number, "query_text": text} for number, text in enumerate(searches)],
+        "note_searches": [{"search_id": number, "query_text": text} for number, text in enumerate(searches)],
+        "episode_notes": [
+            {
+                "note_id": number,
+                "episode_no": number % 41,
+                "revised_at": at(days=number % 2 - 9),
+                "received_at": at(days=number % 3 - 5.5),
+                "title": [*names, None][number % 9],
+                "description": [*searches, None][number % 7],
+            }
+            for number in (*range(200), *range(50))
+        ],
     }
     for name, rows in tables.items():
         for half in (rows[::2], rows[1::2]):

@@ -7,6 +7,7 @@ import pytest
 from aircheck import cli
 from aircheck.plans import index, streams_sql
 from aircheck.sources.inputs import table_path
+from tests.builders import arrow_table, at, land, message
 from tests.compare import assert_same, rows_of, run_sql
 
 COMMANDS = cli.BATCH_COMMANDS | cli.STREAM_COMMANDS
@@ -35,3 +36,29 @@ def test_a_stream_can_catch_up_and_stop(spark, small_data, tmp_path):
     cli.main(["theme-trends", source, f"--output={tmp_path}", "--once"])
     results = spark.read.parquet(f"{tmp_path}/results").drop("window_hour")
     assert_same(results, run_sql(streams_sql.STREAM_THEME_TRENDS, small_data))
+
+
+def test_an_existing_live_index_is_queried(spark, small_data, tmp_path, capsys):
+    polls = [("show", -400), ("show", 0), ("music", 1)]
+    sent = [message(content_type=kind, snapshot_time=at(seconds).isoformat()) for kind, seconds in polls]
+    land(tmp_path / "topic", arrow_table("topic_messages", sent))
+    output, rules = f"--output={tmp_path}/out", f"--brand-rules={table_path(small_data, 'brand_rules')}"
+    cli.main(["index", f"--topic-messages={tmp_path}/topic", rules, output, "--once"])
+    capsys.readouterr()
+    cli.main(["query-index", output, "--now=2026-03-13T12:01", "--content-type=show", "--facets=station_id"])
+    printed = capsys.readouterr().out.replace(" ", "")
+    assert "|station_id|1|ALPHA|2|" in printed and "|recent|1|ALPHA_2026-03-13T12:00:00+00:00|1|" in printed
+
+
+def test_an_existing_search_index_follows_revisions(spark, small_data, tmp_path, capsys):
+    output, lexicon = f"--output={tmp_path}/out", f"--lexicon={table_path(small_data, 'lexicon')}"
+    for revisions, options in [([(1, 1, "Jazz"), (2, 2, "jazz café")], []), ([(3, 1, "Opéra")], ["--compact"])]:
+        notes = [dict(zip(("note_id", "episode_no", "title"), note), revised_at=at()) for note in revisions]
+        land(tmp_path / "notes", arrow_table("episode_notes", notes))
+        cli.main(["index-notes", f"--episode-notes={tmp_path}/notes", lexicon, output, *options])
+    terms = spark.read.parquet(f"{tmp_path}/out/terms").collect()
+    assert sorted(row.term for row in terms) == ["cafe", "jazz", "opera"]
+    capsys.readouterr()
+    cli.main(["search", output, "--text=JAZZ"])
+    hits = [line.replace(" ", "").split("|") for line in capsys.readouterr().out.splitlines() if line.startswith("|")]
+    assert [(hit[2], hit[4]) for hit in hits] == [("episode_no", "total_hits"), ("2", "1")]

@@ -12,9 +12,9 @@ from aircheck.jobs.broadcasts import BroadcastLoader
 from aircheck.jobs.dashboard import refresh_dashboard
 from aircheck.plans import collection_sql, enrichment_sql
 from aircheck.sources.files import Folder
-from aircheck.sources.inputs import read_table
+from aircheck.sources.inputs import read_path, read_table
 from aircheck.sources.schemas import DOCUMENT_FIELDS
-from tests.builders import NOON, at, frame, snapshot
+from tests.builders import NOON, at, frame, message, snapshot
 from tests.compare import assert_same, rows_of, run_sql
 
 
@@ -138,3 +138,34 @@ def test_the_updated_registry_leaves_nothing_new(spark, table, tmp_path):
     assert episodes.register_podcasts(table("snapshots"), registry, str(tmp_path)).isEmpty()
     registered = spark.read.parquet(f"{tmp_path}/registry").collect()
     assert sorted(row.podcast_id for row in registered) == ["P", "gone", "p", "q"]
+
+
+def test_a_second_retention_run_stores_new_days_and_no_reader_sees_expired_ones(spark, tmp_path):
+    rows = [snapshot(snapshot_time=at(days=day)) for day in range(3)]
+    for given, today in [(rows[:2], date(2026, 3, 14)), (rows, date(2026, 3, 15))]:
+        store = history.store_by_day(frame(spark, "snapshots", given), str(tmp_path))
+        report = history.apply_retention(store, today, days=2)
+    assert rows_of(report) == [
+        (date(2026, 3, 13), "dropped", 1, 0, 0, True),
+        (date(2026, 3, 14), "kept", 1, 1, 1, False),
+        (date(2026, 3, 15), "kept", 1, 1, 1, False),
+    ]
+    stored = read_path(spark, str(tmp_path), "snapshots")
+    assert rows_of(stored.select("snapshot_time")) == [(at(days=1),), (at(days=2),)]
+
+
+def test_a_second_merge_takes_new_and_corrected_snapshots(spark, tmp_path):
+    topic = frame(spark, "topic_messages", [message(step_id="both", content_type="music")])
+    first = [snapshot(step_id="old")]
+    added = [snapshot(step_id="old", content_type="show"), snapshot(step_id="both", broadcast_start=None), snapshot()]
+    for rows in (first, first + added):
+        merged = history.merge_messages(frame(spark, "snapshots", rows), topic, str(tmp_path))
+    expected = [("both", "music", "updated"), ("old", "show", "kept"), ("step", "blank", "kept")]
+    assert rows_of(merged.select("step_id", "content_type", "action")) == expected
+
+
+def test_rows_that_arrive_later_on_the_open_day_are_loaded(spark, tmp_path):
+    rows = [snapshot(step_id=name, received_at=at(hours=hours)) for name, hours in zip("abcd", (-24, 0, 5, 24))]
+    for given in (rows[:2], rows):
+        log = BroadcastLoader(frame(spark, "snapshots", given), str(tmp_path)).run()
+    assert [row[1:] for row in rows_of(log)] == [(1, 0, 0, 1), (2, 0, 0, 3), (1, 0, 0, 4)]

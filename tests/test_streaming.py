@@ -2,6 +2,7 @@
 
 import json
 import time
+from datetime import UTC, datetime, timedelta
 from functools import partial
 from pathlib import Path
 
@@ -18,6 +19,7 @@ from aircheck.ingest.stations import attach_brand
 from aircheck.plans import collection_sql, enrichment_sql, streams, streams_sql
 from aircheck.sources.inputs import read_table, stream_path
 from aircheck.streaming import trends, watermarked
+from aircheck.streaming.dashboard import LiveDashboard
 from aircheck.streaming.ingest import Indexer, Publisher, SnapshotLog, read_index
 from aircheck.streaming.job import is_late
 from aircheck.streaming.lateness import LatenessAudit
@@ -135,8 +137,10 @@ def test_the_streams_chain_from_responses_to_a_report(spark, tmp_path, awkward_d
     log = SnapshotLog(stream_path(spark, f"{feed.output}/topic", "topic_messages"), f"{tmp_path}/log")
     query = log.start(interval_seconds=1)
     try:
-        for file in Path(awkward_data, "grid_responses.parquet").iterdir():
-            feed.deliver(*pq.read_table(file).to_pylist())
+        # Of two polls at one instant the later message wins, and in the SQL the greater id, so they land by id.
+        landed = pq.read_table(f"{awkward_data}/grid_responses.parquet").sort_by("response_id").to_pylist()
+        for part in (landed[: len(landed) // 2], landed[len(landed) // 3 :]):
+            feed.deliver(*part)
             query.processAllAvailable()
     finally:
         query.stop()
@@ -198,12 +202,22 @@ def test_a_correction_can_empty_a_window_and_spares_its_neighbours(spark, tmp_pa
 
 
 @pytest.mark.parametrize(("keep_every_step", "kept"), [(False, ["c"]), (True, ["a", "b", "c"])])
-def test_the_steps_of_a_poll_share_a_document_id(spark, tmp_path, capsys, keep_every_step, kept):
-    job = partial(Indexer, keep_every_step=keep_every_step, debug=True)
+def test_the_steps_of_a_poll_share_a_document_id(spark, tmp_path, keep_every_step, kept):
+    job = partial(Indexer, keep_every_step=keep_every_step)
     feed = Feed(spark, tmp_path, "topic_messages", job, frame(spark, "brand_rules", []))
     index = feed.deliver(*(message(step_id=step_id) for step_id in "abc"))
     assert sorted(row.step_id for row in index.collect()) == kept
-    assert "ALPHA_2026-03-13T12:00:00+00:00" in capsys.readouterr().out
+
+
+def test_every_event_is_printed_for_debugging(spark, tmp_path):
+    def printer(event):
+        with open(tmp_path / "printed", "a") as printed:
+            print(event, file=printed)
+
+    job = partial(Indexer, debug=True, printer=printer)
+    feed = Feed(spark, tmp_path, "topic_messages", job, frame(spark, "brand_rules", []))
+    feed.deliver(*(message(step_id=str(number)) for number in range(30)))
+    assert (tmp_path / "printed").read_text().count('"document_id":"ALPHA_2026-03-13T12:00:00+00:00"') == 30
 
 
 def test_the_index_answers_counts_filters_and_recency_after_a_restart_with_other_options(spark, tmp_path):
@@ -259,14 +273,55 @@ def test_a_closed_window_is_final_and_rows_behind_the_watermark_are_counted(spar
     query = job.start(interval_seconds=0)
     query.processAllAvailable()
     query.stop()
-    assert watermarked.dropped_rows(query) == 1
+    assert rows_of(job.turned_away.read().select("step_id")) == [("straggler",)]
     assert rows_of(job.result()) == closed
 
 
-def test_deduplication_within_a_horizon(spark, tmp_path):
-    for rows in ([snapshot(seq=1)], [snapshot(seq=2, snapshot_time=at(hours=2)), snapshot(seq=3, step_id=None)]):
-        land(tmp_path / "source", arrow_table("snapshots", rows))
-        writer = watermarked.deduplicated(stream_path(spark, f"{tmp_path}/source", "snapshots")).writeStream
-        query = writer.trigger(availableNow=True).start(f"{tmp_path}/out", checkpointLocation=f"{tmp_path}/state")
-        query.awaitTermination()
-    assert rows_of(spark.read.parquet(f"{tmp_path}/out").select("seq")) == [(1,), (3,)]
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        (watermarked.ClosedWindowMetrics, streams_sql.STREAM_CLOSED_WINDOW_METRICS),
+        (partial(trends.on_air_metrics, split="day"), streams_sql.STREAM_BROADCAST_METRICS),
+    ],
+    ids=["closed", "revised"],
+)
+def test_a_shuffled_backfill_in_many_batches_loses_nothing_and_ends_compact(spark, tmp_path, awkward_data, job, sql):
+    rows = pq.read_table(f"{awkward_data}/snapshots.parquet")
+    for part in range(4):
+        land(tmp_path / "source", rows[part::4])
+    result = job(stream_path(spark, f"{tmp_path}/source", "snapshots", max_files=1), str(tmp_path)).drain()
+    assert_same(result, run_sql(sql, awkward_data))
+    if job is not watermarked.ClosedWindowMetrics:
+        facts = spark.read.parquet(f"{tmp_path}/facts").select("window_start", *BROADCAST_KEY)
+        assert facts.count() == facts.distinct().count()
+
+
+def test_a_running_dashboard_shows_the_refresh_after_the_latest_arrival(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "snapshots", partial(LiveDashboard, theme="news"))
+    feed.deliver(snapshot(themes=["news"]), snapshot(step_id="other", themes=["arts"]))
+    land(feed.source, arrow_table("snapshots", [snapshot(themes=["news"], content_type="show", received_at=at(61))]))
+    job = feed.new_job()
+    query = job.start(interval_seconds=0)
+    query.processAllAvailable()
+    query.stop()
+    assert rows_of(spark.read.parquet(f"{feed.output}/content")) == [(at(120), "content", "show", 1, 1)]
+    shown = dict(rows_of(job.result().where("panel = 'content'").select("refresh_at", "label")))
+    assert shown == {at(minutes=minute): "blank" if minute < 2 else "show" for minute in range(16)}
+
+
+def test_offsets_are_unique_and_ordered_for_huge_ids_and_grids(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "grid_responses", Publisher, frame(spark, "stations", []))
+    feed.deliver(response(*[{}] * 10_003, response_id=2**62), response({}, {}, response_id=2**62 + 1))
+    topic = feed.deliver(response({}, response_id=1)).orderBy("msg_offset").collect()
+    assert [row.msg_offset for row in topic] == list(range(10_006))
+    assert [row.step_pos for row in topic] == [*range(10_003), 0, 1, 0]
+
+
+def test_a_poll_dated_ahead_expires_nothing_and_one_that_lands_late_is_late(spark, tmp_path):
+    polls = [datetime.now(UTC) + timedelta(days=days) for days in (0, 365, -1)]
+    feed = Feed(spark, tmp_path, "grid_responses", Publisher, frame(spark, "stations", []))
+    feed.deliver(*(response({}, fetched_at=poll) for poll in polls))
+    topic = stream_path(spark, f"{feed.output}/topic", "topic_messages")
+    assert Indexer(topic, frame(spark, "brand_rules", []), f"{tmp_path}/index", retention_days=7).drain().count() == 3
+    RealtimeAnalytics(topic, f"{tmp_path}/live").drain()
+    assert rows_of(spark.read.parquet(f"{tmp_path}/live/late_messages").select("snapshot_time")) == [(polls[2],)]
