@@ -61,18 +61,19 @@ def write_tokens(
     """
     spark = docs.sparkSession
     # A worker keeps a broadcast value between tasks, so it holds one tokenizer however many shards it encodes.
-    encoder = spark.sparkContext.broadcast(Encoder(Path(tokenizer_file).read_text(encoding="utf-8")))
+    per_worker = spark.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        written = 0
+        kept, written = per_worker.value, 0
+        encoder = kept["encoder"] = kept.get("encoder") or Encoder(kept["definition"])
         for batch in in_steps(batches):
-            ids, lengths = encoder.value.encode(batch["text"])
+            ids, lengths = encoder.encode(batch["text"])
             ids, lengths = np.insert(ids, np.cumsum(lengths), end_id), lengths + 1
             ends = written + np.cumsum(lengths)
             written = ends[-1]
             columns = [batch["doc_id"], batch["shard"], ends - lengths, ends, as_lists(ids, lengths)]
             yield pa.record_batch(columns, ["doc_id", "shard", "offset", "end", "ids"])
-        encoder.value.forget()
+        encoder.forget()
         release_memory()
 
     texts = docs.select(F.col("doc_id").cast("long"), "text")
@@ -80,7 +81,7 @@ def write_tokens(
     ordered = texts.repartitionByRange(max(shards, spark.sparkContext.defaultParallelism), "doc_id")
     ordered = ordered.sortWithinPartitions("doc_id", "text").withColumn("shard", F.spark_partition_id())
     documents = stored(ordered.mapInArrow(encode, _DOCUMENTS), f"{path}/documents", **layout.writer_options())
-    encoder.unpersist()
+    per_worker.unpersist()
 
     sizes = documents.groupBy("shard").agg(F.max("end").alias("size"))
     end = F.sum("size").over(Window.orderBy("shard"))
