@@ -54,14 +54,18 @@ class LineHashing:
 
     def _band_keys(self, lines: pa.Array) -> np.ndarray:
         hashes, counts = window_hashes(*code_points(lines), self.width)
-        hashes = hashes * 0x85EBCA6B + 1
+        hashes *= 0x85EBCA6B
+        hashes += 1
         hashes ^= hashes >> 15
-        # Multiplying by an odd number permutes the 32-bit hashes.
+        # Multiplying by an odd number permutes the 32-bit hashes. Read from its other end, it is a second permutation.
         multipliers = scramble(np.arange(self.bands * self.rows)) | 1
         starts, permuted = starts_of(counts), np.empty_like(hashes)
-        signatures = np.empty((len(multipliers), len(counts)), np.uint32)
-        for multiplier, least in zip(multipliers.astype(np.uint32), signatures):
+        extremes = np.empty((len(multipliers[::2]), 2, len(counts)), np.uint32)
+        for multiplier, (least, greatest) in zip(multipliers.astype(np.uint32), extremes):
             np.minimum.reduceat(np.multiply(hashes, multiplier, out=permuted), starts, out=least)
+            np.maximum.reduceat(permuted, starts, out=greatest)
+        # The two ends of a permutation go to different bands.
+        signatures = np.concatenate([extremes[:, 0], extremes[:, 1]])[: len(multipliers)]
         return scramble((signatures * multipliers[:, None]).reshape(self.bands, self.rows, -1).sum(axis=1))
 
 
