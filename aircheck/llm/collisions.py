@@ -9,10 +9,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
-from aircheck.llm.arrays import TEXT_BYTES_PER_STEP, in_steps, run_starts
+from aircheck.llm.arrays import TEXT_BYTES_PER_STEP, as_lists, in_steps, run_starts, scramble
 
 _ENTRIES_PER_BUCKET = 1 << 19
 _MIN_BUCKET_BITS = 8
@@ -46,8 +47,37 @@ def colliding_entries(
     A hot key is split where it arises: once it repeats within a batch its entries are settled, so one of them goes
     to the key's bucket and the others are dealt over all buckets.
     """
-    bucket_bits = max(_MIN_BUCKET_BITS, (expected // _ENTRIES_PER_BUCKET).bit_length())
+    buckets = _buckets(texts, entries_of, _bucket_bits(expected), step)
+    return buckets.applyInArrow(_collisions, "key long, owner long, tag long, is_anchor boolean")
 
+
+def colliding_tags(texts: DataFrame, entries_of: Callable[[pa.RecordBatch], Entries], expected: int) -> DataFrame:
+    """The distinct ``owner`` and ``tag`` of the ``colliding_entries``; their repeats travel in lists."""
+    bucket_bits = _bucket_bits(expected)
+
+    def by_owner(bucket: pa.Table) -> pa.Table:
+        found = _collisions(bucket)
+        shards = (scramble(found["owner"].to_numpy()) >> (64 - bucket_bits)).astype(np.int64)
+        order, counts = np.argsort(shards), np.bincount(shards)
+        lists = {name: as_lists(found[name].to_numpy()[order], counts[counts > 0]) for name in ("owner", "tag")}
+        return pa.table({"shard": np.flatnonzero(counts), **lists})
+
+    def distinct(shard: pa.Table) -> pa.Table:
+        pairs = pa.table({name: pc.list_flatten(shard[name]) for name in ("owner", "tag")})
+        return pairs.group_by(pairs.column_names, use_threads=False).aggregate([])
+
+    buckets = _buckets(texts, entries_of, bucket_bits, TEXT_BYTES_PER_STEP)
+    lists = buckets.applyInArrow(by_owner, "shard long, owner array<long>, tag array<long>")
+    return lists.groupBy("shard").applyInArrow(distinct, "owner long, tag long")
+
+
+def _bucket_bits(expected: int) -> int:
+    return max(_MIN_BUCKET_BITS, (expected // _ENTRIES_PER_BUCKET).bit_length())
+
+
+def _buckets(
+    texts: DataFrame, entries_of: Callable[[pa.RecordBatch], Entries], bucket_bits: int, step: int
+) -> GroupedData:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_steps(batches, step):
             entries = entries_of(batch)
@@ -56,7 +86,7 @@ def colliding_entries(
 
     # With a fixed order, a task that is run again after a failure sends the same blocks to the same buckets.
     blocks = texts.sortWithinPartitions(*texts.columns).mapInArrow(pack, "bucket long, block binary")
-    return blocks.groupBy("bucket").applyInArrow(_collisions, "key long, owner long, tag long, is_anchor boolean")
+    return blocks.groupBy("bucket")
 
 
 def _runs(packed_keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aircheck.llm.arrays import bounded_slices, byte_lengths, code_points, ranges, scramble, starts_of, window_hashes
-from aircheck.llm.collisions import Entries, colliding_entries
+from aircheck.llm.collisions import Entries, colliding_entries, colliding_tags
 from aircheck.llm.frames import broadcast_if_small, join_summary, scratch_tables, stored, total
 from aircheck.llm.linking import SetLinker, split_copies
 from aircheck.llm.shingling import Shingling, characters
@@ -71,12 +71,17 @@ class LineHashing:
 
 def repeated_lines(docs: DataFrame, threshold: float = 0.8, hashing: LineHashing = LineHashing()) -> DataFrame:
     """The lines to remove: ``doc_id`` and ``line_no`` from 0, and the ``kept_doc_id`` and ``kept_line_no`` of each."""
+
+    def entries_of(batch: pa.RecordBatch) -> Entries:
+        return hashing.band_entries(*batch.columns)
+
     docs = docs.select(F.col("doc_id").cast("long"), "text").dropna()
     with scratch_tables(docs.sparkSession) as store:
         # Only the lines that share a band key are ever moved, and equal ones are hashed again as one.
-        lines = store(_lines_at(docs, store(_band_collisions(docs, hashing).select("owner", "tag").distinct())))
+        lines = store(_lines_at(docs, store(colliding_tags(docs, entries_of, _entry_count(docs, hashing)))))
         members, texts = split_copies(lines, store)
-        lists = store(_band_collisions(texts, hashing).select("key", F.col("owner").alias("node")))
+        shared = colliding_entries(texts, entries_of, _entry_count(texts, hashing))
+        lists = store(shared.select("key", F.col("owner").alias("node")))
         shingling = Shingling(characters, hashing.width)
         linker = SetLinker(texts, shingling, Fraction(threshold).limit_denominator(10_000), store)
         components = with_root(members, linker.roots(lists), "component")
@@ -111,10 +116,8 @@ def _normalised(lines: pa.Array) -> pa.Array:
     return pc.utf8_lower(pc.utf8_trim_whitespace(lines))
 
 
-def _band_collisions(texts: DataFrame, hashing: LineHashing) -> DataFrame:
-    """The colliding band keys of the lines of (id, ``text``) rows."""
-    lines = total(texts, F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n"))) + 1)
-    return colliding_entries(texts, lambda batch: hashing.band_entries(*batch.columns), lines * hashing.bands)
+def _entry_count(texts: DataFrame, hashing: LineHashing) -> int:
+    return hashing.bands * total(texts, F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n"))) + 1)
 
 
 def _lines_at(docs: DataFrame, places: DataFrame) -> DataFrame:
