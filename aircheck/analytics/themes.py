@@ -1,5 +1,7 @@
 """Which themes are on air, when and where. A broadcast counts once per theme, however often it lists it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -81,8 +83,13 @@ def hourly_evolution(broadcasts: DataFrame) -> DataFrame:
     return _with_change(_per_period(broadcasts, HOUR)).select(start, "theme", "broadcasts", "change")
 
 
-def evolution(broadcasts: DataFrame) -> DataFrame:
-    """Each theme's broadcasts in every day and week of the history, with the change from the period before."""
+def evolution(broadcasts: DataFrame, grains: Sequence[str] = tuple(GRAIN_DAYS)) -> DataFrame:
+    """Each theme's broadcasts in every period of the history, with the change from the period before.
+
+    ``grains`` chooses among ``day`` and ``week``. Hours start at an instant, not a date: see :func:`hourly_evolution`.
+    """
+    if not grains or not set(grains) <= set(GRAIN_DAYS):
+        raise ValueError(f"Choose grains among {', '.join(GRAIN_DAYS)}.")
     daily = _per_period(broadcasts, DAY)
 
     def series(grain: str, days: int) -> DataFrame:
@@ -90,7 +97,7 @@ def evolution(broadcasts: DataFrame) -> DataFrame:
         start = F.date_from_unix_date((F.col("period") * days + _FIRST_MONDAY).cast("int")).alias("period_start")
         return periods.select(F.lit(grain).alias("grain"), start, "theme", "broadcasts", "change")
 
-    return union_all(*(series(grain, days) for grain, days in GRAIN_DAYS.items()))
+    return union_all(*(series(grain, days) for grain, days in GRAIN_DAYS.items() if grain in grains))
 
 
 def vocabulary(snapshots: DataFrame, listed_themes: DataFrame) -> DataFrame:

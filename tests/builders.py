@@ -47,6 +47,12 @@ def snapshot(**fields) -> dict:
     return {"received_at": row["snapshot_time"], **row}
 
 
+def aired(start: float | None, end: float | None = None, **fields) -> dict:
+    """A broadcast from and to some hours after noon."""
+    start, end = (None if hours is None else at(hours=hours) for hours in (start, end))
+    return snapshot(broadcast_start=start, broadcast_end=end, **fields)
+
+
 def response(*steps: dict | None, **fields) -> dict:
     """A good answer that lists ``steps``, unless ``fields`` say otherwise."""
     return {

@@ -44,6 +44,15 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
         assert got == wanted or all(map(_close, got, wanted)), f"{got} instead of {wanted}"
 
 
+def assert_rows(actual: DataFrame, *expected: tuple) -> None:
+    """Assert that ``actual`` consists of the ``expected`` rows, in any order."""
+    rows = rows_of(actual)
+    for row in expected:
+        assert row in rows, f"{row} is not among {rows}"
+        rows.remove(row)
+    assert not rows, f"unexpected rows {rows}"
+
+
 def _comparable(table: DataFrame | pa.Table) -> pa.Table:
     table = table.toArrow() if isinstance(table, DataFrame) else table
     columns = [

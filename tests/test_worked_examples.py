@@ -9,15 +9,10 @@ from aircheck.analytics import airtime, collection, monitoring, recommend, theme
 from aircheck.functions import french, text
 from aircheck.ingest import responses
 from aircheck.ingest.stations import attach_location
-from tests.builders import at, frame, response, snapshot, station
+from tests.builders import aired, at, frame, response, snapshot, station
 from tests.compare import assert_same, rows_of
 
 
-def aired(start: float, end: float | None = None, **fields) -> dict:
-    """A broadcast from and to some hours after noon."""
-    return snapshot(broadcast_start=at(hours=start), broadcast_end=end and at(hours=end), **fields)
-
-
 def stems(spark, groups: list[str]) -> list[list[str]]:
     words = spark.createDataFrame([(group,) for group in groups], "words string")
     return [row[0] for row in words.select(F.array_distinct(F.transform(text.tokens("words"), french.stem))).collect()]
