@@ -4,11 +4,17 @@ import re
 
 import pytest
 
-from aircheck.analytics.documents import polled_since
+from aircheck.analytics import airtime
+from aircheck.analytics.documents import matching, polled_since
+from aircheck.ingest.history import broadcasts_with_sightings
+from aircheck.ingest.stations import attach_location
+from aircheck.jobs.broadcasts import build_broadcasts
 from aircheck.jobs.history import store_by_day
+from aircheck.jobs.search_index import SearchIndex
 from aircheck.plans import collection, enrichment, episodes, index, schedule
 from aircheck.sources.inputs import read_table
-from tests.builders import NOON
+from aircheck.streaming.ingest import Indexer, read_index
+from tests.builders import NOON, aired, frame, message
 
 
 @pytest.fixture
@@ -20,6 +26,13 @@ def plan_of(capsys):
     return explained
 
 
+@pytest.fixture
+def without_broadcasts(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 def test_broadcasts_are_reduced_before_the_shuffle_and_only_used_fields_are_read(spark, small_data, plan_of):
     plan = plan_of(schedule.podcast_availability(spark, small_data))
     assert re.search(r"row_number\(\), 1, Partial", plan)
@@ -51,7 +64,44 @@ def test_the_quota_report_doesnt_read_bodies(spark, small_data, plan_of):
     "query",
     [index.grid_range_lookup, collection.silent_stations, episodes.personality_mentions, episodes.search_highlights],
 )
-def test_joins_have_keys_and_no_broadcast_is_forced(spark, small_data, plan_of, query):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    assert not re.search("Cartesian|NestedLoop|BroadcastExchange|EvalPython", plan_of(query(session, small_data)))
+def test_joins_have_keys_and_no_broadcast_is_forced(without_broadcasts, small_data, plan_of, query):
+    plan = plan_of(query(without_broadcasts, small_data))
+    assert not re.search("Cartesian|NestedLoop|BroadcastExchange|EvalPython", plan)
+
+
+def test_bodies_are_never_shuffled_by_station_alone(without_broadcasts, small_data, plan_of):
+    landed, stations = (read_table(without_broadcasts, small_data, name) for name in ("grid_responses", "stations"))
+    assert "hashpartitioning" not in plan_of(attach_location(landed, stations))
+    keys = re.findall(r"hashpartitioning\((.*)", plan_of(attach_location(landed, stations, max_broadcast=0)))
+    assert len(keys) == 2 and all("_salt" in key for key in keys)
+
+
+def test_broadcasts_and_their_sightings_take_one_scan_and_one_shuffle(without_broadcasts, small_data, plan_of):
+    plan = plan_of(broadcasts_with_sightings(read_table(without_broadcasts, small_data, "snapshots")))
+    assert plan.count("ReadSchema") == plan.count("hashpartitioning") == 1
+
+
+def test_a_report_on_stored_broadcasts_reads_only_its_days_and_columns(spark, tmp_path, plan_of):
+    stored = build_broadcasts(frame(spark, "snapshots", [aired(0, 1), aired(24, 25)]), str(tmp_path))
+    plan = plan_of(airtime.metrics(stored.where("broadcast_date = '2026-03-13'")))
+    assert re.search(r"PartitionFilters: .*broadcast_date#\d+ = 2026-03-13", plan)
+    assert "current_show" not in plan and "Window" not in plan
+
+
+def test_filters_on_the_live_index_reach_its_scan(spark, tmp_path, plan_of):
+    topic = frame(spark, "topic_messages", [message(content_type="show")])
+    Indexer(topic, frame(spark, "brand_rules", []), str(tmp_path)).process(topic)
+    found = matching(polled_since(read_index(spark, str(tmp_path)), NOON, minutes=5), content_type="show")
+    plan = plan_of(found)
+    assert re.search(r"PartitionFilters: .*snapshot_date#\d+ >= 2026-03-13", plan)
+    assert re.search(r"PushedFilters: .*EqualTo\(content_type,show\)", plan)
+    assert found.count() == 1
+
+
+def test_a_search_reads_only_the_shard_of_its_term(spark, tmp_path, plan_of):
+    note = {"note_id": 1, "episode_no": 1, "revised_at": NOON, "title": "orgue viole luth harpe flute cor tambour"}
+    notes = SearchIndex(spark, str(tmp_path))
+    notes.load(frame(spark, "episode_notes", [note]), frame(spark, "lexicon", []))
+    postings = notes.postings_for(spark.sql("SELECT 'luth' AS term"))
+    assert re.search(r"PushedFilters: .*EqualTo\(term,luth\)", plan_of(postings))
+    assert postings.count() == len(postings.inputFiles()) == 1 < len(list(tmp_path.glob("terms/shard=*")))
