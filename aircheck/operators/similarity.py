@@ -1,9 +1,8 @@
 """Exact top-k Jaccard neighbours, without pairing up all the items that share a popular feature.
 
-While no feature has more than ``max_group`` items, overlaps are simply counted inside those bounded groups.
-Beyond that, every feature with more than ``max_cell`` items is treated as **crowded**:
+A feature with more than ``max_cell`` items is **crowded**, whatever the size of the input:
 
-* Overlap on the other features is still counted inside their small groups.
+* Overlap on the other features is counted inside their small groups.
 * Two items that share only crowded features are as similar as their sizes and their *signatures* (their sets
   of crowded features) make them. Among the items that have a given set of features, the k + 1 smallest are at
   least as good a match as any item that has no more than that set to offer. So a crowd is compared with these
@@ -23,7 +22,6 @@ from aircheck.operators.ranking import top_per_group
 from aircheck.operators.rows import explode_pairs, union_all, with_evaluated
 from aircheck.sources.workspace import checkpointed
 
-MAX_GROUP = 2000
 MAX_CELL = 100
 
 # Splitting a crowd stops paying once two of its members share more than this many further features on average.
@@ -36,12 +34,7 @@ def jaccard(shared: Column, size: Column, other_size: Column) -> Column:
 
 
 def most_similar(
-    members: DataFrame,
-    count: int,
-    scope: Sequence[str] = (),
-    min_shared: int = 1,
-    max_group: int = MAX_GROUP,
-    max_cell: int = MAX_CELL,
+    members: DataFrame, count: int, scope: Sequence[str] = (), min_shared: int = 1, max_cell: int = MAX_CELL
 ) -> DataFrame:
     """Each item's ``count`` nearest neighbours among the items with the same ``scope`` values.
 
@@ -54,15 +47,16 @@ def most_similar(
     sizes = members.groupBy(*item).agg(F.count("*").alias("size")).where(F.col("size") >= min_shared)
     members = checkpointed(members.join(sizes, item))
     groups = members.groupBy(*feature).count()
-    largest, tasks, tasks_without_crowds = groups.agg(F.max("count"), _tasks(max_group), _tasks(max_cell)).first()
+    is_crowded = F.col("count") > max_cell
+    crowds, tasks = groups.agg(F.count_if(is_crowded), _tasks(max_cell)).first()
 
-    if (largest or 0) <= max_group:
+    if not crowds:
         overlaps = _overlaps_in_groups(members, scope, tasks)
     else:
-        crowded = _numbered(groups.where(F.col("count") > max_cell))
+        crowded = _numbered(groups.where(is_crowded))
         signature = F.sort_array(F.collect_list("number")).alias("signature")
         signatures = checkpointed(members.join(crowded, feature).groupBy(*item, "size").agg(signature))
-        counted = _overlaps_in_groups(members.join(crowded, feature, "left_anti"), scope, tasks_without_crowds)
+        counted = _overlaps_in_groups(members.join(crowded, feature, "left_anti"), scope, tasks)
         outside_crowds = _best(_add_crowded_overlap(counted, signatures, scope), item, count, min_shared)
         matches = _best_by_signature(signatures, count + 1, min_shared, max_cell)
         inside_crowds = signatures.join(matches, ["signature", "size"]).where(F.col("item") != F.col("other"))

@@ -15,7 +15,7 @@ from aircheck.operators.joins import overlap_join, tiled_join, without_keys
 from aircheck.operators.minhash import band_count, close_sets
 from aircheck.operators.rows import explode_range
 from aircheck.operators.sequences import with_running_sum, with_successor
-from aircheck.operators.similarity import most_similar
+from aircheck.operators.similarity import MAX_CELL, most_similar
 from tests.builders import at
 from tests.compare import assert_same, rows_of
 
@@ -129,23 +129,24 @@ def test_page_rank_equals_matrix_iteration(spark):
 
 
 @pytest.mark.parametrize(
-    ("sets", "min_shared", "max_group"),
+    ("sets", "min_shared", "max_cell"),
     [
         (skewed_sets(1, 300, 200, 6), 1, 1000),
         (skewed_sets(2, 300, 200, 6), 1, 6),
         (skewed_sets(3, 300, 8, 5), 2, 6),
         (skewed_sets(4, 150, 25, 60), 2, 10),
+        (skewed_sets(6, 600, 40, 5), 1, MAX_CELL),
     ],
-    ids=["no crowds", "some crowds", "only crowds and many copies", "dense"],
+    ids=["no crowds", "some crowds", "only crowds and many copies", "dense", "crowds at the default size"],
 )
-def test_most_similar_equals_comparing_every_pair(spark, sets, min_shared, max_group):
+def test_most_similar_equals_comparing_every_pair(spark, sets, min_shared, max_cell):
     expected = []
     for item, features in sets.items():
         rivals = [other for other in sets if other != item and len(other) % 2 == len(item) % 2]
         ranked = sorted((-jaccard(features, sets[o]), o) for o in rivals if len(features & sets[o]) >= min_shared)
         for place, (score, other) in enumerate(ranked[:3], start=1):
             expected.append((len(item) % 2, item, place, other, len(features & sets[other]), -score))
-    found = most_similar(members_of(spark, sets), 3, ["scope"], min_shared, max_group, max_cell=max_group)
+    found = most_similar(members_of(spark, sets), 3, ["scope"], min_shared, max_cell)
     assert sorted(rows_of(found)) == sorted(expected)
 
 
