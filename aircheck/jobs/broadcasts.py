@@ -22,6 +22,7 @@ log = logging.getLogger(__name__)
 
 _LOADS = "load_date date, inserted bigint, updated bigint, stale bigint, stored bigint, is_open boolean"
 _IS_CLOSED = "is_open IS NOT TRUE"
+_UNDATED = "undated-"
 
 
 def build_broadcasts(snapshots: DataFrame, output: str) -> DataFrame:
@@ -42,16 +43,21 @@ class BroadcastLoader:
     """Merges the snapshots into the table ``broadcasts`` by UTC day of arrival, and logs each day in ``loads``.
 
     A day is logged only after its merge, and merging it twice changes nothing, so a run may stop anywhere. The
-    next run starts with the first day that isn't logged. A load rewrites only the broadcast days it touches.
+    next run starts with the first day that isn't logged.
+
+    The table is split by ``shelf``, and a load rewrites only the shelves it touches. A broadcast's shelf is the day
+    on which it starts. Those without a start are shelved by the day of their first arrival, as ``undated-<day>``,
+    so that no shelf grows for ever.
     """
 
     def __init__(self, snapshots: DataFrame, output: str):
         self._spark = snapshots.sparkSession
-        arrival_day = utc_date("received_at")
+        arrival_day, start_day = utc_date("received_at"), utc_date("broadcast_start")
+        shelf = F.coalesce(start_day.cast("string"), F.concat(F.lit(_UNDATED), arrival_day.cast("string")))
         self._arrivals = snapshots.withColumns(
-            {"first_load_date": arrival_day, "load_date": arrival_day, "broadcast_date": utc_date("broadcast_start")}
+            {"first_load_date": arrival_day, "load_date": arrival_day, "broadcast_date": start_day, "shelf": shelf}
         )
-        self.table = Table(self._spark, f"{output}/broadcasts", self._arrivals.schema, "broadcast_date")
+        self.table = Table(self._spark, f"{output}/broadcasts", self._arrivals.schema, "shelf")
         self._loads = Table(self._spark, f"{output}/loads", StructType.fromDDL(_LOADS), "load_date")
 
     def run(self, until: date | None = None) -> DataFrame:
@@ -68,7 +74,7 @@ class BroadcastLoader:
             pending = pending.where(F.col("received_at") < _end_of(until))
         daily_latest = latest(pending, [*BROADCAST_KEY, "load_date"], SIGHTING_ORDER)
         scratch = Folder(self._spark, run_folder(self._spark, "arrivals"))
-        candidates = save(daily_latest, scratch.path, "load_date")
+        candidates = save(self._shelved(daily_latest), scratch.path, "load_date")
         days = candidates.groupBy(F.col("load_date").cast("string")).agg(
             F.count("*"), F.collect_set(self.table.partition_name())
         )
@@ -83,10 +89,11 @@ class BroadcastLoader:
     def reload(self, day: date) -> None:
         """Merge one day's arrivals again, whether or not the day is logged."""
         arrivals = self._arrivals.where(F.col("load_date") == day)
-        self.merge(latest(arrivals, BROADCAST_KEY, SIGHTING_ORDER), self.table.partitions_of(arrivals))
+        candidates = self._shelved(latest(arrivals, BROADCAST_KEY, SIGHTING_ORDER))
+        self.merge(candidates, self.table.partitions_of(candidates))
 
     def merge(self, candidates: DataFrame, touched: Iterable[str]) -> None:
-        """Merge one row per broadcast into the ``touched`` days. An older sighting never undoes a newer one."""
+        """Merge one row per broadcast into the ``touched`` shelves. An older sighting never undoes a newer one."""
         first_load = F.min("first_load_date").over(Window.partitionBy(*BROADCAST_KEY))
 
         def merged(stored: DataFrame) -> DataFrame:
@@ -99,6 +106,15 @@ class BroadcastLoader:
         """One row per loaded day: its candidates by outcome and the size of the table afterwards."""
         return self._loads.read().drop("is_open")
 
+    def _shelved(self, candidates: DataFrame) -> DataFrame:
+        """Give all candidates of a broadcast the shelf that already holds it, or else that of the first to arrive."""
+        self.table.recover()
+        held = self.table.read(shelf for shelf in self.table.partitions() if shelf.startswith(_UNDATED))
+        places = held.select(*BROADCAST_KEY, "shelf", F.lit(False).alias("_is_new"))
+        both = candidates.withColumn("_is_new", F.lit(True)).unionByName(places, allowMissingColumns=True)
+        first = F.min(F.struct("_is_new", "shelf")).over(Window.partitionBy(*BROADCAST_KEY))
+        return both.withColumn("shelf", first["shelf"]).where("_is_new").drop("_is_new")
+
     def _log(self, day: str, candidates: int, touched: Iterable[str], stored: int, is_open: bool) -> int:
         """Log a day and return the table's new size. Read off the merged rows, a repeated merge counts the same."""
         counts = F.count_if(F.col("first_load_date") == day), F.count_if(F.col("load_date") == day)

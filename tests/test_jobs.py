@@ -169,3 +169,20 @@ def test_rows_that_arrive_later_on_the_open_day_are_loaded(spark, tmp_path):
     for given in (rows[:2], rows):
         log = BroadcastLoader(frame(spark, "snapshots", given), str(tmp_path)).run()
     assert [row[1:] for row in rows_of(log)] == [(1, 0, 0, 1), (2, 0, 0, 3), (1, 0, 0, 4)]
+
+
+def test_broadcasts_without_a_start_stay_on_the_shelf_of_their_first_arrival(spark, tmp_path):
+    sightings = [(0, "a"), (1, "a"), (1, None), (2, "b"), (3, None), (3, "b")]
+    rows = [snapshot(step_id=step, broadcast_start=None, snapshot_time=at(days=day)) for day, step in sightings]
+    snapshots = frame(spark, "snapshots", rows)
+    new_loader = partial(BroadcastLoader, snapshots, str(tmp_path))
+    new_loader().run(until=date(2026, 3, 14))
+    first_shelf = tmp_path / "broadcasts" / "shelf=undated-2026-03-13"
+    files = set(first_shelf.iterdir())
+
+    loader = new_loader()
+    assert [row[1:] for row in rows_of(loader.run())] == [(1, 0, 0, 1), (1, 1, 0, 2), (1, 0, 0, 3), (0, 2, 0, 3)]
+    assert set(first_shelf.iterdir()) == files
+    loader.reload(date(2026, 3, 14))
+    assert loader.table.partitions() == {f"undated-2026-03-{day}" for day in (13, 14, 15)}
+    assert_same(loader.table.read().select(snapshots.columns), broadcasts(snapshots))
