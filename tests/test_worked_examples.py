@@ -88,3 +88,21 @@ def test_words_that_only_look_alike_stay_apart(spark):
     pairs = """Paris parent, mai maison, passion passer, poisson poison, mission mise, salon sale, raison raie,
         coton côte, saison sais, talent talon"""
     assert [pair for pair in stems(spark, pairs.split(",")) if len(pair) < 2] == []
+
+
+def test_the_stemmer_carries_over_to_words_that_its_rules_were_not_written_for(spark):
+    """Held-out words, including those that suffix rules get wrong. Don't tune the rules on them."""
+    families = """cheval chevaux, hôpital hôpitaux, bateau bateaux, château châteaux, genou genoux, neveu neveux,
+        national nationale nationaux nationales, ancien ancienne anciens, musicien musicienne,
+        heureux heureuse heureuses, danseur danseuse, directeur directrice, neuf neuve, actif active actives,
+        léger légère, boulanger boulangère, muet muette, gros grosse, cruel cruelle, vert verte verts, turc turque,
+        complet complète, marcher marche marchons marchaient marché, regarder regardez regardent regardera,
+        choisir choisit choisissent choisi, grandir grandissait grandi, répondre répond répondu répondent,
+        attendre attend attendait attendue, descendre descend descendu, traduire traduit traduite,
+        raconter raconte racontée racontaient, écouter écoutons écoutent, mordre mord mordu, manger mangeons mangeait,
+        lancer lançons lancé, doux douce, sec sèche, fou folle, venir vient venu, recevoir reçoit reçu""".split(",")
+    strangers = """mer mère, port porc, vent vendre, cour courage, bal ballon, bout bouton, char charbon, mont montre,
+        sol soldat, pain peine, fil filon, patron patrie, serpent serpe, argent argile, canon canne, camion came,
+        melon mêler, mouton mouche, chat château, tour tourment""".split(",")
+    assert sum(len(family) == 1 for family in stems(spark, families)) / len(families) >= 0.875
+    assert sum(len(pair) == 2 for pair in stems(spark, strangers)) / len(strangers) >= 0.75
