@@ -2,6 +2,7 @@
 
 import re
 from enum import IntFlag, auto
+from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
 
@@ -55,13 +56,18 @@ TOKEN_CUES = {
     Cue.HEADER: "brand head header logo masthead top topbar",
     Cue.FOOTER: "bottom colophon contentinfo copyright foot footer imprint legal",
     Cue.SIDEBAR: "aside complementary rail side sidebar widget widgets",
-    Cue.ADVERT: "ad ads adsense advert advertisement advertising banner promo promotion sponsor sponsored",
+    Cue.ADVERT: "ad ads adsbygoogle adsense advert advertisement advertising banner promo promotion sponsor sponsored",
     Cue.NOTICE: "alert consent cookie cookies dialog disclaimer gdpr modal notice notification overlay paywall popup",
     Cue.FORM: "form login newsletter search signin signup subscribe subscription",
     Cue.COMMENT: "comment comments discussion disqus feedback replies reply respond responses reviews thread",
     Cue.TEASER: "more popular recommended related share sharing social tags teaser teasers trending",
     Cue.BYLINE: "author byline date dateline meta timestamp",
 }
+# Words that tell nothing themselves, but are often run together with one that does: adbox, pagefooter.
+_NEUTRAL_TOKENS = frozenset(
+    "area bar block box col container global item left list page panel reader right s section site slot space sub "
+    "unit user wrap wrapper zone".split()
+)
 
 _BY_TAG, _BY_TOKEN = (
     {word: int(cue) for cue, words in table.items() for word in words.split()} for table in (TAG_CUES, TOKEN_CUES)
@@ -93,6 +99,8 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _TELLING = re.compile("class|id|role|itemprop|style", re.IGNORECASE)
 _TOKEN = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Names like has-sidebar and tag-social tell what an element holds or is about, not what it is.
+_QUALIFIER = re.compile(r"(?<![a-z])(?:category|has|no|tag|with|without)[-_]\S*", re.IGNORECASE)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LONG_REFERENCE = re.compile(r"&#\d{100,}")
 
@@ -232,7 +240,21 @@ class _Builder:
 def _read_attributes(attributes: str) -> tuple[int, bool]:
     """The cues among an element's attribute tokens, and whether the attributes hide it."""
     values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
+    names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
     cues = 0
-    for token in _TOKEN.findall(" ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))):
-        cues |= _BY_TOKEN.get(token.lower(), 0)
+    for token in _TOKEN.findall(_QUALIFIER.sub("", names)):
+        cues |= _token_cues(token.lower())
     return cues, "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
+
+
+@lru_cache(maxsize=1 << 12)
+def _token_cues(token: str) -> int:
+    """The cues of a known word, or of two known words that are run together."""
+    if token in _BY_TOKEN:
+        return _BY_TOKEN[token]
+    cues = 0
+    for first in filter(token.startswith, (*_BY_TOKEN, *_NEUTRAL_TOKENS)):
+        second = token.removeprefix(first)
+        if second in _BY_TOKEN or second in _NEUTRAL_TOKENS:
+            cues |= _BY_TOKEN.get(first, 0) | _BY_TOKEN.get(second, 0)
+    return cues

@@ -9,6 +9,7 @@ from aircheck.llm.extraction.dom import Cue, Forest
 _FRAME = Cue.MENU | Cue.FOOTER | Cue.SIDEBAR | Cue.ADVERT | Cue.NOTICE | Cue.FORM | Cue.COMMENT | Cue.TEASER
 _BOILERPLATE = _FRAME | Cue.HEADER | Cue.BYLINE
 _TEXT_LEVEL = Cue.HEADLINE | Cue.HEADING | Cue.PARAGRAPH
+_STORY = Cue.ARTICLE | Cue.MAIN | Cue.CONTENT
 
 
 def node_features(forest: Forest) -> np.ndarray:
@@ -36,7 +37,10 @@ class _Nodes:
         self.share = _ratio(self.chars, self.chars[self.root])
         # A run of text is described by its block's tag and attributes as well.
         self.cues = forest.cues | np.where(self.is_leaf, forest.cues[forest.parents], 0)
-        self.holds_headline = forest.below(self.has(Cue.HEADLINE)) > 0
+        self.in_story = forest.within(self.has(_STORY) & ~self.has(_FRAME)) > 0
+        self.remoteness = self.count_frames()
+        self.headline = self.find_headline()
+        self.holds_headline = forest.below((self.numbers == self.headline) & ~forest.is_root) > 0
 
     def has(self, cues: Cue) -> np.ndarray:
         return (self.forest.cues & int(cues)) > 0
@@ -49,6 +53,33 @@ class _Nodes:
         is_best = scores == np.maximum.reduceat(scores, self.roots)[self.page]
         return np.minimum.reduceat(np.where(is_best, self.numbers, len(scores)), self.roots)[self.page]
 
+    def count_frames(self) -> np.ndarray:
+        """How many more menus, sidebars and the like enclose each node than the least enclosed prose of its page."""
+        frames = self.forest.within(self.has(_FRAME) | self.has(Cue.HEADER) & ~self.in_story)
+        is_prose = self.is_leaf & (self.link_density < 0.5)
+        least = np.minimum.reduceat(np.where(is_prose, frames, len(frames)), self.roots)
+        return frames - np.where(least < len(frames), least, 0)[self.page]
+
+    def find_headline(self) -> np.ndarray:
+        """For each node, the heading that most likely titles its page's article, or the root if there is none.
+
+        Sites give an ``h1`` to their logo, sidebar and comments too, so a heading's place counts before its rank.
+        """
+        is_top_rank = self.has(Cue.HEADLINE)
+        is_candidate = (self.chars > 0) & (is_top_rank | self.has(Cue.HEADING) & (self.remoteness <= 0))
+        titled_share = self.share[self.forest.parents]
+        merit = 2 * is_top_rank + self.in_story + titled_share - 3 * self.link_density - 4 * self.remoteness
+        return self.best_of_page(np.where(is_candidate, merit, -np.inf))
+
+    def outermost_wrappers(self) -> np.ndarray:
+        """For each node, the highest ancestor below the root that holds no other text, or else the node itself."""
+        parents = self.forest.parents
+        is_wrapped = (self.leaves[parents] == self.leaves) & ~self.forest.is_root[parents]
+        wrappers = np.where(is_wrapped, parents, self.numbers)
+        while not np.array_equal(further := wrappers[wrappers], wrappers):
+            wrappers = further
+        return wrappers
+
     def own_cues(self) -> Iterator[np.ndarray]:
         yield from ((self.cues & int(cues)) > 0 for cues in (*Cue, _FRAME, _BOILERPLATE, _TEXT_LEVEL))
         yield from (self.cues == 0, self.is_leaf)
@@ -62,13 +93,11 @@ class _Nodes:
 
     def siblings(self) -> Iterator[np.ndarray]:
         """How a node's block compares with the other children of its parent."""
-        parents = self.forest.parents
-        block = np.where(self.is_leaf & (self.leaves[parents] == 1), parents, self.numbers)
-        parent = parents[block]
+        parent = self.forest.parents[self.outermost_wrappers()]
         count = self.over_children(self.chars > 0)[parent]
         before = np.cumsum(self.own_chars) - self.own_chars
         yield from (count, _ratio(self.chars[parent], count), _ratio(self.chars, self.chars[parent]))
-        yield from (self.link_density[parent], self.share[parent], self.holds_headline[parent])
+        yield from (self.link_density[parent], self.share[parent], self.holds_headline[parent], self.in_story[parent])
         yield _ratio(self.over_children(self.has(_TEXT_LEVEL))[parent], count)
         yield _ratio(before - before[parent], self.chars[parent])
         yield _ratio(before - before[self.root], self.chars[self.root])
@@ -76,13 +105,14 @@ class _Nodes:
     def ancestry(self) -> Iterator[np.ndarray]:
         """What encloses a node. A wrapper around the headline says less than its name suggests."""
         within, is_aside = self.forest.within, ~self.holds_headline
-        yield within(~self.is_leaf)
+        yield from (within(~self.is_leaf), self.in_story, self.remoteness)
+        yield from (self.remoteness - self.remoteness[self.headline], self.has(Cue.HEADLINE)[self.headline])
         yield from (within(self.has(cues)) for cues in (Cue.ARTICLE, Cue.MAIN, Cue.CONTENT, Cue.HEADER, _FRAME))
         yield from (within(self.has(cues) & is_aside) for cues in (Cue.COMMENT, _FRAME, _BOILERPLATE))
         yield within(self.has(Cue.ARTICLE) & self.holds_headline)
         yield within((self.link_density > 0.5) & is_aside)
         yield within((self.forest.below(self.forest.controls) > 0) & is_aside)
-        for cues in (Cue.ARTICLE, Cue.ARTICLE | Cue.MAIN | Cue.CONTENT):
+        for cues in (Cue.ARTICLE, _STORY):
             is_marked = self.has(cues) & (within(self.has(_BOILERPLATE) & is_aside) == 0)
             marks_below = self.forest.below(is_marked)
             yield (marks_below[self.root] > 0) & (within(is_marked) + marks_below == 0)
@@ -92,13 +122,13 @@ class _Nodes:
         forest = self.forest
         is_free = forest.within(self.has(_FRAME) & ~self.holds_headline) == 0
         prose = forest.below((self.own_chars - forest.link_chars) * is_free)
-        direct = self.over_children(prose * (self.is_leaf | self.has(_TEXT_LEVEL))) * ~self.has(_TEXT_LEVEL)
-        headline = self.best_of_page(self.has(Cue.HEADLINE) * (1 - self.link_density) * (self.numbers - self.root))
-        holds_it = (self.numbers <= headline) & (headline < forest.ends)
+        direct = self.over_children(prose * ((self.leaves == 1) | self.has(_TEXT_LEVEL))) * ~self.has(_TEXT_LEVEL)
         has_prose = forest.below(self.has(Cue.PARAGRAPH) & (forest.within(self.has(Cue.BYLINE)) == 0)) > 0
-        story = self.best_of_page(np.where(holds_it & (has_prose | (self.leaves > 3)), self.numbers, 0))
-        for landmark in (self.best_of_page(direct), story, headline):
+        story = self.best_of_page(np.where(self.holds_headline & (has_prose | (self.leaves > 3)), self.numbers, 0))
+        text_depth = _ratio(forest.below(self.own_chars * forest.within(~self.is_leaf)), self.chars)
+        for landmark in (self.best_of_page(direct), story, self.headline):
             is_before, is_after = forest.ends <= landmark, self.numbers >= forest.ends[landmark]
             yield from (is_before, is_after, is_before | is_after, self.share[landmark])
             around = forest.parents[landmark]
             yield (around <= self.numbers) & (self.numbers < forest.ends[around])
+            yield text_depth - text_depth[landmark]

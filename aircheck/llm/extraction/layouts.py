@@ -22,6 +22,8 @@ class _Page:
         self.random = random
         self.main_text: list[str] = []
         self.semantic, self.named = random.choice([(1, 0.2), (1, 1), (0.9, 0.8), (0.5, 0.8), (0, 1), (0, 0.6), (0, 0)])
+        self.section_heading = self.pick({"h3": 5, "h2": 3, "h1": 2 * (self.named > 0.7 or self.semantic == 1)})
+        self.paragraph_wrappers = random.choice([1, 2]) * self.sometimes(0.12)
 
     def sometimes(self, chance: float) -> bool:
         return self.random.random() < chance
@@ -58,7 +60,7 @@ class _Page:
         return f"<p>{text}</p>" if self.sometimes(0.5) else text
 
     def heading(self) -> str:
-        return f"<h3>{self.words(1, 4)}</h3>" if self.sometimes(0.6) else ""
+        return f"<{self.section_heading}>{self.words(1, 4)}</{self.section_heading}>" * self.sometimes(0.6)
 
     def form(self) -> str:
         inner = f"{self.heading()}{self.blurb(20)}<label>{self.words(1, 2)}<input></label><button>go</button>"
@@ -74,6 +76,9 @@ class _Page:
         cue = self.random.choice([Cue.ADVERT, Cue.ADVERT, Cue.ADVERT, Cue.NOTICE, Cue.SIDEBAR, Cue.TEASER, Cue.FORM])
         if cue in (Cue.TEASER, Cue.FORM):
             return self.teasers() if cue == Cue.TEASER else self.form()
+        if self.sometimes(0.25 * self.named):
+            tag, token = self.pick({"p": 2, "span": 1}), self.random.choice(TOKEN_CUES[cue].split())
+            return f'<br><{tag} class="{token}">{self.words(2, 60)}</{tag}><br>'
         return self.part(cue, self.blurb() + "<button>ok</button>" * self.sometimes(0.2))
 
     def comments(self) -> str:
@@ -90,7 +95,8 @@ class _Page:
         text, linked = self.words(least, most), self.words(1, 5) * (most > 20 and self.sometimes(0.2))
         self.main_text.append(f"{text} {linked}".strip())
         inner = f'{text} <a href="/">{linked}</a>' if linked else text
-        return f"{inner}<br>" if tag == "br" else f"<{tag}>{inner}</{tag}>"
+        wrappers = self.paragraph_wrappers * (tag == "p")
+        return f"{inner}<br>" if tag == "br" else f"{'<div>' * wrappers}<{tag}>{inner}</{tag}>{'</div>' * wrappers}"
 
     def passage(self, tag: str) -> str:
         kind = self.pick({"prose": 24, "heading": 3, "list": 2, "quote": 2, "table": 1, "figure": 1, "lines": 1})
@@ -112,18 +118,21 @@ class _Page:
         return self.main(tag, 1 if self.sometimes(0.25) else 15, 250)
 
     def story(self) -> str:
-        top = self.main("h1" if self.sometimes(0.9) else "h2", 1, 14) if self.sometimes(0.92) else ""
+        top = self.main("h1" if self.sometimes(0.82) else "h2", 1, 14) if self.sometimes(0.92) else ""
         top += f'<div class="byline">{self.words(2, 7)}</div>' * self.sometimes(0.3 * self.named)
         top = self.part(Cue.HEADER, top) if self.sometimes(0.2) else top
-        tag, in_sections = self.pick({"p": 10, "div": 1, "br": 1}), self.sometimes(0.15)
+        tag = self.pick({"p": 10, "div": 2, "br": 1})
+        sectioned = self.pick({"{}": 15, "<section>{}</section>": 3, "<div>{}</div>": 2})
         body = ""
         for _ in range(self.count(1, 4)):
             section = self.main(tag, 1, 200) + "".join(self.passage(tag) for _ in range(self.count(1, 9) - 1))
-            body += f"<section>{section}</section>" if in_sections else section
+            if not body and self.sometimes(0.5 * max(self.named, self.semantic)):
+                top, section = "", top + section
+            body += sectioned.format(section)
             body += self.insert() * self.sometimes(0.25 * self.named)
         body = self.part(Cue.CONTENT, body) if self.sometimes(0.3) else body
         if self.sometimes(0.1):
-            return top + self.part(Cue.ARTICLE, body)
+            return self.pick({"{}": 1, "<div>{}</div>": 1}).format(top) + self.part(Cue.ARTICLE, body)
         end = self.part(Cue.FOOTER, self.links()) * self.sometimes(0.15)
         end += self.comments() * self.sometimes(0.15 * self.named)
         return self.part(Cue.ARTICLE if self.sometimes(0.85) else Cue.MAIN, top + body + end)
@@ -131,7 +140,9 @@ class _Page:
     def markup(self) -> str:
         menu = self.part(Cue.MENU, self.links()) * self.sometimes(0.9)
         logo = self.random.choice([f"<h1>{self.link()}</h1>", self.link(), self.blurb(12), self.blurb(12)])
-        top = self.part(Cue.HEADER, logo + menu) if self.sometimes(0.6) else menu
+        if self.sometimes(0.35 * max(self.named, self.semantic)):
+            logo = f"<h1>{self.words(1, 3)}</h1>" + self.blurb(12) * self.sometimes(0.5)
+        top = self.random.choice([self.part(Cue.HEADER, logo + menu), self.part(Cue.HEADER, logo) + menu, menu])
         centre = self.insert() * self.sometimes(0.4) + self.story()
         if self.sometimes(0.04):
             return centre
@@ -141,7 +152,8 @@ class _Page:
         sidebar = self.part(Cue.SIDEBAR, "".join(self.heading() + widget for widget in widgets)) * self.sometimes(0.5)
         columns = self.random.sample([centre, sidebar], 2)
         middle = self.pick({"{}{}": 6, "<div>{}{}</div>": 4, "<table><tr><td>{}<td>{}</table>": 1})
-        bottom = self.part(Cue.FOOTER, self.links() * self.sometimes(0.4) + self.blurb()) * self.sometimes(0.9)
+        small_print = self.heading() * self.sometimes(0.3) + self.links() * self.sometimes(0.4) + self.blurb()
+        bottom = self.part(Cue.FOOTER, small_print) * self.sometimes(0.9)
         page = self.insert() * self.sometimes(0.2) + top + middle.format(*columns) + bottom
-        wrapper = self.pick({"{}": 12, "<div>{}</div>": 6, '<div class="has-sidebar">{}': 1, "<form>{}</form>": 1})
+        wrapper = self.pick({"{}": 12, "<div>{}</div>": 6, '<div class="sidebar-left">{}': 1, "<form>{}</form>": 1})
         return wrapper.format(page) + self.insert() * self.sometimes(0.15)

@@ -18,7 +18,7 @@ from aircheck.llm.extraction.dom import parse
 from aircheck.llm.extraction.features import node_features
 from aircheck.llm.extraction.layouts import labelled_page
 
-_DEFAULT_TRAINING_PAGES = 700
+_DEFAULT_TRAINING_PAGES = 2000
 _MARKUP_BYTES_PER_STEP = 1 << 20
 
 

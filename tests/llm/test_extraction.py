@@ -7,9 +7,10 @@ import numpy as np
 import pytest
 
 from aircheck.llm.extraction.boosting import fit_trees
-from aircheck.llm.extraction.dom import parse
+from aircheck.llm.extraction.dom import Cue, parse
 from aircheck.llm.extraction.layouts import labelled_page
 from aircheck.llm.extraction.main_text import decode, default_model, extract_main_text, main_texts, train_extractor
+from tests.llm.site_templates import HELD_OUT, MISLEADING, filled
 
 FIRST = "The harbour reopened on Monday after three weeks of repairs, and the first ferries left before dawn. " * 2
 SECOND = "Officials said that the new wall should last for fifty years, although the fishermen remain doubtful."
@@ -40,6 +41,34 @@ def test_only_the_article_is_extracted(layout):
     assert main_texts([f"<html><head><title>T</title></head><body>{LAYOUTS[layout]}"], default_model()) == [WANTED]
 
 
+def exact_share(template: str) -> float:
+    pages, wanted = zip(*(filled(template, seed) for seed in range(50)))
+    return np.mean([found == text for found, text in zip(main_texts(pages, default_model()), wanted)])
+
+
+@pytest.mark.parametrize("template", MISLEADING)
+def test_other_headlines_and_wrappers_do_not_mislead(template):
+    assert exact_share(MISLEADING[template]) == 1
+
+
+@pytest.mark.parametrize("template", HELD_OUT)
+def test_held_out_site_templates(template):
+    assert exact_share(HELD_OUT[template]) >= 0.95
+
+
+@pytest.mark.parametrize(
+    "name, cues",
+    [
+        ("cookiebar", Cue.NOTICE),
+        ("mainmenu", Cue.CONTENT | Cue.MENU),
+        ("post has-comments tag-social", Cue.CONTENT),
+        ("headline platform research inside football", 0),
+    ],
+)
+def test_class_names_give_cues_by_whole_words(name, cues):
+    assert parse([f'<div class="{name}">']).cues[1] == cues
+
+
 @pytest.mark.parametrize(
     "markup, blocks",
     [
