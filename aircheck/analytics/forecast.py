@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from aircheck.functions.content import CONTENT_TYPES
 from aircheck.functions.times import add_seconds, is_weekend, minute_of_day, utc_date
 from aircheck.ingest.history import transitions
+from aircheck.operators.joins import join_summary
 from aircheck.operators.ranking import top_per_group
 from aircheck.sources.workspace import checkpointed
 
@@ -119,7 +120,7 @@ def _with_features(broadcasts: DataFrame) -> DataFrame:
 def _with_counts(broadcasts: DataFrame, counts: tuple[DataFrame, ...]) -> DataFrame:
     rows = _with_features(broadcasts)
     for context, seen in zip(_CONTEXTS, counts):
-        rows = rows.join(seen, list(context), "left")
+        rows = join_summary(rows, seen, *context, how="left")
     return rows
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from aircheck.analytics.music import credits
 from aircheck.functions.times import HOUR, period_number
 from aircheck.ingest.stations import attach_network
-from aircheck.operators.joins import tiled_join
+from aircheck.operators.joins import join_summary, tiled_join
 from aircheck.operators.minhash import close_sets
 from aircheck.operators.ranking import top_per_group
 from aircheck.operators.similarity import most_similar
@@ -59,7 +59,7 @@ def suggest_artists(broadcasts: DataFrame, count: int = 10) -> DataFrame:
     taste = checkpointed(plays.groupBy("station_id", "artist").agg(F.log1p(F.count("*")).alias("score")))
     slots = plays.where(F.isnotnull("broadcast_start")).select("artist", _station_hour().alias("slot")).distinct()
     weights = slots.groupBy("artist").agg(F.pow(F.count("*"), -0.5).alias("weight"))
-    airings = checkpointed(slots.join(weights, "artist"))
+    airings = checkpointed(join_summary(slots, weights, "artist"))
 
     def passed_on(scores: DataFrame, source: str, target: str) -> DataFrame:
         path = F.col("path").withField("cost", F.col("path.cost") * F.col("weight"))

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aircheck.functions.text import highlight, pieces, tokens
+from aircheck.operators.joins import join_summary
 from aircheck.operators.ranking import top_per_group
 from aircheck.operators.rows import with_evaluated
 from aircheck.sources.workspace import checkpointed
@@ -81,7 +82,7 @@ def bm25(frequencies: DataFrame, wanted: DataFrame, corpus_size: int, corpus_len
     frequency = F.col("frequency")
     saturation = (K1 + 1) * frequency / (frequency + K1 * (1 - B + B * F.col("length") / mean_length))
     return (
-        frequencies.join(weighted_terms, "term")
+        join_summary(frequencies, weighted_terms, "term")
         .groupBy("search_id", "episode_id")
         .agg(F.sum(F.col("rarity") * saturation).alias("score"))
     )
@@ -103,7 +104,7 @@ def _frequencies(episodes: DataFrame, wanted: DataFrame, lexicon: DataFrame, ste
     counts = episodes.select("episode_id", F.explode(words).alias("term")).groupBy("episode_id", "term")
     terms = _stemmed(_without_stop_words(counts.agg(F.count("term").alias("frequency")), lexicon), stem)
     return (
-        terms.join(wanted.select("term", F.col("term").alias("match")).distinct(), "term", "left")
+        join_summary(terms, wanted.select("term", F.col("term").alias("match")).distinct(), "term", how="left")
         .groupBy("episode_id", F.col("match").alias("term"))
         .agg(F.sum("frequency").alias("frequency"))
         .withColumn("length", F.sum("frequency").over(Window.partitionBy("episode_id")))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from aircheck.functions.themes import theme_set
 from aircheck.operators.graph import both_ways, connected_components, page_rank
+from aircheck.operators.joins import join_summary
 from aircheck.operators.rows import explode_pairs
 from aircheck.sources.workspace import checkpointed
 
@@ -64,11 +65,9 @@ def clusters(broadcasts: DataFrame, strength: Fraction = STRONG_LINK) -> DataFra
     """The connected groups of themes whose common broadcasts are at least ``strength`` of those with either."""
     nodes, links = _network(broadcasts)
     either = F.col("with_a") + F.col("with_b") - F.col("weight")
-    strong = (
-        links.join(nodes.toDF("a", "with_a"), "a")
-        .join(nodes.toDF("b", "with_b"), "b")
-        .where(F.col("weight") * strength.denominator >= either * strength.numerator)
-    )
+    for end in ("a", "b"):
+        links = join_summary(links, nodes.toDF(end, f"with_{end}"), end)
+    strong = links.where(F.col("weight") * strength.denominator >= either * strength.numerator)
     labelled = connected_components(nodes, strong).toDF("theme", "cluster_id")
     sizes = labelled.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
-    return labelled.join(sizes, "cluster_id").select("theme", "cluster_id", "cluster_size")
+    return join_summary(labelled, sizes, "cluster_id").select("theme", "cluster_id", "cluster_size")

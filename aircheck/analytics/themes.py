@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from aircheck.functions.themes import LEVELS, categories, themes_at_level
 from aircheck.functions.times import DAY, HOUR, floor_time, hour_of_day, period_number, period_start, utc_date
 from aircheck.ingest.stations import attach_network
-from aircheck.operators.joins import tiled_join
+from aircheck.operators.joins import join_summary, tiled_join
 from aircheck.operators.rows import explode_range, union_all
 from aircheck.operators.similarity import jaccard
 from aircheck.sources.workspace import checkpointed
@@ -39,7 +39,7 @@ def distribution(broadcasts: DataFrame) -> DataFrame:
     levels = [F.struct(F.lit(level).alias("level"), themes_at_level("themes", level).alias("cut")) for level in LEVELS]
     per_level = broadcasts.where(F.size("themes") > 0).select(F.inline(F.array(*levels)))
     counts, totals = label_counts(per_level, "level", F.col("cut"), "theme")
-    return counts.join(totals, "level").select(
+    return join_summary(counts, totals, "level").select(
         "level", "theme", F.col("count").alias("broadcasts"), (F.col("count") / F.col("total")).alias("share")
     )
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aircheck.operators.joins import join_summary
 from aircheck.sources.workspace import checkpointed
 
 COMPLETE = "complete"
@@ -40,8 +41,8 @@ def follow_chains(links: DataFrame, group: Sequence[str], max_in_row: int = MAX_
     (longest,) = large.agg(F.max("count")).first()
     if longest is None:
         return _summarize(_walk_in_row(links, group), group)
-    short_walks = _walk_in_row(links.join(large, group, "left_anti"), group)
-    long_walks = _walk_by_doubling(links.join(large, group, "left_semi"), group, longest)
+    short_walks = _walk_in_row(join_summary(links, large, *group, how="left_anti"), group)
+    long_walks = _walk_by_doubling(join_summary(links, large, *group, how="left_semi"), group, longest)
     return _summarize(short_walks, group).unionByName(_summarize(long_walks, group))
 
 

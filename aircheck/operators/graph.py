@@ -6,6 +6,7 @@ Neighbourhoods are only ever aggregated, never collected, so a hub costs no more
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aircheck.operators.joins import join_summary
 from aircheck.sources.workspace import checkpointed
 
 _ITERATIONS_PER_CHECKPOINT = 5
@@ -41,7 +42,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
             scores = checkpointed(scores)
         base = (1 - damping + damping * isolated * base) / max(count, 1)
         scores = (
-            shares.join(scores, "node")
+            join_summary(shares, scores, "node")
             .groupBy(F.col("neighbour").alias("node"))
             .agg((base + damping * F.sum(F.col("score") * F.col("share"))).alias("score"))
         )
@@ -70,11 +71,11 @@ def _is_star_forest(links: DataFrame) -> bool:
 
 
 def _relink_larger_neighbours(links: DataFrame) -> DataFrame:
-    least = links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("least"))
-    return links.join(least, F.col("b") == F.col("node"), "left").select("a", F.coalesce("least", "b").alias("b"))
+    least = links.groupBy("a").agg(F.min("b")).toDF("b", "least")
+    return join_summary(links, least, "b", how="left").select("a", F.coalesce("least", "b").alias("b"))
 
 
 def _relink_smaller_neighbours(links: DataFrame) -> DataFrame:
     least = links.groupBy("a").agg(F.min("b").alias("least"))
     moved = F.when(F.col("b") == F.col("least"), F.col("a")).otherwise(F.col("b"))
-    return links.join(least, "a").select(moved.alias("a"), F.col("least").alias("b")).distinct()
+    return join_summary(links, least, "a").select(moved.alias("a"), F.col("least").alias("b")).distinct()

@@ -60,6 +60,19 @@ def _in_tiles(rows: DataFrame, blocks: DataFrame, key: list[str], own: str, oppo
     return explode_range(dealt, opposite, F.lit(0), F.greatest(opposite, F.lit(1)) - 1)
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, *key: str, how: str = "inner") -> DataFrame:
+    """Join rows, whose ``key`` may be hot, with an aggregate by that key, so that a hot key is split over tasks."""
+    return rows.join(as_unpartitioned(summary, key), list(key), how)
+
+
+def as_unpartitioned(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The same rows, but Spark no longer knows them to be partitioned by ``key``.
+
+    Adaptive execution only splits a skewed join if both sides are shuffled for it. An aggregate by the key wouldn't be.
+    """
+    return rows.withColumns({name: F.greatest(name, name) for name in key})
+
+
 def overlap_join(
     left: DataFrame,
     right: DataFrame,

@@ -7,6 +7,8 @@ A feature with more than ``max_cell`` items is **crowded**, whatever the size of
   of crowded features) make them. Among the items that have a given set of features, the k + 1 smallest are at
   least as good a match as any item that has no more than that set to offer. So a crowd is compared with these
   leaders only, and is then split by the next feature that its members share, until the parts are small.
+* An item with more than ``max_signature`` crowded features gets no signature, which would be a row without bound.
+  Its overlaps are counted feature by feature, in tiles.
 
 No candidate is dropped unless k better ones are certain, so the result equals that of comparing every pair.
 """
@@ -17,12 +19,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aircheck.operators.graph import both_ways
-from aircheck.operators.joins import ROWS_PER_TASK, tiled_join, within_task_limit
+from aircheck.operators.joins import ROWS_PER_TASK, join_summary, tiled_join, within_task_limit
 from aircheck.operators.ranking import top_per_group
 from aircheck.operators.rows import explode_pairs, union_all, with_evaluated
 from aircheck.sources.workspace import checkpointed
 
 MAX_CELL = 100
+MAX_SIGNATURE = 1000
 
 # Splitting a crowd stops paying once two of its members share more than this many further features on average.
 _MAX_MEAN_OVERLAP = 2
@@ -34,7 +37,12 @@ def jaccard(shared: Column, size: Column, other_size: Column) -> Column:
 
 
 def most_similar(
-    members: DataFrame, count: int, scope: Sequence[str] = (), min_shared: int = 1, max_cell: int = MAX_CELL
+    members: DataFrame,
+    count: int,
+    scope: Sequence[str] = (),
+    min_shared: int = 1,
+    max_cell: int = MAX_CELL,
+    max_signature: int = MAX_SIGNATURE,
 ) -> DataFrame:
     """Each item's ``count`` nearest neighbours among the items with the same ``scope`` values.
 
@@ -45,7 +53,7 @@ def most_similar(
     item, feature = [*scope, "item"], [*scope, "feature"]
     members = members.select(*item, "feature").distinct()
     sizes = members.groupBy(*item).agg(F.count("*").alias("size")).where(F.col("size") >= min_shared)
-    members = checkpointed(members.join(sizes, item))
+    members = checkpointed(join_summary(members, sizes, *item))
     groups = members.groupBy(*feature).count()
     is_crowded = F.col("count") > max_cell
     crowds, tasks = groups.agg(F.count_if(is_crowded), _tasks(max_cell)).first()
@@ -53,18 +61,19 @@ def most_similar(
     if not crowds:
         overlaps = _overlaps_in_groups(members, scope, tasks)
     else:
-        crowded = _numbered(groups.where(is_crowded))
+        crowded, found = _numbered(groups.where(is_crowded)), []
+        lengths = members.join(crowded, feature, "left_semi").groupBy(*item).count()
+        wide = checkpointed(lengths.where(F.col("count") > max_signature).select(*item))
+        if not wide.isEmpty():
+            found.append(_overlaps_in_tiles(members.join(wide, item, "left_semi"), members, scope))
+            members = members.join(wide, item, "left_anti")
         signature = F.sort_array(F.collect_list("number")).alias("signature")
         signatures = checkpointed(members.join(crowded, feature).groupBy(*item, "size").agg(signature))
         counted = _overlaps_in_groups(members.join(crowded, feature, "left_anti"), scope, tasks)
-        outside_crowds = _best(_add_crowded_overlap(counted, signatures, scope), item, count, min_shared)
+        found.append(_best(_add_crowded_overlap(counted, signatures, scope), item, count, min_shared))
         matches = _best_by_signature(signatures, count + 1, min_shared, max_cell)
-        inside_crowds = signatures.join(matches, ["signature", "size"]).where(F.col("item") != F.col("other"))
-        overlaps = (
-            union_all(outside_crowds, inside_crowds)
-            .groupBy(*item, "size", "other", "other_size")
-            .agg(F.max("shared").alias("shared"))
-        )
+        found.append(signatures.join(matches, ["signature", "size"]).where(F.col("item") != F.col("other")))
+        overlaps = union_all(*found).groupBy(*item, "size", "other", "other_size").agg(F.max("shared").alias("shared"))
     return _best(overlaps, item, count, min_shared).select(*item, "place", "other", "shared", "jaccard")
 
 
@@ -86,7 +95,18 @@ def _overlaps_in_groups(members: DataFrame, scope: list[str], tasks: int) -> Dat
     items = F.sort_array(F.collect_list(F.struct("item", "size")))
     members = members.repartition(within_task_limit(members.sparkSession, tasks), *scope, "feature")
     groups = members.groupBy(*scope, "feature").agg(items.alias("items"))
-    pairs = explode_pairs(groups, "items", "a", "b").groupBy(*scope, "a", "b").agg(F.count("*").alias("shared"))
+    return _counted_both_ways(explode_pairs(groups, "items", "a", "b"), scope)
+
+
+def _overlaps_in_tiles(some: DataFrame, members: DataFrame, scope: list[str]) -> DataFrame:
+    """Count the features that each item of ``some`` shares with every other item, and give each pair both ways."""
+    sized = F.struct("item", "size")
+    left, right = some.select(*scope, "feature", sized.alias("a")), members.select(*scope, "feature", sized.alias("b"))
+    return _counted_both_ways(tiled_join(left, right, [*scope, "feature"]).where(F.col("a") != F.col("b")), scope)
+
+
+def _counted_both_ways(meetings: DataFrame, scope: list[str]) -> DataFrame:
+    pairs = meetings.groupBy(*scope, "a", "b").agg(F.count("*").alias("shared"))
     other = F.col("neighbour")
     return both_ways(pairs).select(
         *scope, "node.*", other["item"].alias("other"), other["size"].alias("other_size"), "shared"
@@ -120,7 +140,7 @@ def _best_by_signature(signatures: DataFrame, count: int, min_shared: int, max_c
     cells = _split(delegates.withColumn("path", F.array().cast("array<bigint>")))
     found = []
     while True:
-        cells = checkpointed(cells.join(_worth_splitting(cells, max_cell), "path", "left"))
+        cells = checkpointed(join_summary(cells, _worth_splitting(cells, max_cell), "path", how="left"))
         whole, crowds = cells.where(F.isnull("split")), cells.where("split").drop("split")
         found.append(_compare(whole, whole).where(F.slice("common", 1, F.size("path")) == F.col("path")))
         if crowds.isEmpty():
@@ -141,7 +161,7 @@ def _split(cells: DataFrame) -> DataFrame:
 
 def _worth_splitting(cells: DataFrame, max_cell: int) -> DataFrame:
     crowds = cells.groupBy("path").count().where(F.col("count") > max_cell)
-    parts = _split(cells.join(crowds, "path", "left_semi").withColumn("parent", F.col("path")))
+    parts = _split(join_summary(cells, crowds, "path", how="left_semi").withColumn("parent", F.col("path")))
     pairs_in_parts = (
         parts.groupBy("parent", "next")
         .count()

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from aircheck.operators.chains import follow_chains
 from aircheck.operators.graph import connected_components, page_rank
-from aircheck.operators.joins import overlap_join, tiled_join, without_keys
+from aircheck.operators.joins import join_summary, overlap_join, tiled_join, without_keys
 from aircheck.operators.minhash import band_count, close_sets
 from aircheck.operators.rows import explode_range
 from aircheck.operators.sequences import with_running_sum, with_successor
-from aircheck.operators.similarity import MAX_CELL, most_similar
+from aircheck.operators.similarity import MAX_CELL, MAX_SIGNATURE, most_similar
 from tests.builders import at
 from tests.compare import assert_same, rows_of
 
@@ -55,6 +55,23 @@ def test_tiled_join_spreads_one_hot_key_over_many_tasks(spark):
     assert sum(per_task) == 200 * 200 and max(per_task) < 10_000
 
 
+def test_a_hot_key_is_split_when_rows_meet_their_own_aggregate(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    for size in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
+        session.conf.set(f"spark.sql.adaptive.{size}", "16k")
+    rows = session.range(40_000, numPartitions=8).withColumn("key", F.least(F.col("id") % 400, F.lit(100)))
+    summary = rows.groupBy("key").count()
+
+    def fullest_task(joined) -> int:
+        tasks = joined.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist()
+        assert len(tasks) == 40_000
+        return max(Counter(tasks).values())
+
+    assert fullest_task(join_summary(rows, summary, "key")) < 10_000 < 30_000 <= fullest_task(rows.join(summary, "key"))
+
+
 def test_overlap_join_equals_the_range_condition(spark):
     draw = random.Random(1)
     spans = [(n, draw.choice("ab"), at(30 * draw.randrange(20)), at(30 * draw.randrange(20))) for n in range(120)]
@@ -129,24 +146,25 @@ def test_page_rank_equals_matrix_iteration(spark):
 
 
 @pytest.mark.parametrize(
-    ("sets", "min_shared", "max_cell"),
+    ("sets", "min_shared", "max_cell", "max_signature"),
     [
-        (skewed_sets(1, 300, 200, 6), 1, 1000),
-        (skewed_sets(2, 300, 200, 6), 1, 6),
-        (skewed_sets(3, 300, 8, 5), 2, 6),
-        (skewed_sets(4, 150, 25, 60), 2, 10),
-        (skewed_sets(6, 600, 40, 5), 1, MAX_CELL),
+        pytest.param(skewed_sets(1, 300, 200, 6), 1, 1000, MAX_SIGNATURE, id="no crowds"),
+        pytest.param(skewed_sets(2, 300, 200, 6), 1, 6, MAX_SIGNATURE, id="some crowds"),
+        pytest.param(skewed_sets(3, 300, 8, 5), 2, 6, MAX_SIGNATURE, id="only crowds and many copies"),
+        pytest.param(skewed_sets(4, 150, 25, 60), 2, 10, MAX_SIGNATURE, id="dense"),
+        pytest.param(skewed_sets(6, 600, 40, 5), 1, MAX_CELL, MAX_SIGNATURE, id="crowds at the default size"),
+        pytest.param(skewed_sets(7, 300, 60, 8), 1, 10, 3, id="items too wide for a signature"),
+        pytest.param(skewed_sets(8, 100, 5, 6), 2, 6, 0, id="only wide items"),
     ],
-    ids=["no crowds", "some crowds", "only crowds and many copies", "dense", "crowds at the default size"],
 )
-def test_most_similar_equals_comparing_every_pair(spark, sets, min_shared, max_cell):
+def test_most_similar_equals_comparing_every_pair(spark, sets, min_shared, max_cell, max_signature):
     expected = []
     for item, features in sets.items():
         rivals = [other for other in sets if other != item and len(other) % 2 == len(item) % 2]
         ranked = sorted((-jaccard(features, sets[o]), o) for o in rivals if len(features & sets[o]) >= min_shared)
         for place, (score, other) in enumerate(ranked[:3], start=1):
             expected.append((len(item) % 2, item, place, other, len(features & sets[other]), -score))
-    found = most_similar(members_of(spark, sets), 3, ["scope"], min_shared, max_cell)
+    found = most_similar(members_of(spark, sets), 3, ["scope"], min_shared, max_cell, max_signature)
     assert sorted(rows_of(found)) == sorted(expected)
 
 
