@@ -18,6 +18,7 @@ from aircheck.ingest.responses import normalize
 from aircheck.ingest.stations import attach_brand
 from aircheck.plans import collection_sql, enrichment_sql, streams, streams_sql
 from aircheck.sources.inputs import read_table, stream_path
+from aircheck.sources.tables import Table
 from aircheck.streaming import trends, watermarked
 from aircheck.streaming.dashboard import LiveDashboard
 from aircheck.streaming.ingest import Indexer, Publisher, SnapshotLog, read_index
@@ -296,6 +297,26 @@ def test_a_shuffled_backfill_in_many_batches_loses_nothing_and_ends_compact(spar
         assert facts.count() == facts.distinct().count()
 
 
+def test_a_backfill_in_twenty_batches_reads_its_facts_back_once(spark, tmp_path, awkward_data, monkeypatch):
+    rows = pq.read_table(f"{awkward_data}/snapshots.parquet")
+    for part in range(20):
+        land(tmp_path / "source", rows[part::20])
+    facts_read, read = [], Table.read
+
+    def counted_read(table, partitions=None):
+        found = read(table, partitions)
+        if table.folder.path.endswith("/facts"):
+            facts_read.append(found.count())
+        return found
+
+    monkeypatch.setattr(Table, "read", counted_read)
+    source = stream_path(spark, f"{tmp_path}/source", "snapshots", max_files=1)
+    result = trends.on_air_metrics(source, str(tmp_path), split="day").drain()
+    assert_same(result, run_sql(streams_sql.STREAM_BROADCAST_METRICS, awkward_data))
+    assert (tmp_path / "checkpoint/commits/19").exists()
+    assert len(facts_read) == 1 and 0 < facts_read[0] <= rows.num_rows
+
+
 def test_a_running_dashboard_shows_the_refresh_after_the_latest_arrival(spark, tmp_path):
     feed = Feed(spark, tmp_path, "snapshots", partial(LiveDashboard, theme="news"))
     feed.deliver(snapshot(themes=["news"]), snapshot(step_id="other", themes=["arts"]))
