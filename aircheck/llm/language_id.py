@@ -4,7 +4,8 @@ A word is scored by its affixes, its character n-grams and its entry in a lexico
 its neighbours. Forward-backward gives every word's language, so a text may switch language anywhere. The language
 of a document is the one with the largest expected share of its words.
 
-A word is a run of anything but ASCII white space that has a letter; only its lower-cased letters count.
+A word is a run of anything but ASCII white space that has a letter; only its lower-cased letters count. Scripts that
+are written without spaces are cut into words of two characters, so that a whole sentence doesn't count as one word.
 """
 
 from collections.abc import Iterator, Sequence
@@ -40,7 +41,11 @@ _LONGEST_GRAM = 4
 _LEXICON_MIN_COUNT = 3
 _CELLS_PER_STEP = 8 << 20
 
-_PASSAGE = r"(?:\S{1,40}+\s{0,4}+){1,24}"
+# The scripts without spaces: Thai to Myanmar, Khmer, kana and Han, and the further planes of Han.
+_UNSPACED = r"\x{0E00}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{9FFF}\x{20000}-\x{3FFFF}"
+_UNSPACED_WORD = f"[{_UNSPACED}]{{1,2}}"
+
+_PASSAGE = rf"(?:(?:{_UNSPACED_WORD}|[^\s{_UNSPACED}]{{1,40}}+)\s{{0,4}}+){{1,24}}"
 _PASSAGES_PER_SEQUENCE = 4
 _PASSAGES_PER_UPDATE = 96
 _MIN_UPDATES = 40
@@ -199,7 +204,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
 
 
 def _words(texts: pa.Array) -> _Words:
-    split = pc.ascii_split_whitespace(texts.fill_null(""))
+    split = pc.ascii_split_whitespace(pc.replace_substring_regex(texts.fill_null(""), _UNSPACED_WORD, r" \0 "))
     coded = split.flatten().dictionary_encode()
     points, lengths = code_points(pc.utf8_lower(coded.dictionary))
     is_letter = np.strings.isalpha(points.view("U1"))

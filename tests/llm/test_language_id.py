@@ -65,6 +65,20 @@ def test_whole_texts_decide_and_odd_ones_are_undetermined(spark, model):
     assert keep_identified(docs, model, min_score=0.8).collect() == [("Kitor!", "x")] * 2
 
 
+def test_a_few_foreign_words_do_not_outvote_a_script_without_spaces(spark):
+    random = Random(12)
+
+    def unspaced(letters):
+        return "".join(chr(0x4E00 + random.randrange(300)) for _ in range(letters))
+
+    rows = [row for _ in range(40) for row in [(unspaced(200), "zh"), (" ".join(words(random, "ka", 100)), "ka")]]
+    model = train_language_model(spark.createDataFrame(rows, LABELLED))
+    texts = [(f"{unspaced(194)} kator kitor kaki",), ("kator " * 8 + unspaced(4),)]
+    found = identify_languages(spark.createDataFrame(texts, "text string"), model).collect()
+    assert [row.lang_pred for row in found] == ["zh", "ka"]
+    assert [row.score for row in found] == pytest.approx([0.97, 0.8], abs=0.1)
+
+
 def test_a_model_without_examples_knows_no_language(spark):
     nothing, docs = spark.createDataFrame([], LABELLED), spark.createDataFrame([("word", None), ("1", "xx")], LABELLED)
     for model in map(train_language_model, (nothing, docs)):
