@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from aircheck.operators.joins import as_unpartitioned
 from aircheck.sources.files import Folder
 from aircheck.sources.workspace import run_folder
 
@@ -56,12 +57,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     varying = [field.name for field in rows.schema if not isinstance(field.dataType, NumericType)]
     spelt = F.concat_ws("", *(F.col(name).cast("string") for name in varying))
     size = rows.agg(F.sum(F.octet_length(spelt) + _CELL_BYTES * (len(rows.columns) + 1))).first()[0]
-    return F.broadcast(rows) if (size or 0) <= BROADCAST_BYTES else _as_unpartitioned(rows, rows.columns)
-
-
-def join_summary(rows: DataFrame, summary: DataFrame, *key: str, how: str = "inner") -> DataFrame:
-    """Join rows, whose ``key`` may be hot, with an aggregate by that key, so that a hot key is split over tasks."""
-    return rows.join(_as_unpartitioned(summary, key), list(key), how)
+    return F.broadcast(rows) if (size or 0) <= BROADCAST_BYTES else as_unpartitioned(rows, rows.columns)
 
 
 def total(rows: DataFrame, value: Column) -> int:
@@ -76,11 +72,3 @@ def numbered(rows: DataFrame, order: Sequence[Column], name: str, store: Store)
     offsets = ranged.groupBy("_range").count().select("_range", before.alias("_before"))
     within = F.row_number().over(Window.partitionBy("_range").orderBy(*order)) - 1
     return ranged.join(offsets, "_range").withColumn(name, F.col("_before") + within).drop("_range", "_before")
-
-
-def _as_unpartitioned(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The same rows, but Spark no longer knows them to be partitioned by ``key``.
-
-    Adaptive execution only splits a skewed join if both sides are shuffled for it. An aggregate by the key wouldn't be.
-    """
-    return rows.withColumns({name: F.greatest(name, name) for name in key})

@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 
 from aircheck.llm.arrays import bounded_slices, byte_lengths, code_points, ranges, scramble, starts_of, window_hashes
 from aircheck.llm.collisions import Entries, colliding_entries, colliding_tags
-from aircheck.llm.frames import broadcast_if_small, join_summary, scratch_tables, stored, total
+from aircheck.llm.frames import broadcast_if_small, scratch_tables, stored, total
 from aircheck.llm.linking import SetLinker, split_copies
 from aircheck.llm.shingling import Shingling, characters
 from aircheck.llm.union_find import with_root
+from aircheck.operators.joins import join_summary
 
 # Every hash function passes over the same shingles, so they should stay in the processor's cache.
 _BYTES_PER_PASS = 96 << 10
