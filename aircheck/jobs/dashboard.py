@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aircheck.analytics.documents import matching, polled_since
-from aircheck.functions.times import to_iso
+from aircheck.functions.times import HOUR, MINUTE, hour_of_day, minute_of_day
 from aircheck.ingest.history import BROADCAST_KEY, documents
 from aircheck.operators.rows import union_all
 from aircheck.sources.tables import save
@@ -19,15 +19,25 @@ VIEW_MINUTES = 15
 def _panel_labels() -> dict[str, Column]:
     """For each panel, the array of labels that a document counts under."""
     on_map = F.col("is_local_station") & F.isnotnull("geo_location")
+    clock = hour_of_day("snapshot_time"), minute_of_day("snapshot_time") % (HOUR // MINUTE)
+    hour, minute = (F.lpad(part.cast("string"), 2, "0") for part in clock)
     return {
         "station": F.array("station_id"),
         "content": F.array("content_type"),
         "theme": F.array_distinct("themes"),
         "map": F.when(on_map, F.array("station_id")),
-        "timeline": F.array(F.regexp_extract(to_iso("snapshot_time"), r"T(\d\d:\d\d)", 1)),
+        "timeline": F.array(F.concat(hour, F.lit(":"), minute)),
     }
 
 
+def _labelled(shown: DataFrame, *columns: str) -> DataFrame:
+    """Each document's broadcast key and ``columns``, once for every ``panel`` and ``label`` that it counts under."""
+    panels = _panel_labels().items()
+    labelled = [F.struct(F.lit(panel).alias("panel"), labels.alias("labels")) for panel, labels in panels]
+    per_panel = shown.select(*columns, *BROADCAST_KEY, F.inline(F.array(*labelled)))
+    return per_panel.withColumn("label", F.explode("labels")).drop("labels")
+
+
 def refresh_dashboard(
     snapshots: DataFrame,
     output: str,
@@ -45,11 +55,8 @@ def refresh_dashboard(
 
 def panel_counts(shown: DataFrame, *by: str) -> DataFrame:
     """The documents and distinct broadcasts under each label of each panel."""
-    panels = _panel_labels().items()
-    labelled = [F.struct(F.lit(panel).alias("panel"), labels.alias("labels")) for panel, labels in panels]
     return (
-        shown.select(*by, *BROADCAST_KEY, F.inline(F.array(*labelled)))
-        .withColumn("label", F.explode("labels"))
+        _labelled(shown, *by)
         .groupBy(*by, "panel", "label", *BROADCAST_KEY)
         .count()
         .groupBy(*by, "panel", "label")
@@ -57,6 +64,28 @@ def panel_counts(shown: DataFrame, *by: str) -> DataFrame:
     )
 
 
+def panel_counts_by_minute(shown: DataFrame, hour: str, tasks: int) -> DataFrame:
+    """The :func:`panel_counts` of every ``minute`` of each ``hour``, worked out in ``tasks`` tasks.
+
+    Bit *n* of a document's ``minutes`` says that it is in view at minute *n*. Documents and broadcasts with the same
+    bits are counted together, and only those counts are repeated for each minute.
+    """
+    label = (hour, "panel", "label")
+    labelled = _labelled(shown, hour, "minutes")
+    in_view = labelled.groupBy(*label, *BROADCAST_KEY).agg(F.bit_or("minutes").alias("minutes"))
+    alike = union_all(
+        labelled.groupBy(*label, "minutes").agg(F.count("*").alias("documents")),
+        in_view.groupBy(*label, "minutes").agg(F.count("*").alias("broadcasts")),
+    )
+    return (
+        alike.repartition(tasks, *label)
+        .withColumn("minute", F.explode(F.sequence(F.lit(0), F.lit(HOUR // MINUTE - 1))))
+        .where(F.bit_get("minutes", "minute") == 1)
+        .groupBy(*label, "minute")
+        .agg(F.sum("documents").alias("documents"), F.sum("broadcasts").alias("broadcasts"))
+    )
+
+
 def save_panels(counts: DataFrame, output: str) -> DataFrame:
     """Replace the table of each panel with its part of ``counts``, and return the tables together."""
     counts = checkpointed(counts)

@@ -1,25 +1,26 @@
 """The live dashboard, driven by the stream of snapshots."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aircheck.analytics.documents import matching
-from aircheck.functions.times import MINUTE, floor_time, period_number, period_start
+from aircheck.functions.times import HOUR, MINUTE, floor_time, period_number, period_start
 from aircheck.ingest.history import DOCUMENT_KEY
-from aircheck.jobs.dashboard import VIEW_MINUTES, panel_counts, save_panels
-from aircheck.operators.ranking import latest
-from aircheck.operators.rows import explode_range, spread
+from aircheck.jobs.dashboard import VIEW_MINUTES, panel_counts_by_minute, save_panels
+from aircheck.operators.joins import within_task_limit
 from aircheck.streaming.job import StreamJob
 from aircheck.streaming.windows import WindowTables
 
 _USED = (*DOCUMENT_KEY, "seq", "received_at", "content_type", "themes", "is_local_station", "geo_location")
+_FACTS_PER_TASK = 200_000
 
 
 class LiveDashboard(StreamJob):
     """Refreshes the panels at every whole minute, from what had arrived by then for the last 15 minutes.
 
     The table ``history`` has every refresh, and the table of each panel has the one that follows the latest arrival.
-    A row's arrival and poll say which refreshes see it, so the order of delivery doesn't matter.
+    A row's arrival and poll say which refreshes see it, so the order of delivery doesn't matter. It is stored once
+    for each hour in which it is in view, and the refreshes of an hour are counted together.
     """
 
     cycle_seconds = MINUTE
@@ -33,17 +34,17 @@ class LiveDashboard(StreamJob):
         content_type: str | None = None,
         theme: str | None = None,
     ):
-        def one_per_document(rows: DataFrame) -> DataFrame:
-            return latest(rows, [*DOCUMENT_KEY, "window_start"], ["seq"])
-
-        def view(documents: DataFrame) -> DataFrame:
-            return panel_counts(matching(documents, theme, content_type=content_type), "window_start")
+        def view(facts: DataFrame) -> DataFrame:
+            shown = matching(facts.withColumn("minutes", _minutes_shown()), theme, content_type=content_type)
+            counts = panel_counts_by_minute(shown, "window_start", max(facts.rdd.getNumPartitions(), 1))
+            refresh = period_start(period_number("window_start", MINUTE) + F.col("minute"), MINUTE)
+            return counts.select(refresh.alias("window_start"), "panel", "label", "documents", "broadcasts")
 
         super().__init__(matching(snapshots, station_id=station_id).select(*_USED), output)
-        self._tables = WindowTables(_per_refresh(self.stream), output, one_per_document, {"history": view}, split)
+        self._tables = WindowTables(_per_hour(self.stream), output, _ever_shown, {"history": view}, split, HOUR)
 
     def process(self, batch: DataFrame) -> None:
-        self._tables.update(_per_refresh(spread(batch)), self.is_catching_up)
+        self._tables.update(_per_hour(batch), self.is_catching_up)
         if not self.is_catching_up:
             self._show_newest()
 
@@ -60,10 +61,42 @@ class LiveDashboard(StreamJob):
         save_panels(self.result().where(is_newest), self.output)
 
 
-def _per_refresh(snapshots: DataFrame) -> DataFrame:
-    """Each row once for every refresh that sees it, which is its ``window_start``."""
+def _last_minute() -> Column:
+    return period_number("snapshot_time", MINUTE) + VIEW_MINUTES
+
+
+def _per_hour(snapshots: DataFrame) -> DataFrame:
+    """Each row once for every hour with a refresh that sees it. The hour is its ``window_start``."""
     known_at = F.greatest("received_at", "snapshot_time")
     first = period_number(known_at, MINUTE) + (floor_time(known_at, MINUTE) < known_at).cast("int")
-    last = period_number("snapshot_time", MINUTE) + VIEW_MINUTES
-    seen = explode_range(snapshots.withColumn("first_minute", first), "minute", F.col("first_minute"), last)
-    return seen.withColumn("window_start", period_start(F.col("minute"), MINUTE)).drop("minute", "received_at")
+    seen = snapshots.withColumn("first_minute", first).where(F.col("first_minute") <= _last_minute())
+    hours = F.sequence(*(F.floor(minute * MINUTE / HOUR) for minute in (F.col("first_minute"), _last_minute())))
+    hourly = seen.withColumn("hour", F.explode(hours))
+    return hourly.withColumn("window_start", period_start(F.col("hour"), HOUR)).drop("hour", "received_at")
+
+
+def _minutes_shown() -> Column:
+    """One bit for each minute of its hour at which a row is seen and no later write of its document is."""
+    start = period_number("window_start", MINUTE)
+
+    def bits_before(minute: Column) -> Column:
+        position = F.least(F.greatest(minute - start, F.lit(0)), F.lit(HOUR // MINUTE))
+        return F.call_function("shiftleft", F.lit(1).cast("bigint"), position.cast("int")) - 1
+
+    seen = bits_before(_last_minute() + 1) - bits_before(F.col("first_minute"))
+    writes = Window.partitionBy(*DOCUMENT_KEY, "window_start").orderBy(F.desc("seq"))
+    overwritten = F.bit_or(seen).over(writes.rowsBetween(Window.unboundedPreceding, -1))
+    return seen.bitwiseAND(F.bitwise_not(F.coalesce(overwritten, F.lit(0))))
+
+
+def _ever_shown(rows: DataFrame) -> DataFrame:
+    """The rows that some refresh shows. Those of one station and hour meet in a task, where most counting is local."""
+    spark = rows.sparkSession
+    tasks = within_task_limit(spark, max(rows.count() // _FACTS_PER_TASK + 1, spark.sparkContext.defaultParallelism))
+    return (
+        rows.withColumn("window_start", floor_time("window_start", HOUR))
+        .repartition(tasks, "window_start", "station_id")
+        .withColumn("minutes", _minutes_shown())
+        .where(F.col("minutes") != 0)
+        .drop("minutes")
+    )

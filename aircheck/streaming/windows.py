@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from aircheck.functions.times import MINUTE, floor_time, to_iso, utc_date
 from aircheck.operators.rows import no_rows, union_all
 from aircheck.sources.tables import Table
-from aircheck.sources.workspace import cached, checkpointed, run_together
+from aircheck.sources.workspace import cached, run_together
 from aircheck.streaming.job import StreamJob
 
 WINDOW_SECONDS = 5 * MINUTE
@@ -41,13 +41,25 @@ class WindowTables:
 
     ``condense`` reduces rows like ``sample`` to facts of the same shape, and applying it to facts and repeats
     of their rows must give those facts again. A view maps the facts of some windows to their results.
+
+    Overlapping windows can share their facts. With ``span_seconds``, at most an hour, a fact stands for all windows
+    that start in one clock-aligned span, and those are recomputed together.
     """
 
-    def __init__(self, sample: DataFrame, output: str, condense: Transform, views: Mapping[str, Transform], split: str):
+    def __init__(
+        self,
+        sample: DataFrame,
+        output: str,
+        condense: Transform,
+        views: Mapping[str, Transform],
+        split: str,
+        span_seconds: int = 1,
+    ):
         self._spark = sample.sparkSession
         self._condense = condense
         self._views = views
         self._split = split
+        self._span = F.unix_seconds(floor_time("window_start", span_seconds))
         self._settled_at = ""
         self._partition = f"window_{split}"
         empty = no_rows(self._spark, sample.schema)
@@ -57,7 +69,7 @@ class WindowTables:
     def update(self, rows: DataFrame, put_off: bool = False) -> None:
         """Add rows and replace the results of their windows, unless that may be ``put_off`` until :meth:`settle`."""
         with cached(self._condense(rows)) as new:
-            extent = F.collect_set(self._facts.partition_name()), F.collect_set(F.unix_seconds("window_start"))
+            extent = F.collect_set(self._facts.partition_name()), F.collect_set(self._span)
             partitions, windows = self._partitioned(new).agg(*extent).first()
             if not partitions:
                 return
@@ -70,7 +82,7 @@ class WindowTables:
                 store_facts()
                 self._facts.mark(touched, _UNSETTLED)
                 if not put_off:
-                    self._refresh_windows(touched, F.unix_seconds("window_start").isin(windows))
+                    self._refresh_windows(touched, self._span.isin(windows))
         if not put_off and max(touched) != self._settled_at:
             self.settle()
             self._settled_at = max(touched)
@@ -79,9 +91,9 @@ class WindowTables:
         """Rebuild the results of the partitions that were appended to, and compact their facts."""
         self._facts.recover()
         if unsettled := self._facts.marked(self._facts.partitions(), _UNSETTLED):
-            facts = checkpointed(self._condense(self._facts.read(unsettled).drop(self._partition)))
-            run_together(self._spark, *self._refreshes(facts, unsettled, F.lit(True)))
-            self._facts.rewrite(unsettled, lambda _: self._partitioned(facts))
+            with cached(self._condense(self._facts.read(unsettled).drop(self._partition))) as facts:
+                run_together(self._spark, *self._refreshes(facts, unsettled, F.lit(True)))
+                self._facts.rewrite(unsettled, lambda _: self._partitioned(facts))
 
     def newest_facts(self) -> DataFrame:
         """The facts of the last two partitions, which reach back an hour at least."""

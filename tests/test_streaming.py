@@ -346,3 +346,21 @@ def test_a_poll_dated_ahead_expires_nothing_and_one_that_lands_late_is_late(spar
     assert Indexer(topic, frame(spark, "brand_rules", []), f"{tmp_path}/index", retention_days=7).drain().count() == 3
     RealtimeAnalytics(topic, f"{tmp_path}/live").drain()
     assert rows_of(spark.read.parquet(f"{tmp_path}/live/late_messages").select("snapshot_time")) == [(polls[2],)]
+
+
+def test_the_dashboard_stores_a_row_once_per_hour_in_view_and_counts_every_refresh(spark, tmp_path):
+    poll = partial(snapshot, snapshot_time=at(minutes=50))
+    rows = [
+        poll(seq=1, themes=["news", "news"]),
+        poll(seq=3, received_at=at(minutes=62), content_type="show"),
+        snapshot(seq=4, snapshot_time=at(minutes=10), themes=["news"]),
+        poll(seq=2, received_at=at(minutes=63), content_type="music"),
+        snapshot(seq=5, snapshot_time=at(30, minutes=15)),
+        poll(seq=6, received_at=at(minutes=66)),
+    ]
+    feed = Feed(spark, tmp_path, "snapshots", LiveDashboard)
+    feed.deliver(*rows[:3])
+    history = feed.deliver(*rows[2:])
+    land(tmp_path / "snapshots.parquet", arrow_table("snapshots", rows))
+    assert_same(history, run_sql(streams_sql.STREAM_DASHBOARD_REFRESH, str(tmp_path)))
+    assert rows_of(spark.read.parquet(f"{feed.output}/facts").select("seq")) == [(1,), (1,), (3,), (4,), (5,)]
