@@ -8,7 +8,7 @@ from aircheck.functions.times import HOUR, period_number
 from aircheck.ingest.stations import attach_network
 from aircheck.operators.joins import join_summary, tiled_join
 from aircheck.operators.minhash import close_sets
-from aircheck.operators.ranking import top_per_group
+from aircheck.operators.products import top_products
 from aircheck.operators.similarity import most_similar
 from aircheck.sources.workspace import checkpointed
 
@@ -51,24 +51,33 @@ def suggest_artists(broadcasts: DataFrame, count: int = 10) -> DataFrame:
     """For each station, the ``count`` artists that it hasn't played and that best fit its airplay.
 
     This is item-based collaborative filtering (Sarwar et al., 2001) with the cosine of two artists' station hours.
-    A station's taste for an artist is the logarithm of its plays. It flows from the artist to their station hours
-    and on to the other artists there, so all evidence counts and no pair of artists is ever formed.
-    ``because_of`` is the artist at the start of the strongest single path.
+    A station's taste for an artist is the logarithm of its plays, and a score is the sum of taste times cosine over
+    all the artists that it plays. An artist that most stations play gives nearly every station a score for nearly
+    every artist, so only the best scores are ever stored. ``because_of`` is the artist at the start of the strongest
+    single path through a station hour, and of equals the one that sorts first.
     """
     plays = checkpointed(credits(broadcasts).select("station_id", "broadcast_start", "artist"))
-    taste = checkpointed(plays.groupBy("station_id", "artist").agg(F.log1p(F.count("*")).alias("score")))
     slots = plays.where(F.isnotnull("broadcast_start")).select("artist", _station_hour().alias("slot")).distinct()
     weights = slots.groupBy("artist").agg(F.pow(F.count("*"), -0.5).alias("weight"))
-    airings = checkpointed(join_summary(slots, weights, "artist"))
-
-    def passed_on(scores: DataFrame, source: str, target: str) -> DataFrame:
-        path = F.col("path").withField("cost", F.col("path.cost") * F.col("weight"))
-        flows = tiled_join(scores, airings, [source]).groupBy("station_id", target)
-        return flows.agg(F.sum(F.col("score") * F.col("weight")).alias("score"), F.min(path).alias("path"))
-
-    # The least path is the strongest, and of equals the one whose artist sorts first.
-    starts = taste.withColumn("path", F.struct((-F.col("score")).alias("cost"), F.col("artist").alias("because_of")))
-    reached = passed_on(checkpointed(passed_on(starts, "artist", "slot")), "slot", "artist")
-    scored = reached.join(taste, ["station_id", "artist"], "left_anti").withColumn("score", F.round("score", 9))
-    ranked = top_per_group(scored, ["station_id"], [F.desc("score"), "artist"], count)
-    return ranked.select("station_id", "place", "artist", "score", "path.because_of")
+    # The numbers sort like the names, so they break ties in the same way.
+    artists = checkpointed(weights.orderBy("artist").withColumn("via", F.monotonically_increasing_id()))
+    played = plays.groupBy("station_id", "artist").agg(F.log1p(F.count("*")).alias("value"))
+    taste = checkpointed(played.join(artists, "artist").withColumnRenamed("station_id", "row"))
+    cosines = checkpointed(_cosines(checkpointed(join_summary(slots, artists, "artist").drop("artist"))))
+
+    best = top_products(taste.select("row", "via", "value"), cosines, count)
+    named = best.join(artists.select(F.col("via").alias("column"), "artist", F.col("weight").alias("reach")), "column")
+    starts = taste.select("row", "via", (-F.col("value") * F.col("weight")).alias("cost"), F.col("artist").alias("by"))
+    return (
+        named.join(starts, "row")
+        .join(cosines.select("via", "column"), ["via", "column"])
+        .groupBy(F.col("row").alias("station_id"), "place", "artist", "score")
+        .agg(F.min_by("by", F.struct(F.col("cost") * F.col("reach"), "by")).alias("because_of"))
+    )
+
+
+def _cosines(airings: DataFrame) -> DataFrame:
+    """The cosine, as ``value``, of each two artists ``via`` and ``column`` that share a station hour."""
+    others = airings.select("slot", F.col("via").alias("column"), F.col("weight").alias("other_weight"))
+    pairs = tiled_join(airings, others, ["slot"]).where(F.col("via") != F.col("column"))
+    return pairs.groupBy("via", "column").agg(F.sum(F.col("weight") * F.col("other_weight")).alias("value"))

@@ -13,6 +13,7 @@ from aircheck.operators.chains import follow_chains
 from aircheck.operators.graph import connected_components, page_rank
 from aircheck.operators.joins import join_summary, overlap_join, tiled_join, without_keys
 from aircheck.operators.minhash import band_count, close_sets
+from aircheck.operators.products import top_products
 from aircheck.operators.rows import explode_range
 from aircheck.operators.sequences import with_running_sum, with_successor
 from aircheck.operators.similarity import MAX_CELL, MAX_SIGNATURE, most_similar
@@ -186,3 +187,20 @@ def test_close_sets_are_true_and_nearly_complete_beside_a_crowd_of_copies(spark,
 def test_banding_keeps_its_miss_rate_at_every_width(width):
     bands = band_count(width, threshold=0.5, miss_rate=0.02)
     assert (1 - 0.5**width) ** bands <= 0.02
+
+
+def test_the_best_products_are_exact_when_a_popular_entry_crosses_many_blocks(spark):
+    rng = np.random.default_rng(3)
+    left, right = (rng.integers(1, 3, shape) * (rng.random(shape) < 0.15) for shape in ((20, 30), (30, 30)))
+    left[:, 0] = right[0] = 1
+    expected = []
+    for row, scores in enumerate(((left @ right) * (left == 0)).tolist()):
+        best = sorted((-score, column) for column, score in enumerate(scores) if score)[:4]
+        expected += [(row, column, float(-score), place) for place, (score, column) in enumerate(best, 1)]
+
+    def entries(matrix, first: str, second: str):
+        values = [(i, j, float(matrix[i, j])) for i, j in np.argwhere(matrix).tolist()]
+        return spark.createDataFrame(values, f"{first} bigint, {second} bigint, value double")
+
+    found = top_products(entries(left, "row", "via"), entries(right, "via", "column"), 4, block_entries=40)
+    assert sorted(rows_of(found)) == sorted(expected)

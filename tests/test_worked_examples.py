@@ -106,3 +106,19 @@ def test_the_stemmer_carries_over_to_words_that_its_rules_were_not_written_for(s
         melon mêler, mouton mouche, chat château, tour tourment""".split(",")
     assert sum(len(family) == 1 for family in stems(spark, families)) / len(families) >= 0.875
     assert sum(len(pair) == 2 for pair in stems(spark, strangers)) / len(strangers) >= 0.75
+
+
+def test_an_artist_on_every_station_stores_nothing_per_pair_of_stations(spark, monkeypatch):
+    def play(name: str) -> dict:
+        return aired(0, station_id=name, content_type="music", current_track={"artists": ["star", name]})
+
+    def counted(rows):
+        sizes.append((stored := checkpointed(rows)).count())
+        return stored
+
+    names, sizes, checkpointed = [f"{number:02}" for number in range(60)], [], recommend.checkpointed
+    monkeypatch.setattr(recommend, "checkpointed", counted)
+    suggested = recommend.suggest_artists(frame(spark, "snapshots", [play(name) for name in names]), count=1)
+    score = pytest.approx(0.693147 / 60**0.5)
+    assert rows_of(suggested) == [(name, 1, "01" if name == "00" else "00", score, "star") for name in names]
+    assert max(sizes) <= 2 * len(names)
