@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from aircheck.functions.times import HOUR
 from aircheck.operators.ranking import latest
 from aircheck.operators.sequences import with_successor
+from aircheck.operators.sieve import reduce_repeats
 
 BROADCAST_KEY = ("step_id", "broadcast_start", "station_id")
 DOCUMENT_KEY = ("snapshot_time", *BROADCAST_KEY)
@@ -24,8 +25,14 @@ SIGHTING_ORDER = ("snapshot_time", "seq")
 MAX_TRANSITION_SECONDS = 2 * HOUR
 
 
-def documents(snapshots: DataFrame) -> DataFrame:
-    """The last written row of each step in each poll."""
+def documents(snapshots: DataFrame, wide: bool = False) -> DataFrame:
+    """The last written row of each step in each poll.
+
+    ``wide`` suits a caller that uses most columns: an extra pass over the keys keeps the documents that were written
+    only once out of the shuffle.
+    """
+    if wide:
+        return reduce_repeats(snapshots, DOCUMENT_KEY, documents)
     return latest(snapshots, DOCUMENT_KEY, ["seq"])
 
 

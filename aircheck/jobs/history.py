@@ -107,8 +107,8 @@ def quarantine(decoded: DataFrame, path: str) -> Table:
 
 def reindex(snapshots: DataFrame, brand_rules: DataFrame, output: str) -> DataFrame:
     """Write the daily table ``enriched`` from the stored history, with the enrichment that the stream applies."""
-    enriched = enrich(messages.as_decoded(documents(snapshots)), brand_rules, keep_verbatim=DOCUMENT_KEY)
-    return save(enriched, f"{output}/enriched", "snapshot_date")
+    enriched = enrich(messages.as_decoded(documents(snapshots, wide=True)), brand_rules, keep_verbatim=DOCUMENT_KEY)
+    return save(enriched, f"{output}/enriched", "snapshot_date", regroup=False)
 
 
 def combine_sources(snapshots: DataFrame, topic: DataFrame, output: str) -> DataFrame:

@@ -4,13 +4,14 @@ A table is an ordinary folder split by one column, and it has one writer at a ti
 text of their value. They are periods of the calendar, so a set of them is always small.
 
 With ``regroup`` rows are rebalanced by partition before they are written, which splits a large partition over
-many tasks and gives files of even size. It can be left off for rows that are already grouped by time.
+many tasks and gives files of even size. Without it nothing is shuffled, and a task writes one file for each partition
+that it has rows of.
 """
 
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,6 +19,7 @@ from aircheck.operators.joins import without_keys
 from aircheck.operators.ranking import latest
 from aircheck.operators.rows import no_rows
 from aircheck.sources.files import Folder
+from aircheck.sources.workspace import TemporaryDefault
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -28,15 +30,22 @@ _EMPTIED = "_EMPTIED"
 _EXPIRED = "_EXPIRED"
 _HAS_OVERWRITTEN_ROWS = "_HAS_OVERWRITTEN_ROWS"
 
+# A task writes this many partitions side by side. With one file open it would first sort, and spill, all its rows.
+_OPEN_FILES = TemporaryDefault("spark.sql.maxConcurrentOutputFileWriters", "20")
 
-def _partitioned_writer(rows: DataFrame, partition: str, regroup: bool) -> DataFrameWriter:
-    return (rows.hint("rebalance", partition) if regroup else rows).write.partitionBy(partition)
+
+def _write_partitioned(rows: DataFrame, path: str, partition: str, regroup: bool, mode: str, **options: object) -> None:
+    with _OPEN_FILES.applied(rows.sparkSession):
+        writer = (rows.hint("rebalance", partition) if regroup else rows).write.partitionBy(partition)
+        writer.options(**options).parquet(path, mode=mode)
 
 
 def save(rows: DataFrame, path: str, partition: str | None = None, regroup: bool = True) -> DataFrame:
     """Write ``rows`` as the whole content of a table and return the table read back."""
-    writer = _partitioned_writer(rows, partition, regroup) if partition else rows.write
-    writer.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
+    if partition:
+        _write_partitioned(rows, path, partition, regroup, "overwrite", partitionOverwriteMode="static")
+    else:
+        rows.write.parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
@@ -171,7 +180,7 @@ class Table:
             # Hadoop commits all task output that it finds under this number, that of a killed job included.
             "mapreduce.job.application.attempt.id": uuid.uuid4().int % 2**31,
         }
-        _partitioned_writer(rows, self.partition, regroup).options(**options).parquet(self.folder.path, mode=mode)
+        _write_partitioned(rows, self.folder.path, self.partition, regroup, mode, **options)
         self._created |= self._on_disk() - before
 
     def _staging(self, name: str) -> "Table":

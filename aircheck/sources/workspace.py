@@ -1,6 +1,7 @@
 """Intermediate results on storage that every executor can reach and that outlives any of them."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -50,6 +51,36 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+class TemporaryDefault:
+    """A session setting that holds for the length of a block, unless the caller has chosen a value.
+
+    It is taken back only when no thread is in a block any more, so it never ends in the middle of another's job.
+    """
+
+    def __init__(self, name: str, value: str):
+        self._name = name
+        self._value = value
+        self._lock = threading.Lock()
+        self._blocks = 0
+        self._sessions: list[SparkSession] = []
+
+    @contextmanager
+    def applied(self, spark: SparkSession) -> Iterator[None]:
+        """Run a block with the setting in force in ``spark``."""
+        with self._lock:
+            if spark.conf.get(self._name, None) is None:
+                spark.conf.set(self._name, self._value)
+                self._sessions.append(spark)
+            self._blocks += 1
+        try:
+            yield
+        finally:
+            with self._lock:
+                self._blocks -= 1
+                while self._sessions and not self._blocks:
+                    self._sessions.pop().conf.unset(self._name)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -16,6 +16,7 @@ from aircheck.sources.inputs import read_path, read_table
 from aircheck.sources.schemas import DOCUMENT_FIELDS
 from tests.builders import NOON, at, frame, message, snapshot
 from tests.compare import assert_same, rows_of, run_sql
+from tests.shuffles import TITLE_BYTES, shuffled_bytes, wide_snapshot
 
 
 @pytest.fixture
@@ -23,6 +24,12 @@ def table(spark, awkward_data):
     return partial(read_table, spark, awkward_data)
 
 
+@pytest.fixture
+def wide_log(spark):
+    """200 wide rows, of which the last five overwrite the first five."""
+    return frame(spark, "snapshots", [wide_snapshot(number, step_id=str(number % 195)) for number in range(200)])
+
+
 def stop(*_):
     raise OSError("stopped")
 
@@ -186,3 +193,10 @@ def test_broadcasts_without_a_start_stay_on_the_shelf_of_their_first_arrival(spa
     loader.reload(date(2026, 3, 14))
     assert loader.table.partitions() == {f"undated-2026-03-{day}" for day in (13, 14, 15)}
     assert_same(loader.table.read().select(snapshots.columns), broadcasts(snapshots))
+
+
+def test_reindexing_shuffles_only_the_documents_that_were_overwritten(spark, wide_log, tmp_path):
+    reindex = partial(history.reindex, wide_log, frame(spark, "brand_rules", []), str(tmp_path))
+    assert 0 < shuffled_bytes(spark, reindex) < 40 * TITLE_BYTES
+    stored = spark.read.parquet(f"{tmp_path}/enriched")
+    assert_same(stored.select("seq", "blank_title"), documents(wide_log).select("seq", "blank_title"))

@@ -14,8 +14,10 @@ from aircheck.operators.graph import connected_components, page_rank
 from aircheck.operators.joins import join_summary, overlap_join, tiled_join, without_keys
 from aircheck.operators.minhash import band_count, close_sets
 from aircheck.operators.products import top_products
+from aircheck.operators.ranking import latest
 from aircheck.operators.rows import explode_range
 from aircheck.operators.sequences import with_running_sum, with_successor
+from aircheck.operators.sieve import reduce_repeats
 from aircheck.operators.similarity import MAX_CELL, MAX_SIGNATURE, most_similar
 from tests.builders import at
 from tests.compare import assert_same, rows_of
@@ -204,3 +206,19 @@ def test_the_best_products_are_exact_when_a_popular_entry_crosses_many_blocks(sp
 
     found = top_products(entries(left, "row", "via"), entries(right, "via", "column"), 4, block_entries=40)
     assert sorted(rows_of(found)) == sorted(expected)
+
+
+def versioned_rows(spark):
+    """Keys with one row and with several, copies, null versions, and two keys with nulls that hash alike."""
+    rows = [(number % 150, 0, number) for number in range(200)]
+    rows += [(1, None, 1), (None, 1, 2), (None, None, None), (None, None, 3), (7, 7, None), (7, 7, None)]
+    return spark.createDataFrame(rows, "a int, b int, version int")
+
+
+@pytest.mark.parametrize("words", [1, 1024])
+def test_reducing_repeats_is_exact_however_full_the_filter_is(spark, words):
+    def newest(rows):
+        return latest(rows, ["a", "b"], ["version"])
+
+    rows = versioned_rows(spark)
+    assert_same(reduce_repeats(rows, ["a", "b"], newest, words), newest(rows))

@@ -1,12 +1,13 @@
 """Tables stay right when a job is repeated or stopped halfway."""
 
+from contextlib import ExitStack
 from types import SimpleNamespace
 
 import pytest
 
 from aircheck.sources.files import Folder
 from aircheck.sources.tables import KeyedTable, Table
-from aircheck.sources.workspace import run_folder, shared_folder
+from aircheck.sources.workspace import TemporaryDefault, run_folder, shared_folder
 from tests.compare import rows_of
 
 
@@ -93,3 +94,18 @@ def test_a_cluster_never_falls_back_on_a_local_folder(master):
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_a_temporary_default_outlasts_overlapping_blocks_and_yields_to_the_caller(spark):
+    session, name = spark.newSession(), "spark.sql.maxConcurrentOutputFileWriters"
+    default = TemporaryDefault(name, "5")
+    with ExitStack() as first:
+        first.enter_context(default.applied(session))
+        with default.applied(session):
+            first.close()
+            assert session.conf.get(name) == "5"
+    assert session.conf.get(name, None) is None
+    session.conf.set(name, "0")
+    with default.applied(session):
+        assert session.conf.get(name) == "0"
+    assert session.conf.get(name, None) == "0"
