@@ -11,6 +11,7 @@ from aircheck.ingest import messages
 from aircheck.ingest.enrich import enrich
 from aircheck.ingest.history import DOCUMENT_KEY, documents
 from aircheck.operators.rows import union_all
+from aircheck.operators.sieve import reduce_repeats
 from aircheck.sources.tables import KeyedTable, Table, save
 from aircheck.sources.workspace import checkpointed
 
@@ -80,20 +81,28 @@ def merge_messages(snapshots: DataFrame, topic: DataFrame, output: str) -> DataF
     table = KeyedTable(spark, f"{output}/documents", history.schema, "snapshot_date", DOCUMENT_KEY, version)
     # A message that wins inherits the number of the snapshot that it beat, so both sources stay known.
     last_seq = F.max("seq").over(Window.partitionBy(*DOCUMENT_KEY, "snapshot_date"))
-    action = F.when(F.isnull("msg_offset"), "kept").when(F.isnull("last_seq"), "inserted").otherwise("updated")
+    action = F.when(F.isnull("msg_offset"), "kept").when(F.isnull("seq"), "inserted").otherwise("updated")
+
+    def winners(rows: DataFrame) -> DataFrame:
+        resolved = table.resolve(rows.withColumn("last_seq", last_seq))
+        return resolved.withColumn("seq", F.col("last_seq")).drop("last_seq")
+
+    def merge(rows: DataFrame, number: str) -> None:
+        # Keys alone tell which days change. On those, a row that isn't new cannot beat the stored one.
+        days = table.partitions_of(table.newer(rows, number))
 
-    def merge(new: DataFrame) -> None:
         def merged(stored: DataFrame) -> DataFrame:
-            winners = table.resolve(union_all(stored, new).withColumn("last_seq", last_seq))
-            return winners.withColumns({"action": action, "seq": F.col("last_seq")}).drop("last_seq")
+            offered = union_all(stored, rows.where(table.partition_name().isin(*days)))
+            return reduce_repeats(offered, DOCUMENT_KEY, winners).withColumn("action", action)
 
-        table.rewrite(table.partitions_of(new), merged)
+        if days:
+            table.rewrite(days, merged, regroup=False)
 
     table.recover()
-    merge(table.newer(history, "seq"))
+    merge(history, "seq")
     decoded = checkpointed(messages.decode(topic))
     quarantine(decoded, f"{output}/rejects")
-    merge(table.newer(_with_day(messages.accepted(decoded)), "msg_offset"))
+    merge(_with_day(messages.accepted(decoded)), "msg_offset")
     return table.read()
 
 

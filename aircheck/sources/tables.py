@@ -104,7 +104,9 @@ class Table:
         """Add rows."""
         self._write(rows, "append", regroup)
 
-    def rewrite(self, partitions: Iterable[str], change: Callable[[DataFrame], DataFrame]) -> None:
+    def rewrite(
+        self, partitions: Iterable[str], change: Callable[[DataFrame], DataFrame], regroup: bool = True
+    ) -> None:
         """Replace the rows of some partitions by ``change`` of those rows, leaving the others alone.
 
         Partition folders are swapped one by one, and a stop in between would lose rows. So the new rows are
@@ -114,10 +116,10 @@ class Table:
         replaced = self._held(partitions)
         rows = change(self._scan(replaced))
         if not replaced:
-            self.append(rows)
+            self.append(rows, regroup)
             return
         staged = self._staging(uuid.uuid4().hex)
-        staged.append(rows)
+        staged.append(rows, regroup)
         for emptied in replaced - staged.partitions():
             (staged.folder / _EMPTIED).mark(emptied)
         staged.folder.mark(_STAGED)

@@ -200,3 +200,11 @@ def test_reindexing_shuffles_only_the_documents_that_were_overwritten(spark, wid
     assert 0 < shuffled_bytes(spark, reindex) < 40 * TITLE_BYTES
     stored = spark.read.parquet(f"{tmp_path}/enriched")
     assert_same(stored.select("seq", "blank_title"), documents(wide_log).select("seq", "blank_title"))
+
+
+def test_merging_shuffles_only_the_documents_that_have_a_rival(spark, wide_log, tmp_path):
+    update = message(step_id="100", broadcast_start=at(-600).isoformat())
+    topic = frame(spark, "topic_messages", [update, message(step_id="new")])
+    assert 0 < shuffled_bytes(spark, partial(history.merge_messages, wide_log, topic, str(tmp_path))) < 40 * TITLE_BYTES
+    actions = spark.read.parquet(f"{tmp_path}/documents").groupBy("action").count()
+    assert rows_of(actions) == [("inserted", 1), ("kept", 194), ("updated", 1)]
