@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from aircheck.operators.joins import without_keys
 from aircheck.operators.ranking import latest
 from aircheck.operators.rows import no_rows
+from aircheck.operators.sieve import reduce_repeats
 from aircheck.sources.files import Folder
 from aircheck.sources.workspace import TemporaryDefault
 
@@ -259,7 +260,7 @@ class KeyedTable(Table):
         self.append(self.resolve(rows))
 
     def compact(self) -> None:
-        """Rewrite the partitions that may hold overwritten rows."""
+        """Rewrite the partitions that may hold overwritten rows. Only the rows of repeated keys are shuffled."""
         self.recover()
         if unresolved := self.marked(self.partitions(), _HAS_OVERWRITTEN_ROWS):
-            self.rewrite(unresolved, self.resolve)
+            self.rewrite(unresolved, lambda rows: reduce_repeats(rows, self.key, self.resolve), regroup=False)

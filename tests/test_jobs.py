@@ -208,3 +208,9 @@ def test_merging_shuffles_only_the_documents_that_have_a_rival(spark, wide_log,
     assert 0 < shuffled_bytes(spark, partial(history.merge_messages, wide_log, topic, str(tmp_path))) < 40 * TITLE_BYTES
     actions = spark.read.parquet(f"{tmp_path}/documents").groupBy("action").count()
     assert rows_of(actions) == [("inserted", 1), ("kept", 194), ("updated", 1)]
+
+
+def test_retention_shuffles_only_the_documents_that_were_overwritten(spark, wide_log, tmp_path):
+    store = history.store_by_day(wide_log, str(tmp_path))
+    assert 0 < shuffled_bytes(spark, partial(history.apply_retention, store, NOON.date())) < 40 * TITLE_BYTES
+    assert_same(spark.read.parquet(str(tmp_path)).drop("snapshot_date"), documents(wide_log))
