@@ -28,6 +28,14 @@ def reduce_repeats(
     return alone.unionByName(to_one(contested))
 
 
+def earliest_candidates(rows: DataFrame, key: Sequence[str], time: str, words: int = FILTER_WORDS) -> DataFrame:
+    """Every row whose ``time`` is null or the least of its key, and few others. ``rows`` are read twice."""
+    code = F.xxhash64(*key, time)
+    least = rows.groupBy(*key, F.isnull(time)).agg(F.min(time).alias(time))
+    candidates, _ = _sift(rows, code, least.select(code.alias("_code")), words)
+    return candidates
+
+
 def _sift(rows: DataFrame, code: Column, wanted: DataFrame, words: int) -> tuple[DataFrame, DataFrame]:
     """The rows whose hash ``code`` may be a ``_code`` of ``wanted``, and the others."""
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from aircheck.functions.content import title
 from aircheck.functions.times import utc_date
 from aircheck.operators.ranking import earliest, latest
+from aircheck.operators.sieve import earliest_candidates
 from aircheck.sources.tables import Table
 from aircheck.sources.workspace import cached
 from aircheck.streaming.job import StreamJob, is_late
@@ -26,7 +27,9 @@ class FirstSightings(StreamJob):
         self.table = Table(self.spark, f"{output}/first_sightings", self.stream.schema, "broadcast_date")
 
     def process(self, batch: DataFrame) -> None:
-        with cached(earliest(batch, self._KEY, ["received_at", "seq"])) as firsts:
+        # Most rows are repeats. Dropping those first keeps a task from sorting all that it reads.
+        candidates = earliest_candidates(batch, self._KEY, "received_at")
+        with cached(earliest(candidates, self._KEY, ["received_at", "seq"])) as firsts:
             self.table.append(self.table.unseen(firsts, self._KEY))
 
     def result(self) -> DataFrame:

@@ -14,10 +14,10 @@ from aircheck.operators.graph import connected_components, page_rank
 from aircheck.operators.joins import join_summary, overlap_join, tiled_join, without_keys
 from aircheck.operators.minhash import band_count, close_sets
 from aircheck.operators.products import top_products
-from aircheck.operators.ranking import latest
+from aircheck.operators.ranking import earliest, latest
 from aircheck.operators.rows import explode_range
 from aircheck.operators.sequences import with_running_sum, with_successor
-from aircheck.operators.sieve import reduce_repeats
+from aircheck.operators.sieve import earliest_candidates, reduce_repeats
 from aircheck.operators.similarity import MAX_CELL, MAX_SIGNATURE, most_similar
 from tests.builders import at
 from tests.compare import assert_same, rows_of
@@ -222,3 +222,10 @@ def test_reducing_repeats_is_exact_however_full_the_filter_is(spark, words):
 
     rows = versioned_rows(spark)
     assert_same(reduce_repeats(rows, ["a", "b"], newest, words), newest(rows))
+
+
+@pytest.mark.parametrize("words", [1, 1024])
+def test_the_earliest_row_of_every_key_is_a_candidate(spark, words):
+    rows, key = versioned_rows(spark), ["a", "b"]
+    candidates = earliest_candidates(rows, key, "version", words)
+    assert_same(earliest(candidates, key, ["version"]), earliest(rows, key, ["version"]))

@@ -19,7 +19,7 @@ from aircheck.ingest.stations import attach_brand
 from aircheck.plans import collection_sql, enrichment_sql, streams, streams_sql
 from aircheck.sources.inputs import read_table, stream_path
 from aircheck.sources.tables import Table
-from aircheck.streaming import trends, watermarked
+from aircheck.streaming import sightings, trends, watermarked
 from aircheck.streaming.dashboard import LiveDashboard
 from aircheck.streaming.ingest import Indexer, Publisher, SnapshotLog, read_index
 from aircheck.streaming.job import is_late
@@ -364,3 +364,17 @@ def test_the_dashboard_stores_a_row_once_per_hour_in_view_and_counts_every_refre
     land(tmp_path / "snapshots.parquet", arrow_table("snapshots", rows))
     assert_same(history, run_sql(streams_sql.STREAM_DASHBOARD_REFRESH, str(tmp_path)))
     assert rows_of(spark.read.parquet(f"{feed.output}/facts").select("seq")) == [(1,), (1,), (3,), (4,), (5,)]
+
+
+def test_repeat_sightings_are_dropped_before_whole_rows_are_sorted(spark, tmp_path, monkeypatch):
+    sorted_rows, earliest = [], sightings.earliest
+
+    def counted(rows, *order):
+        sorted_rows.append(rows.count())
+        return earliest(rows, *order)
+
+    monkeypatch.setattr(sightings, "earliest", counted)
+    polls = [snapshot(step_id=step, snapshot_time=at(minutes=-age)) for age in range(50) for step in ("a", None)]
+    firsts = Feed(spark, tmp_path, "snapshots", FirstSightings).deliver(*polls)
+    assert sorted(row.seq for row in firsts.collect()) == [row["seq"] for row in polls[-2:]]
+    assert sorted_rows == [2]
