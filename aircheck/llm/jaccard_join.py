@@ -142,14 +142,21 @@ class _Scheme:
         return _Partition(np.repeat(sets, counts), np.repeat(bands, counts), subsets, shingles, segments)
 
     def subset_entries(self, docs: pa.RecordBatch) -> Entries:
-        """Every subset, tagged with its band and with how many segments there the set can do without."""
+        """Every non-empty subset, tagged with its band and with how many of them the set can do without there.
+
+        Empty subsets are shared by unrelated sets, so they count as shared without being looked up. A set that cannot
+        do without them lists its other subsets twice, and is contested by colliding with itself.
+        """
         hashes, sizes = self.shingling.hashed_sets(docs["text"])
         cut = self.partition(hashes, sizes)
         is_first = run_starts(cut.sets, cut.bands)
         size, band = sizes[cut.sets[is_first]], cut.bands[is_first]
         spare = self.segment_count(band) - self.steps(size, np.minimum(self.largest_partner(size), 1 << band))
-        tags = (band << 32 | spare)[np.cumsum(is_first) - 1]
-        return Entries(scramble(cut.subsets), docs["doc_id"].to_numpy()[cut.sets], tags)
+        run, is_empty = np.cumsum(is_first) - 1, np.bincount(cut.segments, minlength=len(cut.subsets)) == 0
+        spare -= np.bincount(run[is_empty], minlength=len(spare))
+        tags = (band << 32 | np.maximum(spare, 0))[run]
+        listed = rows_of(np.select([is_empty, spare[run] < 0], [0, 2], 1))
+        return Entries(scramble(cut.subsets[listed]), docs["doc_id"].to_numpy()[cut.sets[listed]], tags[listed])
 
     def describe(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The size of every document's set, and for the contested ones its digest and the text."""

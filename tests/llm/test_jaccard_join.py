@@ -4,9 +4,10 @@ import re
 from collections import Counter
 from random import Random
 
+import pyarrow as pa
 import pytest
 
-from aircheck.llm.jaccard_join import drop_near_duplicates, jaccard_components, jaccard_join
+from aircheck.llm.jaccard_join import _Scheme, drop_near_duplicates, jaccard_components, jaccard_join
 from tests.llm.brute import DOCS, edited, least_reachable, random_words, similar_pairs
 
 
@@ -56,6 +57,22 @@ def test_the_join_finds_every_link(spark, texts, threshold, width):
     assert sorted(links.collect()) == [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in between]
 
 
+def subset_keys(texts, threshold=0.8):
+    docs = pa.record_batch({"doc_id": range(len(texts)), "text": pa.array(texts, pa.string())})
+    return _Scheme.of(threshold, 5).subset_entries(docs).keys.tolist()
+
+
+def test_unrelated_documents_share_no_subset_entry():
+    random = Random(7)
+    keys = subset_keys([" ".join(random_words(random, 300)) for _ in range(50)])
+    assert len(keys) == len(set(keys)) > 0
+    assert subset_keys([None, " "]) == []
+
+
+def test_a_set_that_needs_its_empty_subsets_collides_with_itself():
+    assert set(Counter(subset_keys(["a b c d e"], 0.2)).values()) == {2}
+
+
 def test_a_batch_of_several_steps(spark):
     random = Random(5)
     texts = [" ".join(word * 100 for word in random_words(random, 3000)) for _ in range(5)]
