@@ -42,6 +42,8 @@ _TEXT_BYTES_PER_SUBSET = 10
 _TEXT_BYTES_PER_ENTRY = 3
 _ENTRIES_PER_SHARD = 50_000
 _TEXT_BYTES_PER_STEP = 3 << 19
+# A merged list has at most this many times the pairs of the largest list in it, which bounds the added candidates.
+_MERGED_PAIRS_FACTOR = 4
 
 # What an index entry offers, and as a bit mask what it seeks.
 _SUBSET, _NEIGHBOUR = 1, 2
@@ -221,7 +223,7 @@ def _candidates(docs: DataFrame, scheme: _Scheme, store: Store) -> tuple[DataFra
     )
     sets = store(latest(described, ["doc_id"], ["n_shingles", "text"]))
     members, texts = split_copies(sets.dropna(subset="digest").withColumnRenamed("doc_id", "id"), store)
-    linker = SetLinker(texts, scheme.shingling, scheme.threshold, store, _either_seeks)
+    linker = SetLinker(texts, scheme.shingling, scheme.threshold, store, _either_seeks, _merged_lists)
     return sets.select("doc_id", "n_shingles"), members, linker, store(_probed_lists(texts, scheme, store))
 
 
@@ -250,5 +252,24 @@ def _probed_lists(texts: DataFrame, scheme: _Scheme, store: Store) -> DataFrame:
     return join_summary(allocated, allocated.where(F.col("seeks") > 0).select("key").distinct(), "key")
 
 
+def _merged_lists(mixed: DataFrame, store: Store) -> DataFrame:
+    """Make one list of those with the same main group, where they hold much the same sets and that saves pairs.
+
+    Near copies meet on a list for every subset that they share, but need to be compared only once. No candidate is
+    lost, and the added ones change no result, since every link is among the candidates already.
+    """
+    pairs = (F.count_if(~F.col("is_main")) * F.count("*").cast("double")).alias("pairs")
+    lists = store(mixed.groupBy("key").agg(F.max_by("group", "is_main").alias("main"), pairs))
+    masks = (F.bit_or(name).alias(name) for name in ("offers", "seeks"))
+    members = store(mixed.join(lists, "key").groupBy("main", "node", "group", "is_main").agg(*masks))
+
+    limit = F.least(F.sum("pairs"), _MERGED_PAIRS_FACTOR * F.max("pairs")).alias("limit")
+    costs = members.groupBy("main").agg(pairs).join(lists.groupBy("main").agg(limit), "main")
+    mains = store(costs.where(F.col("pairs") <= F.col("limit")).select("main"))
+    merged = members.join(mains, "main").withColumnRenamed("main", "key")
+    apart = mixed.join(lists.join(mains, "main", "left_anti").select("key"), "key")
+    return store(apart.unionByName(merged.select(*mixed.columns)))
+
+
 def _either_seeks(x: Side, y: Side) -> Column:
     return (x["seeks"].bitwiseAND(y["offers"]) > 0) | (y["seeks"].bitwiseAND(x["offers"]) > 0)

@@ -72,6 +72,7 @@ class SetLinker:
     """Links the ``texts`` (``node``, ``text``) whose non-empty sets of shingles reach a Jaccard ``threshold``.
 
     ``is_candidate`` may rule out some of the pairs that share a list, by further columns of the lists.
+    ``merge_lists`` may turn the ``mixed_lists`` into a stored table of fewer, before each entry is given a sketch.
     """
 
     texts: DataFrame
@@ -79,6 +80,7 @@ class SetLinker:
     threshold: Fraction
     store: Store
     is_candidate: PairTest | None = None
+    merge_lists: Callable[[DataFrame, Store], DataFrame] | None = None
 
     def roots(self, lists: DataFrame) -> DataFrame:
         """The components of all links among the candidates, as ``union_find`` gives them.
@@ -96,6 +98,8 @@ class SetLinker:
 
     def _links_across_groups(self, lists: DataFrame) -> DataFrame:
         mixed = self.store(mixed_lists(lists))
+        if self.merge_lists:
+            mixed = self.merge_lists(mixed, self.store)
         sketches = self._sketches(self.texts.join(mixed.select("node").distinct(), "node"))
         pairs = pairs_across_groups(self.store(mixed.join(sketches, "node")), self._may_link)
         return self._verified(self.store(pairs))

@@ -7,7 +7,9 @@ from random import Random
 import pyarrow as pa
 import pytest
 
-from aircheck.llm.jaccard_join import _Scheme, drop_near_duplicates, jaccard_components, jaccard_join
+from aircheck.llm import linking
+from aircheck.llm.frames import scratch_tables
+from aircheck.llm.jaccard_join import _merged_lists, _Scheme, drop_near_duplicates, jaccard_components, jaccard_join
 from tests.llm.brute import DOCS, edited, least_reachable, random_words, similar_pairs
 
 
@@ -57,6 +59,35 @@ def test_the_join_finds_every_link(spark, texts, threshold, width):
     assert sorted(links.collect()) == [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in between]
 
 
+def test_near_copies_are_not_paired_again_for_every_subset_that_they_share(spark, monkeypatch):
+    entries, pairs_across_groups = [], linking.pairs_across_groups
+
+    def counted(mixed, may_link):
+        entries.append(mixed.count())
+        return pairs_across_groups(mixed, may_link)
+
+    monkeypatch.setattr(linking, "pairs_across_groups", counted)
+    random = Random(6)
+    original = random_words(random, 400)
+    texts = dict(enumerate([*(" ".join(edited(random, original, edits // 2)) for edits in range(40)), None, ""]))
+    sets = {doc_id: shingles(text, 5) for doc_id, text in texts.items()}
+    expected = least_reachable(sets, similar_pairs(sets))
+    rows = [*texts.items(), (3, texts[3]), (4, "a shorter text"), (5, None), (None, texts[6])]
+    found = jaccard_components(spark.createDataFrame(rows, DOCS))
+    assert sorted(found.collect()) == [(doc_id, len(sets[doc_id]), expected[doc_id]) for doc_id in texts]
+    assert 0 < sum(entries) <= 5 * len(texts)
+
+
+def test_only_lists_with_much_the_same_sets_are_merged(spark):
+    alike = [(key, node) for key in range(100, 120) for node in (1, 2, 3)]
+    star = [(key, node) for key in range(200, 220) for node in (key, 1000)]
+    rows = [(key, node, node, 1, key % 2) for key, node in alike + star]
+    lists = spark.createDataFrame(rows, "key long, node long, group long, offers byte, seeks byte")
+    with scratch_tables(spark) as store:
+        merged = _merged_lists(store(linking.mixed_lists(lists)), store).select("key", "node", "seeks").collect()
+    assert sorted(merged) == [(3, 1, 1), (3, 2, 1), (3, 3, 1), *((key, node, key % 2) for key, node in star)]
+
+
 def subset_keys(texts, threshold=0.8):
     docs = pa.record_batch({"doc_id": range(len(texts)), "text": pa.array(texts, pa.string())})
     return _Scheme.of(threshold, 5).subset_entries(docs).keys.tolist()
