@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _RANGE_CHUNK = 4096
+# Spark gives an input of unknown size 2**63 bytes, and scales that down with the columns that are left out.
+_UNKNOWN_BYTES = 2**50
 
 
 def with_evaluated(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -47,6 +49,13 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
 
 
+def estimated_input_bytes(rows: DataFrame) -> int | None:
+    """The optimizer's estimate of the bytes that ``rows`` are made from, or ``None`` if it has none. No job is run."""
+    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(int(inputs.apply(number).stats().sizeInBytes()) for number in range(inputs.size()))
+    return size if size < _UNKNOWN_BYTES else None
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal freshly read rows over all cores if they lie in fewer tasks than that. Large inputs aren't shuffled.
 

@@ -8,11 +8,14 @@ from aircheck.functions.times import HOUR, MINUTE, floor_time, period_number, pe
 from aircheck.ingest.history import DOCUMENT_KEY
 from aircheck.jobs.dashboard import VIEW_MINUTES, panel_counts_by_minute, save_panels
 from aircheck.operators.joins import within_task_limit
+from aircheck.operators.rows import estimated_input_bytes
 from aircheck.streaming.job import StreamJob
 from aircheck.streaming.windows import WindowTables
 
 _USED = (*DOCUMENT_KEY, "seq", "received_at", "content_type", "themes", "is_local_station", "geo_location")
 _FACTS_PER_TASK = 200_000
+# Spark's estimate is the used columns' share of compressed files. In a sort the same rows take many times as much.
+_INPUT_BYTES_PER_TASK = 1 << 20
 
 
 class LiveDashboard(StreamJob):
@@ -90,9 +93,14 @@ def _minutes_shown() -> Column:
 
 
 def _ever_shown(rows: DataFrame) -> DataFrame:
-    """The rows that some refresh shows. Those of one station and hour meet in a task, where most counting is local."""
-    spark = rows.sparkSession
-    tasks = within_task_limit(spark, max(rows.count() // _FACTS_PER_TASK + 1, spark.sparkContext.defaultParallelism))
+    """The rows that some refresh shows.
+
+    Those of one station and hour meet in a task, where most counting is local. The number of tasks follows from the
+    size of the input files, so only rows from another kind of source have to be counted first.
+    """
+    spark, size = rows.sparkSession, estimated_input_bytes(rows)
+    filled = rows.count() // _FACTS_PER_TASK if size is None else size // _INPUT_BYTES_PER_TASK
+    tasks = within_task_limit(spark, max(filled + 1, spark.sparkContext.defaultParallelism))
     return (
         rows.withColumn("window_start", floor_time("window_start", HOUR))
         .repartition(tasks, "window_start", "station_id")

@@ -1,6 +1,7 @@
 """Streaming results don't depend on batch boundaries, row order, restarts or replayed batches."""
 
 import json
+import re
 import time
 from datetime import UTC, datetime, timedelta
 from functools import partial
@@ -19,7 +20,7 @@ from aircheck.ingest.stations import attach_brand
 from aircheck.plans import collection_sql, enrichment_sql, streams, streams_sql
 from aircheck.sources.inputs import read_table, stream_path
 from aircheck.sources.tables import Table
-from aircheck.streaming import sightings, trends, watermarked
+from aircheck.streaming import dashboard, sightings, trends, watermarked
 from aircheck.streaming.dashboard import LiveDashboard
 from aircheck.streaming.ingest import Indexer, Publisher, SnapshotLog, read_index
 from aircheck.streaming.job import is_late
@@ -378,3 +379,16 @@ def test_repeat_sightings_are_dropped_before_whole_rows_are_sorted(spark, tmp_pa
     firsts = Feed(spark, tmp_path, "snapshots", FirstSightings).deliver(*polls)
     assert sorted(row.seq for row in firsts.collect()) == [row["seq"] for row in polls[-2:]]
     assert sorted_rows == [2]
+
+
+def test_the_dashboard_reads_a_batch_once(spark, tmp_path):
+    copied = snapshot(step_id=None, broadcast_start=None)
+    rows = [copied, copied, snapshot(themes=["news"]), snapshot(snapshot_time=at(days=-1))]
+    land(tmp_path / "snapshots.parquet", arrow_table("snapshots", rows))
+    job = LiveDashboard(stream_path(spark, f"{tmp_path}/snapshots.parquet", "snapshots"), f"{tmp_path}/output")
+    query = job.start(interval_seconds=0)
+    query.processAllAvailable()
+    query.stop()
+
+    assert_same(job.result(), run_sql(streams_sql.STREAM_DASHBOARD_REFRESH, str(tmp_path)))
+    assert sum(progress.numInputRows for progress in query.recentProgress) == len(rows)
