@@ -60,8 +60,8 @@ class LiveDashboard(StreamJob):
 
     def _show_newest(self) -> None:
         (minute,) = self._tables.newest_facts().agg(F.max("first_minute")).first()
-        is_newest = F.col("refresh_at") == period_start(F.lit(minute).cast("bigint"), MINUTE)
-        save_panels(self.result().where(is_newest), self.output)
+        newest = self._tables.read_window(period_start(F.lit(minute).cast("bigint"), MINUTE))
+        save_panels(newest.withColumnRenamed("window_start", "refresh_at"), self.output)
 
 
 def _last_minute() -> Column:

@@ -103,6 +103,11 @@ class WindowTables:
         """The rows of all result tables."""
         return union_all(*(table.read() for table in self._results.values())).drop(self._partition)
 
+    def read_window(self, start: Column) -> DataFrame:
+        """The rows of all result tables for the window at the constant ``start``. Only its partition is scanned."""
+        in_window = (F.col(self._partition) == SPLITS[self._split](start)) & (F.col("window_start") == start)
+        return union_all(*(table.read().where(in_window) for table in self._results.values())).drop(self._partition)
+
     def _refresh_windows(self, touched: set[str], in_span: Column) -> None:
         with cached(self._condense(self._facts.read(touched).where(in_span).drop(self._partition))) as facts:
             run_together(self._spark, *self._refreshes(facts, touched, in_span))

@@ -381,7 +381,9 @@ def test_repeat_sightings_are_dropped_before_whole_rows_are_sorted(spark, tmp_pa
     assert sorted_rows == [2]
 
 
-def test_the_dashboard_reads_a_batch_once(spark, tmp_path):
+def test_the_dashboard_reads_a_batch_once_and_only_the_newest_part_of_its_history(spark, tmp_path, monkeypatch):
+    shown = []
+    monkeypatch.setattr(dashboard, "save_panels", lambda counts, _: shown.append(counts))
     copied = snapshot(step_id=None, broadcast_start=None)
     rows = [copied, copied, snapshot(themes=["news"]), snapshot(snapshot_time=at(days=-1))]
     land(tmp_path / "snapshots.parquet", arrow_table("snapshots", rows))
@@ -392,3 +394,5 @@ def test_the_dashboard_reads_a_batch_once(spark, tmp_path):
 
     assert_same(job.result(), run_sql(streams_sql.STREAM_DASHBOARD_REFRESH, str(tmp_path)))
     assert sum(progress.numInputRows for progress in query.recentProgress) == len(rows)
+    assert rows_of(shown[-1].where("panel = 'station'")) == [(NOON, "station", "ALPHA", 2, 2)]
+    assert re.search(r"PartitionFilters: \[[^]]*window_hour", shown[-1]._jdf.queryExecution().executedPlan().toString())
