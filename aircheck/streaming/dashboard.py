@@ -38,7 +38,7 @@ class LiveDashboard(StreamJob):
         theme: str | None = None,
     ):
         def view(facts: DataFrame) -> DataFrame:
-            shown = matching(facts.withColumn("minutes", _minutes_shown()), theme, content_type=content_type)
+            shown = matching(facts, theme, content_type=content_type)
             counts = panel_counts_by_minute(shown, "window_start", max(facts.rdd.getNumPartitions(), 1))
             refresh = period_start(period_number("window_start", MINUTE) + F.col("minute"), MINUTE)
             return counts.select(refresh.alias("window_start"), "panel", "label", "documents", "broadcasts")
@@ -93,7 +93,7 @@ def _minutes_shown() -> Column:
 
 
 def _ever_shown(rows: DataFrame) -> DataFrame:
-    """The rows that some refresh shows.
+    """The rows that some refresh shows, with the ``minutes`` at which it does.
 
     Those of one station and hour meet in a task, where most counting is local. The number of tasks follows from the
     size of the input files, so only rows from another kind of source have to be counted first.
@@ -106,5 +106,4 @@ def _ever_shown(rows: DataFrame) -> DataFrame:
         .repartition(tasks, "window_start", "station_id")
         .withColumn("minutes", _minutes_shown())
         .where(F.col("minutes") != 0)
-        .drop("minutes")
     )

@@ -40,7 +40,8 @@ class WindowTables:
     """The table ``facts`` and one result table per entry of ``views``, all with a ``window_start``.
 
     ``condense`` reduces rows like ``sample`` to facts of the same shape, and applying it to facts and repeats
-    of their rows must give those facts again. A view maps the facts of some windows to their results.
+    of their rows must give those facts again. A view maps the facts of some windows to their results. Further columns
+    that ``condense`` has worked out are passed to the views, but aren't stored.
 
     Overlapping windows can share their facts. With ``span_seconds``, at most an hour, a fact stands for all windows
     that start in one clock-aligned span, and those are recomputed together.
@@ -64,7 +65,8 @@ class WindowTables:
         self._partition = f"window_{split}"
         empty = no_rows(self._spark, sample.schema)
         self._facts = self._table(f"{output}/facts", empty)
-        self._results = {name: self._table(f"{output}/{name}", view(empty)) for name, view in views.items()}
+        no_facts = condense(empty)
+        self._results = {name: self._table(f"{output}/{name}", view(no_facts)) for name, view in views.items()}
 
     def update(self, rows: DataFrame, put_off: bool = False) -> None:
         """Add rows and replace the results of their windows, unless that may be ``put_off`` until :meth:`settle`."""
@@ -74,7 +76,7 @@ class WindowTables:
             if not partitions:
                 return
             touched = set(partitions)
-            store_facts = partial(self._facts.append, self._partitioned(new))
+            store_facts = partial(self._facts.append, self._as_stored(new))
             self._facts.recover()
             if touched.isdisjoint(self._facts.partitions()):
                 run_together(self._spark, store_facts, *self._refreshes(new, touched, F.lit(True)))
@@ -93,7 +95,7 @@ class WindowTables:
         if unsettled := self._facts.marked(self._facts.partitions(), _UNSETTLED):
             with cached(self._condense(self._facts.read(unsettled).drop(self._partition))) as facts:
                 run_together(self._spark, *self._refreshes(facts, unsettled, F.lit(True)))
-                self._facts.rewrite(unsettled, lambda _: self._partitioned(facts))
+                self._facts.rewrite(unsettled, lambda _: self._as_stored(facts))
 
     def newest_facts(self) -> DataFrame:
         """The facts of the last two partitions, which reach back an hour at least."""
@@ -119,6 +121,9 @@ class WindowTables:
 
         return [partial(refresh, name) for name in self._views]
 
+    def _as_stored(self, facts: DataFrame) -> DataFrame:
+        return self._partitioned(facts).select(*self._facts.schema.names)
+
     def _partitioned(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self._partition, SPLITS[self._split]("window_start"))
 

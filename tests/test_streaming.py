@@ -381,7 +381,28 @@ def test_repeat_sightings_are_dropped_before_whole_rows_are_sorted(spark, tmp_pa
     assert sorted_rows == [2]
 
 
-def test_the_dashboard_reads_a_batch_once_and_only_the_newest_part_of_its_history(spark, tmp_path, monkeypatch):
+@pytest.fixture
+def written_plans(monkeypatch):
+    """For each table, the physical plan of the rows last appended to it, without what lies behind a cache."""
+    plans, append = {}, Table.append
+
+    def nodes(plan):
+        if plan.nodeName() == "AdaptiveSparkPlan":
+            return nodes(plan.executedPlan())
+        below = plan.children()
+        return [plan.nodeName(), *(name for number in range(below.size()) for name in nodes(below.apply(number)))]
+
+    def recorded(table, rows, *options):
+        plans[Path(table.folder.path).name] = nodes(rows._jdf.queryExecution().executedPlan())
+        append(table, rows, *options)
+
+    monkeypatch.setattr(Table, "append", recorded)
+    return plans
+
+
+def test_the_dashboard_reads_a_batch_once_and_only_the_newest_part_of_its_history(
+    spark, tmp_path, written_plans, monkeypatch
+):
     shown = []
     monkeypatch.setattr(dashboard, "save_panels", lambda counts, _: shown.append(counts))
     copied = snapshot(step_id=None, broadcast_start=None)
@@ -394,5 +415,7 @@ def test_the_dashboard_reads_a_batch_once_and_only_the_newest_part_of_its_histor
 
     assert_same(job.result(), run_sql(streams_sql.STREAM_DASHBOARD_REFRESH, str(tmp_path)))
     assert sum(progress.numInputRows for progress in query.recentProgress) == len(rows)
+    assert "Window" not in written_plans["history"]
+    assert "minutes" not in spark.read.parquet(f"{job.output}/facts").columns
     assert rows_of(shown[-1].where("panel = 'station'")) == [(NOON, "station", "ALPHA", 2, 2)]
     assert re.search(r"PartitionFilters: \[[^]]*window_hour", shown[-1]._jdf.queryExecution().executedPlan().toString())
