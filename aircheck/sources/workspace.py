Find a micro-batch's windows in the pass that caches it

Symptom: stream_station_activity, like every window job, went over its cached facts twice before writing anything.
Evidence: On 2,424,633 snapshots one scan only counted rows, and a second spent 11 JVM CPU seconds naming each row's partition.
Fix: Fill the cache while collecting the distinct windows, and name the partitions of those alone.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 727 -> 632 s, shuffle 4.33 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 5.98 -> 3.76 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 369 -> 136 MB; at 6 GB of input CPU 5086 -> 3013 s, shuffle 42.52 -> 22.29 GB, spill 1.55 -> 0.00 GB, read 57.72 -> 46.25 GB, longest task 30 -> 8 s, peak JVM execution memory of a task 872 -> 144 MB; with hot keys, at 1 GB of input CPU 756 -> 362 s, shuffle 4.21 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 5.88 -> 3.70 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 369 -> 136 MB.

@@ -38,14 +38,16 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
+def cached(rows: DataFrame, fill: bool = True) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block. Lineage stays, so lost parts are recomputed.
 
-    The cache is filled first, so that concurrent jobs don't plan with the statistics of a half-filled one.
+    The cache is filled first, so that concurrent jobs don't plan with the statistics of a half-filled one. A block
+    that begins with one action over all rows needs no ``fill``.
     """
     rows.persist()
     try:
-        rows.count()
+        if fill:
+            rows.count()
         yield rows
     finally:
         rows.unpersist()

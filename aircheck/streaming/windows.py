@@ -70,12 +70,12 @@ class WindowTables:
 
     def update(self, rows: DataFrame, put_off: bool = False) -> None:
         """Add rows and replace the results of their windows, unless that may be ``put_off`` until :meth:`settle`."""
-        with cached(self._condense(rows)) as new:
-            extent = F.collect_set(self._facts.partition_name()), F.collect_set(self._span)
-            partitions, windows = self._partitioned(new).agg(*extent).first()
-            if not partitions:
+        with cached(self._condense(rows), fill=False) as new:
+            starts = self._partitioned(new.select("window_start").distinct())
+            partition_of = dict(starts.select(self._span, self._facts.partition_name()).collect())
+            if not partition_of:
                 return
-            touched = set(partitions)
+            windows, touched = list(partition_of), set(partition_of.values())
             store_facts = partial(self._facts.append, self._as_stored(new))
             self._facts.recover()
             if touched.isdisjoint(self._facts.partitions()):

@@ -419,3 +419,12 @@ def test_the_dashboard_reads_a_batch_once_and_only_the_newest_part_of_its_histor
     assert "minutes" not in spark.read.parquet(f"{job.output}/facts").columns
     assert rows_of(shown[-1].where("panel = 'station'")) == [(NOON, "station", "ALPHA", 2, 2)]
     assert re.search(r"PartitionFilters: \[[^]]*window_hour", shown[-1]._jdf.queryExecution().executedPlan().toString())
+
+
+def test_a_micro_batch_is_not_counted_only_to_fill_its_cache(spark, tmp_path, monkeypatch):
+    counted = []
+    monkeypatch.setattr(type(spark.range(0)), "count", lambda rows: counted.append(rows))
+    feed = Feed(spark, tmp_path, "snapshots", trends.station_activity)
+    assert feed.deliver(snapshot(received_at=at(601))).isEmpty()
+    assert rows_of(feed.deliver(snapshot())) == [(NOON, "ALPHA", 1, 1, 1, 1)]
+    assert not counted
