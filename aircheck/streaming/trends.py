Count station activity in one pass over its documents

Symptom: stream_station_activity read its documents once for polls and once for steps, and joined the two counts.
Evidence: On 2,424,633 snapshots the two branches added four shuffles and a sort-merge join, 169 of the job's 342 MB shuffled.
Fix: Shuffle once by window and station, then drop repeats and take all four counts from the same sorted rows.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 727 -> 632 s, shuffle 4.33 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 5.98 -> 3.76 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 369 -> 136 MB; at 6 GB of input CPU 5086 -> 3013 s, shuffle 42.52 -> 22.29 GB, spill 1.55 -> 0.00 GB, read 57.72 -> 46.25 GB, longest task 30 -> 8 s, peak JVM execution memory of a task 872 -> 144 MB; with hot keys, at 1 GB of input CPU 756 -> 362 s, shuffle 4.21 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 5.88 -> 3.70 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 369 -> 136 MB.

@@ -26,25 +26,31 @@ def _step_job(snapshots: DataFrame, output: str, columns: list[str], view: Trans
 
 
 def station_activity(snapshots: DataFrame, output: str, split: str = "hour") -> WindowJob:
-    """Exact numbers of polls, documents, steps and on-air steps per window and station."""
+    """Exact numbers of polls, documents, steps and on-air steps per window and station.
+
+    The five minutes of one station meet in a task, so one shuffle serves both to drop repeats and to count.
+    Rows without a station aren't counted.
+    """
+    by, step = ["window_start", "station_id"], [*BROADCAST_KEY, "window_start"]
 
     def view(documents: DataFrame) -> DataFrame:
-        by = ["window_start", "station_id"]
-        polls = documents.groupBy(*by).agg(F.count_distinct("snapshot_time").alias("polls"))
-        steps = (
-            documents.groupBy("window_start", *BROADCAST_KEY)
-            .agg(F.count("*").alias("documents"), F.bool_or("is_current").alias("on_air"))
+        sightings = Window.partitionBy(*step).orderBy("snapshot_time")
+        is_last = F.lead("snapshot_time").over(sightings).isNull()
+        flags = {"is_last": is_last, "has_aired": F.bool_or("is_current").over(sightings)}
+        return (
+            documents.where(F.isnotnull("station_id"))
+            .withColumns(flags)
             .groupBy(*by)
             .agg(
-                F.sum("documents").alias("documents"),
-                F.count("*").alias("steps"),
-                F.count_if("on_air").alias("on_air_steps"),
+                F.count_distinct("snapshot_time").alias("polls"),
+                F.count("*").alias("documents"),
+                F.count_if("is_last").alias("steps"),
+                F.count_if(F.col("is_last") & F.col("has_aired")).alias("on_air_steps"),
             )
         )
-        return polls.join(steps, by)
 
     def one_per_document(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("window_start", *DOCUMENT_KEY).agg(F.bool_or("is_current").alias("is_current"))
+        return latest(rows.repartition(*by), [*step, "snapshot_time"], ["is_current"])
 
     return WindowJob(_on_time(snapshots, *DOCUMENT_KEY, "is_current"), output, one_per_document, view, split)
 

@@ -400,6 +400,22 @@ def written_plans(monkeypatch):
     return plans
 
 
+def test_station_activity_is_counted_in_one_pass_without_another_shuffle(spark, tmp_path, written_plans):
+    copied = snapshot(step_id="a", is_current=False)
+    activity = Feed(spark, tmp_path, "snapshots", trends.station_activity).deliver(
+        copied,
+        copied,
+        snapshot(step_id="a", is_current=True),
+        snapshot(step_id="a", is_current=False, snapshot_time=at(60)),
+        *(snapshot(step_id=None, broadcast_start=None, is_current=None, snapshot_time=at(after)) for after in (0, 90)),
+        snapshot(station_id="BETA", is_current=None),
+        snapshot(station_id=None),
+    )
+    assert rows_of(activity) == [(NOON, "ALPHA", 3, 4, 2, 1), (NOON, "BETA", 1, 1, 1, 0)]
+    assert written_plans["results"].count("InMemoryTableScan") == 1
+    assert "Exchange" not in written_plans["results"]
+
+
 def test_the_dashboard_reads_a_batch_once_and_only_the_newest_part_of_its_history(
     spark, tmp_path, written_plans, monkeypatch
 ):
